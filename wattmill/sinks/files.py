@@ -1,0 +1,65 @@
+"""Small operations on any Hadoop file system, and all-or-nothing publication of a folder."""
+
+from collections.abc import Callable
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, and the path as an object of that file system."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = hadoop_path(spark, path)
+    return system.exists(location)
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match a glob pattern, sorted."""
+    system, location = hadoop_path(spark, pattern)
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+
+
+def publish_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:
+    """Let ``write`` fill a hidden path that then becomes ``target`` in one rename.
+
+    Readers see all of the output or none of it. If ``target`` already exists, nothing happens and
+    the result is false, so a step that is repeated after a stop takes effect once.
+    """
+    system, destination = hadoop_path(spark, target)
+    if system.exists(destination):
+        return False
+    staging = f"{destination.getParent().toString()}/_staging-{uuid4().hex}"
+    write(staging)
+    if system.exists(destination) or not system.rename(hadoop_path(spark, staging)[1], destination):
+        raise OSError(f"could not publish {staging} as {target}")
+    return True
+
+
+def publish_note(spark: SparkSession, path: str, text: str) -> bool:
+    """Publish a short text file, unless it already exists."""
+
+    def write(staging: str) -> None:
+        system, location = hadoop_path(spark, staging)
+        stream = system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    return publish_once(spark, path, write)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a short text file."""
+    system, location = hadoop_path(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
