@@ -1,0 +1,336 @@
+"""The jobs as commands over paths: each opens its sources, runs the job and reports the outcome."""
+
+from collections.abc import Callable
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wattmill.catalog import QUERIES
+from wattmill.jobs import averaging, consumer, exports, incremental, producer, results, trials
+from wattmill.jobs.backfill import (
+    backfill_daily_averages,
+    read_daily_averages,
+    store_daily_averages,
+)
+from wattmill.jobs.chain import run_chain
+from wattmill.jobs.sweep import DEFAULT_SETTINGS, DEFAULT_TRIALS, sweep_parallelism
+from wattmill.jobs.upsert import create_reading_store, merge_messages, read_stored_readings
+from wattmill.jobs.words import write_word_counts
+from wattmill.models.forecast import DEFAULT_TRAIN_BEFORE, forecast_loads
+from wattmill.models.profiles import DEFAULT_CLUSTERS, cluster_profiles
+from wattmill.models.runtime import fit_runtime
+from wattmill.plans.averages import average_per_plug
+from wattmill.plans.documents import RECORDS_PER_DOCUMENT, cap_records
+from wattmill.schemas import MEASURES, READINGS
+from wattmill.sinks.console import print_rows
+from wattmill.sinks.runs import list_runs
+from wattmill.sources.documents import read_bodies, read_documents
+from wattmill.sources.text import read_lines, read_numbered_lines
+from wattmill.sources.topic import read_topic, stream_topic
+from wattmill.streaming import landing
+from wattmill.streaming.alerts import read_alerts, start_alerting
+from wattmill.streaming.averages import HOURLY_AVERAGES, PLUG_AVERAGES, SLIDING_LOAD
+from wattmill.streaming.deduplicate import read_deduplicated, start_deduplicating
+from wattmill.streaming.latest import read_latest, start_latest
+from wattmill.streaming.monitoring import INGEST_HEALTH, ONLINE_PERIODS
+
+LIVE_TABLES = [PLUG_AVERAGES, HOURLY_AVERAGES, SLIDING_LOAD, ONLINE_PERIODS, INGEST_HEALTH]
+
+STREAMS = {
+    "landing": landing.start_landing,
+    "documents": landing.start_landing_documents,
+    "console": landing.start_printing,
+    "latest": start_latest,
+    "distinct-readings": start_deduplicating,
+    **{table.name: table.start for table in LIVE_TABLES},
+}
+
+STORE_READERS = {
+    "landing": landing.read_landed,
+    "documents": read_documents,
+    "latest": read_latest,
+    "distinct-readings": read_deduplicated,
+    **{table.name: table.read for table in LIVE_TABLES},
+    "alerts": read_alerts,
+    "readings": read_stored_readings,
+    "daily-averages": read_daily_averages,
+    "folded-averages": incremental.read_folded_averages,
+}
+
+COMMANDS: list[Callable[..., None]] = []
+
+
+def _command(function: Callable[..., None]) -> Callable[..., None]:
+    COMMANDS.append(function)
+    return function
+
+
+def _typed_readings(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(READINGS).parquet(path)
+
+
+@_command
+def query(
+    spark: SparkSession, name: Literal[*QUERIES], data_dir: str, output: str | None = None
+) -> None:
+    """Run a named query over a data folder, and print its rows or write them as Parquet."""
+    rows = QUERIES[name](spark, data_dir)
+    if output:
+        rows.write.parquet(output)
+    else:
+        print_rows(rows)
+
+
+@_command
+def publish(
+    spark: SparkSession,
+    csv_files: str,
+    topic: str,
+    cap: int | None = None,
+    acks: Literal["all", "1"] = "all",
+) -> None:
+    """Publish the lines of CSV files as JSON messages, or with --cap the first of each file."""
+    producer.publish_lines(read_numbered_lines(spark, csv_files), topic, cap, acks=acks)
+    print(f"all messages are stored in {topic}")
+
+
+@_command
+def load(
+    spark: SparkSession, csv_files: str, collection: str, size: int = RECORDS_PER_DOCUMENT
+) -> None:
+    """Load CSV files into a collection of reading documents, skipping files loaded before."""
+    producer.load_documents(read_numbered_lines(spark, csv_files), collection, size)
+
+
+@_command
+def stream(
+    spark: SparkSession,
+    job: Literal[*STREAMS],
+    topic: str,
+    store: str,
+    drain: bool = False,
+    batch_size: int | None = None,
+) -> None:
+    """Run a streaming job without end, or with --drain until the backlog is done.
+
+    Starting it again with the same store resumes where it stopped.
+    """
+    STREAMS[job](stream_topic(spark, topic, batch_size), store, drain).awaitTermination()
+
+
+@_command
+def alert(spark: SparkSession, topic: str, history: str, store: str, drain: bool = False) -> None:
+    """Stream alerts for loads above their plug's 99th percentile in a table of past readings."""
+    messages, past = stream_topic(spark, topic), _typed_readings(spark, history)
+    start_alerting(messages, past, store, drain).awaitTermination()
+
+
+@_command
+def show(spark: SparkSession, kind: Literal[*STORE_READERS], store: str) -> None:
+    """Print the current rows of a store as JSON lines."""
+    print_rows(STORE_READERS[kind](spark, store))
+
+
+@_command
+def land_first(
+    spark: SparkSession, topic: str, collection: str, count: int = consumer.DEFAULT_MESSAGE_COUNT
+) -> None:
+    """Print the first messages of each partition, save them as numbered documents, and stop."""
+    consumer.land_first_messages(read_topic(spark, topic), collection, count)
+
+
+@_command
+def convert(spark: SparkSession, landed: str, collection: str, quarantine: str) -> None:
+    """Convert numbered documents into reading documents."""
+    consumer.convert_landed(read_bodies(spark, landed), collection, quarantine)
+
+
+@_command
+def decode(spark: SparkSession, topic: str, output: str) -> None:
+    """Decode a topic's backlog into typed readings and a quarantine."""
+    consumer.decode_backlog(read_topic(spark, topic), output)
+
+
+@_command
+def average(
+    spark: SparkSession,
+    collection: str,
+    store: str,
+    quarantine: str | None = None,
+    cap: int | None = None,
+    strict: bool = False,
+    run_id: str | None = None,
+) -> None:
+    """Average work and load per plug over a collection, and save the result as a new run.
+
+    Rejects go to --quarantine, by default the store's path with "-quarantine" appended. With
+    --strict any flaw stops the run before it saves. --cap limits the records taken per document.
+    """
+    documents = read_documents(spark, collection)
+    if cap is not None:
+        documents = cap_records(documents, cap)
+    if strict:
+        verdict = averaging.average_strictly(documents, store, run_id)
+        if not verdict.saved:
+            raise SystemExit(f"nothing was saved; {'; '.join(verdict.objections)}")
+    else:
+        quarantine = quarantine or f"{store.rstrip('/')}-quarantine"
+        averaging.average_documents(documents, store, quarantine, run_id)
+
+
+@_command
+def fold(spark: SparkSession, collection: str, store: str) -> None:
+    """Add documents that have not been seen before to stored per-plug averages."""
+    print(f"{incremental.fold_documents(read_documents(spark, collection), store)} new documents")
+
+
+@_command
+def flatten(spark: SparkSession, collection: str, output: str) -> None:
+    """Write the valid records of a collection as typed readings."""
+    averaging.flatten_documents(read_documents(spark, collection), output)
+
+
+@_command
+def rejects(spark: SparkSession, collection: str, quarantine: str) -> None:
+    """List the documents and records that cannot be averaged in a quarantine table."""
+    averaging.quarantine_rejects(read_documents(spark, collection), quarantine)
+
+
+@_command
+def chain(spark: SparkSession, csv_files: str, work_dir: str, store: str) -> None:
+    """Go from CSV files through messages and documents to saved averages; repeat to resume."""
+    print(f"saved run {run_chain(read_numbered_lines(spark, csv_files), work_dir, store).run_id}")
+
+
+@_command
+def average_measure(
+    spark: SparkSession, measure: Literal[*MEASURES], readings: str, store: str
+) -> None:
+    """Average one measure per plug over typed readings, and save the result as a new run."""
+    results.save_measure_averages(_typed_readings(spark, readings), measure, store)
+
+
+@_command
+def runs(spark: SparkSession, store: str) -> None:
+    """List the runs of a result store."""
+    print(*list_runs(spark, store), sep="\n")
+
+
+@_command
+def compare(spark: SparkSession, store: str, before: str, after: str) -> None:
+    """Print how plugs and their loads differ between two runs of a result store."""
+    print_rows(results.compare_runs(spark, store, before, after))
+
+
+@_command
+def export_json(spark: SparkSession, readings: str, store: str) -> None:
+    """Add the numbered plug averages to a store as a JSON document and a JSON array."""
+    results.export_json(average_per_plug(_typed_readings(spark, readings)), store)
+
+
+@_command
+def export_csv(
+    spark: SparkSession, readings: str, output: str, rows_per_file: int = exports.ROWS_PER_FILE
+) -> None:
+    """Write typed readings as time-sorted, headerless CSV files."""
+    exports.export_sorted_csv(_typed_readings(spark, readings), output, rows_per_file)
+
+
+@_command
+def deduplicate(spark: SparkSession, readings: str, output: str) -> None:
+    """Write typed readings with one row per id."""
+    exports.write_deduplicated(_typed_readings(spark, readings), output)
+
+
+@_command
+def store_readings(spark: SparkSession, readings: str, store: str) -> None:
+    """Create a stored reading table that messages can be merged into."""
+    create_reading_store(_typed_readings(spark, readings), store)
+
+
+@_command
+def upsert(spark: SparkSession, topic: str, store: str, quarantine: str) -> None:
+    """Merge a topic's new and corrected readings into a stored reading table."""
+    merge_messages(read_topic(spark, topic), store, quarantine)
+
+
+@_command
+def store_daily(spark: SparkSession, readings: str, store: str) -> None:
+    """Store daily plug averages of typed readings."""
+    store_daily_averages(_typed_readings(spark, readings), store)
+
+
+@_command
+def backfill(spark: SparkSession, readings: str, archive: str, store: str) -> None:
+    """Rewrite the stored days for which a collection of archived documents has more readings."""
+    backfill_daily_averages(_typed_readings(spark, readings), read_documents(spark, archive), store)
+
+
+@_command
+def sweep(
+    spark: SparkSession,
+    collection: str,
+    trial_store: str,
+    result_store: str,
+    settings: str | None = None,
+    n_trials: int = DEFAULT_TRIALS,
+) -> None:
+    """Time the per-plug aggregation under several numbers of map and reduce partitions.
+
+    --settings lists them as MAPxREDUCE; the default is 10x2,50x5,100x10.
+    """
+    chosen = DEFAULT_SETTINGS
+    if settings:
+        pairs = (setting.split("x") for setting in settings.split(","))
+        chosen = [(int(mappers), int(reducers)) for mappers, reducers in pairs]
+    documents = read_documents(spark, collection)
+    sweep_parallelism(documents, trial_store, result_store, chosen, n_trials)
+
+
+@_command
+def import_logs(spark: SparkSession, log_files: str, output: str) -> None:
+    """Write the trials found in console logs as a table. Each file is a run, named by its path."""
+    lines = read_numbered_lines(spark, log_files)
+    trials.import_trial_logs(lines.withColumnRenamed("file_name", "run_id"), output)
+
+
+@_command
+def import_sheets(spark: SparkSession, csv_files: str, output: str) -> None:
+    """Write the trials of spreadsheet exports as a table, and print the skipped lines per file."""
+    print_rows(trials.import_trial_sheets(read_numbered_lines(spark, csv_files), output).skipped)
+
+
+@_command
+def trial_report(spark: SparkSession, trial_table: str, output: str) -> None:
+    """Write mean, deviation and percentiles of each setting's times as CSV."""
+    trials.write_trial_report(spark.read.parquet(trial_table), output)
+
+
+@_command
+def runtime_model(spark: SparkSession, trial_table: str, model: str) -> None:
+    """Fit and save a linear model of trial times, and print its fit for each setting."""
+    print_rows(fit_runtime(spark.read.parquet(trial_table), model))
+
+
+@_command
+def forecast(
+    spark: SparkSession, readings: str, output: str, train_before: int = DEFAULT_TRAIN_BEFORE
+) -> None:
+    """Train an hour-ahead load model on the time before an epoch second, and forecast the rest."""
+    result = forecast_loads(_typed_readings(spark, readings), f"{output}/model", train_before)
+    result.hours.write.parquet(f"{output}/forecasts")
+
+
+@_command
+def cluster(
+    spark: SparkSession, readings: str, output: str, n_clusters: int = DEFAULT_CLUSTERS
+) -> None:
+    """Group plugs by the shape of their daily load, and write the groups and their members."""
+    plugs = cluster_profiles(_typed_readings(spark, readings), f"{output}/centres", n_clusters)
+    plugs.write.parquet(f"{output}/plugs")
+
+
+@_command
+def word_count(spark: SparkSession, text_files: str, output: str) -> None:
+    """Count the space-separated words of text files."""
+    write_word_counts(read_lines(spark, text_files), output)

@@ -22,7 +22,7 @@ IDS_PER_STRIPE = 1 << 24
 N_PARTITIONS = 1_024
 
 
-def store_readings(readings: DataFrame, store: str) -> None:
+def create_reading_store(readings: DataFrame, store: str) -> None:
     """Create the stored table from typed readings."""
     table = _open(readings.sparkSession, store)
     if table.exists:
@@ -72,6 +72,6 @@ def readings_upsert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of the reading table, merge the topic into it, and return the merged table."""
     folder = fresh_folder(spark, "merged-readings")
     store = f"{folder}/readings"
-    store_readings(read_table(spark, data_dir, "readings"), store)
+    create_reading_store(read_table(spark, data_dir, "readings"), store)
     merge_messages(read_table(spark, data_dir, "topic_messages"), store, f"{folder}/quarantine")
     return read_stored_readings(spark, store)
