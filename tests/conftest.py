@@ -62,6 +62,17 @@ def as_if_huge(configure) -> None:
     configure("spark.sql.optimizer.windowGroupLimitThreshold", 1)
 
 
+@pytest.fixture(params=["ordinary limits", "tiny limits"])
+def any_limits(request) -> None:
+    if request.param == "tiny limits":
+        request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

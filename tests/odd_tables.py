@@ -42,7 +42,7 @@ _BROKEN_RECORDS = [
     ["1", "2", "3f", "1", "0", "0", "0"],
     ["1", "2", "3", "", "0", "0", "0"],
     ["1", "2", "3", "1", "1_000", "0", "0"],
-    ["1", "2", "3", "1", "0", "٣", "0"],
+    ["1", "2", "3", "1", "0", "\N{ARABIC-INDIC DIGIT THREE}", "0"],
     ["1", "2", "3", "1", "0", "0", "0x1"],
 ]
 
@@ -179,7 +179,7 @@ def _reading_docs(records: list[list[str]]) -> list[tuple]:
         ("big", records[:10_200]),
         ("a", records[10_200:10_300]),
         ("B", records[10_200:10_300]),
-        ("￿", [None, ["1", None, "3", "1", "0", "0", "0"], *records[10_300:]]),
+        ("\uffff", [None, ["1", None, "3", "1", "0", "0", "0"], *records[10_300:]]),
         ("\U0001f50c", []),
         ("_design/views", None),
         ("", [None]),
@@ -233,8 +233,8 @@ def _log_lines(random: Random) -> list[tuple]:
 
 def _sheet_lines() -> list[tuple]:
     lines = [
-        "﻿Num_Mappers,Num_Reducers,Time_Elapsed,Iteration,,\r",
-        '﻿"10",2,1.5,1',
+        "\N{BYTE ORDER MARK}Num_Mappers,Num_Reducers,Time_Elapsed,Iteration,,\r",
+        '\N{BYTE ORDER MARK}"10",2,1.5,1',
         '10,2,2.5e0,"2\r',
         " 50 ,\t5, 3 ,003,,mean,=AVERAGE(C2:C11)\r",
         ",,,,\r",
@@ -251,5 +251,5 @@ def _sheet_lines() -> list[tuple]:
 
 
 def _texts() -> list[tuple]:
-    texts = [None, "", "\n", " ", "a  b \r\nA\tb\ra\n\n", "é é x y\r", "\n\r", "a: 1"]
+    texts = [None, "", "\n", " ", "a  b \r\nA\tb\ra\n\n", "é e\N{COMBINING ACUTE ACCENT} x\N{LINE SEPARATOR}y\r", "\n\r", "a: 1"]
     return list(enumerate(texts * 2))

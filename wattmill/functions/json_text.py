@@ -5,6 +5,8 @@ that ``1.50`` comes back as ``1.5``. Here it checks the grammar and decodes stri
 mark where each value starts and ends.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,21 +35,26 @@ _ELEMENT = rf"[\[,]{_SPACE}{_VALUE}"
 _MEMBER = rf"({_STRING}){_SPACE}:{_SPACE}{_VALUE}"
 _ONE_ARRAY = rf"\A{_SPACE}(?=\[){_CONTAINER}{_SPACE}\z"
 _ONE_OBJECT = rf"\A{_SPACE}(?=\{{){_CONTAINER}{_SPACE}\z"
-_ONLY_PLAIN_STRINGS = r'\A\["[^"\\]*+"(?:, ?+"[^"\\]*+")*+\]\z'
+
+# Nearly every array holds only quoted numerals. Cutting it at the quotes and discarding the
+# punctuation takes half the time of a JSON parser.
+_QUOTED_NUMERALS = r'\A\["[\--9]*+(?:", ?+"[\--9]*+)*+"\]\z'
+_PUNCTUATION = (", ", ",", "[", "]")
 
 
 def json_array_fields(text: Column) -> Column:
-    """The elements of ``text`` if it is exactly one JSON array, else null.
+    """The elements of ``text`` if it is well-formed UTF-8 and exactly one JSON array, else null.
 
     Strings are decoded, nulls stay null, and anything else is its JSON text as written.
     """
-    decoded = _parse_array(text)
+    numerals = reduce(F.array_remove, _PUNCTUATION, F.split(text, '"'))
     as_written = F.zip_with(
-        decoded,
+        _parse_array(text),
         F.regexp_extract_all(text, F.lit(_ELEMENT), 1),
         lambda value, raw: F.when(raw.startswith('"'), value).when(raw != "null", raw),
     )
-    return F.when(text.rlike(_ONLY_PLAIN_STRINGS), decoded).when(text.rlike(_ONE_ARRAY), as_written)
+    is_array = F.is_valid_utf8(text) & text.rlike(_ONE_ARRAY)
+    return F.when(text.rlike(_QUOTED_NUMERALS), numerals).when(is_array, as_written)
 
 
 def json_object_members(text: Column) -> Column:

@@ -19,8 +19,7 @@ def encode_payload(record: Column) -> Column:
 
 def decode_payload(payload: Column) -> Column:
     """The record in a message, or null unless its bytes are well-formed UTF-8 and a JSON array."""
-    text = payload.cast("string")
-    return F.when(F.is_valid_utf8(text), json_array_fields(text))
+    return json_array_fields(payload.cast("string"))
 
 
 def typed_fields(record: Column) -> dict[str, Column]:

@@ -1,18 +1,18 @@
-"""Score the days on which a plug departs from its own habits, to find failing appliances and meters.
+"""Score the days on which a plug departs from its habits, to find failing appliances and meters.
 
-Four things are measured per plug and day, all in watts:
+A plug's habit is what it does at the same hours of its other days. Four symptoms are measured per
+plug and day, all in watts:
 
 ``load_level``
-    How much more or less it drew than it does at the same hours on its other days.
+    How much more or less load it reported than is its habit.
 ``load_shape``
-    How far its hours strayed from that pattern in either direction, as after a shifted schedule.
-``work_rate``
-    How fast its work counter rose.
+    How far its hours strayed from the habit in either direction, as after a shifted schedule.
+``work_level``
+    How much faster or slower its work counter rose than is its habit.
 ``meter_gap``
-    How far that rate lay from the reported load, as when one of the two sensors has failed.
+    How far the counter's rate lay from the reported load, as when one of the two has failed.
 
-Each is turned into a robust standard score against the plug's other days. The day's score is the
-largest of the four.
+Each becomes a robust standard score among the plug's days. The day's score is the largest.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,25 +24,28 @@ from wattmill.plans.readings import hour_start
 from wattmill.schemas import PLUG
 from wattmill.sources.tables import read_table
 
-SYMPTOMS = ["load_level", "load_shape", "work_rate", "meter_gap"]
+SYMPTOMS = ["load_level", "load_shape", "work_level", "meter_gap"]
 DEFAULT_THRESHOLD = 3.5
 
 # With fewer days than this, there is no telling the usual from the unusual.
 MIN_DAYS = 4
 
-# A plug is allowed to vary by this share of its usual draw plus these watts, however steady it was.
+# However steady a plug has been, it may vary by this share of its usual draw plus these watts.
 NOISE_SHARE = 0.1
 NOISE_WATTS = 2.0
 
-# Counter readings further apart than this say little about any one day.
-MAX_COUNTER_STEP = 6 * HOUR
+# Counter readings further apart than this say little about any one hour.
+MAX_COUNTER_STEP = 4 * HOUR
 
 _JOULES_PER_KWH = 3.6e6
 _DEVIATIONS_PER_MAD = 1.4826
 
 
-def daily_symptoms(readings: DataFrame) -> DataFrame:
-    """Per plug and day with a finite work or load: the symptoms, and the hours of data behind them."""
+def hourly_watts(readings: DataFrame) -> DataFrame:
+    """Per plug and hour: the mean ``load``, and the ``work_rate`` of its counter, both in watts.
+
+    The rate is null after a counter reset or a long silence.
+    """
     load, work = measure_value("load", finite_only=True), measure_value("work", finite_only=True)
     hours = (
         readings.where(F.coalesce(load, work).isNotNull())
@@ -54,27 +57,36 @@ def daily_symptoms(readings: DataFrame) -> DataFrame:
         )
     )
 
-    earlier = Window.partitionBy(*PLUG).orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
-    rise, elapsed = (F.col(name) - F.last(name, True).over(earlier) for name in ("counter", "counter_at"))
-    is_step = (rise >= 0) & (elapsed <= MAX_COUNTER_STEP)
-    stepped = hours.withColumns({"rise": F.when(is_step, rise), "elapsed": F.when(is_step, elapsed)})
+    def step(name: str) -> Column:
+        in_order = Window.partitionBy(*PLUG).orderBy("hour_start")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.col(name) - F.last(name, ignorenulls=True).over(earlier)
+
+    rise, elapsed = F.col("rise"), F.col("elapsed")
+    rate = F.when((rise >= 0) & (elapsed <= MAX_COUNTER_STEP), rise * _JOULES_PER_KWH / elapsed)
+    stepped = hours.withColumns({"rise": step("counter"), "elapsed": step("counter_at")})
+    return stepped.select(*PLUG, "hour_start", "load", rate.alias("work_rate"))
+
+
+def daily_symptoms(readings: DataFrame) -> DataFrame:
+    """Per plug and day: its ``mean_load``, its symptoms, and the number of hours behind each."""
+
+    def beyond_habit(name: str) -> Column:
+        same_hour = Window.partitionBy(*PLUG, hour_of_day(F.col("hour_start")))
+        total, n_days = F.sum(name).over(same_hour), F.count(name).over(same_hour)
+        return F.col(name) - F.try_divide(total - F.col(name), n_days - 1)
 
-    same_hour = Window.partitionBy(*PLUG, hour_of_day(F.col("hour_start")))
-    on_other_days = F.try_divide(
-        F.sum("load").over(same_hour) - F.col("load"), F.count("load").over(same_hour) - 1
-    )
     return (
-        stepped.withColumn("excess", F.col("load") - on_other_days)
+        hourly_watts(readings)
+        .withColumns({"load_level": beyond_habit("load"), "work_level": beyond_habit("work_rate")})
+        .withColumn("load_shape", F.abs("load_level"))
+        .withColumn("meter_gap", F.col("work_rate") - F.col("load"))
         .groupBy(*PLUG, utc_day(F.col("hour_start")).alias("day"))
         .agg(
-            F.count("load").alias("load_hours"),
-            F.coalesce(F.sum("elapsed") / HOUR, F.lit(0.0)).alias("work_hours"),
             F.avg("load").alias("mean_load"),
-            F.avg("excess").alias("load_level"),
-            F.avg(F.abs("excess")).alias("load_shape"),
-            (F.sum("rise") * _JOULES_PER_KWH / F.sum("elapsed")).alias("work_rate"),
+            *(F.avg(name).alias(name) for name in ("work_rate", *SYMPTOMS)),
+            *(F.count(name).alias(f"{name}_hours") for name in SYMPTOMS),
         )
-        .withColumn("meter_gap", F.col("work_rate") - F.col("mean_load"))
     )
 
 
@@ -85,23 +97,23 @@ def score_days(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
     to reach the same score.
     """
     plug = Window.partitionBy(*PLUG)
-    usual = {f"usual_{name}": F.median(name).over(plug) for name in ("mean_load", *SYMPTOMS)}
-    days = daily_symptoms(readings).withColumns(usual)
+    measured = ("mean_load", "work_rate", *SYMPTOMS)
+    usual = {f"usual_{name}": F.median(name).over(plug) for name in measured}
     noise = F.greatest(F.abs("usual_mean_load"), "usual_work_rate") * NOISE_SHARE + NOISE_WATTS
 
-    def standard_score(name: str, hours: Column) -> Column:
+    def standard_score(name: str) -> Column:
         departure = F.col(name) - F.col(f"usual_{name}")
         spread = F.hypot(F.median(F.abs(departure)).over(plug) * _DEVIATIONS_PER_MAD, noise)
-        coverage = F.sqrt(F.least(hours / 24, F.lit(1.0)))
+        coverage = F.sqrt(F.col(f"{name}_hours") / 24)
         return F.when(F.count(name).over(plug) >= MIN_DAYS, departure / spread * coverage)
 
-    load_hours, work_hours = F.col("load_hours"), F.col("work_hours")
-    evidence = [load_hours, load_hours, work_hours, F.least(load_hours, work_hours)]
-    scores = {f"{name}_z": standard_score(name, hours) for name, hours in zip(SYMPTOMS, evidence)}
-    worst = F.greatest(
-        *(F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("cause")) for name in SYMPTOMS)
-    )
-    return days.withColumns(scores).select(
+    def labelled(name: str) -> Column:
+        return F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("cause"))
+
+    scores = {f"{name}_z": standard_score(name) for name in SYMPTOMS}
+    scored = daily_symptoms(readings).withColumns(usual).withColumns(scores)
+    worst = F.greatest(*map(labelled, SYMPTOMS))
+    return scored.select(
         *PLUG,
         "day",
         "mean_load",

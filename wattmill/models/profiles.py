@@ -1,16 +1,14 @@
 """Group plugs by the shape of their daily load, whatever their wattage."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.clock import hour_of_day
+from wattmill.models.k_means import k_means, sum_of_squares
 from wattmill.plans.readings import loads
 from wattmill.schemas import PLUG
 from wattmill.session import fresh_folder, materialize
-from wattmill.sinks.tables import write_table
-from wattmill.sources.tables import read_table
+from wattmill.sources.tables import local_table, read_table
 
 DEFAULT_CLUSTERS = 6
 
@@ -19,6 +17,7 @@ MIN_LOADS = 24
 MIN_MEAN_WATTS = 1.0
 
 _HOURS = 24
+_CENTRES = "cluster int, n_plugs bigint, mean_profile array<double>"
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
@@ -42,8 +41,11 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.lit(_HOURS - 1)),
         lambda hour: F.coalesce(F.map_from_entries("by_hour")[hour], "mean"),
     )
-    measured = plugs.withColumn("watts", watts).withColumn("length", _length(F.col("watts")))
-    return measured.select(*PLUG, F.transform("watts", lambda w: w / F.col("length")).alias("profile"))
+    return (
+        plugs.withColumn("watts", watts)
+        .withColumn("length", F.sqrt(sum_of_squares(F.col("watts"))))
+        .select(*PLUG, F.transform("watts", lambda load: load / F.col("length")).alias("profile"))
+    )
 
 
 def cluster_profiles(
@@ -54,25 +56,10 @@ def cluster_profiles(
     Returns each plug's ``profile``, its ``cluster`` and its ``distance`` from that cluster's mean.
     """
     profiles = materialize(daily_profiles(readings))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster", F.lit(0))
-    else:
-        vectors = profiles.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=n_clusters, seed=seed, predictionCol="cluster", maxIter=40, tol=1e-3)
-        assigned = k_means.fit(vectors).transform(vectors)
-
-    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS)))
-    centres = assigned.groupBy("cluster").agg(
-        F.count("*").alias("n_plugs"), mean_profile.alias("mean_profile")
-    )
-    distance = _length(F.zip_with("profile", "mean_profile", lambda own, mean: own - mean))
-    # The centres are at most n_clusters rows, whatever the size of the fleet.
-    with_centres = assigned.join(F.broadcast(write_table(centres, centres_path)), "cluster")
-    return with_centres.select(*PLUG, "profile", "cluster", distance.alias("distance"))
-
-
-def _length(vector: Column) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+    plugs, sizes, means = k_means(profiles, "profile", n_clusters, seed)
+    centres = [(cluster, size, means[cluster]) for cluster, size in enumerate(sizes) if size]
+    local_table(readings.sparkSession, centres, _CENTRES).coalesce(1).write.parquet(centres_path)
+    return plugs
 
 
 def plug_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

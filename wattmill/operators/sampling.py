@@ -16,19 +16,34 @@ def sample_per_group(rows: DataFrame, keys: list[str], size: int, seed: int) ->
     finishes an Exp(1) / (c - k + 1) wait after the one before (Renyi, 1953), so only the first
     ``size`` are ever spelled out, however many there are.
     """
-    columns = rows.columns
+    columns, n_copies = rows.columns, F.col("_copies")
     # xxhash64 skips nulls, so which columns are null is hashed as well.
-    content = F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
-    distinct = rows.groupBy(columns).agg(F.count("*").alias("_copies"), content.alias("_content"))
+    content = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
     def wait(k: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("_content", k), 64 - _MANTISSA_BITS)
-        return -F.log((bits + 1) / 2.0**_MANTISSA_BITS) / (F.col("_copies") - k + 1)
-
-    one = F.lit(1)
-    copies = F.explode(F.sequence(one, F.least("_copies", F.lit(size)).cast("int")))
-    finish = F.aggregate(F.sequence(one, "_copy"), F.lit(0.0), lambda total, k: total + wait(k))
-    runners = distinct.withColumn("_copy", copies).select(*columns, finish.alias("_finish"))
+        bits = F.shiftrightunsigned(F.xxhash64(content, k), 64 - _MANTISSA_BITS)
+        return -F.log((bits + 1) / 2.0**_MANTISSA_BITS) / (n_copies - k + 1)
+
+    def finish(k: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), k), F.lit(0.0), lambda total, j: total + wait(j))
+
+    contenders = F.sequence(F.lit(1), F.least(n_copies, F.lit(size)).cast("int"))
+    finishes = F.when(n_copies == 1, F.array(wait(F.lit(1)))).otherwise(
+        F.transform(contenders, finish)
+    )
+    runners = (
+        _count_copies(rows)
+        .select(*columns, finishes.alias("_finishes"))
+        .select(*columns, F.explode_outer("_finishes").alias("_finish"))
+    )
     winners = first_per_group(runners, keys, ["_finish"], size)
     sizes = rows.groupBy(keys).agg(F.count("*").alias("group_size"))
     return winners.join(sizes, keys).select(*columns, "group_size")
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    # Grouping turns -0.0 into 0.0, so floating-point values are taken from a row and not the key.
+    floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    keys = [F.col(name).alias(f"_{name}") if name in floats else name for name in rows.columns]
+    values = (F.first(name).alias(name) for name in floats)
+    return rows.groupBy(keys).agg(F.count("*").alias("_copies"), *values)
