@@ -118,10 +118,10 @@ class TestProfileClusters:
 
 # What may happen on a day, and the causes under which it should be flagged.
 FAULTS = {
-    "stuck on": {"load_level", "load_shape", "work_rate"},
-    "dead": {"load_level", "load_shape", "work_rate"},
+    "stuck on": {"load_level", "load_shape", "work_level"},
+    "dead": {"load_level", "load_shape", "work_level"},
     "shifted": {"load_shape"},
-    "frozen counter": {"work_rate", "meter_gap"},
+    "frozen counter": {"work_level", "meter_gap"},
     "counter reset": set(),
     "half a day offline": set(),
 }
