@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from wattmill.schemas import TABLES
 from wattmill.sources.tables import table_path
 
+Rows = DataFrame | Iterable[Sequence]
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -42,15 +44,15 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert_same_rows(result, expected.fetchall())
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both sides hold the same rows equally often; NaN equals NaN."""
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert _same(got, wanted), f"got {got}, expected {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}"
+    assert len(actual_rows) == len(expected_rows)
 
 
-def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def _sorted_rows(rows: Rows) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         exact = [_order(0 if isinstance(value, float) else value) for value in row]
         return exact, [_order(value) for value in row if isinstance(value, float)]

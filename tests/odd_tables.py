@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. Everything here, corrupted text included, is made up for tests."""
+"""Small tables full of edge cases. All of it, corrupted text included, is made up for tests."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -29,7 +29,10 @@ _ARROW_TYPES = {
 }
 
 # As (plug_id, household_id, house_id). The first plug is drawn for a third of all readings.
-_PLUGS = [(0, 0, 0)] * 3 + [(1, 0, 0), (0, 1, 0), (2, 1, 0), (0, 0, 1), (-3, -2, -5000), (1, 1, 2**40)]
+_PLUGS = [
+    *[(0, 0, 0)] * 3,
+    *[(1, 0, 0), (0, 1, 0), (2, 1, 0), (0, 0, 1), (-3, -2, -5000), (1, 1, 2**40)],
+]
 
 _BROKEN_RECORDS = [
     [],
@@ -104,7 +107,8 @@ def _readings(random: Random, first_id: int, start: int) -> list[tuple]:
 
     copies = random.sample(rows, 60) + [rows[5]] * 40
     corrections = [(*row[:2], random.choice([None, nan, 1.5]), *row[3:]) for row in rows[:30]]
-    seconds = [-INT_MAX - 1, -86_401, -86_400, -1, 0, 59, MIDNIGHT - 1, MIDNIGHT, INT_MAX - 1, INT_MAX]
+    around_1970 = [-86_401, -86_400, -1, 0, 59]
+    seconds = [-INT_MAX - 1, *around_1970, MIDNIGHT - 1, MIDNIGHT, INT_MAX - 1, INT_MAX]
     extremes = [
         (reading_id, second, 20.0 + at, kind, 5, 5, BIGINT_MAX)
         for at, second in enumerate(seconds)
@@ -170,7 +174,7 @@ def _messages(random: Random, records: list[list[str]]) -> list[tuple]:
         b'["9",null,"1","1","0","0","0"]',
     ]
     sent += [(datetime(2024, 3, 10, 2, 30), payload) for payload in odd_payloads]
-    rows = [(random.choice([0, 0, 1, 7]), 10_000 - 2 * n, *message) for n, message in enumerate(sent)]
+    rows = [(random.choice([0, 0, 1, 7]), 10_000 - 2 * n, *item) for n, item in enumerate(sent)]
     return [*rows, (99, 4, EPOCH, None)]
 
 
@@ -192,7 +196,8 @@ def _landed_docs(records: list[list[str]]) -> list[tuple]:
         json.dumps({"_id": "x", "_rev": "1-a", **numbered}, sort_keys=True),
         json.dumps(numbered, indent=1),
         '{"1": ["old"], "0": [1.50, null, {"k": [2e1]}], "1": ["new"], "2": [], "2": "gone"}',
-        '{"\\u0030": ["escaped name"], "00": ["no"], "1234567890": ["no"], "-1": ["no"], "5": null}',
+        '{"\\u0030": ["escaped name"], "00": ["no"], "1234567890": ["no"],'
+        ' "-1": ["no"], "5": null}',
         '{"_id": "no entries"}',
         "{}",
         '{"0": ["cut',
@@ -251,5 +256,6 @@ def _sheet_lines() -> list[tuple]:
 
 
 def _texts() -> list[tuple]:
-    texts = [None, "", "\n", " ", "a  b \r\nA\tb\ra\n\n", "é e\N{COMBINING ACUTE ACCENT} x\N{LINE SEPARATOR}y\r", "\n\r", "a: 1"]
+    beyond_ascii = "é e\N{COMBINING ACUTE ACCENT} x\N{LINE SEPARATOR}y\r"
+    texts = [None, "", "\n", " ", "a  b \r\nA\tb\ra\n\n", beyond_ascii, "\n\r", "a: 1"]
     return list(enumerate(texts * 2))

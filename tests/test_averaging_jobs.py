@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 from tests.faults import stop_before
 from wattmill.jobs import incremental
 from wattmill.jobs.averaging import average_documents, average_strictly
-from wattmill.jobs.results import export_json
+from wattmill.jobs.results import export_json, read_result_documents
 from wattmill.jobs.sweep import partitioned_readings, sweep_parallelism
 from wattmill.plans.averages import average_across_sources, average_over_plugs, average_per_plug
 from wattmill.plans.decoding import check_documents, valid_readings
@@ -131,10 +131,18 @@ def test_json_exports_come_in_ordered_pieces(spark, any_limits, tmp_path):
     assert [(row.idx, json.loads(row.row_json)) for row in numbered] == list(enumerate(rows))
     assert pieces("array") == [rows[:2], rows[2:]]
     assert pieces("document") == [{"0": rows[0], "1": rows[1]}, {"2": rows[2]}]
+    read_back = read_result_documents(spark, f"{tmp_path}/run_id=*/form=document")
+    assert_same_rows(read_back, [row[:-1] for row in numbered])
     export_json(averages, str(tmp_path))
     assert pieces("array") == [rows[:2], rows[2:], rows]
 
 
+def test_result_documents_may_carry_metadata(spark, tmp_path):
+    row = {"house_id": 1, "household_id": 2, "plug_id": 3, "work": 0.1, "load": None}
+    (tmp_path / "dump.json").write_text(json.dumps({"_id": "a", "_rev": "1-b", "7": row}))
+    assert read_result_documents(spark, str(tmp_path)).collect() == [(7, *row.values())]
+
+
 def test_a_sweep_logs_and_saves_every_trial(spark, tmp_path, caplog):
     collection = documents(spark, ("a", [*RECORDS, ["6", "1", "inf", "0", "0", "0", "0"]]))
     stores = f"{tmp_path}/trials", f"{tmp_path}/results"

@@ -48,7 +48,8 @@ def test_from_files_through_documents_to_runs(run, stored):
     run("load @input.csv @documents --size 3")
     with pytest.raises(SystemExit, match="invalid records: 1"):
         run("average @documents @results --strict")
-    run("average @documents @results --run-id all")
+    run("mark-complete @documents")
+    run("average @documents @results --run-id all --wait 0")
     run("average @documents @results --run-id capped --cap 2")
     assert run("runs @results") == ["all", "capped"]
     assert stored("results-quarantine", "run_id", "pos") == [("all", 0), ("capped", 0)]
@@ -68,7 +69,8 @@ def test_from_files_through_the_topic(run):
     run("publish @input.csv @topic")
     run("stream plug-averages @topic @live --drain")
     assert parsed(run("show plug-averages @live")) == [AVERAGES | {"n_readings": 3}]
-    run("stream console @topic @printed --drain")
+    printed = parsed(run("stream console @topic @printed --drain"))
+    assert sorted(",".join(message["record"]) for message in printed) == sorted(CSV.split())
 
     taken = parsed(run("land-first @topic @landed --count 2"))
     assert [entry["record"] for entry in taken] == [line.split(",") for line in CSV.split()[:2]]

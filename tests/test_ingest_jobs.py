@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from pathlib import Path
+from threading import Timer
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +126,8 @@ def test_averaging_waits_for_the_ingest_mark(spark, tmp_path):
     with pytest.raises(chain.IngestIncomplete):
         chain.average_ingested(spark, collection, f"{tmp_path}/results", f"{tmp_path}/bad")
     assert not (tmp_path / "results").exists()
+
+    Timer(0.5, chain.mark_ingest_complete, [spark, collection]).start()
+    run_id = chain.await_ingest(spark, collection, timeout=60)
+    saved = chain.average_ingested(spark, collection, f"{tmp_path}/results", f"{tmp_path}/bad")
+    assert (saved.run_id, saved.rows.count()) == (run_id, 1)

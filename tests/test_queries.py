@@ -17,8 +17,10 @@ WITHOUT_SQL = [name for name in QUERIES if name not in STATEMENTS]
 SIZE_DEPENDENT = [
     "csv_load_documents",
     "csv_publish_head",
+    "docs_duplicates",
     "docs_record_counts",
     "house_high_load_share",
+    "house_peak_contribution",
     "load_outliers",
     "plug_clipped_load",
     "plug_load_statistics",
@@ -28,9 +30,11 @@ SIZE_DEPENDENT = [
     "stream_load_alerts",
     "top_plugs_per_house",
     "topic_land_first_twelve",
+    "topic_offset_gaps",
     "trial_log_parse",
     "trial_normal_cdf",
     "trial_statistics",
+    "trial_time_curves",
     "work_load_pairs",
 ]
 

@@ -5,19 +5,23 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.faults import Stop, stop_before
+from wattmill.files import publish_note, publish_once, read_note
 from wattmill.session import fresh_folder, shared_root
 from wattmill.sinks import versioned
 from wattmill.sinks.console import iter_dicts, print_rows
-from wattmill.sinks.files import publish_note, publish_once, read_note
 from wattmill.sinks.runs import list_runs, read_run, save_run
 from wattmill.sinks.tables import write_table
-from wattmill.sources.documents import read_bodies, read_documents
+from wattmill.sources.documents import open_collection, read_bodies, read_documents
+from wattmill.sources.parallelism import spread_over_cores
 from wattmill.sources.tables import local_table
 from wattmill.sources.text import read_numbered_lines
 from wattmill.sources.topic import kafka_address, messages_from_kafka
@@ -61,6 +65,24 @@ def test_documents_are_read_with_numbers_as_written(spark, tmp_path):
     assert_same_rows(read_bodies(spark, str(tmp_path)), zip(["a", "_design/x"], lines))
 
 
+def test_opening_a_missing_collection_creates_it(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_documents(spark, f"{tmp_path}/new")
+    assert open_collection(spark, f"{tmp_path}/new").collect() == []
+    (tmp_path / "new" / "documents.json").write_text('{"_id": "a", "results": []}')
+    assert open_collection(spark, f"{tmp_path}/new").collect() == [("a", [])]
+
+
+@pytest.mark.parametrize(("groups_per_core", "is_spread"), [(0, True), (4, False)])
+def test_only_a_table_with_few_row_groups_is_spread(spark, tmp_path, groups_per_core, is_spread):
+    n_cores, path = spark.sparkContext.defaultParallelism, f"{tmp_path}/table.parquet"
+    table = pa.table({"id": np.arange(n_cores << 19)})
+    size = len(table) // max(1, groups_per_core * n_cores)
+    pq.write_table(table, path, row_group_size=size, compression="none", use_dictionary=False)
+    rows = spark.read.parquet(path)
+    assert (spread_over_cores(rows, path, "id") is not rows) == (is_spread and n_cores > 1)
+
+
 def test_kafka_locations_and_rows(spark):
     # The host names are made up.
     servers = "a.invalid:9092,b.invalid:9092"
@@ -112,10 +134,19 @@ def test_runs_are_appended_whole_and_never_replaced(spark, tmp_path):
         save_run(spark.range(1), store, "../outside")
 
 
-class TestVersionedTable:
+def test_a_commit_swaps_the_named_files(spark, tmp_path):
+    table = versioned.VersionedTable(spark, str(tmp_path))
+    table.commit(spark.range(4, numPartitions=2))
+    first_file = table.read().where("id = 0").select("_metadata.file_name").first()
+    table.commit(spark.range(8, 10), replacing=first_file)
+    reopened = versioned.VersionedTable(spark, str(tmp_path))
+    assert_same_rows(reopened.read(), [(2,), (3,), (8,), (9,)])
+
+
+class TestPartitionedTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):
-        return lambda: versioned.VersionedTable(spark, str(tmp_path), F.col("day"))
+        return lambda: versioned.PartitionedTable(spark, str(tmp_path), F.col("day"))
 
     @pytest.fixture
     def rows(self, spark):
@@ -124,10 +155,10 @@ class TestVersionedTable:
     def test_only_the_given_partitions_are_replaced(self, open_table, rows):
         with pytest.raises(FileNotFoundError):
             open_table().read()
-        open_table().replace(rows((1, 1), (1, 2), (2, 3)))
-        open_table().replace(rows((1, 4), (-3, 5)))
+        open_table().commit(rows((1, 1), (1, 2), (2, 3)))
+        open_table().commit(rows((1, 4), (-3, 5)))
         assert_same_rows(open_table().read(), [(1, 4), (2, 3), (-3, 5)])
-        assert_same_rows(open_table().read(["2", "9"]), [(2, 3)])
+        assert_same_rows(open_table().read(["part=2", "part=9"]), [(2, 3)])
 
     def test_a_replayed_merge_counts_once(self, open_table, rows):
         for version in (0, 0, 1, 1, 0):
@@ -135,24 +166,24 @@ class TestVersionedTable:
         assert_same_rows(open_table().read(), [(1, 0), (1, 1)])
 
     def test_a_stop_before_the_commit_leaves_the_old_table(self, open_table, rows):
-        open_table().replace(rows((1, 1)))
+        open_table().commit(rows((1, 1)))
         with stop_before(versioned, "publish_note"):
-            open_table().replace(rows((1, 2)))
+            open_table().commit(rows((1, 2)))
         assert_same_rows(open_table().read(), [(1, 1)])
 
     def test_a_second_writer_is_refused(self, open_table, rows):
         first, second = open_table(), open_table()
-        first.replace(rows((1, 1)))
+        first.commit(rows((1, 1)))
         with pytest.raises(FileExistsError):
-            second.replace(rows((1, 2)))
+            second.commit(rows((1, 2)))
 
     def test_a_writer_removes_only_its_own_old_files(self, open_table, rows, tmp_path, monkeypatch):
         monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
-        open_table().replace(rows((1, 0)))
+        open_table().commit(rows((1, 0)))
         earlier_run = set(tmp_path.rglob("*"))
         table = open_table()
         for pair in [(2, 0), (1, 1), (1, 2), (1, 3), (1, 4)]:
-            table.replace(rows(pair))
+            table.commit(rows(pair))
         assert earlier_run <= set(tmp_path.rglob("*"))
         assert len(list(tmp_path.glob("data-*"))) == 4
         assert_same_rows(open_table().read(), [(1, 4), (2, 0)])

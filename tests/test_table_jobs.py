@@ -67,20 +67,23 @@ def test_a_merge_is_atomic_and_repeatable(spark, odd_dir, tmp_path):
     assert_same_rows(merged_twice.drop("action"), merged.drop("action"))
 
 
-def test_a_merge_leaves_other_partitions_in_place(spark, tmp_path):
-    store, far_id = f"{tmp_path}/readings", 3 * upsert.IDS_PER_STRIPE
-    readings = [(reading_id, 0, 1.0, 1, 0, 0, 0) for reading_id in (1, far_id)]
-    upsert.create_reading_store(local_table(spark, readings, READINGS), store)
+def test_a_merge_rewrites_only_the_files_with_corrected_ids(spark, tmp_path):
+    store = f"{tmp_path}/readings"
+    readings = local_table(spark, [(n, 0, 1.0, 1, 0, 0, 0) for n in range(4)], READINGS)
+    upsert.create_reading_store(readings.repartitionByRange(2, "id"), store)
 
     def merge(reading_id):
+        """Send a reading, and return the number of files that the table gives up for it."""
+        before = upsert.read_stored_readings(spark, store).inputFiles()
         message = (0, 0, EPOCH, f"[{reading_id},0,2,1,0,0,0]".encode())
         upsert.merge_messages(local_table(spark, [message], MESSAGES), store, f"{tmp_path}/bad")
-        return upsert.read_stored_readings(spark, store)
+        return len(set(before) - set(upsert.read_stored_readings(spark, store).inputFiles()))
 
-    first, second = merge(1), merge(far_id)
-    assert set(first.inputFiles()) & set(second.inputFiles())
-    expected = [(1, 2.0, "kept"), (far_id, 2.0, "updated")]
-    assert_same_rows(second.select("id", "value", "action"), expected)
+    assert [merge(9), merge(0), merge(3)] == [0, 1, 1]
+    assert_same_rows(
+        upsert.read_stored_readings(spark, store).select("id", "value", "action"),
+        [(3, 2.0, "updated"), *((n, 1.0 + (n in (0, 9)), "kept") for n in (0, 1, 2, 9))],
+    )
 
 
 def test_a_backfill_rewrites_only_the_days_that_gain(spark, tmp_path):

@@ -6,7 +6,12 @@ import pytest
 
 from tests.compare import assert_same_rows
 from wattmill.jobs.trials import import_trial_sheets, write_trial_report
-from wattmill.plans.trials import place_on_normal, rank_settings
+from wattmill.plans.trials import (
+    format_trial_logs,
+    parse_trial_logs,
+    place_on_normal,
+    rank_settings,
+)
 from wattmill.schemas import TABLES
 from wattmill.sources.tables import local_table, read_table
 
@@ -64,6 +69,17 @@ def test_fewer_partitions_were_faster(trials):
     assert [row.slowdown for row in ranking] == pytest.approx([1, 1.146, 1.377], abs=5e-4)
 
 
+def test_logged_trials_are_read_back_exactly(spark):
+    times = [12.458649660460651, 7.0, 1e-9, 5e-324, 1.7e308]
+    untimed = [None, float("nan"), float("inf"), -1.0]
+    rows = [(3, n, 10, 2, seconds) for n, seconds in enumerate(times + untimed, 1)]
+    lines = format_trial_logs(local_table(spark, rows, TABLES["trials"]))
+    assert lines.first().line == "Num_Mappers: 10 Num_Reducers: 2 Time_Elapsed: 12.458649660460651"
+    assert lines.count() == len(times)
+    parsed = parse_trial_logs(lines.withColumnRenamed("iteration", "line_no")).drop("line_no")
+    assert sorted(parsed.collect()) == rows[: len(times)]
+
+
 def test_skipped_sheet_lines_are_counted_per_file(spark, odd_dir, tmp_path):
     imported = import_trial_sheets(read_table(spark, odd_dir, "trial_sheet_lines"), str(tmp_path))
     assert_same_rows(imported.skipped, [("a.csv", 18), ("b.csv", 18), ("notes.csv", 1)])

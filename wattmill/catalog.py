@@ -1,139 +1,130 @@
 """The named queries. Each takes a session and a data folder, and returns a DataFrame."""
 
-from wattmill.jobs.averaging import docs_flatten, docs_plug_averages, docs_rejects, docs_strict_run
-from wattmill.jobs.backfill import plug_daily_backfill
-from wattmill.jobs.chain import csv_to_results_end_to_end
-from wattmill.jobs.consumer import landed_docs_convert, messages_decode, topic_land_first_twelve
-from wattmill.jobs.exports import readings_deduplicate, readings_export_sorted_csv
-from wattmill.jobs.producer import csv_load_documents, csv_publish_head, csv_publish_messages
-from wattmill.jobs.results import (
-    plug_results_json,
-    plug_single_property_averages,
-    results_run_comparison,
+from wattmill.jobs import (
+    averaging,
+    backfill,
+    chain,
+    consumer,
+    exports,
+    producer,
+    results,
+    sweep,
+    upsert,
+    words,
 )
-from wattmill.jobs.sweep import parallelism_sweep
-from wattmill.jobs.trials import trial_log_parse, trial_sheet_import, trial_statistics
-from wattmill.jobs.upsert import readings_upsert_messages
-from wattmill.jobs.words import word_count
-from wattmill.models.anomalies import plug_day_anomalies
-from wattmill.models.forecast import plug_load_forecast
-from wattmill.models.profiles import plug_profile_clusters
-from wattmill.models.runtime import trial_runtime_model
-from wattmill.plans.averages import (
-    all_sources_plug_averages,
-    hierarchy_averages,
-    mean_of_plug_means,
-    plug_averages,
-    plug_hourly_averages,
+from wattmill.jobs import trials as trial_jobs
+from wattmill.models import anomalies, forecast, profiles, runtime
+from wattmill.plans import (
+    audits,
+    averages,
+    demand,
+    distribution,
+    documents,
+    estimates,
+    quality,
+    timeline,
+    trials,
 )
-from wattmill.plans.demand import (
-    house_daily_peak,
-    house_high_load_share,
-    house_hour_profile,
-    top_plugs_per_house,
-)
-from wattmill.plans.distribution import (
-    load_outliers,
-    plug_clipped_load,
-    plug_load_statistics,
-    plug_power_levels,
-)
-from wattmill.plans.documents import docs_head_averages, docs_record_counts
-from wattmill.plans.estimates import (
-    approx_chatty_plugs,
-    approx_distinct_counts,
-    approx_house_load_percentiles,
-    plug_reading_sample,
-)
-from wattmill.plans.quality import delivery_audit, house_data_quality, source_quality_report
-from wattmill.plans.timeline import (
-    plug_active_periods,
-    plug_daily_energy,
-    plug_hourly_filled,
-    plug_reporting_gaps,
-    plug_time_weighted_load,
-    work_load_pairs,
-)
-from wattmill.plans.trials import trial_normal_cdf, trial_setting_ranking
-from wattmill.streaming.alerts import stream_load_alerts
-from wattmill.streaming.averages import (
-    stream_hourly_averages,
-    stream_house_sliding_load,
-    stream_plug_averages,
-)
-from wattmill.streaming.deduplicate import stream_deduplicate
-from wattmill.streaming.landing import topic_land_stream
-from wattmill.streaming.latest import stream_plug_latest
-from wattmill.streaming.monitoring import stream_house_online_periods, stream_ingest_health
+from wattmill.streaming import alerts, deduplicate, landing, latest, monitoring
+from wattmill.streaming import averages as live_averages
 
-QUERIES = {
-    query.__name__: query
-    for query in (
-        csv_publish_messages,
-        csv_publish_head,
-        csv_load_documents,
-        topic_land_first_twelve,
-        messages_decode,
-        landed_docs_convert,
-        topic_land_stream,
-        docs_plug_averages,
-        docs_strict_run,
-        docs_flatten,
-        docs_rejects,
-        csv_to_results_end_to_end,
-        plug_single_property_averages,
-        plug_results_json,
-        results_run_comparison,
-        readings_deduplicate,
-        readings_export_sorted_csv,
-        readings_upsert_messages,
-        plug_daily_backfill,
-        plug_averages,
-        mean_of_plug_means,
-        plug_hourly_averages,
-        hierarchy_averages,
-        all_sources_plug_averages,
-        docs_record_counts,
-        docs_head_averages,
-        delivery_audit,
-        source_quality_report,
-        house_data_quality,
-        house_daily_peak,
-        house_hour_profile,
-        top_plugs_per_house,
-        house_high_load_share,
-        plug_load_statistics,
-        load_outliers,
-        plug_clipped_load,
-        plug_power_levels,
-        plug_daily_energy,
-        plug_time_weighted_load,
-        plug_reporting_gaps,
-        plug_active_periods,
-        plug_hourly_filled,
-        work_load_pairs,
-        approx_house_load_percentiles,
-        approx_distinct_counts,
-        approx_chatty_plugs,
-        plug_reading_sample,
-        stream_plug_averages,
-        stream_hourly_averages,
-        stream_house_sliding_load,
-        stream_house_online_periods,
-        stream_ingest_health,
-        stream_plug_latest,
-        stream_deduplicate,
-        stream_load_alerts,
-        parallelism_sweep,
-        trial_log_parse,
-        trial_sheet_import,
-        trial_statistics,
-        trial_normal_cdf,
-        trial_setting_ranking,
-        trial_runtime_model,
-        plug_load_forecast,
-        plug_profile_clusters,
-        plug_day_anomalies,
-        word_count,
-    )
+TOPICS = {
+    "Ingest": (
+        producer.csv_publish_messages,
+        producer.csv_publish_head,
+        producer.csv_load_documents,
+        landing.topic_land_stream,
+        consumer.topic_land_first_twelve,
+        consumer.messages_decode,
+        consumer.landed_docs_convert,
+        chain.csv_to_results_end_to_end,
+    ),
+    "Documents": (
+        averaging.docs_plug_averages,
+        averaging.docs_strict_run,
+        averaging.docs_flatten,
+        averaging.docs_rejects,
+        documents.docs_record_counts,
+        documents.docs_head_averages,
+    ),
+    "Averages": (
+        averages.plug_averages,
+        averages.mean_of_plug_means,
+        averages.plug_hourly_averages,
+        averages.hierarchy_averages,
+        averages.all_sources_plug_averages,
+        results.plug_single_property_averages,
+        results.plug_results_json,
+        results.results_run_comparison,
+    ),
+    "Table upkeep": (
+        exports.readings_deduplicate,
+        exports.readings_export_sorted_csv,
+        upsert.readings_upsert_messages,
+        backfill.plug_daily_backfill,
+    ),
+    "Data quality": (
+        quality.delivery_audit,
+        quality.source_quality_report,
+        quality.house_data_quality,
+        audits.topic_offset_gaps,
+        audits.docs_duplicates,
+        audits.plug_meter_reconciliation,
+    ),
+    "House demand": (
+        demand.house_daily_peak,
+        demand.house_peak_contribution,
+        demand.house_hour_profile,
+        demand.house_base_load,
+        demand.house_high_load_share,
+        demand.top_plugs_per_house,
+    ),
+    "Plug behaviour": (
+        distribution.plug_load_statistics,
+        distribution.load_outliers,
+        distribution.plug_clipped_load,
+        distribution.plug_power_levels,
+        timeline.plug_daily_energy,
+        timeline.plug_time_weighted_load,
+        timeline.plug_reporting_gaps,
+        timeline.plug_active_periods,
+        timeline.plug_hourly_filled,
+        timeline.work_load_pairs,
+    ),
+    "Estimates": (
+        estimates.approx_house_load_percentiles,
+        estimates.approx_distinct_counts,
+        estimates.approx_chatty_plugs,
+        estimates.plug_reading_sample,
+    ),
+    "Streams": (
+        live_averages.stream_plug_averages,
+        live_averages.stream_hourly_averages,
+        live_averages.stream_house_sliding_load,
+        monitoring.stream_house_online_periods,
+        monitoring.stream_ingest_health,
+        latest.stream_plug_latest,
+        deduplicate.stream_deduplicate,
+        alerts.stream_load_alerts,
+    ),
+    "Timed trials": (
+        sweep.parallelism_sweep,
+        trial_jobs.trial_log_parse,
+        trials.trial_log_line,
+        trial_jobs.trial_sheet_import,
+        trial_jobs.trial_statistics,
+        trials.trial_normal_cdf,
+        trials.trial_time_curves,
+        trials.trial_normal_fit,
+        trials.trial_setting_ranking,
+        runtime.trial_runtime_model,
+    ),
+    "Models": (
+        forecast.plug_load_forecast,
+        profiles.plug_profile_clusters,
+        anomalies.plug_day_anomalies,
+    ),
+    "Text": (words.word_count,),
 }
+
+QUERIES = {query.__name__: query for queries in TOPICS.values() for query in queries}

@@ -12,7 +12,7 @@ from wattmill.jobs.backfill import (
     read_daily_averages,
     store_daily_averages,
 )
-from wattmill.jobs.chain import run_chain
+from wattmill.jobs.chain import await_ingest, mark_ingest_complete, run_chain
 from wattmill.jobs.sweep import DEFAULT_SETTINGS, DEFAULT_TRIALS, sweep_parallelism
 from wattmill.jobs.upsert import create_reading_store, merge_messages, read_stored_readings
 from wattmill.jobs.words import write_word_counts
@@ -24,7 +24,7 @@ from wattmill.plans.documents import RECORDS_PER_DOCUMENT, cap_records
 from wattmill.schemas import MEASURES, READINGS
 from wattmill.sinks.console import print_rows
 from wattmill.sinks.runs import list_runs
-from wattmill.sources.documents import read_bodies, read_documents
+from wattmill.sources.documents import open_collection, read_bodies, read_documents
 from wattmill.sources.text import read_lines, read_numbered_lines
 from wattmill.sources.topic import read_topic, stream_topic
 from wattmill.streaming import landing
@@ -55,6 +55,7 @@ STORE_READERS = {
     "readings": read_stored_readings,
     "daily-averages": read_daily_averages,
     "folded-averages": incremental.read_folded_averages,
+    "result-documents": results.read_result_documents,
 }
 
 COMMANDS: list[Callable[..., None]] = []
@@ -151,6 +152,12 @@ def decode(spark: SparkSession, topic: str, output: str) -> None:
     consumer.decode_backlog(read_topic(spark, topic), output)
 
 
+@_command
+def mark_complete(spark: SparkSession, collection: str) -> None:
+    """Declare that a collection holds all its readings, which releases "average --wait"."""
+    mark_ingest_complete(spark, collection)
+
+
 @_command
 def average(
     spark: SparkSession,
@@ -160,13 +167,17 @@ def average(
     cap: int | None = None,
     strict: bool = False,
     run_id: str | None = None,
+    wait: int | None = None,
 ) -> None:
     """Average work and load per plug over a collection, and save the result as a new run.
 
     Rejects go to --quarantine, by default the store's path with "-quarantine" appended. With
     --strict any flaw stops the run before it saves. --cap limits the records taken per document.
+    --wait demands that the collection is marked complete, and waits that many seconds for it.
     """
-    documents = read_documents(spark, collection)
+    if wait is not None:
+        await_ingest(spark, collection, wait)
+    documents = open_collection(spark, collection)
     if cap is not None:
         documents = cap_records(documents, cap)
     if strict:

@@ -19,6 +19,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = hadoop_path(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"could not create the folder {path}")
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last parts of the paths that match a glob pattern, sorted."""
     system, location = hadoop_path(spark, pattern)

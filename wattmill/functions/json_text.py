@@ -5,8 +5,6 @@ that ``1.50`` comes back as ``1.5``. Here it checks the grammar and decodes stri
 mark where each value starts and ends.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,10 +34,8 @@ _MEMBER = rf"({_STRING}){_SPACE}:{_SPACE}{_VALUE}"
 _ONE_ARRAY = rf"\A{_SPACE}(?=\[){_CONTAINER}{_SPACE}\z"
 _ONE_OBJECT = rf"\A{_SPACE}(?=\{{){_CONTAINER}{_SPACE}\z"
 
-# Nearly every array holds only quoted numerals. Cutting it at the quotes and discarding the
-# punctuation takes half the time of a JSON parser.
+# Nearly every array holds only quoted numerals, which can be cut apart without a JSON parser.
 _QUOTED_NUMERALS = r'\A\["[\--9]*+(?:", ?+"[\--9]*+)*+"\]\z'
-_PUNCTUATION = (", ", ",", "[", "]")
 
 
 def json_array_fields(text: Column) -> Column:
@@ -47,14 +43,13 @@ def json_array_fields(text: Column) -> Column:
 
     Strings are decoded, nulls stay null, and anything else is its JSON text as written.
     """
-    numerals = reduce(F.array_remove, _PUNCTUATION, F.split(text, '"'))
     as_written = F.zip_with(
         _parse_array(text),
         F.regexp_extract_all(text, F.lit(_ELEMENT), 1),
         lambda value, raw: F.when(raw.startswith('"'), value).when(raw != "null", raw),
     )
     is_array = F.is_valid_utf8(text) & text.rlike(_ONE_ARRAY)
-    return F.when(text.rlike(_QUOTED_NUMERALS), numerals).when(is_array, as_written)
+    return F.when(text.rlike(_QUOTED_NUMERALS), _split_numerals(text)).when(is_array, as_written)
 
 
 def json_object_members(text: Column) -> Column:
@@ -77,6 +72,13 @@ def json_with_nulls(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
+def _split_numerals(text: Column) -> Column:
+    numerals = F.substring(text, 3, F.octet_length(text) - 4)
+    for separator in ('", "', '","'):
+        numerals = F.replace(numerals, F.lit(separator), F.lit(","))
+    return F.split(numerals, ",")
+
+
 def _parse_array(text: Column) -> Column:
     return F.from_json(text, "array<string>", _STRICT)
 

@@ -8,6 +8,6 @@ SELECT *,
                    'S', '"(?:[^"\\]|\\.)*"'
                )
            ),
-           lambda item: CASE WHEN item[1] = '"' THEN item::JSON ->> '$' ELSE nullif(item, 'null') END
+           lambda item: if(item[1] = '"', item::JSON ->> '$', nullif(item, 'null'))
        ) END AS record
 FROM ${strict_json}

@@ -48,7 +48,7 @@ def exact_mean(value: Column) -> Column:
 
 
 def sample_deviation(value: Column) -> Column:
-    """Aggregate: the standard deviation with divisor n - 1; null for one value, 0 for equal ones."""
+    """Aggregate: the deviation with divisor n - 1; null for one value, 0 for equal ones."""
     all_equal = (F.count(value) > 1) & (F.min(value) == F.max(value))
     return F.when(all_equal, 0.0).otherwise(F.stddev_samp(value))
 

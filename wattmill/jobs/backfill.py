@@ -9,20 +9,20 @@ from wattmill.plans.decoding import check_documents, valid_readings
 from wattmill.plans.readings import reading_day
 from wattmill.schemas import PLUG
 from wattmill.session import fresh_folder, materialize
-from wattmill.sinks.versioned import VersionedTable
-from wattmill.sources.tables import read_table
+from wattmill.sinks.versioned import PartitionedTable
+from wattmill.sources.tables import read_raw_table, read_table
 
 
 def store_daily_averages(readings: DataFrame, store: str) -> None:
     """Store each plug's daily means of finite values, one partition per day."""
-    _open(readings.sparkSession, store).replace(_averages(_daily_totals(readings), rewritten=False))
+    _open(readings.sparkSession, store).commit(_averages(_daily_totals(readings), rewritten=False))
 
 
 def backfill_daily_averages(readings: DataFrame, archive: DataFrame, store: str) -> None:
     """Recompute the days for which the ``archive`` holds readings whose ids ``readings`` lacks.
 
-    Those days are rebuilt from the two sources alone and replaced together, so repeating the backfill
-    gives the same table; pass the whole archive each time. The files of other days are not touched.
+    Those days are rebuilt from the two sources alone and replaced together, so repeating the
+    backfill gives the same table; pass the whole archive each time. Other days are not touched.
     """
     archived = materialize(_daily_totals(valid_readings(check_documents(archive)), "id"))
     lowest, highest = archived.agg(F.min("id"), F.max("id")).first()
@@ -32,7 +32,7 @@ def backfill_daily_averages(readings: DataFrame, archive: DataFrame, store: str)
     if not days:
         return
     totals = _add_up(_daily_totals(readings.where(_on_days(days))).unionByName(gains))
-    _open(readings.sparkSession, store).replace(_averages(totals, rewritten=True))
+    _open(readings.sparkSession, store).commit(_averages(totals, rewritten=True))
 
 
 def read_daily_averages(spark: SparkSession, store: str) -> DataFrame:
@@ -40,12 +40,13 @@ def read_daily_averages(spark: SparkSession, store: str) -> DataFrame:
     return _open(spark, store).read()
 
 
-def _open(spark: SparkSession, store: str) -> VersionedTable:
-    return VersionedTable(spark, store, F.col("day"))
+def _open(spark: SparkSession, store: str) -> PartitionedTable:
+    return PartitionedTable(spark, store, F.col("day"))
 
 
 def _daily_totals(readings: DataFrame, *finer_keys: str) -> DataFrame:
-    return readings.groupBy(reading_day(), *PLUG, *finer_keys).agg(*measure_totals(finite_only=True))
+    days = readings.groupBy(reading_day(), *PLUG, *finer_keys)
+    return days.agg(*measure_totals(finite_only=True))
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
@@ -64,8 +65,8 @@ def _on_days(days: list[int]) -> Column:
 
 
 def plug_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily averages of the reading table, backfill them from the documents, and return them."""
+    """Store daily averages of the reading table, and backfill them from the documents."""
     store, readings = fresh_folder(spark, "daily-averages"), read_table(spark, data_dir, "readings")
     store_daily_averages(readings, store)
-    backfill_daily_averages(readings, read_table(spark, data_dir, "reading_docs"), store)
+    backfill_daily_averages(readings, read_raw_table(spark, data_dir, "reading_docs"), store)
     return read_daily_averages(spark, store)

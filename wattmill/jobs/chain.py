@@ -1,19 +1,22 @@
 """The whole way in one call: CSV lines to messages to documents to saved plug averages."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wattmill.files import exists, publish_note, read_note
 from wattmill.jobs.averaging import average_documents
 from wattmill.jobs.producer import publish_lines
 from wattmill.session import fresh_folder
-from wattmill.sinks.files import exists, publish_note, read_note
 from wattmill.sinks.runs import SavedRun, new_run_id
 from wattmill.sources.documents import read_documents
-from wattmill.sources.tables import read_table
+from wattmill.sources.tables import read_raw_table
 from wattmill.sources.topic import stream_topic
 from wattmill.streaming.landing import start_landing_documents
 
 # The mark lies in the collection, and holds the id under which its averages are saved.
 _INGEST_MARK = "_INGEST_COMPLETE"
+_POLL_SECONDS = 1
 
 
 class IngestIncomplete(RuntimeError):
@@ -39,16 +42,24 @@ def mark_ingest_complete(spark: SparkSession, collection: str) -> None:
     publish_note(spark, f"{collection}/{_INGEST_MARK}", new_run_id())
 
 
+def await_ingest(spark: SparkSession, collection: str, timeout: float = 0) -> str:
+    """Wait up to ``timeout`` seconds for the collection's mark, and return the id that it holds."""
+    mark, deadline = f"{collection}/{_INGEST_MARK}", time.monotonic() + timeout
+    while not exists(spark, mark):
+        if time.monotonic() >= deadline:
+            raise IngestIncomplete(f"{collection} is not marked complete")
+        time.sleep(_POLL_SECONDS)
+    return read_note(spark, mark)
+
+
 def average_ingested(spark: SparkSession, collection: str, store: str, quarantine: str) -> SavedRun:
     """Average a collection that is marked complete, at most once per store."""
-    mark = f"{collection}/{_INGEST_MARK}"
-    if not exists(spark, mark):
-        raise IngestIncomplete(f"{collection} is not marked complete")
-    documents = read_documents(spark, collection)
-    return average_documents(documents, store, quarantine, run_id=read_note(spark, mark))
+    run_id = await_ingest(spark, collection)
+    return average_documents(read_documents(spark, collection), store, quarantine, run_id)
 
 
 def csv_to_results_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the CSV files through the whole chain, and return the run that it saved."""
-    folder, lines = fresh_folder(spark, "chain"), read_table(spark, data_dir, "reading_csv_lines")
+    folder = fresh_folder(spark, "chain")
+    lines = read_raw_table(spark, data_dir, "reading_csv_lines")
     return run_chain(lines, f"{folder}/work", f"{folder}/results").rows

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.files import publish_once
 from wattmill.functions.records import decode_payload
 from wattmill.operators.groups import first_per_group
 from wattmill.plans.decoding import check_messages, is_valid, unpack_landed, without_valid_payloads
@@ -10,10 +11,9 @@ from wattmill.schemas import READING_FIELDS
 from wattmill.session import fresh_folder, materialize
 from wattmill.sinks.console import print_rows
 from wattmill.sinks.documents import add_documents, numbered_members
-from wattmill.sinks.files import publish_once
 from wattmill.sinks.runs import new_run_id, save_run
 from wattmill.sinks.tables import ACCEPTED, outcome, write_table
-from wattmill.sources.tables import read_table
+from wattmill.sources.tables import read_raw_table, read_table
 
 DEFAULT_MESSAGE_COUNT = 12
 
@@ -24,7 +24,7 @@ def land_first_messages(
     """Print each partition's first ``count`` messages and save them as one numbered document.
 
     A document maps "0", "1", ... to the records in offset order; a message that cannot be decoded
-    keeps its place as a null. The collection is created if it is missing. Returns the saved entries.
+    keeps its place as a null. A missing collection is created. Returns the saved entries.
     """
     entries = materialize(
         first_per_group(messages, ["partition_id"], ["msg_offset"], count).select(
@@ -82,12 +82,12 @@ def topic_land_first_twelve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic's backlog into a new typed table, with a quarantine for the rest."""
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = read_raw_table(spark, data_dir, "topic_messages")
     return decode_backlog(messages, fresh_folder(spark, "decoded-messages"))
 
 
 def landed_docs_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the consumers' numbered documents into a new collection of reading documents."""
     folder = fresh_folder(spark, "converted-documents")
-    landed = read_table(spark, data_dir, "landed_docs")
+    landed = read_raw_table(spark, data_dir, "landed_docs")
     return convert_landed(landed, f"{folder}/collection", f"{folder}/quarantine")

@@ -1,9 +1,10 @@
 """Copies of the reading table: without resends, or as sorted CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.operators.numbering import number_rows
+from wattmill.files import matching_names
+from wattmill.operators.numbering import number_rows, place_in_partition
 from wattmill.plans.readings import one_per_id
 from wattmill.schemas import PLUG, READING_FIELDS, READINGS
 from wattmill.session import fresh_folder
@@ -34,15 +35,20 @@ def export_sorted_csv(readings: DataFrame, output: str, rows_per_file: int = ROW
     )
 
 
-def read_sorted_csv(spark: SparkSession, export: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """The typed rows of an export, each with the ``row_idx`` that its place in its file implies."""
-    rows = spark.read.schema(f"{READINGS}, file_no bigint").csv(export, mode="FAILFAST")
-    scanned = rows.select(
-        "*", "_metadata.file_block_start", F.monotonically_increasing_id().alias("scan_no")
-    )
-    in_file = Window.partitionBy("file_no").orderBy("file_block_start", "scan_no")
-    row_idx = (F.col("file_no") - 1) * rows_per_file + F.row_number().over(in_file) - 1
-    return scanned.select(row_idx.alias("row_idx"), "file_no", *READING_FIELDS)
+def read_sorted_csv(
+    spark: SparkSession, export: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """The typed rows of an export, each with the ``row_idx`` that its place in its file implies.
+
+    Nothing is sorted. In multi-line mode a task reads whole files one after another, so it can
+    count its way through them as long as they are full. The last file is read apart.
+    """
+    reader = spark.read.schema(f"{READINGS}, file_no bigint")
+    rows, file_no = reader.csv(export, mode="FAILFAST", multiLine=True), F.col("file_no")
+    is_last = file_no == len(matching_names(spark, f"{export}/file_no=*"))
+    row_idx = (file_no - 1) * rows_per_file + place_in_partition() % rows_per_file
+    columns = [row_idx.alias("row_idx"), file_no, *READING_FIELDS]
+    return rows.where(~is_last).select(columns).unionByName(rows.where(is_last).select(columns))
 
 
 def readings_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ either does not exist or is added by the next run, and in no case twice.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.files import matching_names, publish_once
 from wattmill.functions.measures import means_from_totals, measure_totals, summed_totals
 from wattmill.operators.lookups import compute_lookup
 from wattmill.plans.decoding import check_documents, valid_readings
 from wattmill.plans.readings import house_partition
 from wattmill.schemas import PLUG
-from wattmill.sinks.files import matching_names, publish_once
-from wattmill.sinks.versioned import VersionedTable
+from wattmill.sinks.versioned import PartitionedTable
 
 
 def fold_documents(documents: DataFrame, store: str) -> int:
@@ -63,8 +63,8 @@ def _add_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
     return stored.unionByName(added).groupBy(PLUG).agg(*summed_totals())
 
 
-def _totals(spark: SparkSession, store: str) -> VersionedTable:
-    return VersionedTable(spark, f"{store}/totals", house_partition())
+def _totals(spark: SparkSession, store: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{store}/totals", house_partition())
 
 
 def _entry(store: str, number: int | str) -> str:

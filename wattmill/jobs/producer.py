@@ -7,6 +7,7 @@ and are judged by whoever reads them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.files import matching_names, publish_once
 from wattmill.functions.csv_text import csv_fields
 from wattmill.functions.records import encode_payload
 from wattmill.operators.lookups import measure_lookup
@@ -14,7 +15,6 @@ from wattmill.operators.numbering import number_within
 from wattmill.plans.documents import RECORDS_PER_DOCUMENT, pack
 from wattmill.session import fresh_folder
 from wattmill.sinks.documents import write_documents
-from wattmill.sinks.files import matching_names, publish_once
 from wattmill.sinks.runs import new_run_id
 from wattmill.sinks.topic import publish_messages
 from wattmill.sources.documents import read_documents
@@ -22,7 +22,7 @@ from wattmill.sources.tables import read_table
 
 DEFAULT_LINE_CAP = 1_001
 
-# Beside its documents, each load lists the files they came from. Readers of documents skip the list.
+# Beside its documents, each load lists the files they came from. Document readers skip the list.
 _LOADED_FILES = "_loaded_files"
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.files import publish_once
 from wattmill.functions.json_text import json_with_nulls
 from wattmill.operators.groups import collect_in_order
 from wattmill.operators.numbering import number_rows
@@ -11,12 +12,14 @@ from wattmill.plans.decoding import check_messages, valid_readings
 from wattmill.schemas import MEASURES, PLUG
 from wattmill.session import fresh_folder
 from wattmill.sinks.documents import numbered_members
-from wattmill.sinks.files import publish_once
 from wattmill.sinks.runs import SavedRun, new_run_id, read_run, run_folder, save_run
-from wattmill.sources.tables import read_table
+from wattmill.sources.tables import read_raw_table, read_table
+from wattmill.sources.text import read_lines
 
 ROWS_PER_PIECE = 10_000
 
+_RESULT_ROW = "house_id bigint, household_id bigint, plug_id bigint, work double, load double"
+
 
 def save_measure_averages(readings: DataFrame, measure: str, store: str) -> SavedRun:
     """Append the plug averages of one measure, ``work`` or ``load``, to that measure's store."""
@@ -44,8 +47,20 @@ def export_json(averages: DataFrame, store: str, rows_per_piece: int = ROWS_PER_
     return numbered
 
 
+def read_result_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The ``idx`` and typed row of every entry of the index-to-row documents under ``path``.
+
+    Members that are not numbered, such as the _id that a document database adds, are skipped.
+    """
+    members = F.from_json("line", "map<string, string>", {"mode": "FAILFAST"})
+    entries = read_lines(spark, path).select(F.explode(members).alias("name", "text"))
+    numbered = entries.select(F.col("name").try_cast("bigint").alias("idx"), "text").dropna()
+    row = F.from_json("text", _RESULT_ROW, {"mode": "FAILFAST"})
+    return numbered.withColumn("row", row).select("idx", "row.*")
+
+
 def compare_runs(spark: SparkSession, store: str, before: str, after: str) -> DataFrame:
-    """Per plug of either saved run: whether it is ``new``, ``gone`` or in ``both``, and its loads."""
+    """Per plug of either run: whether it is ``new``, ``gone`` or in ``both``, and its loads."""
 
     def side(run_id: str, name: str) -> DataFrame:
         rows = read_run(spark, store, run_id)
@@ -53,10 +68,9 @@ def compare_runs(spark: SparkSession, store: str, before: str, after: str) -> Da
 
     status = F.when(F.isnull("after"), "gone").when(F.isnull("before"), "new").otherwise("both")
     ratio = F.when(F.col("load_before") > 0, F.col("load_after") / F.col("load_before"))
-    return (
-        side(before, "before")
-        .join(side(after, "after"), PLUG, "full")
-        .select(*PLUG, status.alias("status"), "load_before", "load_after", ratio.alias("load_ratio"))
+    plugs = side(before, "before").join(side(after, "after"), PLUG, "full")
+    return plugs.select(
+        *PLUG, status.alias("status"), "load_before", "load_after", ratio.alias("load_ratio")
     )
 
 
@@ -82,7 +96,7 @@ def results_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one run over the reading table and one over the topic, and compare the two."""
     store = fresh_folder(spark, "plug-averages")
     stored = read_table(spark, data_dir, "readings")
-    incoming = valid_readings(check_messages(read_table(spark, data_dir, "topic_messages")))
+    incoming = valid_readings(check_messages(read_raw_table(spark, data_dir, "topic_messages")))
     before = save_run(average_per_plug(stored, finite_only=True), store)
     after = save_run(average_per_plug(incoming, finite_only=True), store)
     return compare_runs(spark, store, before.run_id, after.run_id)

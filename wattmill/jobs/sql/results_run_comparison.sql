@@ -11,7 +11,9 @@ later AS (
     GROUP BY ALL
 )
 SELECT house_id, household_id, plug_id,
-       CASE WHEN later.plug_id IS NULL THEN 'gone' WHEN earlier.plug_id IS NULL THEN 'new' ELSE 'both'
+       CASE WHEN later.plug_id IS NULL THEN 'gone'
+            WHEN earlier.plug_id IS NULL THEN 'new'
+            ELSE 'both'
        END AS status,
        load_before, load_after,
        if(load_before > 0, load_after / load_before, NULL) AS load_ratio

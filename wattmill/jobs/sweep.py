@@ -12,10 +12,10 @@ from wattmill.functions.stats import finite_or_null
 from wattmill.plans.averages import average_per_plug
 from wattmill.plans.decoding import check_documents, valid_readings
 from wattmill.plans.trials import TRIAL_LINE
-from wattmill.schemas import MEASURES, PLUG
+from wattmill.schemas import MEASURES
 from wattmill.session import fresh_folder
 from wattmill.sinks.runs import save_run
-from wattmill.sources.tables import local_table, read_table
+from wattmill.sources.tables import local_table, read_raw_table
 
 log = logging.getLogger(__name__)
 
@@ -38,15 +38,15 @@ def sweep_parallelism(
 ) -> DataFrame:
     """Run ``n_trials`` timed aggregations per setting, and return the table of trials.
 
-    The documents are read and typed once, outside the timing. Besides its time, each trial notes its
-    number of plugs and the sums of its finite means, which must not depend on the setting. The trials
-    and the last trial's averages are appended to their stores under one run id.
+    The documents are read and typed once, outside the timing. Besides its time, each trial notes
+    its number of plugs and the sums of its finite means, which must not depend on the setting. The
+    trials and the last trial's averages are appended to their stores under one run id.
     """
     if n_trials < 1 or not settings:
         raise ValueError("a sweep needs at least one setting and one trial")
     spark = documents.sparkSession
     typed = fresh_folder(spark, "sweep-input")
-    valid_readings(check_documents(documents)).select(*PLUG, "property", "value").write.parquet(typed)
+    valid_readings(check_documents(documents)).drop("id", "timestamp").write.parquet(typed)
 
     trials = []
     for n_mappers, n_reducers in settings:
@@ -91,5 +91,6 @@ def _time_aggregation(readings: DataFrame) -> tuple[float, tuple[int, float, flo
 
 def parallelism_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time the aggregation of the reading documents ten times under each of three settings."""
-    folder, documents = fresh_folder(spark, "sweep"), read_table(spark, data_dir, "reading_docs")
+    folder = fresh_folder(spark, "sweep")
+    documents = read_raw_table(spark, data_dir, "reading_docs")
     return sweep_parallelism(documents, f"{folder}/trials", f"{folder}/results")

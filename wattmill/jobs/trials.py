@@ -9,7 +9,7 @@ from wattmill.plans.trials import parse_trial_logs, parse_trial_sheets, summaris
 from wattmill.schemas import SETTING
 from wattmill.session import fresh_folder
 from wattmill.sinks.tables import write_table
-from wattmill.sources.tables import read_table
+from wattmill.sources.tables import read_raw_table, read_table
 
 
 class SheetImport(NamedTuple):
@@ -25,7 +25,7 @@ def import_trial_logs(log_lines: DataFrame, output: str) -> DataFrame:
 
 
 def import_trial_sheets(sheet_lines: DataFrame, output: str) -> SheetImport:
-    """Write the trials of spreadsheet exports to ``output/trials``, and a report to ``output/skipped``."""
+    """Write the sheets' trials to ``output/trials``, and a report to ``output/skipped``."""
     trials = write_table(parse_trial_sheets(sheet_lines), f"{output}/trials")
     balance = sheet_lines.select("file_name", F.lit(1).alias("n")).unionByName(
         trials.select("file_name", F.lit(-1).alias("n"))
@@ -43,13 +43,13 @@ def write_trial_report(trials: DataFrame, output: str) -> DataFrame:
 
 def trial_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover a new trial table from the runs' console logs."""
-    log_lines = read_table(spark, data_dir, "trial_log_lines")
+    log_lines = read_raw_table(spark, data_dir, "trial_log_lines")
     return import_trial_logs(log_lines, fresh_folder(spark, "logged-trials"))
 
 
 def trial_sheet_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the trial rows of the spreadsheet exports into a new table."""
-    sheet_lines = read_table(spark, data_dir, "trial_sheet_lines")
+    sheet_lines = read_raw_table(spark, data_dir, "trial_sheet_lines")
     return import_trial_sheets(sheet_lines, fresh_folder(spark, "sheet-trials")).trials
 
 

@@ -1,8 +1,13 @@
-"""A stored reading table that takes in new and corrected readings from the topic."""
+"""A stored reading table that takes in new and corrected readings from the topic.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+A merge rewrites only the files that hold a corrected id. New readings go to new files, and all
+other files stay where they are.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.operators.groups import first_per_group
 from wattmill.operators.lookups import measure_lookup
 from wattmill.plans.decoding import (
     check_messages,
@@ -11,23 +16,18 @@ from wattmill.plans.decoding import (
     without_valid_payloads,
 )
 from wattmill.schemas import READING_FIELDS
-from wattmill.session import fresh_folder, materialize
+from wattmill.session import fresh_folder, materialize, stage
 from wattmill.sinks.runs import save_run
 from wattmill.sinks.versioned import VersionedTable
-from wattmill.sources.tables import read_table
-
-# Ids rise with time, so runs of neighbouring ids share a partition and a merge of recent readings
-# rewrites few. The runs wrap around, which bounds the number of partitions whatever the ids are.
-IDS_PER_STRIPE = 1 << 24
-N_PARTITIONS = 1_024
+from wattmill.sources.tables import read_raw_table, read_table
 
 
 def create_reading_store(readings: DataFrame, store: str) -> None:
     """Create the stored table from typed readings."""
-    table = _open(readings.sparkSession, store)
+    table = VersionedTable(readings.sparkSession, store)
     if table.exists:
         raise FileExistsError(f"there already is a reading table at {store}")
-    table.replace(_stamped(readings, F.lit("kept"), table))
+    table.commit(_stamped(readings, "kept", table))
 
 
 def merge_messages(messages: DataFrame, store: str, quarantine: str) -> None:
@@ -36,36 +36,41 @@ def merge_messages(messages: DataFrame, store: str, quarantine: str) -> None:
     The winning reading replaces every stored row with its id. The merge takes effect in one step,
     and repeating it leaves the readings as they are.
     """
-    table = _open(messages.sparkSession, store)
-    checked = materialize(without_valid_payloads(check_messages(messages)))
+    table = VersionedTable(messages.sparkSession, store)
+    checked = stage(without_valid_payloads(check_messages(messages)))
     save_run(rejected_messages(checked), quarantine)
 
-    sent = F.struct("sent_at", "partition_id", "msg_offset", *READING_FIELDS)
-    latest = checked.where(is_valid()).groupBy("id").agg(F.max(sent).alias("latest"))
-    winners = materialize(latest.select("latest.*").select(READING_FIELDS))
-    winning_ids = measure_lookup(winners.select("id")).table
+    last_sent_first = [F.desc(name) for name in ("sent_at", "partition_id", "msg_offset")]
+    latest = first_per_group(checked.where(is_valid()), ["id"], last_sent_first, 1)
+    winners = stage(latest.select(READING_FIELDS))
 
-    stored = table.read(table.partitions_of(winners))
-    replaced = stored.join(winning_ids, "id", "left_semi").groupBy("id").count()
-    action = F.when(F.isnull("count"), "inserted").otherwise("updated")
-    merged = _stamped(winners.join(replaced, "id", "left"), action, table)
-    table.replace(stored.join(winning_ids, "id", "left_anti").unionByName(merged))
+    hits = materialize(_locate_ids(table.read(), winners))
+    files = [name for (name,) in hits.select("file_name").distinct().collect()]
+    replaced_ids = measure_lookup(hits.select("id")).table
+    kept = table.read(files).join(replaced_ids, "id", "left_anti")
+    updated = _stamped(winners.join(replaced_ids, "id", "left_semi"), "updated", table)
+    inserted = _stamped(winners.join(replaced_ids, "id", "left_anti"), "inserted", table)
+    table.commit(kept.unionByName(updated).unionByName(inserted), replacing=files)
 
 
 def read_stored_readings(spark: SparkSession, store: str) -> DataFrame:
     """The stored readings, with the ``action`` of the latest merge: inserted, updated or kept."""
-    table = _open(spark, store)
+    table = VersionedTable(spark, store)
     action = F.when(F.col("written_in") == table.version, F.col("action")).otherwise("kept")
     return table.read().select(*READING_FIELDS, action.alias("action"))
 
 
-def _open(spark: SparkSession, store: str) -> VersionedTable:
-    return VersionedTable(spark, store, F.expr(f"pmod(id div {IDS_PER_STRIPE}, {N_PARTITIONS})"))
+def _locate_ids(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winners' ids that are already stored, each with the ``file_name`` that holds it."""
+    # Ids rise with time, so the range lets the scan skip most of an old table.
+    lowest, highest = winners.agg(F.min("id"), F.max("id")).first()
+    nearby = stored.where(F.col("id").between(lowest, highest)).select("id", "_metadata.file_name")
+    return nearby.join(measure_lookup(winners.select("id")).table, "id", "left_semi").distinct()
 
 
-def _stamped(readings: DataFrame, action: Column, table: VersionedTable) -> DataFrame:
+def _stamped(readings: DataFrame, action: str, table: VersionedTable) -> DataFrame:
     written_in = F.lit(table.version + 1).alias("written_in")
-    return readings.select(*READING_FIELDS, action.alias("action"), written_in)
+    return readings.select(*READING_FIELDS, F.lit(action).alias("action"), written_in)
 
 
 def readings_upsert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +78,5 @@ def readings_upsert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "merged-readings")
     store = f"{folder}/readings"
     create_reading_store(read_table(spark, data_dir, "readings"), store)
-    merge_messages(read_table(spark, data_dir, "topic_messages"), store, f"{folder}/quarantine")
+    merge_messages(read_raw_table(spark, data_dir, "topic_messages"), store, f"{folder}/quarantine")
     return read_stored_readings(spark, store)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.session import fresh_folder, materialize
-from wattmill.sources.tables import read_table
+from wattmill.sources.tables import read_raw_table
 
 
 def lines_of_texts(texts: DataFrame) -> DataFrame:
@@ -32,5 +32,5 @@ def write_word_counts(lines: DataFrame, output: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the space-separated words of all texts, and write the counts as text."""
-    lines = lines_of_texts(read_table(spark, data_dir, "documents"))
+    lines = lines_of_texts(read_raw_table(spark, data_dir, "documents"))
     return write_word_counts(lines, fresh_folder(spark, "word-counts"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wattmill.functions.clock import HOUR, hour_of_day, utc_day
 from wattmill.functions.measures import measure_value
 from wattmill.plans.readings import hour_start
-from wattmill.schemas import PLUG
+from wattmill.schemas import JOULES_PER_KWH, PLUG
 from wattmill.sources.tables import read_table
 
 SYMPTOMS = ["load_level", "load_shape", "work_level", "meter_gap"]
@@ -37,7 +37,6 @@ NOISE_WATTS = 2.0
 # Counter readings further apart than this say little about any one hour.
 MAX_COUNTER_STEP = 4 * HOUR
 
-_JOULES_PER_KWH = 3.6e6
 _DEVIATIONS_PER_MAD = 1.4826
 
 
@@ -63,7 +62,7 @@ def hourly_watts(readings: DataFrame) -> DataFrame:
         return F.col(name) - F.last(name, ignorenulls=True).over(earlier)
 
     rise, elapsed = F.col("rise"), F.col("elapsed")
-    rate = F.when((rise >= 0) & (elapsed <= MAX_COUNTER_STEP), rise * _JOULES_PER_KWH / elapsed)
+    rate = F.when((rise >= 0) & (elapsed <= MAX_COUNTER_STEP), rise * JOULES_PER_KWH / elapsed)
     stepped = hours.withColumns({"rise": step("counter"), "elapsed": step("counter_at")})
     return stepped.select(*PLUG, "hour_start", "load", rate.alias("work_rate"))
 

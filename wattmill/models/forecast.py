@@ -39,7 +39,7 @@ def hourly_signals(readings: DataFrame, train_before: int) -> DataFrame:
     """Per plug and hour: ``actual_load``, the training mean ``baseline_load``, and the signals.
 
     ``last_hour`` and ``last_hour_low`` are the mean and the least load of the latest observed hour,
-    fading with its age. ``same_hour`` is the load at this hour on earlier days, and ``hours_around``
+    fading with its age. ``same_hour`` is the load at this hour on earlier days; ``hours_around`` is
     the same with an hour to either side. Plugs with too few training hours are left out.
     """
     hour, actual, baseline = F.col("hour_start"), F.col("actual_load"), F.col("baseline_load")
@@ -93,9 +93,8 @@ def forecast_loads(
     model.save(readings.sparkSession, model_path)
 
     held_out = predict_loads(signals.where(~is_training), model)
-    errors = held_out.agg(
-        *(F.sqrt(F.avg((actual - F.col(name)) ** 2)) for name in ("predicted_load", "baseline_load"))
-    ).first()
+    misses = [actual - F.col("predicted_load"), actual - F.col("baseline_load")]
+    errors = held_out.agg(*(F.sqrt(F.avg(miss * miss)) for miss in misses)).first()
     log.info("held-out root mean squared error: model %s W, baseline %s W", *errors)
     return Forecast(held_out, *errors)
 

@@ -1,7 +1,7 @@
 """k-means over an array column.
 
-Lloyd's iterations run on all rows in Spark. They start from the best of many k-means++ attempts on a
-small sample (Bradley and Fayyad, 1998), because a single attempt often ends a quarter above the
+Lloyd's iterations run on all rows in Spark. They start from the best of many k-means++ attempts on
+a small sample (Bradley and Fayyad, 1998), because a single attempt often ends a quarter above the
 least cost. MLlib's KMeans cannot be given such a start from Python, and it fails on data with fewer
 distinct points than clusters.
 """
@@ -23,7 +23,7 @@ TOLERANCE = 1e-3
 
 
 class Clustering(NamedTuple):
-    """The rows with their ``cluster`` and ``distance`` to its mean; each cluster's size and mean."""
+    """Rows with their ``cluster`` and ``distance`` to its mean; each cluster's size and mean."""
 
     rows: DataFrame
     sizes: list[int]

@@ -28,7 +28,8 @@ def as_of_join(
     event = F.struct(*(column for column in events.columns if column not in keys))
 
     probes = rows.withColumn("_stretch", own_stretch)
-    marks = events.select(*keys, time, event.alias(name), F.explode(reached_stretches).alias("_stretch"))
+    marks = events.select(*keys, time, event.alias(name))
+    marks = marks.withColumn("_stretch", F.explode(reached_stretches))
     probes, marks = _deal_into_lanes(probes, marks, [*keys, "_stretch"], time)
 
     merged = marks.withColumn("_is_probe", F.lit(False)).unionByName(
@@ -36,9 +37,9 @@ def as_of_join(
     )
     so_far = Window.partitionBy(*keys, "_stretch", "_lane").orderBy(time, "_is_probe")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = merged.withColumn(name, F.last(name, ignorenulls=True).over(so_far)).where("_is_probe")
-    is_recent = seconds - F.col(name)[time] <= tolerance
-    return matched.select(*rows.columns, F.when(is_recent, F.col(name)).alias(name))
+    matched = merged.withColumn(name, F.last(name, ignorenulls=True).over(so_far))
+    recent_event = F.when(seconds - F.col(name)[time] <= tolerance, F.col(name))
+    return matched.where("_is_probe").select(*rows.columns, recent_event.alias(name))
 
 
 def _deal_into_lanes(

@@ -16,8 +16,11 @@ from wattmill.session import materialize
 
 _BLOCK = "_block"
 
-# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-_PLACE_IN_PARTITION = (1 << 33) - 1
+
+def place_in_partition() -> Column:
+    """A row's place, from 0, among the rows of its partition."""
+    # The upper 31 bits of the id are the partition's number.
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -29,7 +32,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .drop("_origin")
         .sortWithinPartitions(*order)
         .withColumn(_BLOCK, F.spark_partition_id())
-        .withColumn(name, F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION))
+        .withColumn(name, place_in_partition())
     )
     before = _totals_of_earlier_ranges(ranged, {name: F.lit(1)})
     return ranged.withColumn(name, before[name] + F.col(name)).drop(_BLOCK)
@@ -81,7 +84,8 @@ def _running_totals_by_block(
     blocked: DataFrame, keys: Sequence[str], order: list[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     totals = blocked.groupBy(*keys, _BLOCK).agg(*_sums(amounts))
-    starts = totals.withColumns({name: _sum_of_earlier_blocks(name, keys, _BLOCK) for name in amounts})
+    earlier = {name: _sum_of_earlier_blocks(name, keys, _BLOCK) for name in amounts}
+    starts = totals.withColumns(earlier)
     return _continue_inside_blocks(blocked.join(starts, [*keys, _BLOCK]), keys, order, amounts)
 
 

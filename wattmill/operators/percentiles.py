@@ -4,7 +4,7 @@ Spark's ``percentile`` holds all distinct values of a group in the memory of one
 groups of a checked size are gathered; larger ones are ranked where they lie.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,42 +17,47 @@ UPPER_PERCENTILES = {"p90": 0.9, "p95": 0.95, "p99": 0.99}
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: list[str], column: str, probabilities: Mapping[str, float]
+    rows: DataFrame, keys: list[str], column: str, probabilities: Mapping[str, float], *also: Column
 ) -> DataFrame:
-    """Per group: its ``group_size`` and one column for each named probability p.
+    """Per group: its ``group_size``, each named percentile, and ``also`` any other aggregates.
 
-    A percentile is interpolated linearly at position p * (n - 1) among the n sorted values. Keys
-    must not be null, and values must be finite.
+    The percentile for a probability p is interpolated linearly at position p * (n - 1) among the n
+    sorted values. Keys must not be null, and values must be finite.
     """
     small, large = split_by_size(rows.select(*keys, column), keys)
-    result = _of_small_groups(small, keys, column, probabilities)
-    if large is not None:
-        result = result.unionByName(_of_large_groups(large, keys, column, probabilities))
-    return result
+    result = _of_small_groups(small, keys, column, probabilities, also)
+    if large is None:
+        return result
+    of_large = _of_large_groups(large, keys, column, probabilities)
+    if also:
+        of_large = of_large.join(large.groupBy(keys).agg(*also), keys)
+    return result.unionByName(of_large)
 
 
 def describe_groups(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
     """Per group: ``n``, ``mean``, ``sd``, ``least``, ``greatest`` and the upper percentiles."""
     value = F.col(column).cast("double")
-    moments = rows.groupBy(keys).agg(
-        F.count("*").alias("n"),
+    moments = [
         exact_mean(value).alias("mean"),
         sample_deviation(value).alias("sd"),
         F.min(value).alias("least"),
         F.max(value).alias("greatest"),
-    )
-    percentiles = exact_percentiles(rows, keys, column, UPPER_PERCENTILES)
-    return moments.join(percentiles.drop("group_size"), keys)
+    ]
+    described = exact_percentiles(rows, keys, column, UPPER_PERCENTILES, *moments)
+    return described.withColumnRenamed("group_size", "n")
 
 
 def _of_small_groups(
-    rows: DataFrame, keys: list[str], column: str, probabilities: Mapping[str, float]
+    rows: DataFrame,
+    keys: list[str],
+    column: str,
+    probabilities: Mapping[str, float],
+    also: Sequence[Column],
 ) -> DataFrame:
-    gathered = rows.groupBy(keys).agg(
-        F.count("*").alias("group_size"), F.sort_array(F.collect_list(column)).alias("_sorted")
-    )
+    values = F.sort_array(F.collect_list(column)).alias("_sorted")
+    gathered = rows.groupBy(keys).agg(F.count("*").alias("group_size"), *also, values)
     percentiles = _interpolate(probabilities, lambda rank: F.get("_sorted", rank.cast("int")))
-    return gathered.select(*keys, "group_size", *percentiles)
+    return gathered.select("*", *percentiles).drop("_sorted")
 
 
 def _of_large_groups(

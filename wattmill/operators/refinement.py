@@ -1,105 +1,90 @@
 """Refine a per-group estimate by repeated passes over the group's values.
 
-An algorithm is written once, as column expressions. Groups that fit one task run all their passes
-on an array after a single shuffle. Larger groups stay spread out as (value, count) rows and take
-one aggregation per pass.
+No pass goes back to the input. Groups that fit one task run all their passes on an array, after a
+single shuffle. Larger groups stay spread out as (value, count) rows, with an aggregation per pass.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import cycle, islice
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.groups import split_by_size
-from wattmill.operators.lookups import measure_lookup
+from wattmill.operators.lookups import compute_lookup
 from wattmill.session import materialize
 
 
-@dataclass(frozen=True)
-class Pass:
-    """One look at all values of a group.
-
-    ``terms(state, value)`` names the non-null numbers that each value adds to the group's sums.
-    ``update(state, sums)`` gives the fields of the state that change as a result.
-    """
-
-    terms: Callable[[Column, Column], Mapping[str, Column]]
-    update: Callable[[Column, Column], Mapping[str, Column]]
-
-
 @dataclass(frozen=True)
 class Refinement:
-    """Passes that are repeated in turn until the state is ``done``, or ``max_passes`` have run.
+    """An iterative method, written once as column expressions.
 
-    ``start`` holds the fields of the first state, among them the boolean ``done``.
+    Attributes:
+        start: The fields of the first state, among them the boolean ``done``.
+        terms: Given the state and a value, the non-null numbers that the value adds to the sums.
+        update: Given the state and the sums of one pass, all fields of the next state.
+        max_passes: How many passes a group that is never ``done`` gets.
     """
 
     start: Mapping[str, Column]
-    passes: Sequence[Pass]
+    terms: Callable[[Column, Column], Mapping[str, Column]]
+    update: Callable[[Column, Column], Mapping[str, Column]]
     max_passes: int
 
-    def advance(self, step: Pass, state: Column, sums: Column) -> Column:
+    def advance(self, state: Column, sums: Column) -> Column:
         """The state that follows from the sums of one pass."""
-        unchanged = {name: state[name] for name in self.start}
-        return _struct({**unchanged, **step.update(state, sums)})
+        fields = self.update(state, sums)
+        return _struct({name: fields[name] for name in self.start})
 
 
-def refine(rows: DataFrame, keys: list[str], column: str, refinement: Refinement) -> DataFrame:
+def refine(rows: DataFrame, keys: list[str], column: str, method: Refinement) -> DataFrame:
     """One row per group, with the fields of its final state as columns. Keys must not be null."""
-    small, large = split_by_size(rows.select(*keys, F.col(column).cast("double")), keys)
-    states = _refine_small_groups(small, keys, column, refinement)
+    values = rows.select(*keys, F.col(column).cast("double").alias("value"))
+    small, large = split_by_size(values, keys)
+    states = _refine_in_arrays(small, keys, method)
     if large is not None:
-        states = states.unionByName(_refine_large_groups(large, keys, column, refinement))
+        states = states.unionByName(_refine_spread_out(large, keys, method))
     # Unpacking through a generator keeps later filters from running the passes again.
     return states.select(*keys, F.inline(F.array("state")))
 
 
-def _refine_small_groups(
-    rows: DataFrame, keys: list[str], column: str, refinement: Refinement
-) -> DataFrame:
-    def run(step: Pass, state: Column) -> Column:
+def _refine_in_arrays(rows: DataFrame, keys: list[str], method: Refinement) -> DataFrame:
+    def next_state(state: Column, _pass_no: Column) -> Column:
         def add(sums: Column, value: Column) -> Column:
-            terms = step.terms(state, value)
-            return _struct({name: sums[name] + term for name, term in terms.items()})
+            terms = method.terms(state, value).items()
+            return _struct({name: sums[name] + term for name, term in terms})
 
         zero = F.lit(0.0)
-        zeros = _struct(dict.fromkeys(step.terms(state, zero), zero))
-        return F.aggregate("values", zeros, add, lambda sums: refinement.advance(step, state, sums))
-
-    def next_state(state: Column, pass_no: Column) -> Column:
-        choice = F.when(state["done"], state)
-        for turn, step in enumerate(refinement.passes):
-            choice = choice.when(pass_no % len(refinement.passes) == turn, run(step, state))
-        return choice
+        zeros = _struct(dict.fromkeys(method.terms(state, zero), zero))
+        advanced = F.aggregate("values", zeros, add, lambda sums: method.advance(state, sums))
+        return F.when(state["done"], state).otherwise(advanced)
 
-    pass_numbers = F.sequence(F.lit(0), F.lit(refinement.max_passes - 1))
     # The cast makes every field nullable; otherwise a null that a pass gives would turn into zero.
-    [(_, state_type)] = rows.select(_struct(refinement.start)).dtypes
-    final = F.aggregate(pass_numbers, _struct(refinement.start).cast(state_type), next_state)
-    gathered = rows.groupBy(keys).agg(F.sort_array(F.collect_list(column)).alias("values"))
+    [(_, state_type)] = rows.select(_struct(method.start)).dtypes
+    passes = F.sequence(F.lit(1), F.lit(method.max_passes))
+    final = F.aggregate(passes, _struct(method.start).cast(state_type), next_state)
+    gathered = rows.groupBy(keys).agg(F.collect_list("value").alias("values"))
     return gathered.select(*keys, final.alias("state"))
 
 
-def _refine_large_groups(
-    rows: DataFrame, keys: list[str], column: str, refinement: Refinement
-) -> DataFrame:
-    state = F.col("state")
-    counts = materialize(rows.groupBy(*keys, column).count())
-    states = materialize(counts.select(keys).distinct().withColumn("state", _struct(refinement.start)))
-    for step in islice(cycle(refinement.passes), refinement.max_passes):
-        unfinished = measure_lookup(states.where(~state["done"]))
-        if not unfinished.n_rows:
+def _refine_spread_out(rows: DataFrame, keys: list[str], method: Refinement) -> DataFrame:
+    state, counts = F.col("state"), materialize(rows.groupBy(*keys, "value").count())
+    terms = method.terms(state, F.col("value")).items()
+    sums = _struct({name: F.sum(term * F.col("count")) for name, term in terms}).alias("sums")
+    advanced = method.advance(state, F.col("sums")).alias("state")
+
+    groups = counts.select(keys).distinct()
+    running, finished = compute_lookup(groups.withColumn("state", _struct(method.start))), []
+    for _ in range(method.max_passes):
+        totals = counts.join(running.table, keys).groupBy(*keys, "state").agg(sums)
+        states = materialize(totals.select(*keys, advanced))
+        finished.append(states.where(state["done"]))
+        # States have a fixed width and only become fewer, so the first measurement stays a bound.
+        running = running._replace(rows=states.where(~state["done"]))
+        if running.rows.isEmpty():
             break
-        terms = step.terms(state, F.col(column))
-        totals = {name: F.sum(term.cast("double") * F.col("count")) for name, term in terms.items()}
-        sums = counts.join(unfinished.table, keys).groupBy(keys).agg(_struct(totals).alias("sums"))
-        advanced = F.when(state["done"], state).otherwise(
-            refinement.advance(step, state, F.col("sums"))
-        )
-        states = materialize(states.join(sums, keys, "left").select(*keys, advanced.alias("state")))
-    return states
+    return reduce(DataFrame.unionByName, finished, running.rows)
 
 
 def _struct(fields: Mapping[str, Column]) -> Column:

@@ -8,7 +8,7 @@ from wattmill.operators.lookups import compute_lookup
 
 
 def with_z_scores(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
-    """Add ``z``: a value's distance from its group's mean in sample deviations, null without spread.
+    """Add ``z``: the distance from the group's mean in sample deviations, null without spread.
 
     The moments are joined back instead of taken over a window, which would put a group in one task.
     """

@@ -15,12 +15,11 @@ from wattmill.plans.decoding import (
     check_messages,
     is_valid,
     unpack_landed,
-    valid_readings,
 )
 from wattmill.plans.readings import hour_start
 from wattmill.schemas import MEASURES, PLUG, READING_FIELDS
 from wattmill.session import materialize
-from wattmill.sources.tables import read_table
+from wattmill.sources.tables import read_raw_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -61,13 +60,17 @@ def average_over_plugs(averages: DataFrame) -> DataFrame:
 
 
 def roll_up_averages(readings: DataFrame) -> DataFrame:
-    """Finite plug means averaged per household, per house and over all, each plug weighing the same."""
+    """Finite plug means averaged per household, per house and overall; all plugs weigh the same."""
     plugs = counted_average_per_plug(readings, finite_only=True)
     # Spark rolls an empty table up to no rows at all; a row of nulls keeps the fleet's row.
     padded = plugs.unionByName(readings.sparkSession.range(1).drop("id"), allowMissingColumns=True)
-    level = F.when(F.grouping("house_id") == 1, "all").when(F.grouping("household_id") == 1, "house")
+    level = (
+        F.when(F.grouping("house_id") == 1, "all")
+        .when(F.grouping("household_id") == 1, "house")
+        .otherwise("household")
+    )
     rolled = padded.rollup("house_id", "household_id").agg(
-        level.otherwise("household").alias("level"),
+        level.alias("level"),
         F.count("n_readings").alias("n_plugs"),
         F.coalesce(F.sum("n_readings"), F.lit(0)).alias("n_readings"),
         F.avg("work").alias("avg_work"),
@@ -99,7 +102,8 @@ def average_across_sources(checked: Mapping[str, DataFrame]) -> tuple[DataFrame,
     )
     is_reject = F.col("rejected_by").isNotNull()
     rejects = dict(groups.where(is_reject).select("rejected_by", "n_records").collect())
-    return groups.where(~is_reject).drop("rejected_by", "n_records"), dict.fromkeys(checked, 0) | rejects
+    averages = groups.where(~is_reject).drop("rejected_by", "n_records")
+    return averages, {source: rejects.get(source, 0) for source in checked}
 
 
 def plug_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +128,13 @@ def hierarchy_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_sources_plug_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plug averages over all four raw sources, in which a reading seen twice counts once."""
+    landed = unpack_landed(read_raw_table(spark, data_dir, "landed_docs"))
     averages, rejects = average_across_sources(
         {
-            "csv": check_lines(read_table(spark, data_dir, "reading_csv_lines")),
-            "topic": check_messages(read_table(spark, data_dir, "topic_messages")),
-            "docs": check_documents(read_table(spark, data_dir, "reading_docs")),
-            "landed": check_documents(unpack_landed(read_table(spark, data_dir, "landed_docs"))),
+            "csv": check_lines(read_raw_table(spark, data_dir, "reading_csv_lines")),
+            "topic": check_messages(read_raw_table(spark, data_dir, "topic_messages")),
+            "docs": check_documents(read_raw_table(spark, data_dir, "reading_docs")),
+            "landed": check_documents(landed),
         }
     )
     log.info("rejected records and unreadable documents per source: %s", rejects)

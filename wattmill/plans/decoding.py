@@ -38,15 +38,15 @@ def check_documents(documents: DataFrame) -> DataFrame:
 
     A document with null results gives one row at place -1; one with empty results gives none.
     """
-    no_results = F.col("results").isNull()
-    placeholder = F.array(F.lit(None).cast("array<string>"))
-    records = documents.select(
-        "doc_id", no_results.alias("no_results"), F.coalesce("results", placeholder).alias("results")
-    ).select("doc_id", "no_results", F.posexplode("results").alias("pos", "record"))
-    placed = records.select(
-        "doc_id", F.when(F.col("no_results"), -1).otherwise(F.col("pos")).alias("pos"), "record"
+    one_null_record = F.array(F.lit(None).cast("array<string>"))
+    records = (
+        documents.withColumn("no_results", F.isnull("results"))
+        .withColumn("results", F.coalesce("results", one_null_record))
+        .select("doc_id", "no_results", F.posexplode("results").alias("pos", "record"))
+        .withColumn("pos", F.when(F.col("no_results"), -1).otherwise(F.col("pos")))
+        .drop("no_results")
     )
-    return _check_records(placed, F.when(F.col("pos") < 0, NO_RESULTS).otherwise(TOO_SHORT))
+    return _check_records(records, F.when(F.col("pos") < 0, NO_RESULTS).otherwise(TOO_SHORT))
 
 
 def is_valid() -> Column:
@@ -76,19 +76,20 @@ def unpack_landed(landed: DataFrame) -> DataFrame:
     Entries are taken in numeric order, and the last of equal names counts. Entries that are not
     arrays are left out and counted in ``n_dropped``.
     """
-    members = F.filter(
-        json_object_members(F.col("body")), lambda member: member["name"].rlike(_ENTRY_NAME)
-    )
-    latest_first = F.transform(
-        members,
-        lambda member, at: F.struct(
-            member["name"].cast("int").alias("number"), (-at).alias("age"), member["text"].alias("text")
-        ),
-    )
-    ordered = with_columns_once(landed, {"entries": F.sort_array(latest_first)})
-    latest = F.filter(
-        "entries", lambda entry, at: ~entry["number"].eqNullSafe(F.get("entries", at - 1)["number"])
-    )
+
+    def is_entry(member: Column) -> Column:
+        return member["name"].rlike(_ENTRY_NAME)
+
+    def sortable(member: Column, at: Column) -> Column:
+        number, text = member["name"].cast("int"), member["text"]
+        return F.struct(number.alias("number"), (-at).alias("age"), text.alias("text"))
+
+    def is_first_of_its_number(entry: Column, at: Column) -> Column:
+        return ~entry["number"].eqNullSafe(F.get("entries", at - 1)["number"])
+
+    entries = F.transform(F.filter(json_object_members(F.col("body")), is_entry), sortable)
+    ordered = with_columns_once(landed, {"entries": F.sort_array(entries)})
+    latest = F.filter("entries", is_first_of_its_number)
     records = F.transform(latest, lambda entry: json_array_fields(entry["text"]))
     return (
         with_columns_once(ordered, {"entries": records})

@@ -1,6 +1,6 @@
 """House-level demand. Loads are reduced per plug first, so a talkative plug gains no weight."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.clock import hour_of_day, is_weekend, utc_day
@@ -9,31 +9,72 @@ from wattmill.operators.lookups import compute_lookup
 from wattmill.operators.percentiles import exact_percentiles
 from wattmill.plans.readings import hour_start, hourly_loads, loads
 from wattmill.schemas import PLUG
+from wattmill.session import materialize
 from wattmill.sources.tables import read_table
 
 # Demands this close, in watts, count as equal, so that summation order cannot move a peak.
 PEAK_TOLERANCE = 1e-6
 
+# A day with loads in fewer hours may have missed the plug's quiet time.
+MIN_HOURS_PER_DAY = 12
 
-def daily_peaks(readings: DataFrame) -> DataFrame:
-    """Per house and day: mean and peak hourly demand, and the earliest hour that reaches the peak.
 
-    A house's demand in an hour is the sum of its plugs' mean loads in that hour.
-    """
-    demand = F.col("demand")
-    hours = (
+def hourly_demand(readings: DataFrame) -> DataFrame:
+    """Each house's ``demand`` in every hour with a load: the sum of its plugs' mean loads."""
+    return (
         hourly_loads(readings)
         .groupBy("house_id", "hour_start")
         .agg(F.sum("mean_load").alias("demand"))
         .withColumn("day", utc_day(F.col("hour_start")))
-        .withColumn("peak", F.max(demand).over(Window.partitionBy("house_id", "day")))
     )
-    peak_hour = F.when(F.col("peak") - demand <= PEAK_TOLERANCE, F.col("hour_start"))
-    return hours.groupBy("house_id", "day").agg(
-        F.count("*").cast("int").alias("n_hours"),
-        F.avg(demand).alias("mean_demand"),
-        F.max(demand).alias("peak_demand"),
-        F.min(peak_hour).alias("peak_hour_start"),
+
+
+def daily_peaks(readings: DataFrame) -> DataFrame:
+    """Per house and day: mean and peak hourly demand, and the earliest hour that has the peak."""
+    return _peaks(hourly_demand(readings), ["house_id", "day"])
+
+
+def peak_contributions(readings: DataFrame) -> DataFrame:
+    """Per house and day: its ``demand`` in the hour in which the whole fleet's demand peaked.
+
+    ``share`` is the house's part of the fleet's peak. ``coincidence`` is that demand relative to
+    the house's own peak of the day: near 1, the house peaks when everyone else does. Each ratio is
+    null unless its divisor is positive.
+    """
+    hours = materialize(hourly_demand(readings))
+    fleet_hours = hours.groupBy("day", "hour_start").agg(F.sum("demand").alias("demand"))
+    fleet = _peaks(fleet_hours, ["day"]).withColumnRenamed("peak_demand", "fleet_demand")
+    at_peak = F.when(F.col("hour_start") == F.col("peak_hour_start"), F.col("demand"))
+    return (
+        hours.join(compute_lookup(fleet).table, "day")
+        .groupBy("house_id", "day", "peak_hour_start", "fleet_demand")
+        .agg(F.sum(at_peak.otherwise(0.0)).alias("demand"), F.max("demand").alias("own_peak"))
+        .withColumn("share", _share("demand", "fleet_demand"))
+        .withColumn("coincidence", _share("demand", "own_peak"))
+    )
+
+
+def base_loads(readings: DataFrame, min_hours: int = MIN_HOURS_PER_DAY) -> DataFrame:
+    """Per house: the watts that its plugs draw even at their quietest, beside their mean load.
+
+    A plug's base load is its lowest hourly mean of a day, but not less than zero, averaged over
+    the days on which it reported in at least ``min_hours`` hours.
+    """
+    names = ["base_load", "mean_load"]
+    return (
+        hourly_loads(readings)
+        .groupBy(*PLUG, utc_day(F.col("hour_start")))
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.greatest(F.min("mean_load"), F.lit(0.0)).alias("base_load"),
+            F.avg("mean_load").alias("mean_load"),
+        )
+        .where(F.col("n_hours") >= min_hours)
+        .groupBy(PLUG)
+        .agg(*(F.avg(name).alias(name) for name in names))
+        .groupBy("house_id")
+        .agg(F.count("*").alias("n_plugs"), *(F.sum(name).alias(name) for name in names))
+        .withColumn("base_share", _share("base_load", "mean_load"))
     )
 
 
@@ -59,7 +100,7 @@ def heaviest_plugs(readings: DataFrame, n: int = 3) -> DataFrame:
     plugs = loads(readings).groupBy(PLUG).agg(F.avg("value").alias("mean_load"))
     totals = plugs.groupBy("house_id").agg(F.sum("mean_load").alias("total"))
     top = first_per_group(plugs, ["house_id"], [F.desc("mean_load"), "household_id", "plug_id"], n)
-    share = F.when(F.col("total") > 0, F.col("mean_load") / F.col("total")).alias("share")
+    share = _share("mean_load", "total").alias("share")
     return top.join(totals, "house_id").select(
         "house_id", "place", "household_id", "plug_id", "mean_load", share
     )
@@ -82,6 +123,22 @@ def high_load_shares(readings: DataFrame) -> DataFrame:
     )
 
 
+def _peaks(hours: DataFrame, keys: list[str]) -> DataFrame:
+    demand = F.col("demand")
+    hours = hours.withColumn("peak", F.max(demand).over(Window.partitionBy(keys)))
+    peak_hour = F.when(F.col("peak") - demand <= PEAK_TOLERANCE, F.col("hour_start"))
+    return hours.groupBy(keys).agg(
+        F.count("*").cast("int").alias("n_hours"),
+        F.avg(demand).alias("mean_demand"),
+        F.max(demand).alias("peak_demand"),
+        F.min(peak_hour).alias("peak_hour_start"),
+    )
+
+
+def _share(part: str, whole: str) -> Column:
+    return F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+
+
 def house_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each house's hour of highest demand, day by day."""
     return daily_peaks(read_table(spark, data_dir, "readings"))
@@ -100,3 +157,13 @@ def top_plugs_per_house(spark: SparkSession, data_dir: str) -> DataFrame:
 def house_high_load_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a house's plugs draw more than the fleet's median, hour by hour."""
     return high_load_shares(read_table(spark, data_dir, "readings"))
+
+
+def house_peak_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each house adds to the fleet's daily peak, to find those whose load is worth moving."""
+    return peak_contributions(read_table(spark, data_dir, "readings"))
+
+
+def house_base_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each house's consumption is drawn around the clock, as by devices on standby."""
+    return base_loads(read_table(spark, data_dir, "readings"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.stats import normal_cdf
 from wattmill.operators.percentiles import describe_groups
-from wattmill.operators.refinement import Pass, Refinement, refine
+from wattmill.operators.refinement import Refinement, refine
 from wattmill.operators.scores import with_z_scores
 from wattmill.plans.readings import loads
 from wattmill.schemas import PLUG
@@ -43,50 +43,46 @@ def clip_loads(readings: DataFrame, deviations: float = 3.0, max_cuts: int = 10)
     those remaining. Cutting stops when it removes nothing, or after ``max_cuts`` cuts.
     """
 
-    def if_kept(state: Column, value: Column, term: Column | float) -> Column:
-        return F.when(value.between(state["lower"], state["upper"]), term).otherwise(0.0)
+    def moments_of_kept(state: Column, value: Column) -> dict[str, Column]:
+        kept = value.between(state["lower"], state["upper"]).cast("double")
+        distance = value - state["mean"]
+        return {"n": kept, "total": kept * value, "squares": kept * distance * distance}
 
-    def centre(state: Column, sums: Column) -> dict[str, Column]:
+    def cut(state: Column, sums: Column) -> dict[str, Column]:
         n = sums["n"].cast("bigint")
+        mean = F.try_divide(sums["total"], n)
+        # The squares were taken around the previous mean. If a spike had pulled that far away, they
+        # are too coarse to give the deviation, and the cut waits for one more pass.
+        drift = n * (mean - state["mean"]) ** 2
+        can_cut = 2 * drift <= sums["squares"]
+        reach = F.when(can_cut, F.sqrt(F.try_divide(sums["squares"] - drift, n - 1)) * deviations)
         n_cuts = state["n_cuts"] + (n < state["n_kept"]).cast("int")
         return {
+            "lower": F.greatest(state["lower"], mean - reach),
+            "upper": F.least(state["upper"], mean + reach),
+            "mean": mean,
             "n_loads": F.greatest(state["n_loads"], n),
             "n_kept": n,
-            "mean": F.try_divide(sums["total"], n),
             "n_cuts": n_cuts,
-            "done": (n == state["n_kept"]) | (n <= 1) | (n_cuts == max_cuts),
+            "has_cut": can_cut,
+            "done": (state["has_cut"] & (n == state["n_kept"])) | (n <= 1) | (n_cuts == max_cuts),
         }
 
-    def narrow(state: Column, sums: Column) -> dict[str, Column]:
-        reach = F.sqrt(sums["squares"] / (state["n_kept"] - 1)) * deviations
-        return {
-            "lower": F.greatest(state["lower"], state["mean"] - reach),
-            "upper": F.least(state["upper"], state["mean"] + reach),
-        }
-
-    def count_and_total(state: Column, value: Column) -> dict[str, Column]:
-        return {"n": if_kept(state, value, 1.0), "total": if_kept(state, value, value)}
-
-    def squares(state: Column, value: Column) -> dict[str, Column]:
-        return {"squares": if_kept(state, value, (value - state["mean"]) * (value - state["mean"]))}
-
-    zero = F.lit(0).cast("bigint")
-    # The spread takes a pass of its own: sums of raw squares lose all precision next to a spike.
-    clipping = Refinement(
-        start={
-            "lower": F.lit(-inf),
-            "upper": F.lit(inf),
-            "mean": F.lit(0.0),
-            "n_loads": zero,
-            "n_kept": zero,
-            "n_cuts": F.lit(0),
-            "done": F.lit(False),
-        },
-        passes=[Pass(count_and_total, centre), Pass(squares, narrow)],
-        max_passes=2 * max_cuts + 1,
-    )
-    return refine(loads(readings), PLUG, "value", clipping).select(
-        *PLUG, "n_loads", "n_kept", F.col("mean").alias("clipped_load"), F.col("n_cuts").alias("n_rounds")
+    start = {
+        "lower": F.lit(-inf),
+        "upper": F.lit(inf),
+        "mean": F.lit(0.0),
+        "n_loads": F.lit(0).cast("bigint"),
+        "n_kept": F.lit(0).cast("bigint"),
+        "n_cuts": F.lit(0),
+        "has_cut": F.lit(False),
+        "done": F.lit(False),
+    }
+    clipping = Refinement(start, moments_of_kept, cut, max_passes=2 * max_cuts + 1)
+    return (
+        refine(loads(readings), PLUG, "value", clipping)
+        .select(*PLUG, "n_loads", "n_kept", "mean", "n_cuts")
+        .withColumnsRenamed({"mean": "clipped_load", "n_cuts": "n_rounds"})
     )
 
 
@@ -94,7 +90,8 @@ def split_power_levels(readings: DataFrame, max_moves: int = 20) -> DataFrame:
     """Standby and running level of each plug whose load varies, by two-means thresholding.
 
     The threshold starts at the plug's mean load. It moves to the midpoint between the mean of the
-    loads at or below it and the mean of those above, until the split holds or ``max_moves`` is spent.
+    loads at or below it and the mean of those above, until the split holds or it has moved
+    ``max_moves`` times.
     """
 
     def both_sides(state: Column, value: Column) -> dict[str, Column]:
@@ -119,17 +116,14 @@ def split_power_levels(readings: DataFrame, max_moves: int = 20) -> DataFrame:
         }
 
     levels = ["standby_load", "running_load", "running_share"]
-    two_means = Refinement(
-        start={
-            "threshold": F.lit(inf),
-            **dict.fromkeys(levels, F.lit(0.0)),
-            "n_high": F.lit(-1.0),
-            "n_moves": F.lit(-1),
-            "done": F.lit(False),
-        },
-        passes=[Pass(both_sides, move)],
-        max_passes=max_moves + 2,
-    )
+    start = {
+        "threshold": F.lit(inf),
+        **dict.fromkeys(levels, F.lit(0.0)),
+        "n_high": F.lit(-1.0),
+        "n_moves": F.lit(-1),
+        "done": F.lit(False),
+    }
+    two_means = Refinement(start, both_sides, move, max_passes=max_moves + 2)
     split = refine(loads(readings), PLUG, "value", two_means).dropna(subset=levels)
     return split.select(*PLUG, "threshold", *levels)
 

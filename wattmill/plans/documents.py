@@ -7,14 +7,14 @@ from wattmill.operators.groups import collect_in_order
 from wattmill.operators.numbering import running_totals
 from wattmill.plans.averages import counted_average_per_plug
 from wattmill.plans.decoding import check_documents, valid_readings
-from wattmill.sources.tables import read_table
+from wattmill.sources.tables import read_raw_table, read_table
 
 RECORDS_PER_DOCUMENT = 1_000
 DEFAULT_RECORD_CAP = 10_000
 
 
 def pack(rows: DataFrame, source: str, position: str, item: Column | str, size: int) -> DataFrame:
-    """Gather each source's items into ordered ``items`` arrays, ``size`` positions to a ``chunk_no``."""
+    """Gather each source's ``items`` into ordered arrays, ``size`` positions to a ``chunk_no``."""
     if size < 1:
         raise ValueError(f"a document must hold at least one record, not {size}")
     chunk_no = F.expr(f"{position} div {size}").alias("chunk_no")
@@ -45,5 +45,5 @@ def docs_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def docs_head_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plug averages when no document may contribute more than its first 10,000 records."""
-    capped = cap_records(read_table(spark, data_dir, "reading_docs"))
+    capped = cap_records(read_raw_table(spark, data_dir, "reading_docs"))
     return counted_average_per_plug(valid_readings(check_documents(capped)))

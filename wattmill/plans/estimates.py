@@ -11,7 +11,7 @@ from wattmill.sources.tables import read_table
 
 
 def sketch_house_percentiles(readings: DataFrame, accuracy: int = 4_000) -> DataFrame:
-    """Upper load percentiles per house, each an actual load whose rank is off by n / accuracy at most."""
+    """Upper percentiles per house, each a real load whose rank is off by n / accuracy or less."""
     sketched = (
         loads(readings)
         .groupBy("house_id")
@@ -67,7 +67,7 @@ def approx_house_load_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct plugs and reading ids per day and overall, which reveal outages and resends."""
+    """Estimated distinct plugs and ids per day and overall, which reveal outages and resends."""
     return sketch_distinct_counts(read_table(spark, data_dir, "readings"))
 
 

@@ -17,7 +17,7 @@ from wattmill.plans.decoding import (
     valid_readings,
 )
 from wattmill.schemas import MEASURES, PLUG
-from wattmill.sources.tables import read_table
+from wattmill.sources.tables import read_raw_table, read_table
 
 
 def audit_delivery(lines: DataFrame, messages: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def count_verdicts(checked: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def count_faults(readings: DataFrame) -> DataFrame:
-    """Per house, the repeats and odd values that distort plug averages, and the plugs left without."""
+    """Per house, the repeats and odd values that distort averages, and the plugs that lack one."""
     value = F.col("value")
     faults = {
         "n_null": value.isNull(),
@@ -90,8 +90,8 @@ def count_faults(readings: DataFrame) -> DataFrame:
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of each CSV file that are missing from the topic or repeated in it."""
     return audit_delivery(
-        read_table(spark, data_dir, "reading_csv_lines"),
-        read_table(spark, data_dir, "topic_messages"),
+        read_raw_table(spark, data_dir, "reading_csv_lines"),
+        read_raw_table(spark, data_dir, "topic_messages"),
     )
 
 
@@ -99,9 +99,9 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of the CSV files, the topic and the documents are valid, and why not."""
     return count_verdicts(
         {
-            "csv": check_lines(read_table(spark, data_dir, "reading_csv_lines")),
-            "topic": check_messages(read_table(spark, data_dir, "topic_messages")),
-            "docs": check_documents(read_table(spark, data_dir, "reading_docs")),
+            "csv": check_lines(read_raw_table(spark, data_dir, "reading_csv_lines")),
+            "topic": check_messages(read_raw_table(spark, data_dir, "topic_messages")),
+            "docs": check_documents(read_raw_table(spark, data_dir, "reading_docs")),
         }
     )
 

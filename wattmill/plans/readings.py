@@ -19,7 +19,7 @@ def reading_day() -> Column:
 
 
 def house_partition() -> Column:
-    """The partition of a stored per-plug table: runs of 1,024 house ids, wrapped onto 256 values."""
+    """The partition of a per-plug table: runs of 1,024 house ids, wrapped onto 256 values."""
     return F.expr("pmod(house_id div 1024, 256)")
 
 
@@ -48,7 +48,7 @@ def hourly_loads(readings: DataFrame) -> DataFrame:
 
 
 def one_per_id(readings: DataFrame) -> DataFrame:
-    """Reduce resent readings to one row per id, with ``n_copies`` and whether they are ``conflicting``.
+    """Keep one row per id, with its ``n_copies`` and whether they are ``conflicting``.
 
     The earliest copy is kept; further ties go by plug, property and value, with null last.
     """

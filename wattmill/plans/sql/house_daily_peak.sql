@@ -1,18 +1,7 @@
-WITH plug_hours AS (
-    SELECT house_id, household_id, plug_id, hour_start, avg(watts) AS mean_load
-    FROM ${loads}
-    GROUP BY ALL
-),
-hours AS (
-    SELECT house_id, hour_start, DATE '1970-01-01' + floor(hour_start / 86400)::INTEGER AS day,
-           sum(mean_load) AS demand
-    FROM plug_hours
-    GROUP BY ALL
-)
 SELECT house_id, day,
        count(*)::INTEGER AS n_hours,
        avg(demand) AS mean_demand,
        max(demand) AS peak_demand,
        min(hour_start) FILTER (peak - demand <= 1e-6) AS peak_hour_start
-FROM (SELECT *, max(demand) OVER (PARTITION BY house_id, day) AS peak FROM hours)
+FROM (SELECT *, max(demand) OVER (PARTITION BY house_id, day) AS peak FROM ${hourly_demand})
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- A threshold whose split no longer changes stays where it is, so all twenty moves can be made.
 WITH RECURSIVE moves AS (
-    SELECT house_id, household_id, plug_id, list(watts) AS loads, avg(watts) AS threshold, 0 AS n_moves
+    SELECT house_id, household_id, plug_id,
+           list(watts) AS loads, avg(watts) AS threshold, 0 AS n_moves
     FROM ${loads}
     GROUP BY house_id, household_id, plug_id
     HAVING min(watts) < max(watts)

@@ -66,7 +66,7 @@ def time_weighted_load(readings: DataFrame, max_hold: int = MAX_SILENCE) -> Data
         raise ValueError(f"max_hold must be between one second and one day, not {max_hold}")
 
     def hold(since: Column, until: Column) -> Column:
-        return F.when(until - since > max_hold, max_hold).otherwise(F.coalesce(until - since, F.lit(0)))
+        return F.least(F.coalesce(until - since, F.lit(0)), F.lit(max_hold))
 
     seconds, value = F.col("timestamp").cast("bigint"), F.col("value").cast("double")
     in_day = Window.partitionBy(*PLUG, "day").orderBy("timestamp")
@@ -99,7 +99,10 @@ def time_weighted_load(readings: DataFrame, max_hold: int = MAX_SILENCE) -> Data
         days.select(*PLUG, F.inline(shares))
         .where(F.col("held") > 0)
         .groupBy(*PLUG, "day")
-        .agg(F.sum("held").alias("covered_s"), (F.sum("joules") / F.sum("held")).alias("weighted_load"))
+        .agg(
+            F.sum("held").alias("covered_s"),
+            (F.sum("joules") / F.sum("held")).alias("weighted_load"),
+        )
     )
 
 
@@ -113,11 +116,11 @@ def reporting_gaps(readings: DataFrame, max_silence: int = MAX_SILENCE) -> DataF
     slots = readings.groupBy(*PLUG, period_start(seconds, max_silence).alias("slot")).agg(
         F.min(seconds).alias("first_at"), F.max(seconds).alias("gap_start")
     )
-    newest = readings.agg(F.max("timestamp")).first()[0]
+    newest = readings.agg(F.max("timestamp")).scalar()
     resumed = F.lead("first_at").over(Window.partitionBy(*PLUG).orderBy("slot"))
     return (
         slots.withColumn("resumed", resumed)
-        .withColumn("gap_end", F.coalesce("resumed", F.lit(newest)))
+        .withColumn("gap_end", F.coalesce("resumed", newest))
         .withColumn("gap_s", F.col("gap_end") - F.col("gap_start"))
         .where(F.col("gap_s") > max_silence)
         .select(*PLUG, "gap_start", "gap_end", "gap_s", F.isnull("resumed").alias("ongoing"))
@@ -128,47 +131,29 @@ def active_periods(
     readings: DataFrame, active_watts: float = ACTIVE_WATTS, max_silence: int = MAX_SILENCE
 ) -> DataFrame:
     """The unbroken runs of loads above ``active_watts``; a low load or a long silence ends one."""
-    active, start = F.col("value") > active_watts, F.col("period_start")
+    is_active = F.col("peak_load") > active_watts
 
-    def soon_after(previous: Previous) -> Column:
-        return start - previous("period_end") <= max_silence
+    def follows_soon(previous: Previous) -> Column:
+        return F.col("period_start") - previous("period_end") <= max_silence
 
-    seconds, value = F.col("timestamp").cast("bigint"), F.col("value").cast("double")
-    in_day = Window.partitionBy(*PLUG, "day").orderBy("timestamp")
-    points = _daily_series(readings, LOAD).withColumns(
-        {
-            "period_start": seconds,
-            "period_end": seconds,
-            "n_readings": F.lit(1),
-            "total": value,
-            "peak_load": value,
-            "opens_day": F.lag("timestamp").over(in_day).isNull(),
-            "closes_day": F.lead("timestamp").over(in_day).isNull(),
-        }
-    )
-    summary = [*period_extent(), F.sum("total").alias("total"), F.max("peak_load").alias("peak_load")]
-    pieces = (
-        number_periods(
-            points, [*PLUG, "day"], "timestamp", lambda previous: previous(active) & soon_after(previous)
-        )
-        .where(active)
-        .groupBy(*PLUG, "day", "period_no")
-        .agg(*summary, *(F.bool_or(edge).alias(edge) for edge in ("opens_day", "closes_day")))
-    )
+    def stays_active(previous: Previous) -> Column:
+        return previous(is_active) & follows_soon(previous)
 
     def crosses_midnight(previous: Previous) -> Column:
-        return previous("closes_day") & F.col("opens_day") & soon_after(previous)
+        return previous("closes_day") & F.col("opens_day") & follows_soon(previous)
 
-    # Only the pieces at either end of a day meet in the plug's own window; the rest stay with their day.
+    plug_day = [*PLUG, "day"]
+    points = number_periods(_loads_as_periods(readings), plug_day, "timestamp", stays_active)
+    pieces = _unite_pieces(points.where(is_active), plug_day)
+
+    # Only the pieces at either end of a day meet in the plug's window; the rest keep to their day.
     inner_day = F.when(~(F.col("opens_day") | F.col("closes_day")), F.col("day"))
-    scope = [*PLUG, "inner_day"]
-    periods = (
-        number_periods(pieces.withColumn("inner_day", inner_day), scope, "period_start", crosses_midnight)
-        .groupBy(*scope, "period_no")
-        .agg(*summary)
-    )
+    pieces = pieces.withColumn("day", inner_day)
+    pieces = number_periods(pieces, plug_day, "period_start", crosses_midnight)
     mean_load = (F.col("total") / F.col("n_readings")).alias("mean_load")
-    return periods.select(*PLUG, "period_start", "period_end", "n_readings", mean_load, "peak_load")
+    return _unite_pieces(pieces, plug_day).select(
+        *PLUG, "period_start", "period_end", "n_readings", mean_load, "peak_load"
+    )
 
 
 def fill_hours(readings: DataFrame, max_age_hours: int = 6) -> DataFrame:
@@ -189,7 +174,7 @@ def fill_hours(readings: DataFrame, max_age_hours: int = 6) -> DataFrame:
 
 
 def pair_work_with_loads(readings: DataFrame, max_age: int = MAX_SILENCE) -> DataFrame:
-    """Every load with the work counter its plug reported last, if that is at most ``max_age`` old."""
+    """Every load with its plug's last work counter, if that is at most ``max_age`` seconds old."""
     paired = as_of_join(
         loads(readings).select(*PLUG, "id", "timestamp", F.col("value").alias("load")),
         one_per_second(readings, WORK),
@@ -207,6 +192,33 @@ def _daily_series(readings: DataFrame, property_code: int) -> DataFrame:
     return one_per_second(readings, property_code).select("*", reading_day())
 
 
+def _loads_as_periods(readings: DataFrame) -> DataFrame:
+    """Each load as a period of its own, noting whether it is the first or last of its day."""
+    seconds, value = F.col("timestamp").cast("bigint"), F.col("value").cast("double")
+    in_day = Window.partitionBy(*PLUG, "day").orderBy("timestamp")
+    return _daily_series(readings, LOAD).withColumns(
+        {
+            "period_start": seconds,
+            "period_end": seconds,
+            "n_readings": F.lit(1),
+            "total": value,
+            "peak_load": value,
+            "opens_day": F.lag("timestamp").over(in_day).isNull(),
+            "closes_day": F.lead("timestamp").over(in_day).isNull(),
+        }
+    )
+
+
+def _unite_pieces(numbered: DataFrame, keys: list[str]) -> DataFrame:
+    return numbered.groupBy(*keys, "period_no").agg(
+        *period_extent(),
+        F.sum("total").alias("total"),
+        F.max("peak_load").alias("peak_load"),
+        F.bool_or("opens_day").alias("opens_day"),
+        F.bool_or("closes_day").alias("closes_day"),
+    )
+
+
 def plug_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """kWh used by every plug each day, unharmed by counter resets."""
     return daily_energy(read_table(spark, data_dir, "readings"))

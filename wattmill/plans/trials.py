@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.csv_text import csv_fields
-from wattmill.functions.stats import exact_mean, is_finite, normal_cdf
-from wattmill.operators.numbering import number_within
+from wattmill.functions.stats import exact_mean, is_finite, normal_cdf, sample_deviation
+from wattmill.operators.lookups import compute_lookup
+from wattmill.operators.numbering import number_within, running_totals
 from wattmill.operators.percentiles import describe_groups
 from wattmill.operators.projection import with_columns_once
 from wattmill.operators.scores import with_z_scores
@@ -32,7 +33,8 @@ _BYTE_ORDER_MARK_OR_FINAL_RETURN = r"\A\x{FEFF}|\r\z"
 def parse_trial_logs(log_lines: DataFrame) -> DataFrame:
     """The log lines that end in a trial, typed, with their ``iteration`` in the run from 1."""
     line, ending = F.col("line"), TRIAL_LINE % (_COUNT, _COUNT, _SECONDS) + r"\s*+\z"
-    trials = log_lines.where(line.rlike(ending)).select(
+    # The plain search rules out most lines at a fraction of the pattern's cost.
+    trials = log_lines.where(line.contains(TRIAL_LINE.split()[0]) & line.rlike(ending)).select(
         "run_id",
         "line_no",
         F.regexp_extract(line, ending, 1).try_cast("int").alias("num_mappers"),
@@ -45,7 +47,7 @@ def parse_trial_logs(log_lines: DataFrame) -> DataFrame:
 
 
 def parse_trial_sheets(sheet_lines: DataFrame) -> DataFrame:
-    """The spreadsheet rows whose first four cells are a trial; headers, spacers and notes are not."""
+    """The sheet rows whose first four cells are a trial; headers, spacers and notes are not."""
 
     def cell(at: int, spelling: str, kind: str) -> Column:
         text = F.get("cells", at)
@@ -64,8 +66,15 @@ def finished_trials(trials: DataFrame) -> DataFrame:
     return trials.where(is_finite(F.col("time_elapsed")))
 
 
+def format_trial_logs(trials: DataFrame) -> DataFrame:
+    """Each timed trial as the log ``line`` that ``parse_trial_logs`` reads back without loss."""
+    timed = finished_trials(trials).where(F.col("time_elapsed") > 0)
+    line = F.format_string(TRIAL_LINE, *SETTING, "time_elapsed")
+    return timed.select("run_id", "iteration", line.alias("line"))
+
+
 def summarise_trials(trials: DataFrame) -> DataFrame:
-    """Per setting: the number of trials, and mean, sample deviation and percentiles of their times."""
+    """Per setting: the number of trials, and their times' mean, deviation and percentiles."""
     summary = describe_groups(finished_trials(trials), SETTING, "time_elapsed")
     return summary.drop("least", "greatest").withColumnsRenamed(
         {"n": "n_trials", "mean": "mean_time", "sd": "sd_time"}
@@ -73,13 +82,60 @@ def summarise_trials(trials: DataFrame) -> DataFrame:
 
 
 def place_on_normal(trials: DataFrame) -> DataFrame:
-    """Each trial's ``cdf`` under the normal distribution of its setting; null if times never vary."""
+    """Each trial's ``cdf`` under its setting's normal distribution; null if times never vary."""
     scored = with_z_scores(finished_trials(trials), SETTING, "time_elapsed")
     return scored.withColumn("cdf", normal_cdf(F.col("z"))).drop("z")
 
 
+def time_curves(trials: DataFrame) -> DataFrame:
+    """Per setting and distinct time: the observed and the fitted normal cumulative probability.
+
+    ``share`` is the fraction of the setting's ``n_trials`` that took exactly this time.
+    ``normal_cdf`` is null for a setting whose times never vary.
+    """
+    finished, seconds = finished_trials(trials), F.col("time_elapsed")
+    settings = finished.groupBy(SETTING).agg(
+        F.count("*").alias("n_trials"),
+        F.avg(seconds).alias("mean"),
+        sample_deviation(seconds).alias("sd"),
+    )
+    times = finished.groupBy(*SETTING, seconds).count()
+    ranked = running_totals(times, ["time_elapsed"], {"at_most": F.col("count")}, within=SETTING)
+    return (
+        ranked.join(compute_lookup(settings).table, SETTING)
+        .withColumn("z", F.try_divide(seconds - F.col("mean"), "sd"))
+        .select(
+            *SETTING,
+            seconds,
+            "n_trials",
+            (F.col("count") / F.col("n_trials")).alias("share"),
+            (F.col("at_most") / F.col("n_trials")).alias("observed_cdf"),
+            normal_cdf(F.col("z")).alias("normal_cdf"),
+        )
+    )
+
+
+def judge_normal_fit(trials: DataFrame) -> DataFrame:
+    """Per setting whose times vary: how far they lie from the normal distribution fitted to them.
+
+    ``ks_distance`` is the Kolmogorov-Smirnov statistic, the widest gap between the two curves.
+    ``share_above_p99`` is the share of trials beyond the fitted 99th percentile; ideally 0.01.
+    """
+    share, fitted = F.col("share"), F.col("normal_cdf")
+    excess = F.col("observed_cdf") - fitted
+    return (
+        time_curves(trials)
+        .groupBy(*SETTING, "n_trials")
+        .agg(
+            F.max(F.greatest(excess, share - excess)).alias("ks_distance"),
+            F.sum(F.when(fitted > 0.99, share).otherwise(0.0)).alias("share_above_p99"),
+        )
+        .where(F.col("ks_distance").isNotNull())
+    )
+
+
 def rank_settings(trials: DataFrame) -> DataFrame:
-    """Per run, its settings from fastest to slowest, each with its ``slowdown`` against the fastest."""
+    """Each run's settings in order of mean time, with their ``slowdown`` against the fastest."""
     seconds = F.col("time_elapsed")
     means = (
         finished_trials(trials)
@@ -104,3 +160,18 @@ def trial_normal_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
 def trial_setting_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which partition setting won each run, and by how much."""
     return rank_settings(read_table(spark, data_dir, "trials"))
+
+
+def trial_log_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trial table as console log lines, for tools that read those."""
+    return format_trial_logs(read_table(spark, data_dir, "trials"))
+
+
+def trial_time_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points for plotting each setting's observed and fitted distribution of times."""
+    return time_curves(read_table(spark, data_dir, "trials"))
+
+
+def trial_normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each setting's times are normal enough to trust probabilities read off the fit."""
+    return judge_normal_fit(read_table(spark, data_dir, "trials"))

@@ -10,6 +10,7 @@ SETTING = ["num_mappers", "num_reducers"]
 WORK = 0
 LOAD = 1
 MEASURES = {"work": WORK, "load": LOAD}
+JOULES_PER_KWH = 3.6e6
 
 # The fields of a reading, in the order in which raw records list them.
 READING_TYPES = {

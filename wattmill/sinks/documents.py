@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.files import publish_once
 from wattmill.operators.groups import collect_in_order
-from wattmill.sinks.files import publish_once
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:

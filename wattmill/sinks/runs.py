@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmill.sinks.files import matching_names, publish_once
+from wattmill.files import matching_names, publish_once
 
 
 class SavedRun(NamedTuple):

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.files import publish_once
 from wattmill.functions.clock import utc_wall_clock
-from wattmill.sinks.files import publish_once
 from wattmill.sinks.runs import new_run_id
 from wattmill.sources.topic import kafka_address
 

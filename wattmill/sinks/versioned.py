@@ -1,47 +1,41 @@
-"""A partitioned Parquet table in which several partitions can be replaced in one atomic step.
+"""Parquet tables in which several files or partitions can be replaced in one atomic step.
 
-Spark's dynamic partition overwrite deletes before it renames, so a stop in between loses data. Here
-new partitions go to a new folder, and a small manifest that says where each partition lies is
-published last::
+Spark's own overwrite deletes before it renames, so a stop in between loses data. Here every commit
+writes to a new folder, and a small manifest that says where each piece lies is published last::
 
-    data-<id>/part=<value>/*.parquet
+    data-<id>/part-*.parquet            the pieces of a VersionedTable
+    data-<id>/part=<value>/             the pieces of a PartitionedTable
     versions/<number>.json
 """
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wattmill.sinks.files import hadoop_path, matching_names, publish_note, read_note
+from wattmill.files import hadoop_path, matching_names, publish_note, read_note
 
 # How many versions stay readable, so that a query in progress can finish while a stream commits.
 KEPT_VERSIONS = 10
 
-_PART = "part"
-
 
 class VersionedTable:
-    """The latest version of a table, for any number of readers and one writer.
+    """The latest version of a table of files, for any number of readers and one writer.
 
-    ``partition`` derives a row's partition from its columns: a date or an integer, of which there
-    is a bounded number. ``version`` is -1 until the first commit.
+    ``version`` is -1 until the first commit.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._partition = partition
         names = matching_names(spark, f"{path}/versions/*.json")
         self.version = max((int(name.removesuffix(".json")) for name in names), default=-1)
-        self._manifest = (
-            json.loads(read_note(spark, f"{path}/{_manifest_name(self.version)}"))
-            if names
-            else {"folders": {}}
-        )
+        self._manifest = {"folders": {}}
+        if self.exists:
+            self._manifest = json.loads(read_note(spark, f"{path}/{_manifest_name(self.version)}"))
         self._made_here: set[str] = set()
         self._needed_lately: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
@@ -50,38 +44,59 @@ class VersionedTable:
         """Whether a version has been committed."""
         return self.version >= 0
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The whole table, or those of ``partitions`` that it has."""
+    def read(self, pieces: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or those of the named ``pieces`` that it has."""
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self._path}")
-        folders = self._manifest["folders"]
-        chosen = folders if partitions is None else folders.keys() & set(partitions)
-        paths = [f"{self._path}/{folders[part]}/{_PART}={part}" for part in sorted(chosen)]
-        return self._spark.read.schema(StructType.fromJson(self._manifest["schema"])).parquet(*paths)
+        folders, schema = self._manifest["folders"], StructType.fromJson(self._manifest["schema"])
+        chosen = folders if pieces is None else folders.keys() & set(pieces)
+        paths = (f"{self._path}/{folders[piece]}/{piece}" for piece in sorted(chosen))
+        return self._spark.read.schema(schema).parquet(*paths)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to."""
-        return [part for (part,) in rows.select(self._partition.cast("string")).distinct().collect()]
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole content of the partitions they belong to; leave the others."""
+    def commit(
+        self, rows: DataFrame, replacing: Collection[str] = (), version: int | None = None
+    ) -> None:
+        """Add ``rows`` and give up the pieces that they are ``replacing``, both or neither."""
         version = self.version + 1 if version is None else version
-        folder = f"data-{uuid4().hex}"
-        labelled = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
-
-        names = matching_names(self._spark, f"{self._path}/{folder}/{_PART}=*")
-        written = {name.removeprefix(f"{_PART}="): folder for name in names}
-        manifest = {"schema": rows.schema.jsonValue(), "folders": self._manifest["folders"] | written}
-        name = _manifest_name(version)
+        folder, name = f"data-{uuid4().hex}", _manifest_name(version)
+        self._write(rows, f"{self._path}/{folder}")
+
+        folders = dict(self._manifest["folders"])
+        for piece in replacing:
+            del folders[piece]
+        for piece in matching_names(self._spark, f"{self._path}/{folder}/part*"):
+            folders[piece] = folder
+        manifest = {"schema": rows.schema.jsonValue(), "folders": folders}
         if not publish_note(self._spark, f"{self._path}/{name}", json.dumps(manifest)):
             raise FileExistsError(f"another writer committed version {version} of {self._path}")
         self.version, self._manifest = version, manifest
 
         self._made_here |= {folder, name}
-        self._needed_lately.append({name, *manifest["folders"].values()})
+        self._needed_lately.append({name, *folders.values()})
         self._remove_own_superseded_files()
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _remove_own_superseded_files(self) -> None:
+        """Keep an endless stream from filling the disk. Only this object's output is removed."""
+        for name in self._made_here.difference(*self._needed_lately):
+            system, location = hadoop_path(self._spark, f"{self._path}/{name}")
+            system.delete(location, True)
+            self._made_here.remove(name)
+
+
+class PartitionedTable(VersionedTable):
+    """A versioned table in which committed rows replace the partitions that they belong to.
+
+    ``partition`` derives a row's partition from its columns: a date or an integer, of which there
+    is a bounded number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:
+        super().__init__(spark, path)
+        self._partition = partition
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int
     ) -> None:
@@ -92,20 +107,20 @@ class VersionedTable:
         if version <= self.version:
             return
         if not self.exists:
-            self.replace(changes, version)
+            self.commit(changes, version=version)
             return
         changes.persist()
         try:
-            self.replace(combine(self.read(self.partitions_of(changes)), changes), version)
+            touched = changes.select(self._partition.cast("string")).distinct().collect()
+            stored = self.read([f"part={value}" for (value,) in touched])
+            self.commit(combine(stored, changes), version=version)
         finally:
             changes.unpersist()
 
-    def _remove_own_superseded_files(self) -> None:
-        """Keep an endless stream from filling the disk. Only this object's own output is removed."""
-        for name in self._made_here.difference(*self._needed_lately):
-            system, location = hadoop_path(self._spark, f"{self._path}/{name}")
-            system.delete(location, True)
-            self._made_here.remove(name)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        # Rebalancing gives small partitions one file, and splits large ones over several tasks.
+        labelled = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        labelled.write.partitionBy("part").parquet(folder)
 
 
 def _manifest_name(version: int) -> str:

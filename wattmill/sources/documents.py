@@ -1,8 +1,14 @@
 """Document collections: folders of JSON Lines files, one document per line."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.files import create_folder, exists
+
+log = logging.getLogger(__name__)
+
 _READING_DOCUMENT = "_id string, results array<array<string>>"
 
 
@@ -12,6 +18,14 @@ def read_documents(spark: SparkSession, collection: str) -> DataFrame:
     return documents.withColumnRenamed("_id", "doc_id")
 
 
+def open_collection(spark: SparkSession, collection: str) -> DataFrame:
+    """Like ``read_documents``, but a missing collection is created empty and is no error."""
+    if not exists(spark, collection):
+        create_folder(spark, collection)
+        log.warning("created the empty collection %s", collection)
+    return read_documents(spark, collection)
+
+
 def read_bodies(spark: SparkSession, collection: str) -> DataFrame:
     """The ``doc_id`` and unparsed ``body`` of every document.
 

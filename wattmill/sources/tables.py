@@ -8,6 +8,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattmill.schemas import TABLES
+from wattmill.sources.parallelism import spread_over_cores
+
+# For each table of raw text, a column whose values divide its rows evenly.
+_SPREAD_KEYS = {
+    "reading_csv_lines": "line_no",
+    "topic_messages": "msg_offset",
+    "reading_docs": "doc_id",
+    "landed_docs": "doc_id",
+    "trial_log_lines": "line_no",
+    "trial_sheet_lines": "line_no",
+    "documents": "doc_id",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +32,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw text that is about to be decoded in full, spread out if it is small."""
+    rows = read_table(spark, data_dir, name)
+    return spread_over_cores(rows, table_path(data_dir, name), _SPREAD_KEYS[name])
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a DataFrame. Going through Arrow spares executors any Python work."""
     fields = StructType.fromDDL(schema)

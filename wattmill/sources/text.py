@@ -26,5 +26,5 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    numbered = number_consecutive_blocks(scanned, ["file_name"], "split_start", "scan_no", "line_no")
-    return numbered.select("file_name", "line_no", "line")
+    lines = number_consecutive_blocks(scanned, ["file_name"], "split_start", "scan_no", "line_no")
+    return lines.select("file_name", "line_no", "line")

@@ -1,7 +1,7 @@
 """The message topic, as a stream or as a backlog.
 
-A topic is either ``kafka://host:port[,host:port]/name``, which needs Spark's Kafka connector, or the
-path of Parquet files with the message schema.
+A topic is either ``kafka://host:port[,host:port]/name``, which needs Spark's Kafka connector, or
+the path of Parquet files with the message schema.
 """
 
 from typing import NamedTuple

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattmill.files import publish_once
 from wattmill.operators.lookups import measure_lookup
 from wattmill.operators.percentiles import exact_percentiles
 from wattmill.plans.decoding import check_messages, valid_readings
 from wattmill.plans.readings import loads
 from wattmill.schemas import PLUG
 from wattmill.session import fresh_folder
-from wattmill.sinks.files import publish_once
 from wattmill.sources.tables import read_table
 from wattmill.streaming.runner import start, stream_messages
 
@@ -56,7 +56,7 @@ def read_alerts(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stream_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the topic, alerting on loads above their plug's 99th percentile in the reading table."""
+    """Drain the topic, alerting on loads above the 99th percentile of their plug's history."""
     store, history = fresh_folder(spark, "load-alerts"), read_table(spark, data_dir, "readings")
     start_alerting(stream_messages(spark, data_dir), history, store, drain=True).awaitTermination()
     return read_alerts(spark, store)

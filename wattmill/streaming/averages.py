@@ -1,4 +1,4 @@
-"""Averages straight from the topic: per plug, per plug and hour, and per house over a sliding hour."""
+"""Averages straight from the topic: per plug, per plug and hour, and per house and sliding hour."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,8 @@ def _pane_loads(checked: DataFrame) -> DataFrame:
 
 def _windows_from_panes(panes: DataFrame) -> DataFrame:
     starts = [F.col("pane_start") - back for back in range(0, WINDOW_LENGTH, WINDOW_SLIDE)]
-    windows = _add_loads(panes.withColumn("window_start", F.explode(F.array(starts))), "window_start")
+    in_windows = panes.withColumn("window_start", F.explode(F.array(starts)))
+    windows = _add_loads(in_windows, "window_start")
     mean_load = (F.col("load_sum") / F.col("n_loads")).alias("mean_load")
     return windows.select("house_id", "window_start", "n_loads", mean_load, "max_load")
 
@@ -100,5 +101,5 @@ def stream_hourly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_house_sliding_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every house's mean and highest load in hour-long windows that start each quarter of an hour."""
+    """Every house's mean and highest load in hour-long windows, a quarter of an hour apart."""
     return SLIDING_LOAD.drain_into_new_store(stream_messages(spark, data_dir))

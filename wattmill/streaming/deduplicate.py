@@ -1,19 +1,19 @@
 """A typed table that holds each reading of the topic once, however far apart its copies arrive.
 
-``dropDuplicates`` would have to keep every reading in Spark's state for ever. The stored table knows
-the same: copies share their timestamp, so a batch is checked against just the hours it touches.
+``dropDuplicates`` would have to keep every reading in Spark's state for ever. The stored table
+knows the same: copies share their timestamp, so a batch is checked against the hours it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattmill.files import exists
 from wattmill.operators.lookups import measure_lookup
 from wattmill.plans.decoding import check_messages, valid_readings
 from wattmill.plans.readings import hour_start
 from wattmill.schemas import READING_FIELDS, READINGS
 from wattmill.session import fresh_folder
-from wattmill.sinks.files import exists
 from wattmill.sources.tables import local_table
 from wattmill.streaming.runner import start, stream_messages
 
@@ -50,7 +50,8 @@ def read_deduplicated(spark: SparkSession, store: str) -> DataFrame:
 
 def _already_stored(distinct: DataFrame, table: str) -> DataFrame:
     spark = distinct.sparkSession
-    hours, lowest, highest = distinct.agg(F.collect_set("hour_start"), F.min("id"), F.max("id")).first()
+    extent = distinct.agg(F.collect_set("hour_start"), F.min("id"), F.max("id"))
+    hours, lowest, highest = extent.first()
     folders = [f"{table}/hour_start={hour}" for hour in hours]
     stored = spark.read.schema(READINGS).parquet(*(path for path in folders if exists(spark, path)))
     # Probing with the batch, rather than the reverse, spares the much larger stored side a shuffle.
@@ -59,7 +60,8 @@ def _already_stored(distinct: DataFrame, table: str) -> DataFrame:
 
 
 def _append(readings: DataFrame, table: str) -> None:
-    readings.hint("rebalance", "hour_start").write.partitionBy("hour_start").parquet(table, "append")
+    by_hour = readings.hint("rebalance", "hour_start")
+    by_hour.write.partitionBy("hour_start").parquet(table, mode="append")
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from wattmill.operators.projection import with_columns_once
 from wattmill.plans.documents import RECORDS_PER_DOCUMENT, pack
 from wattmill.schemas import MESSAGES
 from wattmill.session import fresh_folder
+from wattmill.sinks.console import print_rows
 from wattmill.sinks.documents import add_documents
 from wattmill.sinks.tables import ACCEPTED, outcome
 from wattmill.streaming.runner import start, stream_messages
@@ -54,10 +55,10 @@ def start_landing_documents(
 
 
 def start_printing(messages: DataFrame, store: str, drain: bool = False) -> StreamingQuery:
-    """Show the first decoded messages of every batch on the console. ``store`` keeps the progress."""
+    """Print every message with its decoded record as a JSON line. ``store`` keeps the progress."""
     record = decode_payload(F.col("payload")).alias("record")
-    writer = messages.select("partition_id", "msg_offset", record).writeStream.format("console")
-    return start(writer.option("truncate", False), store, drain)
+    writer = messages.select("partition_id", "msg_offset", record).writeStream
+    return start(writer.foreachBatch(lambda batch, _: print_rows(batch)), store, drain)
 
 
 def topic_land_stream(spark: SparkSession, data_dir: str) -> DataFrame:

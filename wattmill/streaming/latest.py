@@ -9,7 +9,7 @@ from wattmill.plans.decoding import check_messages, is_valid
 from wattmill.plans.readings import house_partition
 from wattmill.schemas import MEASURES, MESSAGES, PLUG
 from wattmill.session import fresh_folder
-from wattmill.sinks.versioned import VersionedTable
+from wattmill.sinks.versioned import PartitionedTable
 from wattmill.sources.tables import local_table
 from wattmill.streaming.runner import start, stream_messages
 
@@ -17,22 +17,23 @@ _KEY = [*PLUG, "property"]
 
 
 def latest_readings(messages: DataFrame) -> DataFrame:
-    """The finite reading with the greatest timestamp per plug and measure; the last sent wins a tie."""
+    """The newest finite reading of each plug and measure; of equally new ones, the last sent."""
     usable = is_valid() & F.col("property").isin(*MEASURES.values()) & is_finite(F.col("value"))
     candidate = F.struct("timestamp", "sent_at", "partition_id", "msg_offset", "id", "value")
-    latest = check_messages(messages).where(usable).groupBy(_KEY).agg(F.max(candidate).alias("latest"))
+    readings = check_messages(messages).where(usable)
+    latest = readings.groupBy(_KEY).agg(F.max(candidate).alias("latest"))
     return latest.select(*_KEY, "latest.id", "latest.timestamp", "latest.value", "latest.sent_at")
 
 
 def start_latest(messages: DataFrame, store: str, drain: bool = False) -> StreamingQuery:
-    """Keep the latest readings in Spark's state, two rows per plug, and upsert changes to ``store``."""
+    """Keep two latest readings per plug in Spark's state, and upsert changes to ``store``."""
     table = _open(messages.sparkSession, store)
 
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, _KEY, "left_anti").unionByName(changed)
 
     def add_batch(changed: DataFrame, batch_id: int) -> None:
-        # A replayed batch is upserted again, to no effect: Spark rebuilds its state only if it runs.
+        # A replayed batch changes nothing, but it must run for Spark to rebuild its state.
         table.merge(changed, upsert, table.version + 1)
 
     writer = latest_readings(messages).writeStream.outputMode("update").foreachBatch(add_batch)
@@ -45,8 +46,8 @@ def read_latest(spark: SparkSession, store: str) -> DataFrame:
     return table.read() if table.exists else latest_readings(local_table(spark, [], MESSAGES))
 
 
-def _open(spark: SparkSession, store: str) -> VersionedTable:
-    return VersionedTable(spark, f"{store}/table", house_partition())
+def _open(spark: SparkSession, store: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{store}/table", house_partition())
 
 
 def stream_plug_latest(spark: SparkSession, data_dir: str) -> DataFrame:

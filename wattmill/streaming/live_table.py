@@ -11,11 +11,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wattmill.files import publish_once
 from wattmill.plans.decoding import check_messages
 from wattmill.schemas import MESSAGES
 from wattmill.session import fresh_folder
-from wattmill.sinks.files import publish_once
-from wattmill.sinks.versioned import VersionedTable
+from wattmill.sinks.versioned import PartitionedTable
 from wattmill.sources.tables import local_table
 from wattmill.streaming.runner import start
 
@@ -44,7 +44,7 @@ class LiveTable:
     side_outputs: Mapping[str, Transform] = field(default_factory=dict)
 
     def start(self, messages: DataFrame, store: str, drain: bool = False) -> StreamingQuery:
-        """Keep the table in ``store`` current. Every write bears its batch's number and happens once."""
+        """Keep the table in ``store`` current. Writes bear their batch's number and happen once."""
         spark = messages.sparkSession
         table = self._open(spark, store)
 
@@ -75,8 +75,8 @@ class LiveTable:
         self.start(messages, store, drain=True).awaitTermination()
         return self.read(messages.sparkSession, store)
 
-    def _open(self, spark: SparkSession, store: str) -> VersionedTable:
-        return VersionedTable(spark, f"{store}/table", self.partition())
+    def _open(self, spark: SparkSession, store: str) -> PartitionedTable:
+        return PartitionedTable(spark, f"{store}/table", self.partition())
 
     def _combine_with_stored(self, stored: DataFrame, added: DataFrame) -> DataFrame:
         return self.combine(stored.unionByName(added))

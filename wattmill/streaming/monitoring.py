@@ -18,7 +18,7 @@ MAX_DELAY = HOUR
 
 
 def _online_periods(checked: DataFrame) -> DataFrame:
-    # Readings in a slot as long as the allowed gap always share a period, so they combine in the scan.
+    # Readings in a slot as long as the allowed gap share a period, so they combine in the scan.
     seconds = F.col("timestamp").cast("bigint")
     slots = (
         valid_readings(checked)
@@ -78,7 +78,7 @@ INGEST_HEALTH = LiveTable(
 
 
 def stream_house_online_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each house's stretches of reporting without a half-hour break; late readings can unite two."""
+    """Each house's periods of reporting without a half-hour break; late readings can unite two."""
     return ONLINE_PERIODS.drain_into_new_store(stream_messages(spark, data_dir))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattmill.sources.parallelism import spread_over_cores
 from wattmill.sources.tables import table_path
 from wattmill.sources.topic import stream_topic
 
@@ -18,4 +19,5 @@ def start(writer: DataStreamWriter, store: str, drain: bool) -> StreamingQuery:
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message table of a data folder, as a stream."""
-    return stream_topic(spark, table_path(data_dir, "topic_messages"))
+    topic = table_path(data_dir, "topic_messages")
+    return spread_over_cores(stream_topic(spark, topic), topic, "msg_offset")

@@ -1,5 +1,6 @@
 WITH windowed AS (
-    SELECT house_id, value, (floor("timestamp" / 900)::BIGINT - unnest(range(4))) * 900 AS window_start
+    SELECT house_id, value,
+           (floor("timestamp" / 900)::BIGINT - unnest(range(4))) * 900 AS window_start
     FROM ${valid_messages}
     WHERE property = 1 AND isfinite(value)
 )
