@@ -44,6 +44,14 @@ def test_every_command_explains_itself(command, capsys):
     assert command.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
+def test_settings_reach_the_session(spark, configure, run):
+    configure("spark.sql.shuffle.partitions", 8)
+    run("--conf spark.sql.shuffle.partitions=3 runs @results")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    with pytest.raises(SystemExit, match="2"):
+        run("--conf nonsense runs @results")
+
+
 def test_from_files_through_documents_to_runs(run, stored):
     run("load @input.csv @documents --size 3")
     with pytest.raises(SystemExit, match="invalid records: 1"):

@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from typing import Any, Literal, get_args, get_origin
 
@@ -11,16 +11,25 @@ from wattmill.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Spark's own settings come from ``spark-submit`` or its defaults file."""
+    """Run one command in a session with the recommended settings and those given by --conf."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(name)s - %(message)s")
     logging.getLogger("wattmill").setLevel(logging.INFO)
-    options.pop("command")(build_session(), **options)
+    spark = build_session(dict(options.pop("conf")))
+    options.pop("command")(spark, **options)
 
 
 def build_parser() -> ArgumentParser:
     """One subcommand per command: parameters without a default are positional, the rest options."""
     parser = ArgumentParser(prog="wattmill", description="Smart-plug energy analytics on Spark.")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be given several times",
+    )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         description = inspect.getdoc(command)
@@ -39,6 +48,13 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _argument_options(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     if kind is bool:

@@ -11,6 +11,9 @@ from wattmill.schemas import READING_TYPES
 _INTEGER = r"\A\s*+[+-]?+\d++\s*+\z"
 _REAL = r"\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:nan|infinity|inf))\s*+\z"
 
+# At index n, the least number that fills n characters with digits.
+_LEAST_OF_LENGTH = f"array(0, 0, {', '.join(str(10**n) for n in range(1, 19))})"
+
 
 def encode_payload(record: Column) -> Column:
     """A record as the bytes of a message: a UTF-8 JSON array of strings."""
@@ -32,8 +35,9 @@ def typed_fields(record: Column) -> dict[str, Column]:
 
 def _integer(text: Column, kind: str) -> Column:
     number = text.try_cast(kind)
-    # Nearly every field is spelled the way its number prints, which spares it the slower pattern.
-    return F.when((number.cast("string") == text) | text.rlike(_INTEGER), number)
+    # Nearly every field is filled by its number's digits, which spares it the slower pattern.
+    only_digits = number >= F.get(F.expr(_LEAST_OF_LENGTH), F.octet_length(text))
+    return F.when(only_digits | text.rlike(_INTEGER), number)
 
 
 def _real(text: Column) -> Column:

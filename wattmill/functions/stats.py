@@ -47,6 +47,12 @@ def exact_mean(value: Column) -> Column:
     return F.when(F.min(value) == F.max(value), F.min(value).cast("double")).otherwise(F.avg(value))
 
 
+def trimmed_mean(value: Column) -> Column:
+    """Aggregate: the mean without the least and the greatest value; null for fewer than three."""
+    n = F.count(value)
+    return F.when(n > 2, (F.sum(value) - F.min(value) - F.max(value)) / (n - 2))
+
+
 def sample_deviation(value: Column) -> Column:
     """Aggregate: the deviation with divisor n - 1; null for one value, 0 for equal ones."""
     all_equal = (F.count(value) > 1) & (F.min(value) == F.max(value))

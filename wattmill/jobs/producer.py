@@ -18,7 +18,7 @@ from wattmill.sinks.documents import write_documents
 from wattmill.sinks.runs import new_run_id
 from wattmill.sinks.topic import publish_messages
 from wattmill.sources.documents import read_documents
-from wattmill.sources.tables import read_table
+from wattmill.sources.tables import read_raw_table, read_table
 
 DEFAULT_LINE_CAP = 1_001
 
@@ -90,12 +90,14 @@ def load_documents(lines: DataFrame, collection: str, size: int = RECORDS_PER_DO
 
 def csv_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all CSV lines to a new message folder, and return the stored messages."""
-    return _publish_and_read_back(spark, data_dir, cap=None).drop("idx")
+    lines = read_raw_table(spark, data_dir, "reading_csv_lines")
+    return _publish_and_read_back(lines, cap=None).drop("idx")
 
 
 def csv_publish_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first 1,001 lines of each CSV file, and return the stored messages."""
-    published = _publish_and_read_back(spark, data_dir, DEFAULT_LINE_CAP)
+    lines = read_table(spark, data_dir, "reading_csv_lines")
+    published = _publish_and_read_back(lines, DEFAULT_LINE_CAP)
     return published.withColumn("idx", F.col("idx").cast("int"))
 
 
@@ -112,9 +114,10 @@ def csv_load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _publish_and_read_back(spark: SparkSession, data_dir: str, cap: int | None) -> DataFrame:
+def _publish_and_read_back(lines: DataFrame, cap: int | None) -> DataFrame:
+    spark = lines.sparkSession
     topic = fresh_folder(spark, "topic")
-    publish_lines(read_table(spark, data_dir, "reading_csv_lines"), topic, cap)
+    publish_lines(lines, topic, cap)
     stored = spark.read.schema("key string, msg_offset bigint, line_no bigint, payload binary")
     message = F.col("payload").cast("string")
     return stored.parquet(topic, recursiveFileLookup=True).select(

@@ -13,7 +13,7 @@ from wattmill.plans.averages import average_per_plug
 from wattmill.plans.decoding import check_documents, valid_readings
 from wattmill.plans.trials import TRIAL_LINE
 from wattmill.schemas import MEASURES
-from wattmill.session import fresh_folder
+from wattmill.session import fresh_folder, stage_files
 from wattmill.sinks.runs import save_run
 from wattmill.sources.tables import local_table, read_raw_table
 
@@ -45,8 +45,7 @@ def sweep_parallelism(
     if n_trials < 1 or not settings:
         raise ValueError("a sweep needs at least one setting and one trial")
     spark = documents.sparkSession
-    typed = fresh_folder(spark, "sweep-input")
-    valid_readings(check_documents(documents)).drop("id", "timestamp").write.parquet(typed)
+    typed = stage_files(valid_readings(check_documents(documents)).drop("id", "timestamp"))
 
     trials = []
     for n_mappers, n_reducers in settings:

@@ -1,7 +1,7 @@
 """Score the days on which a plug departs from its habits, to find failing appliances and meters.
 
-A plug's habit is what it does at the same hours of its other days. Four symptoms are measured per
-plug and day, all in watts:
+A plug's habit is the median of what it does at each hour of the day. Four lasting symptoms are
+measured per plug and day, in watts, leaving out the day's two most extreme hours:
 
 ``load_level``
     How much more or less load it reported than is its habit.
@@ -12,31 +12,44 @@ plug and day, all in watts:
 ``meter_gap``
     How far the counter's rate lay from the reported load, as when one of the two has failed.
 
-Each becomes a robust standard score among the plug's days. The day's score is the largest.
+Each becomes a robust standard score among the plug's days. A brief surge is scored apart, so that
+one bad reading can neither outrank a failure nor make the plug's other days look odd:
+
+``load_peak``
+    How many times the plug's usual daily peak must be doubled to reach this day's.
+
+The day's score is the largest of the five.
 """
 
+from math import sqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.clock import HOUR, hour_of_day, utc_day
 from wattmill.functions.measures import measure_value
+from wattmill.functions.stats import trimmed_mean
 from wattmill.plans.readings import hour_start
 from wattmill.schemas import JOULES_PER_KWH, PLUG
 from wattmill.sources.tables import read_table
 
-SYMPTOMS = ["load_level", "load_shape", "work_level", "meter_gap"]
+LASTING_SYMPTOMS = ["load_level", "load_shape", "work_level", "meter_gap"]
 DEFAULT_THRESHOLD = 3.5
 
 # With fewer days than this, there is no telling the usual from the unusual.
 MIN_DAYS = 4
 
 # However steady a plug has been, it may vary by this share of its usual draw plus these watts.
-NOISE_SHARE = 0.1
-NOISE_WATTS = 2.0
+NOISE_SHARE = 0.05
+NOISE_WATTS = 1.0
+
+# The usual peak is taken to be at least this, so that using a mostly idle appliance is no surge.
+MIN_PEAK_WATTS = 100.0
 
 # Counter readings further apart than this say little about any one hour.
 MAX_COUNTER_STEP = 4 * HOUR
 
+_LEVELS = ["mean_load", "peak_load", "work_rate"]
 _DEVIATIONS_PER_MAD = 1.4826
 
 
@@ -68,23 +81,26 @@ def hourly_watts(readings: DataFrame) -> DataFrame:
 
 
 def daily_symptoms(readings: DataFrame) -> DataFrame:
-    """Per plug and day: its ``mean_load``, its symptoms, and the number of hours behind each."""
+    """Per plug and day: its levels, and each lasting symptom with its hours' number and spread."""
 
     def beyond_habit(name: str) -> Column:
-        same_hour = Window.partitionBy(*PLUG, hour_of_day(F.col("hour_start")))
-        total, n_days = F.sum(name).over(same_hour), F.count(name).over(same_hour)
-        return F.col(name) - F.try_divide(total - F.col(name), n_days - 1)
+        same_hour = Window.partitionBy(*PLUG, "hour_of_day")
+        return F.col(name) - F.median(name).over(same_hour)
 
     return (
         hourly_watts(readings)
+        .withColumn("hour_of_day", hour_of_day(F.col("hour_start")))
         .withColumns({"load_level": beyond_habit("load"), "work_level": beyond_habit("work_rate")})
         .withColumn("load_shape", F.abs("load_level"))
         .withColumn("meter_gap", F.col("work_rate") - F.col("load"))
         .groupBy(*PLUG, utc_day(F.col("hour_start")).alias("day"))
         .agg(
             F.avg("load").alias("mean_load"),
-            *(F.avg(name).alias(name) for name in ("work_rate", *SYMPTOMS)),
-            *(F.count(name).alias(f"{name}_hours") for name in SYMPTOMS),
+            F.max("load").alias("peak_load"),
+            F.avg("work_rate").alias("work_rate"),
+            *(trimmed_mean(F.col(name)).alias(name) for name in LASTING_SYMPTOMS),
+            *(F.count(name).alias(f"{name}_hours") for name in LASTING_SYMPTOMS),
+            *(F.stddev(name).alias(f"{name}_spread") for name in LASTING_SYMPTOMS),
         )
     )
 
@@ -96,30 +112,33 @@ def score_days(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
     to reach the same score.
     """
     plug = Window.partitionBy(*PLUG)
-    measured = ("mean_load", "work_rate", *SYMPTOMS)
-    usual = {f"usual_{name}": F.median(name).over(plug) for name in measured}
+    usual = {f"usual_{name}": F.median(name).over(plug) for name in (*_LEVELS, *LASTING_SYMPTOMS)}
     noise = F.greatest(F.abs("usual_mean_load"), "usual_work_rate") * NOISE_SHARE + NOISE_WATTS
 
     def standard_score(name: str) -> Column:
         departure = F.col(name) - F.col(f"usual_{name}")
-        spread = F.hypot(F.median(F.abs(departure)).over(plug) * _DEVIATIONS_PER_MAD, noise)
+        between_days = F.median(F.abs(departure)).over(plug) * _DEVIATIONS_PER_MAD
+        # A few days can agree by chance; the spread of the hours says how far they might differ.
+        by_chance = F.median(f"{name}_spread").over(plug) / sqrt(24)
+        spread = F.hypot(F.greatest(between_days, by_chance), noise)
         coverage = F.sqrt(F.col(f"{name}_hours") / 24)
         return F.when(F.count(name).over(plug) >= MIN_DAYS, departure / spread * coverage)
 
     def labelled(name: str) -> Column:
-        return F.struct(F.abs(f"{name}_z").alias("score"), F.lit(name).alias("cause"))
+        return F.struct(F.abs(name).alias("score"), F.lit(name).alias("cause"))
+
+    surge = F.col("peak_load") / F.greatest("usual_peak_load", F.lit(MIN_PEAK_WATTS))
+    doublings = F.when(surge > 1, F.log2(surge)).when(surge <= 1, 0.0)
+    scores = {name: standard_score(name) for name in LASTING_SYMPTOMS}
+    scores["load_peak"] = F.when(F.count("peak_load").over(plug) >= MIN_DAYS, doublings)
 
-    scores = {f"{name}_z": standard_score(name) for name in SYMPTOMS}
+    worst = F.greatest(*map(labelled, scores))
     scored = daily_symptoms(readings).withColumns(usual).withColumns(scores)
-    worst = F.greatest(*map(labelled, SYMPTOMS))
     return scored.select(
         *PLUG,
         "day",
-        "mean_load",
-        "usual_mean_load",
-        "work_rate",
-        "usual_work_rate",
-        *scores,
+        *(f"{prefix}{name}" for name in _LEVELS for prefix in ("", "usual_")),
+        *(F.col(name).alias(f"{name}_score") for name in scores),
         worst["score"].alias("score"),
         F.when(worst["score"].isNotNull(), worst["cause"]).alias("cause"),
         F.coalesce(worst["score"] > threshold, F.lit(False)).alias("is_anomaly"),

@@ -7,12 +7,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattmill.files import hadoop_path
+
 # No result depends on these settings; they only make large runs faster and tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A single row of a document table can hold thousands of records.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
@@ -56,6 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: for many rows, of which later steps read parts."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(stage_files(rows))
+
+
+def stage_files(rows: DataFrame) -> str:
+    """Write ``rows`` as Parquet to a new folder that lasts until the application ends."""
     folder = fresh_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    system, location = hadoop_path(rows.sparkSession, folder)
+    system.deleteOnExit(location)
+    return folder

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.operators.numbering import number_consecutive_blocks
-from wattmill.session import materialize
+from wattmill.session import stage
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -18,7 +18,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in parallel splits; a line's number is its place in its split plus the
     number of lines in the file's earlier splits.
     """
-    scanned = materialize(
+    scanned = stage(
         spark.read.text(path, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),

@@ -9,10 +9,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattmill.files import publish_once
-from wattmill.plans.decoding import check_messages
+from wattmill.plans.decoding import check_messages, without_valid_payloads
 from wattmill.schemas import MESSAGES
 from wattmill.session import fresh_folder
 from wattmill.sinks.versioned import PartitionedTable
@@ -59,15 +60,14 @@ class LiveTable:
             finally:
                 batch.unpersist()
 
-        checked = check_messages(messages).drop("record")
-        return start(checked.writeStream.foreachBatch(add_batch), store, drain)
+        return start(_check(messages).writeStream.foreachBatch(add_batch), store, drain)
 
     def read(self, spark: SparkSession, store: str) -> DataFrame:
         """The table as of the last finished batch; empty before the first."""
         table = self._open(spark, store)
         if table.exists:
             return self.present(table.read())
-        return self.present(self.summarise(check_messages(local_table(spark, [], MESSAGES))))
+        return self.present(self.summarise(_check(local_table(spark, [], MESSAGES))))
 
     def drain_into_new_store(self, messages: DataFrame) -> DataFrame:
         """Run over the present backlog with a store in the shared folder, and return the table."""
@@ -80,3 +80,9 @@ class LiveTable:
 
     def _combine_with_stored(self, stored: DataFrame, added: DataFrame) -> DataFrame:
         return self.combine(stored.unionByName(added))
+
+
+def _check(messages: DataFrame) -> DataFrame:
+    """Checked messages with their ``n_bytes``, kept narrow because a batch may be cached."""
+    sized = messages.withColumn("n_bytes", F.coalesce(F.octet_length("payload"), F.lit(0)))
+    return without_valid_payloads(check_messages(sized))

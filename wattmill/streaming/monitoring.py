@@ -44,7 +44,7 @@ def _health(checked: DataFrame) -> DataFrame:
         .groupBy("partition_id", period_start(F.col("sent"), HEALTH_WINDOW).alias("window_start"))
         .agg(
             F.count("*").alias("n_messages"),
-            F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("n_bytes"),
+            F.sum("n_bytes").alias("n_bytes"),
             F.count_if(reason == UNDECODABLE).alias("n_undecodable"),
             F.count_if(reason != UNDECODABLE).alias("n_invalid"),
             F.count_if(delay > MAX_DELAY).alias("n_late"),
