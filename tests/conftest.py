@@ -17,6 +17,10 @@ def session(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain nothing from large pages or from optimised machine code.
+            "spark.buffer.pageSize": "2m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",

@@ -199,6 +199,7 @@ def _landed_docs(records: list[list[str]]) -> list[tuple]:
         '{"\\u0030": ["escaped name"], "00": ["no"], "1234567890": ["no"],'
         ' "-1": ["no"], "5": null}',
         '{"_id": "no entries"}',
+        '{"spare": ["1", "2", "3", "1", "77", "77", "77"]}',
         "{}",
         '{"0": ["cut',
         '{"0": []} trailing',

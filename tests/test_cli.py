@@ -65,14 +65,35 @@ def test_from_files_through_documents_to_runs(run, stored):
         PLUG | {"status": "both", "load_before": 8, "load_after": 6, "load_ratio": 0.75}
     ]
 
-    assert run("fold @documents @folded") == ["2 new documents"]
-    assert parsed(run("show folded-averages @folded")) == [AVERAGES | {"n_work": 1, "n_load": 2}]
     run("rejects @documents @rejects")
     assert stored("rejects", "reason") == [("too_short",)]
     run("sweep @documents @trials @results --settings 2x1,3x2 --n-trials 1")
     assert stored("trials", "num_mappers", "num_reducers") == [(2, 1), (3, 2)]
 
 
+def test_folding_opens_only_new_files(run, tmp_path, caplog):
+    run("load @input.csv @documents --size 3")
+    run("fold @documents @folded")
+    assert "batch 0: 2 new documents" in caplog.messages
+    assert parsed(run("show folded-averages @folded")) == [AVERAGES | {"n_work": 1, "n_load": 2}]
+
+    # If the old files were read again, their documents would now count as new.
+    for path in (tmp_path / "documents").rglob("*.json"):
+        path.write_text(path.read_text().replace("input.csv", "other.csv"))
+    (tmp_path / "more.csv").write_bytes(CSV.encode())
+    run("load @more.csv @documents")
+    run("fold @documents @folded")
+    assert parsed(run("show folded-averages @folded")) == [AVERAGES | {"n_work": 2, "n_load": 4}]
+
+
+def test_a_trained_model_forecasts_a_later_hour(run, stored, odd_dir):
+    readings = table_path(odd_dir, "readings")
+    run(f"forecast {readings} @trained")
+    run(f"predict {readings} @trained/model 1710032400 @next")
+    assert stored("trained/forecasts", "hour_start")
+    assert set(stored("next", "hour_start")) == {(1710032400,)}
+
+
 def test_from_files_through_the_topic(run):
     run("publish @input.csv @topic")
     run("stream plug-averages @topic @live --drain")
@@ -126,7 +147,7 @@ def test_trials_from_logs_and_sheets(run, stored, tmp_path):
         "export-json {readings} @out",
         "export-csv {readings} @out --rows-per-file 1000",
         "deduplicate {readings} @out",
-        "forecast {readings} @out",
+        "anomalies {readings} @out --threshold 5",
         "cluster {readings} @out --n-clusters 2",
         "word-count @input.csv @out",
         "query plug_averages {data_dir} --output @out",

@@ -75,6 +75,17 @@ class TestForecast:
         assert original and all(isfinite(row.predicted_load) for row in original)
         assert_same_rows(forecasts_until_now(changed, "changed"), original)
 
+    def test_the_coming_hour_is_forecast_as_in_training(self, spark, sample_dir, tmp_path):
+        readings = read_table(spark, sample_dir, "readings")
+        tested = forecast.forecast_loads(readings, f"{tmp_path}/model").hours
+        first_hour = tested.where(F.col("hour_start") == MIDNIGHT).drop("actual_load")
+        saved = LinearModel.load(spark, f"{tmp_path}/model")
+        coming = forecast.forecast_hour(readings, saved, MIDNIGHT)
+        assert 0 < first_hour.count() <= coming.dropna().count()
+        assert_same_rows(coming.join(first_hour, PLUG, "left_semi"), first_hour)
+        with pytest.raises(ValueError):
+            forecast.forecast_hour(readings, saved, MIDNIGHT + 1)
+
 
 class TestProfileClusters:
     def test_profiles_match_brute_force(self, spark, odd_dir):
@@ -122,6 +133,7 @@ FAULTS = {
     "dead": {"load_level", "load_shape", "work_level"},
     "shifted": {"load_shape"},
     "frozen counter": {"work_level", "meter_gap"},
+    "spike": {"load_peak"},
     "counter reset": set(),
     "half a day offline": set(),
 }
@@ -137,6 +149,8 @@ def faulty_week(plug, fault, random):
         counter += 0 if today == "frozen counter" else load / 4_000
         if today == "counter reset" and step % 96 == 40:
             counter = 0.0
+        if today == "spike" and step % 96 == 40:
+            load = 1e6
         if today != "half a day offline" or hour >= 12:
             yield step, step * 900, load, 1, plug, 0, 0
             yield step, step * 900, counter, 0, plug, 0, 0

@@ -16,7 +16,9 @@ from wattmill.jobs.chain import await_ingest, mark_ingest_complete, run_chain
 from wattmill.jobs.sweep import DEFAULT_SETTINGS, DEFAULT_TRIALS, sweep_parallelism
 from wattmill.jobs.upsert import create_reading_store, merge_messages, read_stored_readings
 from wattmill.jobs.words import write_word_counts
-from wattmill.models.forecast import DEFAULT_TRAIN_BEFORE, forecast_loads
+from wattmill.models.anomalies import DEFAULT_THRESHOLD, score_days
+from wattmill.models.forecast import DEFAULT_TRAIN_BEFORE, forecast_hour, forecast_loads
+from wattmill.models.linear import LinearModel
 from wattmill.models.profiles import DEFAULT_CLUSTERS, cluster_profiles
 from wattmill.models.runtime import fit_runtime
 from wattmill.plans.averages import average_per_plug
@@ -24,13 +26,19 @@ from wattmill.plans.documents import RECORDS_PER_DOCUMENT, cap_records
 from wattmill.schemas import MEASURES, READINGS
 from wattmill.sinks.console import print_rows
 from wattmill.sinks.runs import list_runs
-from wattmill.sources.documents import open_collection, read_bodies, read_documents
+from wattmill.sources.documents import (
+    open_collection,
+    read_bodies,
+    read_documents,
+    stream_documents,
+)
 from wattmill.sources.text import read_lines, read_numbered_lines
 from wattmill.sources.topic import read_topic, stream_topic
 from wattmill.streaming import landing
 from wattmill.streaming.alerts import read_alerts, start_alerting
 from wattmill.streaming.averages import HOURLY_AVERAGES, PLUG_AVERAGES, SLIDING_LOAD
 from wattmill.streaming.deduplicate import read_deduplicated, start_deduplicating
+from wattmill.streaming.folding import start_folding
 from wattmill.streaming.latest import read_latest, start_latest
 from wattmill.streaming.monitoring import INGEST_HEALTH, ONLINE_PERIODS
 
@@ -190,9 +198,9 @@ def average(
 
 
 @_command
-def fold(spark: SparkSession, collection: str, store: str) -> None:
-    """Add documents that have not been seen before to stored per-plug averages."""
-    print(f"{incremental.fold_documents(read_documents(spark, collection), store)} new documents")
+def fold(spark: SparkSession, collection: str, store: str, follow: bool = False) -> None:
+    """Add a collection's new documents to stored per-plug averages; with --follow, without end."""
+    start_folding(stream_documents(spark, collection), store, drain=not follow).awaitTermination()
 
 
 @_command
@@ -332,6 +340,21 @@ def forecast(
     result.hours.write.parquet(f"{output}/forecasts")
 
 
+@_command
+def predict(spark: SparkSession, readings: str, model: str, hour: int, output: str) -> None:
+    """Forecast each plug's load in the hour that starts at an epoch second, by a saved model."""
+    saved = LinearModel.load(spark, model)
+    forecast_hour(_typed_readings(spark, readings), saved, hour).write.parquet(output)
+
+
+@_command
+def anomalies(
+    spark: SparkSession, readings: str, output: str, threshold: float = DEFAULT_THRESHOLD
+) -> None:
+    """Score how far each plug's days depart from its habits, and flag those above a threshold."""
+    score_days(_typed_readings(spark, readings), threshold).write.parquet(output)
+
+
 @_command
 def cluster(
     spark: SparkSession, readings: str, output: str, n_clusters: int = DEFAULT_CLUSTERS

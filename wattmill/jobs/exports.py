@@ -1,5 +1,7 @@
 """Copies of the reading table: without resends, or as sorted CSV files."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from wattmill.sources.tables import read_table
 
 ROWS_PER_FILE = 1_000_000
 
+# Each file is written by a task of its own, unless there are more files than this.
+_MAX_WRITE_TASKS = 100_000
+
 
 def write_deduplicated(readings: DataFrame, output: str) -> DataFrame:
     """Write one row per reading id, with the number of its copies and whether they disagree."""
@@ -22,11 +27,11 @@ def write_deduplicated(readings: DataFrame, output: str) -> DataFrame:
 def export_sorted_csv(readings: DataFrame, output: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the readings in time order as headerless CSV: one file in each ``file_no=N`` folder."""
     order = ["timestamp", "id", *PLUG, "property", F.asc_nulls_last("value")]
-    n_files = max(1, -(-readings.count() // rows_per_file))
+    n_files = max(1, ceil(readings.count() / rows_per_file))
     (
         number_rows(readings, order, "row_idx")
         .withColumn("file_no", F.expr(f"row_idx div {rows_per_file} + 1"))
-        .repartitionById(n_files, F.col("file_no").cast("int"))
+        .repartitionById(min(n_files, _MAX_WRITE_TASKS), F.col("file_no").cast("int"))
         .sortWithinPartitions("file_no", "row_idx")
         .select("file_no", *READING_FIELDS)
         .write.option("maxRecordsPerFile", 0)

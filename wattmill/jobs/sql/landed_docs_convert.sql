@@ -1,26 +1,5 @@
--- Members may nest three levels.
-WITH readable AS (
-    WITH json_text AS (SELECT doc_id, body AS text FROM landed_docs)
-    SELECT doc_id, text FROM ${strict_json} WHERE is_strict AND regexp_matches(text, '^\s*\{')
-),
-members AS (
-    SELECT doc_id, generate_subscripts(found, 1) AS place,
-           unnest(found).name::JSON ->> '$' AS name, unnest(found).text AS text
-    FROM (
-        SELECT doc_id, regexp_extract_all(
-            text,
-            replace(
-                '(S)\s*:\s*(S|[\w.+-]+|[\[{](?:S|[^"\[\]{}]|[\[{](?:S|[^"\[\]{}]'
-                || '|[\[{](?:S|[^"\[\]{}])*[\]}])*[\]}])*[\]}])',
-                'S', '"(?:[^"\\]|\\.)*"'
-            ),
-            ['name', 'text']
-        ) AS found
-        FROM readable
-    )
-),
-json_text AS (
-    FROM members
+WITH json_text AS (
+    FROM ${body_members}
     WHERE regexp_full_match(name, '0|[1-9]\d{0,8}')
     QUALIFY place = max(place) OVER (PARTITION BY doc_id, name)
 )
@@ -28,5 +7,5 @@ SELECT doc_id,
        count(record)::INTEGER AS n_records,
        (count(name) - count(record))::INTEGER AS n_dropped,
        coalesce(list(record ORDER BY name::INTEGER) FILTER (record IS NOT NULL), []) AS results
-FROM readable LEFT JOIN ${json_records} USING (doc_id)
+FROM ${readable_bodies} AS readable LEFT JOIN ${json_records} AS entries USING (doc_id)
 GROUP BY doc_id

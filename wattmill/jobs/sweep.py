@@ -50,8 +50,7 @@ def sweep_parallelism(
     trials = []
     for n_mappers, n_reducers in settings:
         with partitioned_readings(spark, typed, n_mappers, n_reducers) as readings:
-            for _ in range(n_trials):
-                seconds, checksums = _time_aggregation(readings)
+            for seconds, checksums in _time_aggregations(readings, n_trials):
                 log.info(TRIAL_LINE, n_mappers, n_reducers, seconds)
                 trials.append((len(trials) + 1, n_mappers, n_reducers, seconds, *checksums))
             if len(trials) == len(settings) * n_trials:
@@ -78,14 +77,17 @@ def partitioned_readings(
         readings.unpersist()
 
 
-def _time_aggregation(readings: DataFrame) -> tuple[float, tuple[int, float, float]]:
-    # A new plan for each trial keeps Spark from reusing the shuffle files of the one before.
+def _time_aggregations(
+    readings: DataFrame, n_trials: int
+) -> Iterator[tuple[float, tuple[int, float, float]]]:
     checksums = average_per_plug(readings).agg(
         F.count("*"), *(F.sum(finite_or_null(F.col(measure))) for measure in MEASURES)
     )
-    started = perf_counter()
-    [(n_plugs, work_sum, load_sum)] = checksums.collect()
-    return perf_counter() - started, (n_plugs, work_sum or 0.0, load_sum or 0.0)
+    for _ in range(n_trials):
+        started = perf_counter()
+        # Selecting makes a new plan, so Spark cannot reuse the shuffle files of the trial before.
+        [(n_plugs, work_sum, load_sum)] = checksums.select("*").collect()
+        yield perf_counter() - started, (n_plugs, work_sum or 0.0, load_sum or 0.0)
 
 
 def parallelism_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,38 +42,7 @@ def hourly_signals(readings: DataFrame, train_before: int) -> DataFrame:
     fading with its age. ``same_hour`` is the load at this hour on earlier days; ``hours_around`` is
     the same with an hour to either side. Plugs with too few training hours are left out.
     """
-    hour, actual, baseline = F.col("hour_start"), F.col("actual_load"), F.col("baseline_load")
-    whole_plug = Window.partitionBy(*PLUG)
-    in_order = whole_plug.orderBy(hour)
-    training = F.when(hour < train_before, actual)
-    hours = (
-        loads(readings)
-        .groupBy(*PLUG, hour_start())
-        .agg(F.avg("value").alias("actual_load"), F.min("value").alias("low"))
-        .withColumn("baseline_load", F.avg(training).over(whole_plug))
-        .withColumn("n_training", F.count(training).over(whole_plug))
-        .where(F.col("n_training") >= MIN_TRAINING_HOURS)
-        .withColumn("smoothed", F.avg(actual).over(in_order.rangeBetween(-HOUR, HOUR)))
-    )
-
-    def latest(load: Column) -> Column:
-        age = (hour - F.lag(hour).over(in_order)) / HOUR
-        return (F.lag(load).over(in_order) - baseline) / age
-
-    def on_earlier_days(load: Column) -> Column:
-        days = Window.partitionBy(*PLUG, hour_of_day(hour)).orderBy(hour)
-        days = days.rowsBetween(Window.unboundedPreceding, -1)
-        # Counting one more day than there is draws a short history towards the usual load.
-        return F.sum(load - baseline).over(days) / (F.count(load).over(days) + 1)
-
-    signals = [
-        latest(actual),
-        latest(F.col("low")),
-        on_earlier_days(actual),
-        on_earlier_days(F.col("smoothed")),
-    ]
-    named = (F.coalesce(signal, F.lit(0.0)).alias(name) for name, signal in zip(SIGNALS, signals))
-    return hours.select(*PLUG, hour, actual, baseline, *named)
+    return _with_signals(_observed_hours(readings), train_before)
 
 
 def predict_loads(signals: DataFrame, model: LinearModel) -> DataFrame:
@@ -99,6 +68,59 @@ def forecast_loads(
     return Forecast(held_out, *errors)
 
 
+def forecast_hour(readings: DataFrame, model: LinearModel, hour: int) -> DataFrame:
+    """Each plug's ``predicted_load`` in the hour that starts at ``hour``, from earlier readings."""
+    if hour % HOUR:
+        raise ValueError(f"{hour} is not the start of an hour")
+    past = _observed_hours(readings.where(F.col("timestamp") < hour))
+    coming = past.select(PLUG).distinct().withColumn("hour_start", F.lit(hour))
+    signals = _with_signals(past.unionByName(coming, allowMissingColumns=True), train_before=hour)
+    return predict_loads(signals.where(F.col("hour_start") == hour), model).drop("actual_load")
+
+
+def _observed_hours(readings: DataFrame) -> DataFrame:
+    hours = loads(readings).groupBy(*PLUG, hour_start())
+    return hours.agg(F.avg("value").alias("actual_load"), F.min("value").alias("low"))
+
+
+def _with_signals(hours: DataFrame, train_before: int) -> DataFrame:
+    hour, actual, baseline = F.col("hour_start"), F.col("actual_load"), F.col("baseline_load")
+    whole_plug = Window.partitionBy(*PLUG)
+    in_order = whole_plug.orderBy(hour)
+
+    def latest(load: Column) -> Column:
+        age = (hour - F.lag(hour).over(in_order)) / HOUR
+        return (F.lag(load).over(in_order) - baseline) / age
+
+    def on_earlier_days(load: Column) -> Column:
+        days = Window.partitionBy(*PLUG, "hour_of_day").orderBy(hour)
+        days = days.rowsBetween(Window.unboundedPreceding, -1)
+        # Counting one more day than there is draws a short history towards the usual load.
+        return F.sum(load - baseline).over(days) / (F.count(load).over(days) + 1)
+
+    signals = {
+        "last_hour": latest(actual),
+        "last_hour_low": latest(F.col("low")),
+        "same_hour": on_earlier_days(actual),
+        "hours_around": on_earlier_days(F.col("smoothed")),
+    }
+    training = F.when(hour < train_before, actual)
+    return (
+        hours.withColumns(
+            {
+                "baseline_load": F.avg(training).over(whole_plug),
+                "n_training": F.count(training).over(whole_plug),
+                "smoothed": F.avg(actual).over(in_order.rangeBetween(-HOUR, HOUR)),
+                "hour_of_day": hour_of_day(hour),
+            }
+        )
+        .where(F.col("n_training") >= MIN_TRAINING_HOURS)
+        .withColumns(signals)
+        .select(*PLUG, hour, actual, baseline, *SIGNALS)
+        .fillna(0.0, subset=SIGNALS)
+    )
+
+
 def plug_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-ahead load forecasts from 10 March 2024 on, by a model trained on the time before."""
     readings = read_table(spark, data_dir, "readings")

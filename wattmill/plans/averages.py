@@ -11,10 +11,10 @@ from wattmill.functions.measures import means_from_totals, measure_means, measur
 from wattmill.functions.stats import finite_or_null
 from wattmill.plans.decoding import (
     check_documents,
+    check_landed,
     check_lines,
     check_messages,
     is_valid,
-    unpack_landed,
 )
 from wattmill.plans.readings import hour_start
 from wattmill.schemas import MEASURES, PLUG, READING_FIELDS
@@ -128,13 +128,12 @@ def hierarchy_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_sources_plug_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plug averages over all four raw sources, in which a reading seen twice counts once."""
-    landed = unpack_landed(read_raw_table(spark, data_dir, "landed_docs"))
     averages, rejects = average_across_sources(
         {
             "csv": check_lines(read_raw_table(spark, data_dir, "reading_csv_lines")),
             "topic": check_messages(read_raw_table(spark, data_dir, "topic_messages")),
             "docs": check_documents(read_raw_table(spark, data_dir, "reading_docs")),
-            "landed": check_documents(landed),
+            "landed": check_landed(read_raw_table(spark, data_dir, "landed_docs")),
         }
     )
     log.info("rejected records and unreadable documents per source: %s", rejects)

@@ -49,6 +49,16 @@ def check_documents(documents: DataFrame) -> DataFrame:
     return _check_records(records, F.when(F.col("pos") < 0, NO_RESULTS).otherwise(TOO_SHORT))
 
 
+def check_landed(landed: DataFrame) -> DataFrame:
+    """Judge every array among the members of each document's ``body``, whatever its name.
+
+    A body that is not a JSON object counts as a document without results.
+    """
+    members = json_object_members(F.col("body"))
+    arrays = F.array_compact(F.transform(members, lambda member: json_array_fields(member["text"])))
+    return check_documents(with_columns_once(landed, {"results": arrays}))
+
+
 def is_valid() -> Column:
     """Whether a checked row holds a valid record."""
     return F.col("reason").isNull()

@@ -1,8 +1,9 @@
-WITH raw_records AS (
+WITH json_text AS ${body_members},
+raw_records AS (
     SELECT record FROM ${checked_lines}
     UNION ALL SELECT record FROM ${checked_messages}
     UNION ALL SELECT unnest(results) FROM reading_docs
-    UNION ALL SELECT unnest(results) FROM ${landed_docs_convert}
+    UNION ALL SELECT record FROM ${json_records}
 ),
 distinct_readings AS (
     SELECT DISTINCT id, "timestamp", value, property, plug_id, household_id, house_id

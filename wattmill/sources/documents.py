@@ -18,6 +18,12 @@ def read_documents(spark: SparkSession, collection: str) -> DataFrame:
     return documents.withColumnRenamed("_id", "doc_id")
 
 
+def stream_documents(spark: SparkSession, collection: str) -> DataFrame:
+    """The reading documents as a stream, which opens each file of the collection only when new."""
+    reader = spark.readStream.schema(_READING_DOCUMENT)
+    return reader.json(collection, recursiveFileLookup=True).withColumnRenamed("_id", "doc_id")
+
+
 def open_collection(spark: SparkSession, collection: str) -> DataFrame:
     """Like ``read_documents``, but a missing collection is created empty and is no error."""
     if not exists(spark, collection):
