@@ -58,7 +58,7 @@ def test_from_files_through_documents_to_runs(run, stored):
         run("average @documents @results --strict")
     run("mark-complete @documents")
     run("average @documents @results --run-id all --wait 0")
-    run("average @documents @results --run-id capped --cap 2")
+    assert run("average @documents @results --run-id capped --cap 2") == ["saved run capped"]
     assert run("runs @results") == ["all", "capped"]
     assert stored("results-quarantine", "run_id", "pos") == [("all", 0), ("capped", 0)]
     assert parsed(run("compare @results capped all")) == [
@@ -67,6 +67,8 @@ def test_from_files_through_documents_to_runs(run, stored):
 
     run("rejects @documents @rejects")
     assert stored("rejects", "reason") == [("too_short",)]
+    with pytest.raises(SystemExit, match="expected settings"):
+        run("sweep @documents @trials @results --settings 2x0")
     run("sweep @documents @trials @results --settings 2x1,3x2 --n-trials 1")
     assert stored("trials", "num_mappers", "num_reducers") == [(2, 1), (3, 2)]
 

@@ -1,5 +1,6 @@
 """The jobs as commands over paths: each opens its sources, runs the job and reports the outcome."""
 
+import re
 from collections.abc import Callable
 from typing import Literal
 
@@ -25,7 +26,7 @@ from wattmill.plans.averages import average_per_plug
 from wattmill.plans.documents import RECORDS_PER_DOCUMENT, cap_records
 from wattmill.schemas import MEASURES, READINGS
 from wattmill.sinks.console import print_rows
-from wattmill.sinks.runs import list_runs
+from wattmill.sinks.runs import list_runs, new_run_id
 from wattmill.sources.documents import (
     open_collection,
     read_bodies,
@@ -188,6 +189,7 @@ def average(
     documents = open_collection(spark, collection)
     if cap is not None:
         documents = cap_records(documents, cap)
+    run_id = run_id or new_run_id()
     if strict:
         verdict = averaging.average_strictly(documents, store, run_id)
         if not verdict.saved:
@@ -195,6 +197,7 @@ def average(
     else:
         quarantine = quarantine or f"{store.rstrip('/')}-quarantine"
         averaging.average_documents(documents, store, quarantine, run_id)
+    print(f"saved run {run_id}")
 
 
 @_command
@@ -300,6 +303,8 @@ def sweep(
     """
     chosen = DEFAULT_SETTINGS
     if settings:
+        if not re.fullmatch(r"([1-9]\d*x[1-9]\d*,)+", f"{settings},"):
+            raise SystemExit(f"expected settings such as 10x2,50x5, got {settings!r}")
         pairs = (setting.split("x") for setting in settings.split(","))
         chosen = [(int(mappers), int(reducers)) for mappers, reducers in pairs]
     documents = read_documents(spark, collection)

@@ -34,8 +34,11 @@ _MEMBER = rf"({_STRING}){_SPACE}:{_SPACE}{_VALUE}"
 _ONE_ARRAY = rf"\A{_SPACE}(?=\[){_CONTAINER}{_SPACE}\z"
 _ONE_OBJECT = rf"\A{_SPACE}(?=\{{){_CONTAINER}{_SPACE}\z"
 
-# Nearly every array holds only quoted numerals, which can be cut apart without a JSON parser.
-_QUOTED_NUMERALS = r'\A\["[\--9]*+(?:", ?+"[\--9]*+)*+"\]\z'
+# Nearly every array holds only plain numerals, which can be cut apart without a JSON parser. These
+# are the usual styles, as the quote around a numeral and the comma after it.
+_NUMERAL_STYLES = (('"', ", "), ('"', ","), ("", ","))
+_QUOTED_NUMERAL = r"[\--9]*"
+_BARE_NUMERAL = r"-?(?:0|[1-9]\d*)(?:\.\d+)?"
 
 
 def json_array_fields(text: Column) -> Column:
@@ -49,7 +52,8 @@ def json_array_fields(text: Column) -> Column:
         lambda value, raw: F.when(raw.startswith('"'), value).when(raw != "null", raw),
     )
     is_array = F.is_valid_utf8(text) & text.rlike(_ONE_ARRAY)
-    return F.when(text.rlike(_QUOTED_NUMERALS), _split_numerals(text)).when(is_array, as_written)
+    shortcuts = (_split_numerals(text, quote, comma) for quote, comma in _NUMERAL_STYLES)
+    return F.coalesce(*shortcuts, F.when(is_array, as_written))
 
 
 def json_object_members(text: Column) -> Column:
@@ -72,11 +76,14 @@ def json_with_nulls(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def _split_numerals(text: Column) -> Column:
-    numerals = F.substring(text, 3, F.octet_length(text) - 4)
-    for separator in ('", "', '","'):
-        numerals = F.replace(numerals, F.lit(separator), F.lit(","))
-    return F.split(numerals, ",")
+def _split_numerals(text: Column, quote: str, comma: str) -> Column:
+    """The elements of an array of numerals in the given style; null for any other text."""
+    numeral, between = _QUOTED_NUMERAL if quote else _BARE_NUMERAL, f"{quote}{comma}{quote}"
+    has_style = text.rlike(rf"\A\[{quote}{numeral}(?:{between}{numeral})*+{quote}\]\z")
+    margin = len(f"[{quote}")
+    inside = F.substring(text.cast("binary"), margin + 1, F.octet_length(text) - 2 * margin)
+    numerals = F.replace(inside.cast("string"), F.lit(between), F.lit(","))
+    return F.when(has_style, F.split(numerals, ","))
 
 
 def _parse_array(text: Column) -> Column:

@@ -34,10 +34,14 @@ def typed_fields(record: Column) -> dict[str, Column]:
 
 
 def _integer(text: Column, kind: str) -> Column:
-    number = text.try_cast(kind)
+    # A cast that fails costs a hundred that succeed, so blanks, words and numbers too large for an
+    # int are told apart by comparison.
+    may_be_number = (text > "") & (text < ":")
+    number = text.try_cast("bigint")
+    fits = number.between(-(2**31), 2**31 - 1) if kind == "int" else F.lit(True)
     # Nearly every field is filled by its number's digits, which spares it the slower pattern.
     only_digits = number >= F.get(F.expr(_LEAST_OF_LENGTH), F.octet_length(text))
-    return F.when(only_digits | text.rlike(_INTEGER), number)
+    return F.when(may_be_number & (only_digits | text.rlike(_INTEGER)) & fits, number.cast(kind))
 
 
 def _real(text: Column) -> Column:

@@ -85,7 +85,8 @@ def _running_totals_by_block(
 ) -> DataFrame:
     totals = blocked.groupBy(*keys, _BLOCK).agg(*_sums(amounts))
     earlier = {name: _sum_of_earlier_blocks(name, keys, _BLOCK) for name in amounts}
-    starts = totals.withColumns(earlier)
+    # The rows must be shuffled by block in any case, so the join costs no broadcast and no sort.
+    starts = totals.withColumns(earlier).hint("shuffle_hash")
     return _continue_inside_blocks(blocked.join(starts, [*keys, _BLOCK]), keys, order, amounts)
 
 
