@@ -10,17 +10,22 @@ from wattmill.operators.lookups import BROADCAST_LIMIT_SETTING
 from wattmill.schemas import TABLES
 from wattmill.session import build_session
 
+# Its clocks change on 10 March 2024, which must not show in any result.
+TIME_ZONE = "America/Los_Angeles"
+
 
 @pytest.fixture(scope="session")
 def session(tmp_path_factory) -> Iterator[SparkSession]:
     spark = build_session(
         {
             "spark.master": "local[*, 2]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs gain nothing from large pages or from optimised machine code.
             "spark.buffer.pageSize": "2m",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.session.timeZone": TIME_ZONE,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
@@ -51,8 +56,8 @@ def configure(session) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def spark(session, configure) -> SparkSession:
-    """A session whose clocks change on 10 March 2024, which must not show in any result."""
-    configure("spark.sql.session.timeZone", "America/Los_Angeles")
+    """The session, with its time zone put back after a test whose command has changed it."""
+    configure("spark.sql.session.timeZone", TIME_ZONE)
     return session
 
 

@@ -1,5 +1,6 @@
 """Every named query against its equivalent SQL, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -43,14 +44,19 @@ def check(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(name), data_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_ordinary_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(request, session):
+    """The outcome of each selected comparison. Small jobs mostly wait, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    names = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, session, name, data_dir) for name in names}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_tables(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_a_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -58,11 +64,6 @@ def test_methods_for_large_tables(spark, as_if_huge, odd_dir, name):
     check(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
-
-
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_queries_without_sql_accept_empty_tables(spark, empty_dir, name):
     fixed_rows = {"approx_distinct_counts": 1, "parallelism_sweep": 30}
