@@ -65,6 +65,15 @@ def test_documents_are_read_with_numbers_as_written(spark, tmp_path):
     assert_same_rows(read_bodies(spark, str(tmp_path)), zip(["a", "_design/x"], lines))
 
 
+def test_damaged_documents_stay_visible_under_an_id(spark, tmp_path):
+    # The damaged documents are made up.
+    lines = ['{"results": [["1"]]}', '{"_id": "a", "results": "none"}', "not json", '{"res']
+    (tmp_path / "documents.json").write_text("\n".join(lines))
+    documents = dict(read_documents(spark, str(tmp_path)).collect())
+    assert list(documents.values()) == [[["1"]], None, None, None]
+    assert "a" in documents and None not in documents
+
+
 def test_opening_a_missing_collection_creates_it(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_documents(spark, f"{tmp_path}/new")

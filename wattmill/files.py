@@ -1,11 +1,14 @@
 """Small operations on any Hadoop file system, and all-or-nothing publication of a folder."""
 
+import logging
 from collections.abc import Callable
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds ``path``, and the path as an object of that file system."""
@@ -46,6 +49,7 @@ def publish_once(spark: SparkSession, target: str, write: Callable[[str], None])
     """
     system, destination = hadoop_path(spark, target)
     if system.exists(destination):
+        log.info("%s is already there and is left as it is", target)
         return False
     staging = f"{destination.getParent().toString()}/_staging-{uuid4().hex}"
     write(staging)

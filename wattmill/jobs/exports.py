@@ -26,6 +26,8 @@ def write_deduplicated(readings: DataFrame, output: str) -> DataFrame:
 
 def export_sorted_csv(readings: DataFrame, output: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the readings in time order as headerless CSV: one file in each ``file_no=N`` folder."""
+    if rows_per_file < 1:
+        raise ValueError(f"a file must hold at least one row, not {rows_per_file}")
     order = ["timestamp", "id", *PLUG, "property", F.asc_nulls_last("value")]
     n_files = max(1, ceil(readings.count() / rows_per_file))
     (

@@ -65,7 +65,11 @@ def _locate_ids(stored: DataFrame, winners: DataFrame) -> DataFrame:
     # Ids rise with time, so the range lets the scan skip most of an old table.
     lowest, highest = winners.agg(F.min("id"), F.max("id")).first()
     nearby = stored.where(F.col("id").between(lowest, highest)).select("id", "_metadata.file_name")
-    return nearby.join(measure_lookup(winners.select("id")).table, "id", "left_semi").distinct()
+    wanted = measure_lookup(winners.select("id"))
+    if wanted.is_small:
+        return nearby.join(wanted.table, "id", "left_semi").distinct()
+    # This join shuffles, so the copies of a much-repeated id are dropped first.
+    return nearby.distinct().join(wanted.table, "id", "left_semi")
 
 
 def _stamped(readings: DataFrame, action: str, table: VersionedTable) -> DataFrame:

@@ -32,6 +32,8 @@ class Clustering(NamedTuple):
 
 def k_means(rows: DataFrame, column: str, k: int, seed: int) -> Clustering:
     """Divide rows, which are read once per iteration, into at most ``k`` clusters."""
+    if k < 1:
+        raise ValueError(f"there must be at least one cluster, not {k}")
     point = F.col(column)
     sample = rows.select(point).orderBy(F.xxhash64(F.lit(seed), point)).take(SEEDING_ROWS)
     if not sample:

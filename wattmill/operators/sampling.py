@@ -1,4 +1,8 @@
-"""Uniform samples per group that do not depend on row order, partitioning or task retries."""
+"""Uniform samples per group that do not depend on row order, partitioning or task retries.
+
+Every row runs a race with an exponentially distributed finishing time, derived from its content and
+the seed, and the earliest of each group win.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +13,25 @@ _MANTISSA_BITS = 53
 
 
 def sample_per_group(rows: DataFrame, keys: list[str], size: int, seed: int) -> DataFrame:
-    """Draw up to ``size`` rows of each group without replacement, and add its ``group_size``.
-
-    Every row runs a race with an exponentially distributed finishing time, derived from its content
-    and the seed, and the earliest win. Copies of a row run separately. Of c copies, the k-th
-    finishes an Exp(1) / (c - k + 1) wait after the one before (Renyi, 1953), so only the first
-    ``size`` are ever spelled out, however many there are.
-    """
-    columns, n_copies = rows.columns, F.col("_copies")
+    """Draw up to ``size`` rows of each group without replacement, and add its ``group_size``."""
+    columns = rows.columns
     # xxhash64 skips nulls, so which columns are null is hashed as well.
     content = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+    runners = (
+        _count_copies(rows)
+        .select(*columns, _finishing_times(content, F.col("_copies"), size).alias("_finishes"))
+        .select(*columns, F.explode_outer("_finishes").alias("_finish"))
+    )
+    winners = first_per_group(runners, keys, ["_finish"], size)
+    sizes = rows.groupBy(keys).agg(F.count("*").alias("group_size"))
+    return winners.join(sizes, keys).select(*columns, "group_size")
+
+
+def _finishing_times(content: Column, n_copies: Column, size: int) -> Column:
+    """The times of a row's first ``size`` copies, however many there are; each runs on its own.
+
+    Of c copies, the k-th finishes an Exp(1) / (c - k + 1) wait after the one before (Renyi, 1953).
+    """
 
     def wait(k: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(content, k), 64 - _MANTISSA_BITS)
@@ -27,18 +40,8 @@ def sample_per_group(rows: DataFrame, keys: list[str], size: int, seed: int) ->
     def finish(k: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(1), k), F.lit(0.0), lambda total, j: total + wait(j))
 
-    contenders = F.sequence(F.lit(1), F.least(n_copies, F.lit(size)).cast("int"))
-    finishes = F.when(n_copies == 1, F.array(wait(F.lit(1)))).otherwise(
-        F.transform(contenders, finish)
-    )
-    runners = (
-        _count_copies(rows)
-        .select(*columns, finishes.alias("_finishes"))
-        .select(*columns, F.explode_outer("_finishes").alias("_finish"))
-    )
-    winners = first_per_group(runners, keys, ["_finish"], size)
-    sizes = rows.groupBy(keys).agg(F.count("*").alias("group_size"))
-    return winners.join(sizes, keys).select(*columns, "group_size")
+    places = F.sequence(F.lit(1), F.least(n_copies, F.lit(size)).cast("int"))
+    return F.when(n_copies == 1, F.array(wait(F.lit(1)))).otherwise(F.transform(places, finish))
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:

@@ -64,39 +64,8 @@ def time_weighted_load(readings: DataFrame, max_hold: int = MAX_SILENCE) -> Data
     """
     if not 0 < max_hold <= DAY:
         raise ValueError(f"max_hold must be between one second and one day, not {max_hold}")
-
-    def hold(since: Column, until: Column) -> Column:
-        return F.least(F.coalesce(until - since, F.lit(0)), F.lit(max_hold))
-
-    seconds, value = F.col("timestamp").cast("bigint"), F.col("value").cast("double")
-    in_day = Window.partitionBy(*PLUG, "day").orderBy("timestamp")
-    days = (
-        _daily_series(readings, LOAD)
-        .withColumn("next", F.lead("timestamp").over(in_day))
-        .withColumn("held", hold(seconds, F.col("next")))
-        .groupBy(*PLUG, "day")
-        .agg(
-            F.sum("held").alias("held"),
-            F.sum(F.col("held") * value).alias("joules"),
-            F.min(seconds).alias("first_at"),
-            F.max(seconds).alias("last_at"),
-            F.max_by(value, "timestamp").alias("closing"),
-        )
-        .withColumn("next", F.lead("first_at").over(Window.partitionBy(*PLUG).orderBy("day")))
-    )
-
-    def share(day: Column, held: Column, joules: Column) -> Column:
-        return F.struct(day.alias("day"), held.alias("held"), joules.alias("joules"))
-
-    last_at, closing = F.col("last_at"), F.col("closing")
-    tail = hold(last_at, F.col("next"))
-    tonight = F.least(tail, period_start(last_at, DAY) + DAY - last_at)
-    shares = F.array(
-        share(F.col("day"), F.col("held") + tonight, F.col("joules") + tonight * closing),
-        share(F.date_add("day", 1), tail - tonight, (tail - tonight) * closing),
-    )
     return (
-        days.select(*PLUG, F.inline(shares))
+        _add_closing_holds(_holds_within_days(readings, max_hold), max_hold)
         .where(F.col("held") > 0)
         .groupBy(*PLUG, "day")
         .agg(
@@ -192,6 +161,45 @@ def _daily_series(readings: DataFrame, property_code: int) -> DataFrame:
     return one_per_second(readings, property_code).select("*", reading_day())
 
 
+def _hold(since: Column, until: Column, max_hold: int) -> Column:
+    return F.least(F.coalesce(until - since, F.lit(0)), F.lit(max_hold))
+
+
+def _holds_within_days(readings: DataFrame, max_hold: int) -> DataFrame:
+    """Per plug and day: seconds ``held`` and ``joules`` of all loads but the ``closing`` one."""
+    seconds, value = F.col("timestamp").cast("bigint"), F.col("value").cast("double")
+    in_day = Window.partitionBy(*PLUG, "day").orderBy("timestamp")
+    return (
+        _daily_series(readings, LOAD)
+        .withColumn("held", _hold(seconds, F.lead("timestamp").over(in_day), max_hold))
+        .groupBy(*PLUG, "day")
+        .agg(
+            F.sum("held").alias("held"),
+            F.sum(F.col("held") * value).alias("joules"),
+            F.min(seconds).alias("first_at"),
+            F.max(seconds).alias("last_at"),
+            F.max_by(value, "timestamp").alias("closing"),
+        )
+    )
+
+
+def _add_closing_holds(days: DataFrame, max_hold: int) -> DataFrame:
+    """Two rows for each day: its holds up to midnight, and what reaches into the next day."""
+
+    def share(day: Column, held: Column, joules: Column) -> Column:
+        return F.struct(day.alias("day"), held.alias("held"), joules.alias("joules"))
+
+    last_at, closing, tail = F.col("last_at"), F.col("closing"), F.col("tail")
+    next_at = F.lead("first_at").over(Window.partitionBy(*PLUG).orderBy("day"))
+    tonight = F.least(tail, period_start(last_at, DAY) + DAY - last_at)
+    shares = F.array(
+        share(F.col("day"), F.col("held") + tonight, F.col("joules") + tonight * closing),
+        share(F.date_add("day", 1), tail - tonight, (tail - tonight) * closing),
+    )
+    with_tails = days.withColumn("tail", _hold(last_at, next_at, max_hold))
+    return with_tails.select(*PLUG, F.inline(shares))
+
+
 def _loads_as_periods(readings: DataFrame) -> DataFrame:
     """Each load as a period of its own, noting whether it is the first or last of its day."""
     seconds, value = F.col("timestamp").cast("bigint"), F.col("value").cast("double")

@@ -9,6 +9,7 @@ writes to a new folder, and a small manifest that says where each piece lies is
 """
 
 import json
+import logging
 from collections import deque
 from collections.abc import Callable, Collection
 from uuid import uuid4
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from wattmill.files import hadoop_path, matching_names, publish_note, read_note
 
+log = logging.getLogger(__name__)
+
 # How many versions stay readable, so that a query in progress can finish while a stream commits.
 KEPT_VERSIONS = 10
 
@@ -70,6 +73,7 @@ class VersionedTable:
         if not publish_note(self._spark, f"{self._path}/{name}", json.dumps(manifest)):
             raise FileExistsError(f"another writer committed version {version} of {self._path}")
         self.version, self._manifest = version, manifest
+        log.info("committed version %d of %s", version, self._path)
 
         self._made_here |= {folder, name}
         self._needed_lately.append({name, *folders.values()})

@@ -1,27 +1,29 @@
-"""Document collections: folders of JSON Lines files, one document per line."""
+"""Document collections: folders of JSON Lines files, one document per line.
+
+A document whose _id is missing or cannot be read is named by the hash of its content.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wattmill.files import create_folder, exists
 
 log = logging.getLogger(__name__)
 
-_READING_DOCUMENT = "_id string, results array<array<string>>"
+_READING_DOCUMENT = "_id string, results array<array<string>>, unreadable string"
 
 
 def read_documents(spark: SparkSession, collection: str) -> DataFrame:
     """The ``doc_id`` and ``results`` of every reading document. Other members are skipped."""
-    documents = spark.read.schema(_READING_DOCUMENT).json(collection, recursiveFileLookup=True)
-    return documents.withColumnRenamed("_id", "doc_id")
+    return _documents(spark.read, collection)
 
 
 def stream_documents(spark: SparkSession, collection: str) -> DataFrame:
     """The reading documents as a stream, which opens each file of the collection only when new."""
-    reader = spark.readStream.schema(_READING_DOCUMENT)
-    return reader.json(collection, recursiveFileLookup=True).withColumnRenamed("_id", "doc_id")
+    return _documents(spark.readStream, collection)
 
 
 def open_collection(spark: SparkSession, collection: str) -> DataFrame:
@@ -33,11 +35,16 @@ def open_collection(spark: SparkSession, collection: str) -> DataFrame:
 
 
 def read_bodies(spark: SparkSession, collection: str) -> DataFrame:
-    """The ``doc_id`` and unparsed ``body`` of every document.
-
-    A document whose _id cannot be read is named by the hash of its text.
-    """
+    """The ``doc_id`` and unparsed ``body`` of every document."""
     body = F.col("value")
     doc_id = F.coalesce(F.get_json_object(body, "$._id"), F.sha2(body, 256))
     lines = spark.read.text(collection, recursiveFileLookup=True)
     return lines.select(doc_id.alias("doc_id"), body.alias("body"))
+
+
+def _documents(reader: DataFrameReader | DataStreamReader, collection: str) -> DataFrame:
+    documents = reader.schema(_READING_DOCUMENT).json(
+        collection, columnNameOfCorruptRecord="unreadable", recursiveFileLookup=True
+    )
+    content = F.coalesce("unreadable", F.to_json("results"), F.lit(""))
+    return documents.select(F.coalesce("_id", F.sha2(content, 256)).alias("doc_id"), "results")
