@@ -59,6 +59,17 @@ def test_loading_a_file_again_adds_no_second_copy(spark, any_limits, tmp_path):
     assert read_documents(spark, collection).count() == 3
 
 
+def test_a_load_that_stopped_before_publishing_is_made_again(spark, tmp_path):
+    collection, lines = tmp_path / "documents", file_lines(spark, a=["1"])
+    load_documents(lines, str(collection))
+    # This is how the folder looks if the job stops between writing and publishing.
+    [load] = collection.iterdir()
+    load.rename(collection / "_staging-stopped")
+    assert read_documents(spark, str(collection)).isEmpty()
+    load_documents(lines, str(collection))
+    assert read_documents(spark, str(collection)).collect() == [("a#0", [["1"]])]
+
+
 def test_the_bounded_consumer_prints_and_saves_what_it_took(spark, odd_dir, tmp_path, capsys):
     expected = defaultdict(list)
     for partition, _, _, payload in sorted(odd_tables()["topic_messages"]):

@@ -35,10 +35,15 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last parts of the paths that match a glob pattern, sorted."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
     system, location = hadoop_path(spark, pattern)
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match a glob pattern."""
+    return [path.rpartition("/")[2] for path in matching_paths(spark, pattern)]
 
 
 def publish_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:

@@ -24,7 +24,8 @@ def fold_documents(documents: DataFrame, store: str) -> int:
 
     offered = documents.groupBy("doc_id").agg(F.count("*").alias("n_copies"))
     if n_entries:
-        seen = spark.read.schema("doc_id string").parquet(f"{_entry(store, '*')}/documents")
+        id_lists = (f"{_entry(store, number)}/documents" for number in range(n_entries))
+        seen = spark.read.schema("doc_id string").parquet(*id_lists)
         offered = offered.join(seen, "doc_id", "left_anti")
     unseen = compute_lookup(offered)
     if n_entries and not unseen.n_rows:

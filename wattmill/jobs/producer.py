@@ -7,7 +7,7 @@ and are judged by whoever reads them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.files import matching_names, publish_once
+from wattmill.files import matching_paths, publish_once
 from wattmill.functions.csv_text import csv_fields
 from wattmill.functions.records import encode_payload
 from wattmill.operators.lookups import measure_lookup
@@ -69,9 +69,9 @@ def load_documents(lines: DataFrame, collection: str, size: int = RECORDS_PER_DO
     if it is missing, and gains all documents of the call or none.
     """
     spark = lines.sparkSession
-    lists = f"{collection}/*/{_LOADED_FILES}/*.parquet"
-    if matching_names(spark, lists):
-        loaded = measure_lookup(spark.read.schema("file_name string").parquet(lists))
+    # Folders that start with an underscore belong to loads that never finished.
+    if lists := matching_paths(spark, f"{collection}/[^_]*/{_LOADED_FILES}/*.parquet"):
+        loaded = measure_lookup(spark.read.schema("file_name string").parquet(*lists))
         lines = lines.join(loaded.table, "file_name", "left_anti")
         if lines.isEmpty():
             return

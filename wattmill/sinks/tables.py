@@ -1,11 +1,13 @@
 """Plain Parquet outputs. Writing fails if the destination already exists."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+_SLICES_PER_PARTITION = 16
+
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as a new table and return that table."""
@@ -13,6 +15,15 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer that gives small partitions few files and splits large ones over several tasks."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", column).write.partitionBy(column)
+    # Rebalancing needs adaptive execution, which stateful streams turn off.
+    slice_no = F.pmod(F.xxhash64(*rows.columns), _SLICES_PER_PARTITION)
+    return rows.repartition(column, slice_no).write.partitionBy(column)
+
+
 def outcome(is_accepted: Column) -> Column:
     """A partition column that sends each row to ``outcome=accepted`` or ``outcome=quarantined``.
 

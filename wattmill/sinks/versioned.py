@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattmill.files import hadoop_path, matching_names, publish_note, read_note
+from wattmill.sinks.tables import partitioned_writer
 
 log = logging.getLogger(__name__)
 
@@ -122,9 +123,7 @@ class PartitionedTable(VersionedTable):
             changes.unpersist()
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gives small partitions one file, and splits large ones over several tasks.
-        labelled = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(folder)
+        partitioned_writer(rows.withColumn("part", self._partition), "part").parquet(folder)
 
 
 def _manifest_name(version: int) -> str:

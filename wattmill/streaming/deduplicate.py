@@ -14,6 +14,7 @@ from wattmill.plans.decoding import check_messages, valid_readings
 from wattmill.plans.readings import hour_start
 from wattmill.schemas import READING_FIELDS, READINGS
 from wattmill.session import fresh_folder
+from wattmill.sinks.tables import partitioned_writer
 from wattmill.sources.tables import local_table
 from wattmill.streaming.runner import start, stream_messages
 
@@ -60,8 +61,7 @@ def _already_stored(distinct: DataFrame, table: str) -> DataFrame:
 
 
 def _append(readings: DataFrame, table: str) -> None:
-    by_hour = readings.hint("rebalance", "hour_start")
-    by_hour.write.partitionBy("hour_start").parquet(table, mode="append")
+    partitioned_writer(readings, "hour_start").parquet(table, mode="append")
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
