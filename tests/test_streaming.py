@@ -127,6 +127,16 @@ def test_a_stop_between_side_output_and_table_repeats_neither(spark, topic):
     assert quarantine.select("payload", "reason").collect() == [(b"ping", "undecodable")]
 
 
+def test_tasks_of_a_killed_append_do_not_join_the_next_one(spark, topic):
+    # Hadoop keeps the files of finished tasks here until their job commits.
+    pending = Path(topic.store, "readings/_temporary/0/task_1_0001_m_000000/hour_start=0")
+    write_rows(pending / "part-0.parquet", "readings", [(1, 0, 5.0, 1, 0, 0, 0)])
+    topic.deliver([message(1, 0)])
+    topic.drain(STREAMS["distinct-readings"])
+    stored = STORE_READERS["distinct-readings"](spark, topic.store)
+    assert stored.collect() == [(1, 0, 5.0, 1, 0, 0, 0)]
+
+
 def test_late_readings_are_set_aside(spark, topic):
     topic.deliver([message(0, 3_599, sent=7_200), message(1, 3_599, sent=7_200.000001)])
     topic.drain(HOURLY_AVERAGES.start)

@@ -24,6 +24,9 @@ def backfill_daily_averages(readings: DataFrame, archive: DataFrame, store: str)
     Those days are rebuilt from the two sources alone and replaced together, so repeating the
     backfill gives the same table; pass the whole archive each time. Other days are not touched.
     """
+    table = _open(readings.sparkSession, store)
+    if not table.exists:
+        raise FileNotFoundError(f"there are no daily averages to backfill at {store}")
     archived = materialize(_daily_totals(valid_readings(check_documents(archive)), "id"))
     lowest, highest = archived.agg(F.min("id"), F.max("id")).first()
     known_ids = readings.where(F.col("id").between(lowest, highest)).select("id").distinct()
@@ -32,7 +35,7 @@ def backfill_daily_averages(readings: DataFrame, archive: DataFrame, store: str)
     if not days:
         return
     totals = _add_up(_daily_totals(readings.where(_on_days(days))).unionByName(gains))
-    _open(readings.sparkSession, store).commit(_averages(totals, rewritten=True))
+    table.commit(_averages(totals, rewritten=True))
 
 
 def read_daily_averages(spark: SparkSession, store: str) -> DataFrame:

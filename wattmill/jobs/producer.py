@@ -59,7 +59,7 @@ def publish_lines(
         encode_payload(csv_fields(F.col("line"))).alias("payload"),
         "line_no",
     )
-    publish_messages(messages, topic, publication, acks)
+    publish_messages(messages, topic, publication, acks, in_order=cap is not None)
 
 
 def load_documents(lines: DataFrame, collection: str, size: int = RECORDS_PER_DOCUMENT) -> None:

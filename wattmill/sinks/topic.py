@@ -10,17 +10,23 @@ from wattmill.sources.topic import kafka_address
 
 
 def publish_messages(
-    messages: DataFrame, topic: str, publication: str | None = None, acks: str = "all"
+    messages: DataFrame,
+    topic: str,
+    publication: str | None = None,
+    acks: str = "all",
+    in_order: bool = False,
 ) -> None:
     """Send rows of ``key``, ``sequence_no`` and ``payload``; return once all are stored.
 
     In a folder, each key forms a partition with the sequence numbers as offsets, the messages
     appear all at once, and a named ``publication`` is made only once. Kafka delivers at least once,
-    and ``acks`` says how many replicas must confirm a message.
+    and ``acks`` says how many replicas must confirm a message. It gets the keys only for messages
+    that must stay ``in_order``; the others spread over all its partitions.
     """
     if address := kafka_address(topic):
         options = {"kafka.bootstrap.servers": address.servers, "kafka.acks": acks}
-        writer = messages.select("key", F.col("payload").alias("value")).write.format("kafka")
+        records = messages.select("key", F.col("payload").alias("value"))
+        writer = (records if in_order else records.drop("key")).write.format("kafka")
         writer.options(**options, topic=address.topic).save()
         return
     stored = messages.select(

@@ -4,6 +4,8 @@
 knows the same: copies share their timestamp, so a batch is checked against the hours it touches.
 """
 
+from secrets import randbits
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,7 +63,9 @@ def _already_stored(distinct: DataFrame, table: str) -> DataFrame:
 
 
 def _append(readings: DataFrame, table: str) -> None:
-    partitioned_writer(readings, "hour_start").parquet(table, mode="append")
+    # Under the default attempt id, Hadoop would also commit the finished tasks of a killed append.
+    own_attempt = {"mapreduce.job.application.attempt.id": randbits(31)}
+    partitioned_writer(readings, "hour_start").options(**own_attempt).parquet(table, mode="append")
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
