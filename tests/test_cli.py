@@ -149,6 +149,7 @@ def test_trials_from_logs_and_sheets(run, stored, tmp_path):
         "export-json {readings} @out",
         "export-csv {readings} @out --rows-per-file 1000",
         "deduplicate {readings} @out",
+        "clean {readings} @out",
         "anomalies {readings} @out --threshold 5",
         "cluster {readings} @out --n-clusters 2",
         "word-count @input.csv @out",

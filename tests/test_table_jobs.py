@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stop_before
-from tests.odd_tables import EPOCH
+from tests.odd_tables import EPOCH, MIDNIGHT
 from wattmill.jobs import backfill, upsert
-from wattmill.jobs.exports import export_sorted_csv, read_sorted_csv
+from wattmill.jobs.exports import export_sorted_csv, read_sorted_csv, write_cleaned
 from wattmill.jobs.words import lines_of_texts, write_word_counts
 from wattmill.plans.readings import one_per_id
 from wattmill.schemas import MESSAGES, READING_FIELDS, READINGS, TABLES
@@ -45,6 +45,21 @@ def test_deduplicating_again_keeps_the_same_readings(spark, odd_dir):
     assert_same_rows(one_per_id(once), once.select("*", F.lit(1), F.lit(False)))
 
 
+def test_cleaning_names_the_fault_of_each_reading_it_sets_aside(spark, tmp_path):
+    sound = (0, MIDNIGHT, 0.0, 1, 0, 0, 0)
+    faulty = {
+        "unknown_property": (1, MIDNIGHT, None, 7, 0, 0, 0),
+        "no_value": (2, MIDNIGHT, None, 0, 0, 0, 0),
+        "non_finite": (3, MIDNIGHT, float("-inf"), 1, 0, 0, 0),
+        "negative": (4, MIDNIGHT, -1.0, 1, 0, 0, 0),
+        "unset_clock": (5, 60, 1.0, 1, 0, 0, 0),
+    }
+    readings = local_table(spark, [sound, *faulty.values()] * 2, READINGS)
+    assert write_cleaned(readings, f"{tmp_path}/clean").collect() == [sound]
+    quarantined = spark.read.parquet(f"{tmp_path}/clean/outcome=quarantined")
+    assert_same_rows(quarantined, [(*reading, fault) for fault, reading in faulty.items()])
+
+
 def test_a_merge_is_atomic_and_repeatable(spark, odd_dir, tmp_path):
     store, quarantine = f"{tmp_path}/readings", f"{tmp_path}/bad"
     readings = read_table(spark, odd_dir, "readings")

@@ -59,6 +59,7 @@ TOPICS = {
     ),
     "Table upkeep": (
         exports.readings_deduplicate,
+        exports.readings_clean,
         exports.readings_export_sorted_csv,
         upsert.readings_upsert_messages,
         backfill.plug_daily_backfill,
@@ -67,6 +68,7 @@ TOPICS = {
         quality.delivery_audit,
         quality.source_quality_report,
         quality.house_data_quality,
+        timeline.house_outages,
         audits.topic_offset_gaps,
         audits.docs_duplicates,
         audits.plug_meter_reconciliation,

@@ -264,6 +264,12 @@ def deduplicate(spark: SparkSession, readings: str, output: str) -> None:
     exports.write_deduplicated(_typed_readings(spark, readings), output)
 
 
+@_command
+def clean(spark: SparkSession, readings: str, output: str) -> None:
+    """Write the distinct sound readings, and a quarantine of the faulty ones."""
+    exports.write_cleaned(_typed_readings(spark, readings), output)
+
+
 @_command
 def store_readings(spark: SparkSession, readings: str, store: str) -> None:
     """Create a stored reading table that messages can be merged into."""

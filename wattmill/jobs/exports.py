@@ -1,4 +1,4 @@
-"""Copies of the reading table: without resends, or as sorted CSV files."""
+"""Copies of the reading table: without resends, without faulty readings, or as sorted CSV files."""
 
 from math import ceil
 
@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from wattmill.files import matching_names
 from wattmill.operators.numbering import number_rows, place_in_partition
-from wattmill.plans.readings import one_per_id
+from wattmill.plans.readings import one_per_id, reading_fault
 from wattmill.schemas import PLUG, READING_FIELDS, READINGS
 from wattmill.session import fresh_folder
-from wattmill.sinks.tables import write_table
+from wattmill.sinks.tables import ACCEPTED, outcome, write_table
 from wattmill.sources.tables import read_table
 
 ROWS_PER_FILE = 1_000_000
@@ -24,6 +24,17 @@ def write_deduplicated(readings: DataFrame, output: str) -> DataFrame:
     return write_table(one_per_id(readings), output)
 
 
+def write_cleaned(readings: DataFrame, output: str) -> DataFrame:
+    """Write each distinct reading once, setting the faulty ones aside; return the sound ones.
+
+    Sound readings lie in ``output/outcome=accepted``. The others lie in
+    ``output/outcome=quarantined`` with their ``fault``.
+    """
+    judged = readings.distinct().withColumn("fault", reading_fault())
+    stored = write_table(judged.select("*", outcome(F.isnull("fault"))), output, "outcome")
+    return stored.where(F.col("outcome") == ACCEPTED).select(READING_FIELDS)
+
+
 def export_sorted_csv(readings: DataFrame, output: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the readings in time order as headerless CSV: one file in each ``file_no=N`` folder."""
     if rows_per_file < 1:
@@ -64,6 +75,12 @@ def readings_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_deduplicated(readings, fresh_folder(spark, "unique-readings"))
 
 
+def readings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the reading table without exact repeats, odd values and unset clocks."""
+    readings = read_table(spark, data_dir, "readings")
+    return write_cleaned(readings, fresh_folder(spark, "clean-readings"))
+
+
 def readings_export_sorted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reading table as sorted CSV files of a million rows, and read them back."""
     export = fresh_folder(spark, "sorted-csv")

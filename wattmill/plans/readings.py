@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.clock import HOUR, period_start, utc_day
 from wattmill.functions.stats import is_finite
-from wattmill.schemas import LOAD, PLUG, READING_FIELDS
+from wattmill.schemas import LOAD, MEASURES, PLUG, READING_FIELDS
+
+# 2000-01-01 UTC. A plug whose clock was never set counts from 1970.
+EARLIEST_REAL_TIME = 946_684_800
 
 
 def hour_start() -> Column:
@@ -18,6 +21,23 @@ def reading_day() -> Column:
     return utc_day(F.col("timestamp")).alias("day")
 
 
+def has_real_time() -> Column:
+    """Whether a reading comes from a plug whose clock had been set."""
+    return F.col("timestamp") >= EARLIEST_REAL_TIME
+
+
+def reading_fault() -> Column:
+    """The first thing that makes a reading unfit for analysis, or null if it is sound."""
+    value = F.col("value")
+    return (
+        F.when(~F.col("property").isin(*MEASURES.values()), "unknown_property")
+        .when(value.isNull(), "no_value")
+        .when(~is_finite(value), "non_finite")
+        .when(value < 0, "negative")
+        .when(~has_real_time(), "unset_clock")
+    )
+
+
 def house_partition() -> Column:
     """The partition of a per-plug table: runs of 1,024 house ids, wrapped onto 256 values."""
     return F.expr("pmod(house_id div 1024, 256)")

@@ -4,13 +4,15 @@ No window here spans a plug's raw history. Readings are reduced to one per secon
 one plug and day; a window over a few summary rows per day then repairs the seams at midnight.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.clock import DAY, HOUR, period_start
 from wattmill.operators.as_of import as_of_join
 from wattmill.operators.periods import Previous, number_periods, period_extent
-from wattmill.plans.readings import hourly_loads, loads, one_per_second, reading_day
+from wattmill.plans.readings import has_real_time, hourly_loads, loads, one_per_second, reading_day
 from wattmill.schemas import LOAD, PLUG, WORK
 from wattmill.sources.tables import read_table
 
@@ -75,24 +77,26 @@ def time_weighted_load(readings: DataFrame, max_hold: int = MAX_SILENCE) -> Data
     )
 
 
-def reporting_gaps(readings: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
-    """Each plug's silences of more than ``max_silence`` seconds.
+def reporting_gaps(
+    readings: DataFrame, max_silence: int = MAX_SILENCE, sender: Sequence[str] = tuple(PLUG)
+) -> DataFrame:
+    """The silences of more than ``max_silence`` seconds of each ``sender``, by default a plug.
 
     A silence that lasts until the newest reading of the whole table is ``ongoing``.
     """
     # A slot as long as the allowed silence cannot hide a gap, so its two ends are all that matters.
     seconds = F.col("timestamp").cast("bigint")
-    slots = readings.groupBy(*PLUG, period_start(seconds, max_silence).alias("slot")).agg(
+    slots = readings.groupBy(*sender, period_start(seconds, max_silence).alias("slot")).agg(
         F.min(seconds).alias("first_at"), F.max(seconds).alias("gap_start")
     )
     newest = readings.agg(F.max("timestamp")).scalar()
-    resumed = F.lead("first_at").over(Window.partitionBy(*PLUG).orderBy("slot"))
+    resumed = F.lead("first_at").over(Window.partitionBy(*sender).orderBy("slot"))
     return (
         slots.withColumn("resumed", resumed)
         .withColumn("gap_end", F.coalesce("resumed", newest))
         .withColumn("gap_s", F.col("gap_end") - F.col("gap_start"))
         .where(F.col("gap_s") > max_silence)
-        .select(*PLUG, "gap_start", "gap_end", "gap_s", F.isnull("resumed").alias("ongoing"))
+        .select(*sender, "gap_start", "gap_end", "gap_s", F.isnull("resumed").alias("ongoing"))
     )
 
 
@@ -242,6 +246,12 @@ def plug_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting_gaps(read_table(spark, data_dir, "readings"))
 
 
+def house_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a whole house was silent for over two hours, which points to its gateway or supply."""
+    readings = read_table(spark, data_dir, "readings").where(has_real_time())
+    return reporting_gaps(readings, sender=["house_id"])
+
+
 def plug_active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the appliance on each plug was running, and what it drew meanwhile."""
     return active_periods(read_table(spark, data_dir, "readings"))
