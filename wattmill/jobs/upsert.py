@@ -13,6 +13,7 @@ from wattmill.plans.decoding import (
     check_messages,
     is_valid,
     rejected_messages,
+    valid_readings,
     without_valid_payloads,
 )
 from wattmill.schemas import READING_FIELDS
@@ -37,13 +38,10 @@ def merge_messages(messages: DataFrame, store: str, quarantine: str) -> None:
     and repeating it leaves the readings as they are.
     """
     table = VersionedTable(messages.sparkSession, store)
-    checked = stage(without_valid_payloads(check_messages(messages)))
-    save_run(rejected_messages(checked), quarantine)
-
-    last_sent_first = [F.desc(name) for name in ("sent_at", "partition_id", "msg_offset")]
-    latest = first_per_group(checked.where(is_valid()), ["id"], last_sent_first, 1)
-    winners = stage(latest.select(READING_FIELDS))
+    latest = stage(_drop_superseded(without_valid_payloads(check_messages(messages))))
+    save_run(rejected_messages(latest), quarantine)
 
+    winners = valid_readings(latest)
     hits = materialize(_locate_ids(table.read(), winners))
     files = [name for (name,) in hits.select("file_name").distinct().collect()]
     replaced_ids = measure_lookup(hits.select("id")).table
@@ -60,6 +58,14 @@ def read_stored_readings(spark: SparkSession, store: str) -> DataFrame:
     return table.read().select(*READING_FIELDS, action.alias("action"))
 
 
+def _drop_superseded(checked: DataFrame) -> DataFrame:
+    """Keep the last valid message sent for each id, and every invalid message."""
+    own_group = F.when(~is_valid(), F.struct("partition_id", "msg_offset", "sent_at"))
+    last_sent_first = [F.desc(name) for name in ("sent_at", "partition_id", "msg_offset")]
+    grouped = checked.withColumn("own_group", own_group)
+    return first_per_group(grouped, ["id", "own_group"], last_sent_first, 1).select(checked.columns)
+
+
 def _locate_ids(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The winners' ids that are already stored, each with the ``file_name`` that holds it."""
     # Ids rise with time, so the range lets the scan skip most of an old table.

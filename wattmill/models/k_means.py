@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEEDING_ROWS = 512
+SEEDING_TASKS = 64
 SEEDING_ATTEMPTS = 30
 SEEDING_ITERATIONS = 10
 MAX_ITERATIONS = 50
@@ -35,7 +36,9 @@ def k_means(rows: DataFrame, column: str, k: int, seed: int) -> Clustering:
     if k < 1:
         raise ValueError(f"there must be at least one cluster, not {k}")
     point = F.col(column)
-    sample = rows.select(point).orderBy(F.xxhash64(F.lit(seed), point)).take(SEEDING_ROWS)
+    # Every task hands in a full sample, so their number is bounded as well.
+    points = rows.select(point).coalesce(SEEDING_TASKS)
+    sample = points.orderBy(F.xxhash64(F.lit(seed), point)).take(SEEDING_ROWS)
     if not sample:
         return Clustering(rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}), [], [])
 

@@ -25,24 +25,14 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
     An hour without loads takes the plug's overall mean.
     """
-    plugs = (
+    value, hour, mean = F.col("value"), F.col("hour"), F.avg("value")
+    watts = F.array([F.coalesce(F.avg(F.when(hour == at, value)), mean) for at in range(_HOURS)])
+    return (
         loads(readings)
-        .groupBy(*PLUG, hour_of_day(F.col("timestamp")).alias("hour"))
-        .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+        .withColumn("hour", hour_of_day(F.col("timestamp")))
         .groupBy(PLUG)
-        .agg(
-            F.sum("n").alias("n_loads"),
-            (F.sum("total") / F.sum("n")).alias("mean"),
-            F.collect_list(F.struct("hour", F.col("total") / F.col("n"))).alias("by_hour"),
-        )
+        .agg(F.count("*").alias("n_loads"), mean.alias("mean"), watts.alias("watts"))
         .where((F.col("n_loads") >= MIN_LOADS) & (F.col("mean") > MIN_MEAN_WATTS))
-    )
-    watts = F.transform(
-        F.sequence(F.lit(0), F.lit(_HOURS - 1)),
-        lambda hour: F.coalesce(F.map_from_entries("by_hour")[hour], "mean"),
-    )
-    return (
-        plugs.withColumn("watts", watts)
         .withColumn("length", F.sqrt(sum_of_squares(F.col("watts"))))
         .select(*PLUG, F.transform("watts", lambda load: load / F.col("length")).alias("profile"))
     )

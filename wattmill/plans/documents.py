@@ -7,6 +7,7 @@ from wattmill.operators.groups import collect_in_order
 from wattmill.operators.numbering import running_totals
 from wattmill.plans.averages import counted_average_per_plug
 from wattmill.plans.decoding import check_documents, valid_readings
+from wattmill.session import materialize
 from wattmill.sources.tables import read_raw_table, read_table
 
 RECORDS_PER_DOCUMENT = 1_000
@@ -29,11 +30,10 @@ def cap_records(documents: DataFrame, cap: int = DEFAULT_RECORD_CAP) -> DataFram
 def count_records(documents: DataFrame) -> DataFrame:
     """Each document's place and number of records, with a running total in ``doc_id`` order."""
     size = F.coalesce(F.array_size("results"), F.lit(0)).cast("bigint")
-    totals = running_totals(
-        documents.select("doc_id", size.alias("n_records")),
-        ["doc_id"],
-        {"n_docs": F.lit(1), "running_total": F.col("n_records")},
-    )
+    # Ordering samples its input first, which must not mean reading all records a second time.
+    sizes = materialize(documents.select("doc_id", size.alias("n_records")))
+    amounts = {"n_docs": F.lit(1), "running_total": F.col("n_records")}
+    totals = running_totals(sizes, ["doc_id"], amounts)
     doc_idx = (F.col("n_docs") - 1).alias("doc_idx")
     return totals.select("doc_id", doc_idx, "n_records", "running_total")
 

@@ -1,10 +1,10 @@
 """Keep all cores busy when a small input is followed by costly work on each row."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmill.files import total_bytes
+from wattmill.operators.numbering import place_in_partition
 
 # Spark's defaults for the least and the most bytes that one scan task is given.
 _SMALLEST_SPLIT = 4 << 20
@@ -29,4 +29,4 @@ def spread_over_cores(rows: DataFrame, path: str, key: str) -> DataFrame:
 def _count_busy_splits(spark: SparkSession, path: str) -> int:
     # With no columns to read, the scan touches only the files' footers.
     footers = spark.read.schema(StructType()).parquet(path, recursiveFileLookup=True)
-    return len(footers.select(F.spark_partition_id()).distinct().collect())
+    return len(footers.select(place_in_partition().alias("place")).where("place = 0").collect())
