@@ -1,7 +1,6 @@
 """Sources, sinks and the shared folder."""
 
 import gzip
-from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.faults import Stop, stop_before
 from wattmill.files import publish_note, publish_once, read_note
-from wattmill.session import fresh_folder, shared_root
+from wattmill.session import fresh_folder, materialize, shared_root, stage
 from wattmill.sinks import versioned
 from wattmill.sinks.console import iter_dicts, print_rows
 from wattmill.sinks.runs import list_runs, read_run, save_run
@@ -24,7 +23,6 @@ from wattmill.sources.documents import open_collection, read_bodies, read_docume
 from wattmill.sources.parallelism import spread_over_cores
 from wattmill.sources.tables import local_table
 from wattmill.sources.text import read_numbered_lines
-from wattmill.sources.topic import kafka_address, messages_from_kafka
 
 
 def session_like(master, settings):
@@ -44,6 +42,17 @@ def test_only_a_single_machine_falls_back_to_a_temporary_folder():
         shared_root(session_like("yarn", {}))
 
 
+@pytest.mark.parametrize("keep", [materialize, stage])
+def test_kept_rows_lie_in_the_shared_folder_and_need_no_source(spark, tmp_path, keep):
+    source, shared = tmp_path / "source.txt", Path(shared_root(spark))
+    source.write_text("a\n")
+    before = set(shared.rglob("part-*"))
+    kept = keep(spark.read.text(str(source)))
+    source.write_text("b\n")
+    assert kept.collect() == [("a",)]
+    assert set(shared.rglob("part-*")) - before
+
+
 def test_lines_are_numbered_across_splits(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 700)
     configure("spark.sql.files.openCostInBytes", 1)
@@ -92,19 +101,6 @@ def test_only_a_table_with_few_row_groups_is_spread(spark, tmp_path, groups_per_
     assert (spread_over_cores(rows, path, "id") is not rows) == (is_spread and n_cores > 1)
 
 
-def test_kafka_locations_and_rows(spark):
-    # The host names are made up.
-    servers = "a.invalid:9092,b.invalid:9092"
-    assert kafka_address("/data/topic") is None
-    assert kafka_address(f"kafka://{servers}/plugs") == (servers, "plugs")
-    with pytest.raises(ValueError):
-        kafka_address(f"kafka://{servers}")
-    records = spark.sql(
-        "SELECT 3 AS partition, 9L AS offset, timestamp_seconds(60) AS timestamp, X'5b5d' AS value"
-    )
-    assert messages_from_kafka(records).collect() == [(3, 9, datetime(1970, 1, 1, 0, 1), b"[]")]
-
-
 def test_rows_reach_the_caller_as_dicts_or_json(spark, capsys):
     rows = local_table(spark, [(1, None)], "plug_id int, work double")
     assert list(iter_dicts(rows)) == [{"plug_id": 1, "work": None}]

@@ -11,7 +11,7 @@ from tests import plain_python
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stop_before
 from tests.odd_tables import EPOCH, odd_tables, write_rows
-from wattmill.commands import STORE_READERS, STREAMS
+from wattmill.commands.streams import STORE_READERS, STREAMS
 from wattmill.sinks import versioned
 from wattmill.sources.tables import read_table
 from wattmill.sources.topic import stream_topic

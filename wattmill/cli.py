@@ -6,7 +6,7 @@ from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormat
 from collections.abc import Sequence
 from typing import Any, Literal, get_args, get_origin
 
-from wattmill.commands import COMMANDS
+from wattmill.commands import COMMANDS, PARAMETER_HELP
 from wattmill.session import build_session
 
 
@@ -56,16 +56,17 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _argument_options(parameter: inspect.Parameter) -> dict[str, Any]:
-    kind = parameter.annotation
+    kind, meaning = parameter.annotation, PARAMETER_HELP[parameter.name]
     if kind is bool:
-        return {"action": "store_true"}
+        return {"action": "store_true", "help": meaning}
     options: dict[str, Any] = {"metavar": parameter.name.upper()}
     if get_origin(kind) is Literal:
-        options |= {"choices": get_args(kind), "help": "one of: %(choices)s"}
+        options["choices"] = get_args(kind)
+        meaning += ": %(choices)s"
     else:
         # An optional "int | None" is read as its first member.
         options["type"] = next(iter(get_args(kind)), kind)
     if parameter.default not in (parameter.empty, None):
-        described = f"{options.get('help', '')} (default: %(default)s)"
-        options |= {"default": parameter.default, "help": described}
-    return options
+        options["default"] = parameter.default
+        meaning += " (default: %(default)s)"
+    return options | {"help": meaning}

@@ -60,7 +60,10 @@ def read_result_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def compare_runs(spark: SparkSession, store: str, before: str, after: str) -> DataFrame:
-    """Per plug of either run: whether it is ``new``, ``gone`` or in ``both``, and its loads."""
+    """Per plug of either run: whether it is ``new``, ``gone`` or in ``both``, and its loads.
+
+    ``load_ratio`` is the later load divided by the earlier; null unless the earlier is positive.
+    """
 
     def side(run_id: str, name: str) -> DataFrame:
         rows = read_run(spark, store, run_id)

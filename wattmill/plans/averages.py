@@ -60,7 +60,11 @@ def average_over_plugs(averages: DataFrame) -> DataFrame:
 
 
 def roll_up_averages(readings: DataFrame) -> DataFrame:
-    """Finite plug means averaged per household, per house and overall; all plugs weigh the same."""
+    """Finite plug means averaged per household, per house and overall; all plugs weigh the same.
+
+    ``level`` is ``household``, ``house`` or ``all``, and the ids below that level are null.
+    ``total_load`` is the sum of the plugs' mean loads.
+    """
     plugs = counted_average_per_plug(readings, finite_only=True)
     # Spark rolls an empty table up to no rows at all; a row of nulls keeps the fleet's row.
     padded = plugs.unionByName(readings.sparkSession.range(1).drop("id"), allowMissingColumns=True)

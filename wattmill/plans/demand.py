@@ -79,7 +79,10 @@ def base_loads(readings: DataFrame, min_hours: int = MIN_HOURS_PER_DAY) -> DataF
 
 
 def hour_profiles(readings: DataFrame) -> DataFrame:
-    """Each house's typical demand for every UTC hour of the day, on weekdays and at weekends."""
+    """Each house's typical demand for every UTC hour of the day, on weekdays and at weekends.
+
+    ``demand`` adds up each plug's mean load in that hour over all dates.
+    """
     seconds = F.col("timestamp")
     slot = [is_weekend(seconds).alias("weekend"), hour_of_day(seconds).alias("hour_of_day")]
     return (
@@ -107,7 +110,10 @@ def heaviest_plugs(readings: DataFrame, n: int = 3) -> DataFrame:
 
 
 def high_load_shares(readings: DataFrame) -> DataFrame:
-    """Per house and hour, the share of plugs whose exact median load exceeds the fleet's."""
+    """Per house and hour, the share of plugs whose exact median load exceeds the fleet's.
+
+    ``fleet_median`` is taken over all loads of all houses in that hour.
+    """
     hourly = loads(readings).select(*PLUG, hour_start(), "value")
     fleet = exact_percentiles(hourly, ["hour_start"], "value", {"fleet_median": 0.5})
     plugs = exact_percentiles(hourly, [*PLUG, "hour_start"], "value", {"plug_median": 0.5})

@@ -29,7 +29,10 @@ def describe_loads(readings: DataFrame) -> DataFrame:
 
 
 def improbable_loads(readings: DataFrame, probability: float = 0.99) -> DataFrame:
-    """The loads above the given quantile of a normal distribution fitted to their own plug."""
+    """The loads above the given quantile of a normal distribution fitted to their own plug.
+
+    ``z`` is the distance from the plug's mean in deviations, ``cdf`` the normal probability at it.
+    """
     z = F.col("z")
     scored = with_z_scores(loads(readings), PLUG, "value")
     high = scored.where(z > NormalDist().inv_cdf(probability))

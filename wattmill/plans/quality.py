@@ -23,6 +23,9 @@ from wattmill.sources.tables import read_raw_table, read_table
 def audit_delivery(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """Per CSV file, how many of its reading ids reached the topic never, once or repeatedly.
 
+    ``n_missing``, ``n_once`` and ``n_repeated`` add up to ``n_ids``, the distinct ids of the file's
+    valid lines. They are matched with valid messages by id alone.
+
     Both sides are counted per id before they are joined, so a much-repeated id is a single row.
     """
     # A file's invalid lines are counted under a null id, which matches no message.
@@ -45,7 +48,11 @@ def audit_delivery(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def count_verdicts(checked: Mapping[str, DataFrame]) -> DataFrame:
-    """Per checked source, the number and share of valid records and of each kind of failure."""
+    """Per checked source, the number and share of records with each ``verdict``.
+
+    A verdict is ``valid``, ``undecodable``, ``too_short``, or ``bad_`` and the name of the first
+    field that does not read.
+    """
     verdict = F.coalesce(F.concat(F.lit("bad_"), "bad_field"), "reason", F.lit("valid"))
     verdicts = [
         rows.select(F.lit(source).alias("source"), verdict.alias("verdict"))
@@ -61,7 +68,11 @@ def count_verdicts(checked: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def count_faults(readings: DataFrame) -> DataFrame:
-    """Per house, the repeats and odd values that distort averages, and the plugs that lack one."""
+    """Per house, the repeats and odd values that distort averages, and the plugs that lack one.
+
+    ``n_surplus`` counts the rows beyond one per id. A row can count under several kinds of odd
+    value. A plug is incomplete if it has no value for work or none for load.
+    """
     value = F.col("value")
     faults = {
         "n_null": value.isNull(),

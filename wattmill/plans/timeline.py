@@ -103,7 +103,10 @@ def reporting_gaps(
 def active_periods(
     readings: DataFrame, active_watts: float = ACTIVE_WATTS, max_silence: int = MAX_SILENCE
 ) -> DataFrame:
-    """The unbroken runs of loads above ``active_watts``; a low load or a long silence ends one."""
+    """The unbroken runs of loads above ``active_watts``; a low load or a long silence ends one.
+
+    A period lasts from its first reading to its last. It may be a single reading or cross midnight.
+    """
     is_active = F.col("peak_load") > active_watts
 
     def follows_soon(previous: Previous) -> Column:
@@ -132,7 +135,7 @@ def active_periods(
 def fill_hours(readings: DataFrame, max_age_hours: int = 6) -> DataFrame:
     """Each plug's hourly mean load, carried into following empty hours for up to ``max_age_hours``.
 
-    Nothing is carried past the plug's last observed hour.
+    ``age_hours`` is 0 for an observed hour. Nothing is carried past the plug's last observed hour.
     """
     hour = F.col("hour_start")
     next_hour = F.lead(hour).over(Window.partitionBy(*PLUG).orderBy(hour))

@@ -26,8 +26,9 @@ def publish_messages(
     if address := kafka_address(topic):
         options = {"kafka.bootstrap.servers": address.servers, "kafka.acks": acks}
         records = messages.select("key", F.col("payload").alias("value"))
-        writer = (records if in_order else records.drop("key")).write.format("kafka")
-        writer.options(**options, topic=address.topic).save()
+        if not in_order:
+            records = records.drop("key")
+        records.write.save(format="kafka", topic=address.topic, **options)
         return
     stored = messages.select(
         F.shiftrightunsigned(F.xxhash64("key"), 1).alias("partition_id"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattmill.schemas import TABLES
+from wattmill.schemas import READINGS, TABLES
 from wattmill.sources.parallelism import spread_over_cores
 
 # For each table of raw text, a column whose values divide its rows evenly.
@@ -38,6 +38,11 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_over_cores(rows, table_path(data_dir, name), _SPREAD_KEYS[name])
 
 
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The typed readings of any Parquet table that has their seven columns."""
+    return spark.read.schema(READINGS).parquet(path)
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a DataFrame. Going through Arrow spares executors any Python work."""
     fields = StructType.fromDDL(schema)

@@ -101,5 +101,8 @@ def stream_hourly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_house_sliding_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every house's mean and highest load in hour-long windows, a quarter of an hour apart."""
+    """Every house's mean and highest load in hour-long windows, a quarter of an hour apart.
+
+    A window includes its start but not its end, so each finite load falls into four.
+    """
     return SLIDING_LOAD.drain_into_new_store(stream_messages(spark, data_dir))

@@ -83,5 +83,9 @@ def stream_house_online_periods(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, broken messages and delay of each topic partition, per ten minutes of sending."""
+    """Volume, broken messages and delay of each topic partition, per ten minutes of sending.
+
+    ``n_undecodable`` counts payloads that are no JSON array, and ``n_invalid`` arrays that are no
+    reading. A delay runs from a reading's timestamp to its sending; over an hour counts as late.
+    """
     return INGEST_HEALTH.drain_into_new_store(stream_messages(spark, data_dir))
