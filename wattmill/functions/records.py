@@ -27,21 +27,25 @@ def decode_payload(payload: Column) -> Column:
 
 def typed_fields(record: Column) -> dict[str, Column]:
     """The seven reading fields of ``record``, each null if it is missing or does not read."""
-    return {
-        name: _real(F.get(record, at)) if kind == "float" else _integer(F.get(record, at), kind)
-        for at, (name, kind) in enumerate(READING_TYPES.items())
-    }
+    fields = enumerate(READING_TYPES.items())
+    return {name: _typed(F.get(record, at), kind) for at, (name, kind) in fields}
+
+
+def _typed(text: Column, kind: str) -> Column:
+    value = _real(text) if kind == "float" else _integer(text, kind)
+    # Spark evaluates a repeated expression once, in a generated method of its own. The JVM
+    # optimises seven short methods seconds sooner than a single long one.
+    return F.greatest(value, value)
 
 
 def _integer(text: Column, kind: str) -> Column:
-    # A cast that fails costs a hundred that succeed, so blanks, words and numbers too large for an
-    # int are told apart by comparison.
-    may_be_number = (text > "") & (text < ":")
-    number = text.try_cast("bigint")
+    # A cast that fails is slow, so blanks, words and numbers too large for an int are told apart by
+    # comparison.
+    number = F.when((text > "") & (text < ":"), text.try_cast("bigint"))
     fits = number.between(-(2**31), 2**31 - 1) if kind == "int" else F.lit(True)
     # Nearly every field is filled by its number's digits, which spares it the slower pattern.
     only_digits = number >= F.get(F.expr(_LEAST_OF_LENGTH), F.octet_length(text))
-    return F.when(may_be_number & (only_digits | text.rlike(_INTEGER)) & fits, number.cast(kind))
+    return F.when((only_digits | text.rlike(_INTEGER)) & fits, number.cast(kind))
 
 
 def _real(text: Column) -> Column:
