@@ -5,12 +5,13 @@ from datetime import datetime
 from itertools import product
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_python
 from tests.compare import assert_same_rows
 from wattmill.functions.csv_text import csv_fields
-from wattmill.functions.json_text import MAX_DEPTH, json_object_members
+from wattmill.functions.json_text import json_object_members
 from wattmill.functions.records import decode_payload, encode_payload, typed_fields
 from wattmill.plans.decoding import check_documents, check_lines, check_messages, valid_readings
 from wattmill.schemas import FILE_LINES, MESSAGES, READING_TYPES, TABLES
@@ -25,6 +26,8 @@ JSON_SEEDS = [
     '{"0": ["1", 2.50], "\\u0031": {"x": [null]}, "0": "again", "a,b:": -1e-2}',
     "[]",
     "{ }",
+    ' [ "a" , [[[[[{"b": "]"}, 1.0]]]]], null ] ',
+    '{"0" : [[[[{"1": [], "2": ":"}]]]], "\\"": -0 }',
 ]
 JSON_NOISE = [
     *"\"\\[]{},: \t\n\v\x00\x7f0-+.e/'é\N{BYTE ORDER MARK}",
@@ -78,15 +81,26 @@ def test_object_members_keep_their_order_and_text(spark):
     assert_agrees(evaluate(spark, json_object_members, texts), members, texts)
 
 
-def test_long_and_deep_texts_are_decoded_whole(spark):
+@pytest.mark.parametrize("depth", [65, 500, 2_000, 20_000])
+def test_nesting_has_no_limit(spark, depth):
+    deep = '[{"a":' * (depth // 2) + '["]"]' + "}]" * (depth // 2)
+    broken = [deep[:-1], deep[1:], f"{deep}]", f"{deep}],[1", deep.replace('"]"', "1,")]
+    payloads = [f'["1", {text}, 2.50]'.encode() for text in (deep, *broken)]
+    records = evaluate(spark, decode_payload, payloads, "binary")
+    assert records == [["1", deep, "2.50"], *[None] * len(broken)]
+    bodies = [f'{{"0": {text}, "1": []}}' for text in (deep, *broken)]
+    members = evaluate(spark, json_object_members, bodies)
+    assert members == [[("0", deep), ("1", "[]")], *[None] * len(broken)]
+
+
+def test_long_texts_are_decoded_whole(spark):
     long_text = 'dump "00" \\ ' * 50_000
-    deepest = "[" * MAX_DEPTH + "]" * MAX_DEPTH
-    texts = [json.dumps([long_text, 1]), f"[{'1,' * 50_000}{'9' * 2_000}]", deepest, f"[{deepest}]"]
+    long_name = json.dumps({long_text: 1})
+    texts = [json.dumps([long_text, 1]), f"[{'1,' * 50_000}{'9' * 2_000}]", f"[{long_name}]"]
     assert evaluate(spark, decode_payload, [text.encode() for text in texts], "binary") == [
         [long_text, "1"],
         ["1"] * 50_000 + ["9" * 2_000],
-        [deepest[1:-1]],
-        None,
+        [long_name],
     ]
     quoted = '"{}",x'.format(long_text.replace('"', '""'))
     assert evaluate(spark, csv_fields, [quoted]) == [[long_text, "x"]]

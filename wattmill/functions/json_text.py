@@ -1,38 +1,42 @@
 """Decode strict JSON (RFC 8259) while keeping everything but strings as it was written.
 
 ``from_json`` alone is not enough: it ignores text after the first value and respells numbers, so
-that ``1.50`` comes back as ``1.5``. Here it checks the grammar and decodes strings, and patterns
-mark where each value starts and ends.
+that ``1.50`` comes back as ``1.5``. Here it checks the grammar and decodes strings. Where each
+value starts and ends is found by patterns if the text is shallow, as nearly all are, and otherwise
+from its tokens and their running depth, which works however deeply they nest.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Texts nested deeper than this are refused, as section 9 of the RFC allows.
-MAX_DEPTH = 64
+from wattmill.functions.arrays import evaluated_once, running_sums
 
-_STRICT = {
+STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
 }
 
 # All quantifiers are possessive, so that matching takes linear time and constant stack.
+STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 _SPACE = r"[ \t\n\r]*+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SOUND_STRINGS = r'\A(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
+_TOKEN = rf"{STRING_PATTERN}|[\[\]{{}},:]|[^\"\[\]{{}},:]++"
+# Strict JSON cannot hold this character, not even in a string.
+_CUT = "\x01"
 
 
 def _bracketed(depth: int) -> str:
     nested = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{nested})*+[\]}}]'
+    return rf'[\[{{](?:{STRING_PATTERN}|[^"\[\]{{}}]++{nested})*+[\]}}]'
 
 
-_CONTAINER = _bracketed(MAX_DEPTH)
-_VALUE = rf"({_STRING}|[\w.+-]++|{_CONTAINER})"
+_SHALLOW = _bracketed(4)
+_VALUE = rf"({STRING_PATTERN}|[\w.+-]++|{_SHALLOW})"
 _ELEMENT = rf"[\[,]{_SPACE}{_VALUE}"
-_MEMBER = rf"({_STRING}){_SPACE}:{_SPACE}{_VALUE}"
-_ONE_ARRAY = rf"\A{_SPACE}(?=\[){_CONTAINER}{_SPACE}\z"
-_ONE_OBJECT = rf"\A{_SPACE}(?=\{{){_CONTAINER}{_SPACE}\z"
+_NAME_OR_VALUE = rf"[{{,:]{_SPACE}{_VALUE}"
+_ONE_SHALLOW_VALUE = rf"\A{_SPACE}{_SHALLOW}{_SPACE}\z"
 
 # Nearly every array holds only plain numerals, which can be cut apart without a JSON parser. These
 # are the usual styles, as the quote around a numeral and the comma after it.
@@ -46,14 +50,21 @@ def json_array_fields(text: Column) -> Column:
 
     Strings are decoded, nulls stay null, and anything else is its JSON text as written.
     """
-    as_written = F.zip_with(
-        _parse_array(text),
-        F.regexp_extract_all(text, F.lit(_ELEMENT), 1),
-        lambda value, raw: F.when(raw.startswith('"'), value).when(raw != "null", raw),
-    )
-    is_array = F.is_valid_utf8(text) & text.rlike(_ONE_ARRAY)
+
+    def decode(elements: Column) -> Column:
+        return F.zip_with(
+            json_strings(elements),
+            elements,
+            lambda string, written: F.coalesce(string, F.when(written != "null", written)),
+        )
+
     shortcuts = (_split_numerals(text, quote, comma) for quote, comma in _NUMERAL_STYLES)
-    return F.coalesce(*shortcuts, F.when(is_array, as_written))
+    return F.coalesce(*shortcuts, evaluated_once(json_array_elements(text), decode))
+
+
+def json_array_elements(text: Column) -> Column:
+    """The JSON text of each element, if ``text`` is exactly one JSON array; else null."""
+    return F.when(F.is_valid_utf8(text), _children(text, r"\[", _ELEMENT))
 
 
 def json_object_members(text: Column) -> Column:
@@ -62,13 +73,26 @@ def json_object_members(text: Column) -> Column:
     Members come in written order, repeated names included, as structs of the decoded ``name`` and
     the value's JSON ``text``.
     """
-    is_object = text.rlike(_ONE_OBJECT) & _parse_array(_in_brackets(text)).isNotNull()
-    quoted_names = F.regexp_extract_all(text, F.lit(_MEMBER), 1)
-    members = F.arrays_zip(
-        _parse_array(_in_brackets(F.array_join(quoted_names, ","))),
-        F.regexp_extract_all(text, F.lit(_MEMBER), 2),
-    )
-    return F.when(is_object, members.cast("array<struct<name: string, text: string>>"))
+
+    def pair_up(children: Column) -> Column:
+        names = json_strings(F.filter(children, lambda _, at: at % 2 == 0))
+        values = F.filter(children, lambda _, at: at % 2 == 1)
+        return F.arrays_zip(names, values).cast("array<struct<name: string, text: string>>")
+
+    return evaluated_once(_children(text, r"\{", _NAME_OR_VALUE), pair_up)
+
+
+def last_member(members: Column, name: str) -> Column:
+    """The JSON text of the last of the ``json_object_members`` with that name, or null."""
+    named = F.filter(members, lambda member: member["name"] == name)
+    return F.try_element_at(named, F.lit(-1))["text"]
+
+
+def json_strings(values: Column) -> Column:
+    """Decode those of an array of JSON texts that are strings; the others become null."""
+    strings = F.transform(values, lambda value: F.when(value.startswith('"'), value))
+    listed = F.concat(F.lit("["), F.array_join(strings, ",", "null"), F.lit("]"))
+    return F.from_json(listed, "array<string>", STRICT_JSON)
 
 
 def json_with_nulls(value: Column) -> Column:
@@ -76,6 +100,45 @@ def json_with_nulls(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
+def _children(text: Column, opening: str, shallow_child: str) -> Column:
+    """The texts directly inside the one array or object that ``text`` must be."""
+    children = F.when(
+        text.rlike(_ONE_SHALLOW_VALUE), F.regexp_extract_all(text, F.lit(shallow_child), 1)
+    ).otherwise(evaluated_once(_tokens(text), _children_at_any_depth))
+    return F.when(text.rlike(rf"\A{_SPACE}{opening}") & _is_grammatical(text), children)
+
+
+def _is_grammatical(text: Column) -> Column:
+    """Let the parser skip over the text, which unlike copying it has no limit of depth."""
+    outline = F.regexp_replace(text, STRING_PATTERN, '""')
+    wrapped = F.concat(F.lit('{"skipped":'), outline, F.lit(',"reached":true}'))
+    parsed = F.from_json(wrapped, "reached boolean", STRICT_JSON)
+    return text.rlike(_SOUND_STRINGS) & parsed["reached"]
+
+
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(_trimmed(text), F.lit(_TOKEN), 0)
+
+
+def _children_at_any_depth(tokens: Column) -> Column:
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def cut_at_top(token: Column, depth: Column) -> Column:
+        return F.when((depth == 1) & token.isin(",", ":"), _CUT).otherwise(token)
+
+    def cut(depths: Column) -> Column:
+        inside = F.slice(F.zip_with(tokens, depths, cut_at_top), 2, F.array_size(tokens) - 2)
+        children = F.transform(F.split(F.array_join(inside, ""), _CUT), _trimmed)
+        return F.when(F.array_position(depths, 0) == F.array_size(tokens), children)
+
+    return evaluated_once(running_sums(F.transform(tokens, step)), cut)
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\n\r"))
+
+
 def _split_numerals(text: Column, quote: str, comma: str) -> Column:
     """The elements of an array of numerals in the given style; null for any other text."""
     numeral, between = _QUOTED_NUMERAL if quote else _BARE_NUMERAL, f"{quote}{comma}{quote}"
@@ -84,11 +147,3 @@ def _split_numerals(text: Column, quote: str, comma: str) -> Column:
     inside = F.substring(text.cast("binary"), margin + 1, F.octet_length(text) - 2 * margin)
     numerals = F.replace(inside.cast("string"), F.lit(between), F.lit(","))
     return F.when(has_style, F.split(numerals, ","))
-
-
-def _parse_array(text: Column) -> Column:
-    return F.from_json(text, "array<string>", _STRICT)
-
-
-def _in_brackets(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))

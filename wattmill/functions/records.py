@@ -32,10 +32,7 @@ def typed_fields(record: Column) -> dict[str, Column]:
 
 
 def _typed(text: Column, kind: str) -> Column:
-    value = _real(text) if kind == "float" else _integer(text, kind)
-    # Spark evaluates a repeated expression once, in a generated method of its own. The JVM
-    # optimises seven short methods seconds sooner than a single long one.
-    return F.greatest(value, value)
+    return _real(text) if kind == "float" else _integer(text, kind)
 
 
 def _integer(text: Column, kind: str) -> Column:

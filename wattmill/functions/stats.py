@@ -30,6 +30,8 @@ _TAIL_DENOMINATOR = (
 )
 _TAIL_REACH = 7
 
+_MANTISSA_BITS = 53
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -47,10 +49,10 @@ def exact_mean(value: Column) -> Column:
     return F.when(F.min(value) == F.max(value), F.min(value).cast("double")).otherwise(F.avg(value))
 
 
-def trimmed_mean(value: Column) -> Column:
-    """Aggregate: the mean without the least and the greatest value; null for fewer than three."""
-    n = F.count(value)
-    return F.when(n > 2, (F.sum(value) - F.min(value) - F.max(value)) / (n - 2))
+def uniform_hash(*values: Column) -> Column:
+    """A number in (0, 1] that looks uniformly random, but depends only on the values."""
+    bits = F.shiftrightunsigned(F.xxhash64(*values), 64 - _MANTISSA_BITS)
+    return (bits + 1) / 2.0**_MANTISSA_BITS
 
 
 def sample_deviation(value: Column) -> Column:

@@ -7,6 +7,7 @@ and a ``reason`` that is null for a valid record and otherwise one of the consta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.functions.arrays import evaluated_once
 from wattmill.functions.csv_text import csv_fields
 from wattmill.functions.json_text import json_array_fields, json_object_members
 from wattmill.functions.records import decode_payload, typed_fields
@@ -24,29 +25,31 @@ _ENTRY_NAME = r"\A(?:0|[1-9]\d{0,8})\z"
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Judge each CSV ``line``."""
-    return _check_records(lines.withColumn("record", csv_fields(F.col("line"))), F.lit(TOO_SHORT))
+    return _check_records(lines.withColumn("record", csv_fields(F.col("line"))), F.lit(None))
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Judge each message's ``payload``. Works on streams too."""
     decoded = messages.withColumn("record", decode_payload(F.col("payload")))
-    return _check_records(decoded, F.lit(UNDECODABLE))
+    return _check_records(decoded, F.when(F.isnull("record"), UNDECODABLE))
 
 
 def check_documents(documents: DataFrame) -> DataFrame:
     """Judge each record of each document, noting its ``doc_id`` and its place ``pos`` from 0.
 
-    A document with null results gives one row at place -1; one with empty results gives none.
+    A document with empty results gives no row. One with null results gives a row at place -1, whose
+    record holds the document's text if the source kept that in ``unread``.
     """
-    one_null_record = F.array(F.lit(None).cast("array<string>"))
+    text = F.col("unread") if "unread" in documents.columns else F.lit(None).cast("string")
+    stand_in = F.array(F.when(text.isNotNull(), F.array(text)))
     records = (
         documents.withColumn("no_results", F.isnull("results"))
-        .withColumn("results", F.coalesce("results", one_null_record))
+        .withColumn("results", F.coalesce("results", stand_in))
         .select("doc_id", "no_results", F.posexplode("results").alias("pos", "record"))
         .withColumn("pos", F.when(F.col("no_results"), -1).otherwise(F.col("pos")))
         .drop("no_results")
     )
-    return _check_records(records, F.when(F.col("pos") < 0, NO_RESULTS).otherwise(TOO_SHORT))
+    return _check_records(records, F.when(F.col("pos") < 0, NO_RESULTS))
 
 
 def check_landed(landed: DataFrame) -> DataFrame:
@@ -80,12 +83,8 @@ def without_valid_payloads(checked: DataFrame) -> DataFrame:
     return checked.drop("record").withColumn("payload", F.when(~is_valid(), F.col("payload")))
 
 
-def unpack_landed(landed: DataFrame) -> DataFrame:
-    """Read each index-to-record ``body`` into ``results``, which is null for an unreadable body.
-
-    Entries are taken in numeric order, and the last of equal names counts. Entries that are not
-    arrays are left out and counted in ``n_dropped``.
-    """
+def numbered_entries(members: Column) -> Column:
+    """The ``number`` and ``text`` of the numbered members, in order; the last of a name counts."""
 
     def is_entry(member: Column) -> Column:
         return member["name"].rlike(_ENTRY_NAME)
@@ -94,30 +93,39 @@ def unpack_landed(landed: DataFrame) -> DataFrame:
         number, text = member["name"].cast("int"), member["text"]
         return F.struct(number.alias("number"), (-at).alias("age"), text.alias("text"))
 
-    def is_first_of_its_number(entry: Column, at: Column) -> Column:
-        return ~entry["number"].eqNullSafe(F.get("entries", at - 1)["number"])
+    def latest(ordered: Column) -> Column:
+        def is_first_of_its_number(entry: Column, at: Column) -> Column:
+            return ~entry["number"].eqNullSafe(F.get(ordered, at - 1)["number"])
+
+        firsts = F.filter(ordered, is_first_of_its_number)
+        return F.transform(firsts, lambda entry: entry.dropFields("age"))
+
+    return evaluated_once(F.sort_array(F.transform(F.filter(members, is_entry), sortable)), latest)
 
-    entries = F.transform(F.filter(json_object_members(F.col("body")), is_entry), sortable)
-    ordered = with_columns_once(landed, {"entries": F.sort_array(entries)})
-    latest = F.filter("entries", is_first_of_its_number)
-    records = F.transform(latest, lambda entry: json_array_fields(entry["text"]))
+
+def unpack_landed(landed: DataFrame) -> DataFrame:
+    """Read each index-to-record ``body`` into ``results``, which is null for an unreadable body.
+
+    Entries that are not arrays are left out and counted in ``n_dropped``.
+    """
+    entries = numbered_entries(json_object_members(F.col("body")))
+    records = F.transform(entries, lambda entry: json_array_fields(entry["text"]))
     return (
-        with_columns_once(ordered, {"entries": records})
+        with_columns_once(landed, {"entries": records})
         .withColumn("results", F.array_compact("entries"))
         .withColumn("n_dropped", F.array_size("entries") - F.array_size("results"))
         .drop("entries")
     )
 
 
-def _check_records(rows: DataFrame, reason_if_null: Column) -> DataFrame:
+def _check_records(rows: DataFrame, earlier_reason: Column) -> DataFrame:
     """Also adds ``bad_field``, the first field that does not read in a record of full length."""
     record = F.col("record")
     typed = with_columns_once(rows, typed_fields(record))
     is_complete = F.array_size(record) >= len(READING_FIELDS)
     first_unread = F.coalesce(*(F.when(F.isnull(name), name) for name in READING_FIELDS))
-    reason = (
-        F.when(record.isNull(), reason_if_null)
-        .when(~is_complete, TOO_SHORT)
-        .when(first_unread.isNotNull(), BAD_FIELD)
+    reason = F.coalesce(
+        earlier_reason,
+        F.when(record.isNull() | ~is_complete, TOO_SHORT).when(first_unread.isNotNull(), BAD_FIELD),
     )
     return typed.withColumns({"reason": reason, "bad_field": F.when(is_complete, first_unread)})

@@ -5,19 +5,39 @@ A document whose _id is missing or cannot be read is named by the hash of its co
 
 import logging
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wattmill.files import create_folder, exists
+from wattmill.functions.arrays import evaluated_once
+from wattmill.functions.json_text import (
+    STRICT_JSON,
+    STRING_PATTERN,
+    json_array_elements,
+    json_array_fields,
+    json_object_members,
+    json_strings,
+    last_member,
+)
+from wattmill.operators.projection import with_columns_once
 
 log = logging.getLogger(__name__)
 
-_READING_DOCUMENT = "_id string, results array<array<string>>, unreadable string"
+# The usual document has only an id and records of strings, which Spark's parser reads exactly.
+_PLAIN_RECORD = rf"\[(?:{STRING_PATTERN}[, ]*+)*+\]"
+_PLAIN_DOCUMENT = (
+    rf'\A\{{"_id": ?{STRING_PATTERN}, ?"results": ?\[(?:(?:{_PLAIN_RECORD}|null)[, ]*+)*+\]\}}\z'
+)
 
 
 def read_documents(spark: SparkSession, collection: str) -> DataFrame:
-    """The ``doc_id`` and ``results`` of every reading document. Other members are skipped."""
+    """The ``doc_id`` and ``results`` of every reading document. Other members are skipped.
+
+    Each element of the results is decoded on its own; one that is no array becomes a record with
+    its JSON text as the only field. A line that is no strict JSON object with an array of results
+    has null results, and keeps its text in ``unread``.
+    """
     return _documents(spark.read, collection)
 
 
@@ -43,8 +63,34 @@ def read_bodies(spark: SparkSession, collection: str) -> DataFrame:
 
 
 def _documents(reader: DataFrameReader | DataStreamReader, collection: str) -> DataFrame:
-    documents = reader.schema(_READING_DOCUMENT).json(
-        collection, columnNameOfCorruptRecord="unreadable", recursiveFileLookup=True
+    line, results = F.col("value"), F.col("document.results")
+    lines = reader.text(collection, recursiveFileLookup=True).where(F.trim(line) != "")
+    parsed = with_columns_once(lines, {"document": F.coalesce(_plain(line), _irregular(line))})
+    return parsed.select(
+        F.coalesce("document._id", F.sha2(line, 256)).alias("doc_id"),
+        results,
+        F.when(results.isNull(), line).alias("unread"),
     )
-    content = F.coalesce("unreadable", F.to_json("results"), F.lit(""))
-    return documents.select(F.coalesce("_id", F.sha2(content, 256)).alias("doc_id"), "results")
+
+
+def _plain(line: Column) -> Column:
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "flaw"}
+    parsed = F.from_json(line, "_id string, results array<array<string>>, flaw string", options)
+
+    def if_flawless(document: Column) -> Column:
+        return F.when(document["flaw"].isNull(), document.dropFields("flaw"))
+
+    return F.when(line.rlike(_PLAIN_DOCUMENT), evaluated_once(parsed, if_flawless))
+
+
+def _irregular(line: Column) -> Column:
+    def record(element: Column) -> Column:
+        return F.coalesce(json_array_fields(element), F.when(element != "null", F.array(element)))
+
+    def document(members: Column) -> Column:
+        written_id = F.nullif(last_member(members, "_id"), F.lit("null"))
+        doc_id = F.coalesce(json_strings(F.array(written_id))[0], written_id)
+        results = F.transform(json_array_elements(last_member(members, "results")), record)
+        return F.struct(doc_id.alias("_id"), results.alias("results"))
+
+    return evaluated_once(json_object_members(line), document)
