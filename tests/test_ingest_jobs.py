@@ -46,6 +46,12 @@ def test_each_file_is_published_to_its_own_partition_in_line_order(spark, tmp_pa
     ]
 
 
+def test_publishing_a_file_name_again_reuses_no_offset(spark, tmp_path):
+    for line in ("first", "second"):
+        publish_lines(file_lines(spark, a=[line]), str(tmp_path))
+    assert len({message[:2] for message in read_topic(spark, str(tmp_path)).collect()}) == 2
+
+
 def test_loading_a_file_again_adds_no_second_copy(spark, any_limits, tmp_path):
     collection = f"{tmp_path}/new"
     load_documents(file_lines(spark, a=["1,2", "", "3"]), collection, size=2)
@@ -67,7 +73,7 @@ def test_a_load_that_stopped_before_publishing_is_made_again(spark, tmp_path):
     load.rename(collection / "_staging-stopped")
     assert read_documents(spark, str(collection)).isEmpty()
     load_documents(lines, str(collection))
-    assert read_documents(spark, str(collection)).collect() == [("a#0", [["1"]])]
+    assert read_documents(spark, str(collection)).collect() == [("a#0", [["1"]], None)]
 
 
 def test_the_bounded_consumer_prints_and_saves_what_it_took(spark, odd_dir, tmp_path, capsys):
@@ -108,7 +114,8 @@ def test_unreadable_bodies_are_quarantined(spark, odd_dir, tmp_path):
     converted = convert_landed(landed, collection, f"{tmp_path}/bad")
     unreadable = [row for row in landed.collect() if json_children(row.body or "", dict) is None]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/bad").drop("run_id"), unreadable)
-    assert_same_rows(read_documents(spark, collection), converted.select("doc_id", "results"))
+    stored = read_documents(spark, collection).drop("unread")
+    assert_same_rows(stored, converted.select("doc_id", "results"))
 
 
 def test_the_chain_resumes_after_a_stop_in_any_stage(spark, odd_dir, tmp_path):

@@ -66,20 +66,29 @@ def test_lines_are_numbered_across_splits(spark, configure, tmp_path):
     )
 
 
+def test_a_capped_read_copies_only_the_first_lines(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 50)
+    (tmp_path / "a.csv").write_text("".join(f"line {n}\n" for n in range(100)))
+    head = read_numbered_lines(spark, str(tmp_path), cap=12)
+    assert_same_rows(head.drop("file_name"), [(n, f"line {n}") for n in range(12)])
+    assert spark.read.parquet(*head.inputFiles()).count() == 12
+
+
 def test_documents_are_read_with_numbers_as_written(spark, tmp_path):
     lines = ['{"_id": "a", "results": [[1, 2.50, "x", null]]}', '{"_id": "_design/x", "views": {}}']
     (tmp_path / "documents.json").write_text("\n".join(lines))
     expected = [("a", [["1", "2.50", "x", None]]), ("_design/x", None)]
-    assert_same_rows(read_documents(spark, str(tmp_path)), expected)
+    assert_same_rows(read_documents(spark, str(tmp_path)).drop("unread"), expected)
     assert_same_rows(read_bodies(spark, str(tmp_path)), zip(["a", "_design/x"], lines))
 
 
 def test_damaged_documents_stay_visible_under_an_id(spark, tmp_path):
     # The damaged documents are made up.
     lines = ['{"results": [["1"]]}', '{"_id": "a", "results": "none"}', "not json", '{"res']
+    lines += ["{'_id': 'b', 'results': [['1']]}", '{"_id":"c","results":[["1"],]}', "[]"]
     (tmp_path / "documents.json").write_text("\n".join(lines))
-    documents = dict(read_documents(spark, str(tmp_path)).collect())
-    assert list(documents.values()) == [[["1"]], None, None, None]
+    documents = {row.doc_id: row[1:] for row in read_documents(spark, str(tmp_path)).collect()}
+    assert list(documents.values()) == [([["1"]], None), *((None, line) for line in lines[1:])]
     assert "a" in documents and None not in documents
 
 
@@ -88,7 +97,7 @@ def test_opening_a_missing_collection_creates_it(spark, tmp_path):
         read_documents(spark, f"{tmp_path}/new")
     assert open_collection(spark, f"{tmp_path}/new").collect() == []
     (tmp_path / "new" / "documents.json").write_text('{"_id": "a", "results": []}')
-    assert open_collection(spark, f"{tmp_path}/new").collect() == [("a", [])]
+    assert open_collection(spark, f"{tmp_path}/new").collect() == [("a", [], None)]
 
 
 @pytest.mark.parametrize(("groups_per_core", "is_spread"), [(0, True), (4, False)])

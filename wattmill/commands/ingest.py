@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import SparkSession
 
 from wattmill.jobs import consumer, producer
-from wattmill.jobs.chain import mark_ingest_complete, run_chain
+from wattmill.jobs.chain import finish_chain, has_published, mark_ingest_complete, run_chain
 from wattmill.plans.documents import RECORDS_PER_DOCUMENT
 from wattmill.sources.documents import read_bodies
 from wattmill.sources.text import read_numbered_lines
@@ -14,7 +14,11 @@ from wattmill.sources.topic import read_topic
 
 def chain(spark: SparkSession, csv_files: str, work_dir: str, store: str) -> None:
     """Go from CSV files through messages and documents to saved averages; repeat to resume."""
-    print(f"saved run {run_chain(read_numbered_lines(spark, csv_files), work_dir, store).run_id}")
+    if has_published(spark, work_dir):
+        saved = finish_chain(spark, work_dir, store)
+    else:
+        saved = run_chain(read_numbered_lines(spark, csv_files), work_dir, store)
+    print(f"saved run {saved.run_id}")
 
 
 def publish(
@@ -25,7 +29,7 @@ def publish(
     acks: Literal["all", "1"] = "all",
 ) -> None:
     """Publish the lines of CSV files as JSON messages, or with --cap the first of each file."""
-    producer.publish_lines(read_numbered_lines(spark, csv_files), topic, cap, acks=acks)
+    producer.publish_lines(read_numbered_lines(spark, csv_files, cap), topic, cap, acks=acks)
     print(f"all messages are stored in {topic}")
 
 

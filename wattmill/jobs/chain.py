@@ -17,6 +17,7 @@ from wattmill.streaming.landing import start_landing_documents
 # The mark lies in the collection, and holds the id under which its averages are saved.
 _INGEST_MARK = "_INGEST_COMPLETE"
 _POLL_SECONDS = 1
+_PUBLICATION = "input"
 
 
 class IngestIncomplete(RuntimeError):
@@ -29,9 +30,18 @@ def run_chain(lines: DataFrame, work_dir: str, store: str) -> SavedRun:
     Every stage takes effect once per ``work_dir``. Calling again after a stop finishes what is
     left; new input needs a new ``work_dir``. Invalid records end up in its ``quarantine`` folder.
     """
-    spark, topic, collection = lines.sparkSession, f"{work_dir}/topic", f"{work_dir}/documents"
-    publish_lines(lines, topic, publication="input")
-    messages = stream_topic(spark, topic)
+    publish_lines(lines, f"{work_dir}/topic", publication=_PUBLICATION)
+    return finish_chain(lines.sparkSession, work_dir, store)
+
+
+def has_published(spark: SparkSession, work_dir: str) -> bool:
+    """Whether a chain has come so far that it can be finished without its input."""
+    return exists(spark, f"{work_dir}/topic/{_PUBLICATION}")
+
+
+def finish_chain(spark: SparkSession, work_dir: str, store: str) -> SavedRun:
+    """Run the stages of ``run_chain`` that follow the publication."""
+    messages, collection = stream_topic(spark, f"{work_dir}/topic"), f"{work_dir}/documents"
     start_landing_documents(messages, collection, drain=True).awaitTermination()
     mark_ingest_complete(spark, collection)
     return average_ingested(spark, collection, store, f"{work_dir}/quarantine")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattmill.files import publish_once
 from wattmill.functions.records import decode_payload
-from wattmill.operators.groups import first_per_group
+from wattmill.operators.groups import head_of_each
 from wattmill.plans.decoding import check_messages, is_valid, unpack_landed, without_valid_payloads
 from wattmill.schemas import READING_FIELDS
 from wattmill.session import fresh_folder, materialize
@@ -27,7 +27,7 @@ def land_first_messages(
     keeps its place as a null. A missing collection is created. Returns the saved entries.
     """
     entries = materialize(
-        first_per_group(messages, ["partition_id"], ["msg_offset"], count).select(
+        head_of_each(messages, "partition_id", "msg_offset", count).select(
             "partition_id",
             (F.col("place") - 1).alias("idx"),
             "msg_offset",

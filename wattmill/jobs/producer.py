@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattmill.files import matching_paths, publish_once
 from wattmill.functions.csv_text import csv_fields
 from wattmill.functions.records import encode_payload
+from wattmill.operators.groups import head_of_each
 from wattmill.operators.lookups import measure_lookup
 from wattmill.operators.numbering import number_within
 from wattmill.plans.documents import RECORDS_PER_DOCUMENT, pack
@@ -28,13 +29,17 @@ _LOADED_FILES = "_loaded_files"
 
 def index_lines(lines: DataFrame) -> DataFrame:
     """Add ``idx``, each line's place in its file from 0, even where line numbers have gaps."""
-    files = lines.groupBy("file_name").agg(
-        ((F.min("line_no") != 0) | (F.max("line_no") != F.count("*") - 1)).alias("has_gaps")
-    )
-    if files.where("has_gaps").isEmpty():
-        # The usual case needs no shuffle, and a filter on idx reaches the scan.
-        return lines.withColumn("idx", F.col("line_no"))
-    return number_within(lines, ["file_name"], "line_no", "idx")
+    if _has_gaps(lines):
+        return number_within(lines, ["file_name"], "line_no", "idx")
+    return lines.withColumn("idx", F.col("line_no"))
+
+
+def first_lines(lines: DataFrame, cap: int) -> DataFrame:
+    """The first ``cap`` lines of each file, with their ``idx``. No other line's text is moved."""
+    if _has_gaps(lines):
+        head = head_of_each(lines, "file_name", "line_no", cap)
+        return head.withColumn("idx", F.col("place").cast("bigint") - 1).drop("place")
+    return lines.where(F.col("line_no") < cap).withColumn("idx", F.col("line_no"))
 
 
 def publish_lines(
@@ -51,7 +56,7 @@ def publish_lines(
     if cap is None:
         chosen = lines.withColumn("idx", F.col("line_no"))
     else:
-        head = index_lines(lines).where(F.col("idx") < cap)
+        head = first_lines(lines, cap)
         chosen = head.repartition("file_name").sortWithinPartitions("file_name", "idx")
     messages = chosen.select(
         F.col("file_name").alias("key"),
@@ -114,6 +119,13 @@ def csv_load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _has_gaps(lines: DataFrame) -> bool:
+    files = lines.groupBy("file_name").agg(
+        ((F.min("line_no") != 0) | (F.max("line_no") != F.count("*") - 1)).alias("has_gaps")
+    )
+    return not files.where("has_gaps").isEmpty()
+
+
 def _publish_and_read_back(lines: DataFrame, cap: int | None) -> DataFrame:
     spark = lines.sparkSession
     topic = fresh_folder(spark, "topic")

@@ -10,6 +10,9 @@ from wattmill.operators.lookups import Lookup, compute_lookup
 GROUP_LIMIT_SETTING = "spark.wattmill.groupLimitRows"
 _DEFAULT_GROUP_LIMIT = 200_000
 
+# How many groups a filter for the scan may name one by one.
+MAX_NAMED_GROUPS = 32
+
 
 def group_limit(rows: DataFrame) -> int:
     """How many rows of one group an operator may bring together in one task."""
@@ -52,6 +55,24 @@ def first_per_group(
     return keep_first(rows, *keys)
 
 
+def head_of_each(rows: DataFrame, key: str, position: str, n: int) -> DataFrame:
+    """Like ``first_per_group`` for wide rows, given a ``position`` that is unique in its group.
+
+    Only keys and positions are sorted. The chosen rows are then fetched through a filter that lets
+    the scan skip the rest.
+    """
+    chosen = compute_lookup(first_per_group(rows.select(key, position), [key], [position], n))
+    ends = chosen.rows.groupBy(key).agg(F.max(position).alias("end"))
+    furthest = ends.orderBy(F.desc("end")).take(MAX_NAMED_GROUPS)
+    wanted = F.lit(False)
+    if furthest:
+        # All groups that are not named end no later than the last one that is.
+        wanted = F.col(position) <= furthest[-1].end
+        for group, end in furthest[:-1]:
+            wanted |= (F.col(key) == group) & (F.col(position) <= end)
+    return rows.where(wanted).join(chosen.table, [key, position])
+
+
 def collect_in_order(item: Column | str, position: Column | str) -> Column:
     """Aggregate: the items of a group of bounded size, as an array sorted by ``position``."""
     pairs = F.named_struct(F.lit("position"), position, F.lit("item"), item)

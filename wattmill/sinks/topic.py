@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattmill.files import publish_once
 from wattmill.functions.clock import utc_wall_clock
 from wattmill.sinks.runs import new_run_id
-from wattmill.sources.topic import kafka_address
+from wattmill.sources.topic import kafka_address, kafka_options
 
 
 def publish_messages(
@@ -18,23 +18,23 @@ def publish_messages(
 ) -> None:
     """Send rows of ``key``, ``sequence_no`` and ``payload``; return once all are stored.
 
-    In a folder, each key forms a partition with the sequence numbers as offsets, the messages
+    In a folder, each key forms a new partition with the sequence numbers as offsets, the messages
     appear all at once, and a named ``publication`` is made only once. Kafka delivers at least once,
     and ``acks`` says how many replicas must confirm a message. It gets the keys only for messages
     that must stay ``in_order``; the others spread over all its partitions.
     """
     if address := kafka_address(topic):
-        options = {"kafka.bootstrap.servers": address.servers, "kafka.acks": acks}
+        options = kafka_options(messages.sparkSession, address) | {"kafka.acks": acks}
         records = messages.select("key", F.col("payload").alias("value"))
         if not in_order:
             records = records.drop("key")
         records.write.save(format="kafka", topic=address.topic, **options)
         return
+    publication = publication or new_run_id()
     stored = messages.select(
-        F.shiftrightunsigned(F.xxhash64("key"), 1).alias("partition_id"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(publication), "key"), 1).alias("partition_id"),
         F.col("sequence_no").alias("msg_offset"),
         utc_wall_clock(F.current_timestamp()).alias("sent_at"),
         *(name for name in messages.columns if name != "sequence_no"),
     )
-    folder = f"{topic}/{publication or new_run_id()}"
-    publish_once(messages.sparkSession, folder, stored.write.parquet)
+    publish_once(messages.sparkSession, f"{topic}/{publication}", stored.write.parquet)

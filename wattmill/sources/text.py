@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.operators.numbering import number_consecutive_blocks
-from wattmill.session import stage
+from wattmill.session import changed_settings, stage
+
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -12,19 +14,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, cap: int | None = None) -> DataFrame:
     """Every ``line`` with its ``file_name`` (the full path) and its ``line_no`` from 0.
 
     Large files are read in parallel splits; a line's number is its place in its split plus the
-    number of lines in the file's earlier splits.
+    number of lines in the file's earlier splits. The result is a copy in the shared folder, which
+    with ``cap`` holds only so many lines of each file.
     """
-    scanned = stage(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("scan_no"),
-            F.col("value").alias("line"),
-        )
+    scanned = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("scan_no"),
+        F.col("value").alias("line"),
     )
-    lines = number_consecutive_blocks(scanned, ["file_name"], "split_start", "scan_no", "line_no")
-    return lines.select("file_name", "line_no", "line")
+    # The files are scanned twice, and must be split alike even if executors come or go meanwhile.
+    n_splits = spark.conf.get(_MIN_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
+    with changed_settings(spark, {_MIN_SPLITS_SETTING: n_splits}):
+        rows = number_consecutive_blocks(scanned, ["file_name"], "split_start", "scan_no", "at")
+        lines = rows.select("file_name", F.col("at").alias("line_no"), "line")
+        return stage(lines if cap is None else lines.where(F.col("line_no") < cap))

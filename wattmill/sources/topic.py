@@ -4,6 +4,8 @@ A topic is either ``kafka://host:port[,host:port]/name``, which needs Spark's Ka
 the path of Parquet files with the message schema.
 """
 
+import json
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,10 @@ from wattmill.schemas import MESSAGES
 FILES_PER_BATCH = 2_000
 MESSAGES_PER_BATCH = 500_000_000
 
+# Where a consumer starts: at either end, or at the given first offset of each partition.
+EARLIEST, LATEST = "earliest", "latest"
+Position = str | Mapping[int, int]
+
 
 class KafkaAddress(NamedTuple):
     """Bootstrap servers and the name of a topic."""
@@ -47,22 +53,36 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
 def read_topic(spark: SparkSession, topic: str) -> DataFrame:
     """All messages that the topic holds now."""
     if address := kafka_address(topic):
-        return messages_from_kafka(spark.read.load(format="kafka", **_subscription(address)))
+        options = _subscription(spark, address, EARLIEST)
+        return messages_from_kafka(spark.read.load(format="kafka", **options))
     return spark.read.schema(MESSAGES).parquet(topic, recursiveFileLookup=True)
 
 
 def stream_topic(spark: SparkSession, topic: str, batch_size: int | None = None) -> DataFrame:
     """The topic from its start, in batches of ``batch_size`` files or Kafka messages."""
     if address := kafka_address(topic):
-        reader = spark.readStream.option("maxOffsetsPerTrigger", batch_size or MESSAGES_PER_BATCH)
-        return messages_from_kafka(reader.load(format="kafka", **_subscription(address)))
+        return stream_kafka(spark, address, EARLIEST, batch_size)
     reader = spark.readStream.option("maxFilesPerTrigger", batch_size or FILES_PER_BATCH)
     return reader.schema(MESSAGES).parquet(topic, recursiveFileLookup=True)
 
 
-def _subscription(address: KafkaAddress) -> dict[str, str]:
-    return {
-        "kafka.bootstrap.servers": address.servers,
-        "subscribe": address.topic,
-        "startingOffsets": "earliest",
-    }
+def stream_kafka(
+    spark: SparkSession, address: KafkaAddress, position: Position, batch_size: int | None
+) -> DataFrame:
+    """A Kafka topic from ``position``, unless the stream's checkpoint already holds one."""
+    reader = spark.readStream.option("maxOffsetsPerTrigger", batch_size or MESSAGES_PER_BATCH)
+    options = _subscription(spark, address, position)
+    return messages_from_kafka(reader.load(format="kafka", **options))
+
+
+def kafka_options(spark: SparkSession, address: KafkaAddress) -> dict[str, str]:
+    """The servers, and every setting ``spark.wattmill.kafka.NAME`` as the client option NAME."""
+    settings = spark.conf.getAll.items()
+    named = {name.removeprefix("spark.wattmill."): value for name, value in settings}
+    given = {name: value for name, value in named.items() if name.startswith("kafka.")}
+    return given | {"kafka.bootstrap.servers": address.servers}
+
+
+def _subscription(spark: SparkSession, address: KafkaAddress, position: Position) -> dict[str, str]:
+    offsets = position if isinstance(position, str) else json.dumps({address.topic: dict(position)})
+    return kafka_options(spark, address) | {"subscribe": address.topic, "startingOffsets": offsets}
