@@ -9,6 +9,7 @@ from wattmill.operators.groups import GROUP_LIMIT_SETTING
 from wattmill.operators.lookups import BROADCAST_LIMIT_SETTING
 from wattmill.schemas import TABLES
 from wattmill.session import build_session
+from wattmill.streaming.runner import BATCH_INTERVAL_SETTING
 
 # Its clocks change on 10 March 2024, which must not show in any result.
 TIME_ZONE = "America/Los_Angeles"
@@ -30,6 +31,7 @@ def session(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            BATCH_INTERVAL_SETTING: "0 seconds",
         }
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -83,8 +85,15 @@ def any_dir(request) -> str:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -85,6 +85,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "topic_messages": _messages(random, records(900)),
         "reading_docs": _reading_docs(records(10_400)),
         "landed_docs": _landed_docs(records(40)),
+        "result_docs": _result_docs(),
         "trials": _trials(random),
         "trial_log_lines": _log_lines(random),
         "trial_sheet_lines": _sheet_lines(),
@@ -211,6 +212,32 @@ def _landed_docs(records: list[list[str]]) -> list[tuple]:
     return [(f"landed-{n}", body) for n, body in enumerate(bodies)]
 
 
+def _result_docs() -> list[tuple]:
+    plug = '"house_id": 1, "household_id": -0, "plug_id": 9223372036854775807'
+    rows = [
+        f'{{{plug}, "work": 0.1, "load": null}}',
+        f'{{{plug}, "work": "NaN", "load": "-\\u0049nfinity", "extra": {"[" * 90}{"]" * 90}}}',
+        f'{{{plug}, "work": "none", "work": 1E+999, "Load": "ignored"}}',
+        f'{{{plug}, "load": "nan"}}',
+        f'{{{plug}, "load": "1.5"}}',
+        f'{{{plug}, "work": true}}',
+        f'{{{plug}, "house_id": 1.0}}',
+        f'{{{plug}, "house_id": "1"}}',
+        f'{{{plug}, "plug_id": 9223372036854775808}}',
+        '{"house_id": 1}',
+        "[1, 2, 3]",
+        "null",
+    ]
+    entries = ",\n".join(f'"{number}": {row}' for number, row in enumerate(rows))
+    bodies = [
+        f'{{"_id": "a", "_rev": "1-\\u00e9", {entries}}}',
+        f'{{"_id": "old", "_id": 7, "0": null, "0": {rows[0]}, "01": {rows[0]}, "9": {rows[0]}}}',
+        f'{{"0": {rows[0]}, "0": 5, "1000000000": {rows[0]}}}',
+        *("{}", "[]", "", None, f'{{"0": {rows[0]},}}', f'{{"0": {rows[0]}', '{"0": NaN}'),
+    ]
+    return list(enumerate(bodies))
+
+
 def _trials(random: Random) -> list[tuple]:
     rows = [
         (run, n + 1, mappers, reducers, random.gauss(10 + mappers / 20, 1))

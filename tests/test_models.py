@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_tables import MIDNIGHT
 from wattmill.models import anomalies, forecast, profiles
+from wattmill.models.k_means import k_means
 from wattmill.models.linear import LinearModel
 from wattmill.models.runtime import fit_runtime
-from wattmill.plans.readings import loads
+from wattmill.plans.readings import loads, reading_day, reading_fault
 from wattmill.schemas import PLUG, READINGS, TABLES
 from wattmill.sources.tables import local_table, read_table
 from wattmill.sql import equivalent_sql
@@ -126,10 +127,16 @@ class TestProfileClusters:
         assert plugs[0].cluster == plugs[2].cluster != plugs[1].cluster == plugs[3].cluster
         assert [plug.distance for plug in plugs] == pytest.approx([0] * 4)
 
+    def test_many_equal_profiles_still_give_every_shape_a_cluster(self, spark):
+        profile = F.array([(F.col("id") % 6 == hour // 4).cast("double") / 2 for hour in range(24)])
+        clustering = k_means(spark.range(3_600).withColumn("profile", profile), "profile", 6, 0)
+        assert clustering.sizes == [600] * 6
+        assert clustering.rows.agg(F.max("distance")).first()[0] == pytest.approx(0)
+
 
 # What may happen on a day, and the causes under which it should be flagged.
 FAULTS = {
-    "stuck on": {"load_level", "load_shape", "work_level"},
+    "stuck on": {"load_level", "load_shape", "load_floor", "work_level"},
     "dead": {"load_level", "load_shape", "work_level"},
     "shifted": {"load_shape"},
     "frozen counter": {"work_level", "meter_gap"},
@@ -152,8 +159,48 @@ def faulty_week(plug, fault, random):
         if today == "spike" and step % 96 == 40:
             load = 1e6
         if today != "half a day offline" or hour >= 12:
-            yield step, step * 900, load, 1, plug, 0, 0
-            yield step, step * 900, counter, 0, plug, 0, 0
+            yield step, MIDNIGHT + step * 900, load, 1, plug, 0, 0
+            yield step, MIDNIGHT + step * 900, counter, 0, plug, 0, 0
+
+
+# Made-up faults, as the load and the counter that a plug reports through one whole day.
+PLANTED = {
+    "dead load": ("0", "value"),
+    "dead appliance": ("0", "counter"),
+    "stuck on": ("running * (0.95 + id % 11 / 100)", "value"),
+    "stuck reading": ("usual", "value"),
+    "frozen counter": ("value", "counter"),
+}
+
+
+def plant_faults(readings):
+    """Spoil one day of a third of the plugs that draw over 10 W and report both measures then."""
+    dated = readings.select("*", reading_day())
+    load = F.when(F.col("property") == 1, F.col("value"))
+    sound = dated.where(reading_fault().isNull() & (F.col("value") < 3_000))
+    plugs = sound.groupBy(PLUG).agg(
+        F.avg(load).alias("usual"), F.percentile(load, 0.97).alias("running")
+    )
+    days = sound.groupBy(*PLUG, "day").agg(
+        F.count(load).alias("n_loads"),
+        F.count_if(load.isNull()).alias("n_counters"),
+        F.min_by("value", F.when(load.isNull(), F.col("timestamp"))).alias("counter"),
+    )
+    lot = F.pmod(F.xxhash64(*PLUG), 3 * len(PLANTED) * 7)
+    victims = (
+        days.join(plugs, PLUG)
+        .where("usual > 10 and n_loads >= 12 and n_counters >= 12")
+        .where(F.weekday("day") == lot % 7)
+        .withColumn("fault", F.get(F.lit(list(PLANTED)), (lot / 7).cast("int")))
+        .dropna()
+    )
+    spoiled = (
+        F.when(F.col("fault") == name, F.expr(f"if(property = 1, {load}, {counter})"))
+        for name, (load, counter) in PLANTED.items()
+    )
+    value = F.coalesce(*spoiled, "value").cast("float")
+    planted = dated.join(victims, [*PLUG, "day"], "left").withColumn("value", value)
+    return planted.select(readings.columns), victims.select(*PLUG, "day", "fault")
 
 
 class TestAnomalies:
@@ -164,10 +211,25 @@ class TestAnomalies:
         flagged = [day for day in days if day.is_anomaly]
         assert len(days) == 7 * len(plugs)
         assert sorted((day.plug_id, day.day.day) for day in flagged) == [
-            (plug, 5) for plug, fault in plugs.items() if FAULTS[fault]
+            (plug, 14) for plug, fault in plugs.items() if FAULTS[fault]
         ]
         assert all(day.cause in FAULTS[plugs[day.plug_id]] for day in flagged)
 
+    def test_faults_planted_in_sample_readings_are_found(self, spark, data_root):
+        # The model's constants were chosen on the houses with even ids.
+        readings = read_table(spark, f"{data_root}/sf0.1", "readings").where("house_id % 2 = 1")
+        planted, victims = plant_faults(readings)
+        days = anomalies.score_days(planted).join(victims, [*PLUG, "day"], "left")
+        flagged = dict(days.groupBy("fault").agg(F.avg(F.col("is_anomaly").cast("int"))).collect())
+        assert flagged.pop(None) <= 0.02
+        assert flagged.keys() == PLANTED.keys() and min(flagged.values()) >= 0.9
+
+    def test_unset_clocks_make_no_day_and_enter_no_baseline(self, spark):
+        rows = list(faulty_week(0, "dead", Random(5)))
+        unset = [(0, second, 900.0, 1, 0, 0, 0) for second in range(0, 9 * 86_400, 3_600)]
+        with_unset, without = (local_table(spark, rows + more, READINGS) for more in (unset, []))
+        assert_same_rows(anomalies.score_days(with_unset), anomalies.score_days(without))
+
     def test_scores_are_finite_and_most_days_are_usual(self, spark, any_dir):
         days = anomalies.plug_day_anomalies(spark, any_dir).collect()
         assert len({day[:4] for day in days}) == len(days)

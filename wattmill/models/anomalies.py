@@ -1,47 +1,57 @@
 """Score the days on which a plug departs from its habits, to find failing appliances and meters.
 
-A plug's habit is the median of what it does at each hour of the day. Four lasting symptoms are
-measured per plug and day, in watts, leaving out the day's two most extreme hours:
+A day is compared with the plug's other days nearby, never with itself. Most symptoms are ratios,
+counted in doublings, so that a fall to nothing stands out however erratic the plug is:
 
-``load_level``
-    How much more or less load it reported than is its habit.
-``load_shape``
-    How far its hours strayed from the habit in either direction, as after a shifted schedule.
-``work_level``
-    How much faster or slower its work counter rose than is its habit.
+``load_level``, ``work_level``
+    The day's load, and the rate of its counter, against the other days: their same hours or
+    the whole of them, whichever is closer.
 ``meter_gap``
-    How far the counter's rate lay from the reported load, as when one of the two has failed.
+    The counter's rate against the reported load, as when one of the two has failed.
+``load_floor``
+    Its quietest hour against that of the other days, as when an appliance never turns off.
+``load_shape``
+    How far its hours strayed from their medians, as after a shifted schedule.
 
-Each becomes a robust standard score among the plug's days. A brief surge is scored apart, so that
-one bad reading can neither outrank a failure nor make the plug's other days look odd:
+Each is divided by how much it varies among the other days. Two more are scored as they are:
 
 ``load_peak``
-    How many times the plug's usual daily peak must be doubled to reach this day's.
+    How many times the plug's usual daily peak must be quadrupled to reach this day's. A brief surge
+    shows only here, so that one bad reading cannot outrank a failure.
+``load_stuck``
+    Half the number of hours through which a plug that otherwise varies reported one single value,
+    unless that is the zero at which it usually rests.
 
-The day's score is the largest of the five.
+The day's score is the largest of them.
 """
 
-from math import sqrt
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattmill.functions.arrays import array_mean, array_median
 from wattmill.functions.clock import HOUR, hour_of_day, utc_day
 from wattmill.functions.measures import measure_value
-from wattmill.functions.stats import trimmed_mean
-from wattmill.plans.readings import hour_start
-from wattmill.schemas import JOULES_PER_KWH, PLUG
+from wattmill.operators.projection import with_columns_once
+from wattmill.plans.readings import hour_start, reading_fault
+from wattmill.schemas import JOULES_PER_KWH, MAX_WATTS, PLUG
 from wattmill.sources.tables import read_table
 
-LASTING_SYMPTOMS = ["load_level", "load_shape", "work_level", "meter_gap"]
-DEFAULT_THRESHOLD = 3.5
+DEFAULT_THRESHOLD = 4.0
+
+# A day is compared with up to so many days before and after it, and with no fewer in all.
+NEARBY_DAYS = 14
+MIN_OTHER_DAYS = 2
 
-# With fewer days than this, there is no telling the usual from the unusual.
-MIN_DAYS = 4
+# A day with this many hours of readings counts in full.
+FULL_HOURS = 10
 
-# However steady a plug has been, it may vary by this share of its usual draw plus these watts.
-NOISE_SHARE = 0.05
-NOISE_WATTS = 1.0
+# Added to both sides of a ratio, so that changes of standby power do not count as manifold.
+NEGLIGIBLE_SHARE = 0.03
+NEGLIGIBLE_WATTS = 0.2
+
+# In doublings: how much even the steadiest plug may vary, and the most that any is allowed.
+LEAST_SPREAD = 0.5
+MOST_SPREAD = 1.0
 
 # The usual peak is taken to be at least this, so that using a mostly idle appliance is no surge.
 MIN_PEAK_WATTS = 100.0
@@ -54,16 +64,19 @@ _DEVIATIONS_PER_MAD = 1.4826
 
 
 def hourly_watts(readings: DataFrame) -> DataFrame:
-    """Per plug and hour: the mean ``load``, and the ``work_rate`` of its counter, both in watts.
+    """Per plug and hour, in watts: mean ``load``, its extremes, and the counter's ``work_rate``.
 
-    The rate is null after a counter reset or a long silence.
+    Unsound readings and unset clocks are left out. Impossible loads count only for the extremes,
+    and the rate is null after a counter reset, an impossible jump or a long silence.
     """
-    load, work = measure_value("load", finite_only=True), measure_value("work", finite_only=True)
+    load, work = measure_value("load"), measure_value("work")
     hours = (
-        readings.where(F.coalesce(load, work).isNotNull())
+        readings.where(reading_fault().isNull())
         .groupBy(*PLUG, hour_start())
         .agg(
-            F.avg(load).alias("load"),
+            F.avg(F.when(load <= MAX_WATTS, load)).alias("load"),
+            F.min(load).alias("least"),
+            F.max(load).cast("double").alias("most"),
             F.avg(work).alias("counter"),
             F.avg(F.when(work.isNotNull(), F.col("timestamp"))).alias("counter_at"),
         )
@@ -74,67 +87,79 @@ def hourly_watts(readings: DataFrame) -> DataFrame:
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.col(name) - F.last(name, ignorenulls=True).over(earlier)
 
-    rise, elapsed = F.col("rise"), F.col("elapsed")
-    rate = F.when((rise >= 0) & (elapsed <= MAX_COUNTER_STEP), rise * JOULES_PER_KWH / elapsed)
+    watts = F.col("rise") * JOULES_PER_KWH / F.col("elapsed")
+    rate = F.when(watts.between(0, MAX_WATTS) & (F.col("elapsed") <= MAX_COUNTER_STEP), watts)
     stepped = hours.withColumns({"rise": step("counter"), "elapsed": step("counter_at")})
-    return stepped.select(*PLUG, "hour_start", "load", rate.alias("work_rate"))
-
-
-def daily_symptoms(readings: DataFrame) -> DataFrame:
-    """Per plug and day: its levels, and each lasting symptom with its hours' number and spread."""
-
-    def beyond_habit(name: str) -> Column:
-        same_hour = Window.partitionBy(*PLUG, "hour_of_day")
-        return F.col(name) - F.median(name).over(same_hour)
-
-    return (
-        hourly_watts(readings)
-        .withColumn("hour_of_day", hour_of_day(F.col("hour_start")))
-        .withColumns({"load_level": beyond_habit("load"), "work_level": beyond_habit("work_rate")})
-        .withColumn("load_shape", F.abs("load_level"))
-        .withColumn("meter_gap", F.col("work_rate") - F.col("load"))
-        .groupBy(*PLUG, utc_day(F.col("hour_start")).alias("day"))
-        .agg(
-            F.avg("load").alias("mean_load"),
-            F.max("load").alias("peak_load"),
-            F.avg("work_rate").alias("work_rate"),
-            *(trimmed_mean(F.col(name)).alias(name) for name in LASTING_SYMPTOMS),
-            *(F.count(name).alias(f"{name}_hours") for name in LASTING_SYMPTOMS),
-            *(F.stddev(name).alias(f"{name}_spread") for name in LASTING_SYMPTOMS),
-        )
+    return stepped.select(*PLUG, "hour_start", "load", "least", "most", rate.alias("work_rate"))
+
+
+def daily_levels(readings: DataFrame) -> DataFrame:
+    """Per plug and day: its levels in watts, and those that its hours have on the other days."""
+    same_hour = Window.partitionBy(*PLUG, hour_of_day(F.col("hour_start"))).orderBy("hour_start")
+    others = {f"other_{name}s": _others(name, same_hour) for name in ("load", "work_rate")}
+    hours = with_columns_once(
+        _without_lone_surges(hourly_watts(readings)).withColumns(others),
+        {
+            "habitual_load": array_mean(F.col("other_loads")),
+            "habitual_rate": array_mean(F.col("other_work_rates")),
+            "stray": F.abs(F.col("load") - array_median(F.col("other_loads"))),
+        },
+    )
+    return hours.groupBy(*PLUG, utc_day(F.col("hour_start")).alias("day")).agg(
+        F.avg("load").alias("mean_load"),
+        F.max("most").alias("peak_load"),
+        F.avg("work_rate").alias("work_rate"),
+        F.min("load").alias("floor"),
+        F.avg("stray").alias("stray"),
+        (F.max("most") - F.min("least")).alias("swing"),
+        F.count("load").alias("n_hours"),
+        _compared("load", "habitual_load").alias("load_level"),
+        _compared("work_rate", "habitual_rate").alias("work_level"),
+        _compared("work_rate", "load").alias("meter_gap"),
     )
 
 
 def score_days(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Per plug and day: a score for each symptom, the overall ``score``, its ``cause`` and a flag.
 
-    Scores are null where the plug has too few days. A partly covered day needs a larger departure
-    to reach the same score.
+    A plug with too few other days is scored only on ``meter_gap``, which needs none. A thinly
+    covered day needs a larger departure to reach the same score.
     """
-    plug = Window.partitionBy(*PLUG)
-    usual = {f"usual_{name}": F.median(name).over(plug) for name in (*_LEVELS, *LASTING_SYMPTOMS)}
-    noise = F.greatest(F.abs("usual_mean_load"), "usual_work_rate") * NOISE_SHARE + NOISE_WATTS
-
-    def standard_score(name: str) -> Column:
-        departure = F.col(name) - F.col(f"usual_{name}")
-        between_days = F.median(F.abs(departure)).over(plug) * _DEVIATIONS_PER_MAD
-        # A few days can agree by chance; the spread of the hours says how far they might differ.
-        by_chance = F.median(f"{name}_spread").over(plug) / sqrt(24)
-        spread = F.hypot(F.greatest(between_days, by_chance), noise)
-        coverage = F.sqrt(F.col(f"{name}_hours") / 24)
-        return F.when(F.count(name).over(plug) >= MIN_DAYS, departure / spread * coverage)
+    by_day = Window.partitionBy(*PLUG).orderBy("day")
+    levels = [*_LEVELS, "floor", "stray", "swing"]
+    days = daily_levels(readings).withColumns({f"usual_{n}": _others(n, by_day) for n in levels})
+    days = with_columns_once(days, {f"usual_{n}": _usual(F.col(f"usual_{n}")) for n in levels})
+
+    def against_usual(name: str) -> Column:
+        n_hours = F.col("work_level.n_hours" if name == "work_rate" else "n_hours")
+        return _doublings(_sides(F.col(name), F.col(f"usual_{name}"), n_hours))
+
+    ratios = {
+        "load_level": _milder(_doublings(F.col("load_level")), against_usual("mean_load")),
+        "work_level": _milder(_doublings(F.col("work_level")), against_usual("work_rate")),
+        "meter_gap": _doublings(F.col("meter_gap")),
+        "load_floor": against_usual("floor"),
+        "load_shape": against_usual("stray"),
+    }
+    days = days.withColumns(ratios)
+    days = days.withColumns({f"other_{name}": _others(name, by_day) for name in ratios})
+
+    scores = {name: _standard_score(name) for name in ratios}
+    # Only a higher floor or a larger stray is a symptom; an unusually typical day is none.
+    for name in ("load_floor", "load_shape"):
+        scores[name] = F.when(scores[name] < 0, 0.0).otherwise(scores[name])
+    surge = F.col("peak_load") / F.greatest("usual_peak_load", F.lit(MIN_PEAK_WATTS))
+    is_comparable = F.col("usual_peak_load").isNotNull() & F.col("peak_load").isNotNull()
+    scores["load_peak"] = F.when(is_comparable, F.log(4.0, F.greatest(surge, F.lit(1.0))))
+    is_resting = (F.col("peak_load") == 0) & (F.col("usual_floor") == 0)
+    is_stuck = (F.col("swing") == 0) & (F.col("usual_swing") > 0) & ~is_resting
+    scores["load_stuck"] = F.when(is_comparable, is_stuck.cast("int") * F.col("n_hours") / 2)
 
     def labelled(name: str) -> Column:
         return F.struct(F.abs(name).alias("score"), F.lit(name).alias("cause"))
 
-    surge = F.col("peak_load") / F.greatest("usual_peak_load", F.lit(MIN_PEAK_WATTS))
-    doublings = F.when(surge > 1, F.log2(surge)).when(surge <= 1, 0.0)
-    scores = {name: standard_score(name) for name in LASTING_SYMPTOMS}
-    scores["load_peak"] = F.when(F.count("peak_load").over(plug) >= MIN_DAYS, doublings)
-
     worst = F.greatest(*map(labelled, scores))
-    scored = daily_symptoms(readings).withColumns(usual).withColumns(scores)
-    return scored.select(
+    return with_columns_once(days, scores).select(
         *PLUG,
         "day",
         *(f"{prefix}{name}" for name in _LEVELS for prefix in ("", "usual_")),
@@ -145,6 +170,54 @@ def score_days(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
     )
 
 
+def _without_lone_surges(hours: DataFrame) -> DataFrame:
+    """Lower a day's highest hour to its second highest, unless the plug often draws that much."""
+    ranked = Window.partitionBy(*PLUG, utc_day(F.col("hour_start"))).orderBy(F.desc("load"))
+    whole_day = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    often = F.percentile("load", 0.95).over(Window.partitionBy(*PLUG))
+    limit = F.greatest(F.nth_value("load", 2).over(whole_day), often)
+    return hours.withColumn("load", F.when(F.col("load") > limit, limit).otherwise(F.col("load")))
+
+
+def _others(name: str, in_order: WindowSpec) -> Column:
+    before, after = in_order.rowsBetween(-NEARBY_DAYS, -1), in_order.rowsBetween(1, NEARBY_DAYS)
+    return F.concat(F.collect_list(name).over(before), F.collect_list(name).over(after))
+
+
+def _usual(others: Column) -> Column:
+    return F.when(F.array_size(others) >= MIN_OTHER_DAYS, array_median(others))
+
+
+def _compared(seen: str, expected: str) -> Column:
+    """Aggregate: the means of two columns over the hours that have both."""
+    both = F.col(seen).isNotNull() & F.col(expected).isNotNull()
+    means = (F.avg(F.when(both, F.col(name))) for name in (seen, expected))
+    return _sides(*means, F.count_if(both))
+
+
+def _sides(seen: Column, expected: Column, n_hours: Column) -> Column:
+    return F.struct(seen.alias("seen"), expected.alias("expected"), n_hours.alias("n_hours"))
+
+
+def _doublings(sides: Column) -> Column:
+    """The logarithm of a ratio, shrunk if it rests on few hours."""
+    seen, expected = sides["seen"], sides["expected"]
+    draw = F.coalesce(F.greatest("usual_mean_load", "usual_work_rate"), F.greatest(seen, expected))
+    negligible = draw * NEGLIGIBLE_SHARE + NEGLIGIBLE_WATTS
+    evidence = F.sqrt(F.least(sides["n_hours"] / FULL_HOURS, F.lit(1.0)))
+    return F.log2((seen + negligible) / (expected + negligible)) * evidence
+
+
+def _milder(first: Column, second: Column) -> Column:
+    return F.when(F.abs(first) < F.abs(second), first).otherwise(second)
+
+
+def _standard_score(name: str) -> Column:
+    usual_size = _usual(F.transform(f"other_{name}", lambda other: F.abs(other)))
+    spread = F.least(F.hypot(usual_size * _DEVIATIONS_PER_MAD, LEAST_SPREAD), F.lit(MOST_SPREAD))
+    return F.when(usual_size.isNotNull() | F.lit(name == "meter_gap"), F.col(name) / spread)
+
+
 def plug_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day was for each plug, and in what way."""
     return score_days(read_table(spark, data_dir, "readings"))

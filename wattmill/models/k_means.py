@@ -1,9 +1,9 @@
-"""k-means over an array column.
+"""k-means over an array column, with every step on all rows in Spark.
 
-Lloyd's iterations run on all rows in Spark. They start from the best of many k-means++ attempts on
-a small sample (Bradley and Fayyad, 1998), because a single attempt often ends a quarter above the
-least cost. MLlib's KMeans cannot be given such a start from Python, and it fails on data with fewer
-distinct points than clusters.
+The start is found by k-means|| (Bahmani et al., 2012): a few passes draw candidate centres where
+the cost is highest, every row then adds its weight to the nearest, and those weighted candidates
+are reduced to k. That last step is tried many times, because a single attempt, as in MLlib's
+KMeans, often ends a quarter above the least cost.
 """
 
 import json
@@ -13,15 +13,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEEDING_ROWS = 512
-SEEDING_TASKS = 64
+from wattmill.functions.stats import uniform_hash
+from wattmill.session import materialize
+
+SEEDING_PASSES = 3
+CANDIDATES_PER_CLUSTER = 6
 SEEDING_ATTEMPTS = 30
 SEEDING_ITERATIONS = 10
-MAX_ITERATIONS = 50
 
 # The iterations end once no coordinate of a centre moves further than this.
 TOLERANCE = 1e-3
 
+# A squared distance below this is rounding error.
+_NEGLIGIBLE = 1e-20
+
 
 class Clustering(NamedTuple):
     """Rows with their ``cluster`` and ``distance`` to its mean; each cluster's size and mean."""
@@ -32,27 +37,29 @@ class Clustering(NamedTuple):
 
 
 def k_means(rows: DataFrame, column: str, k: int, seed: int) -> Clustering:
-    """Divide rows, which are read once per iteration, into at most ``k`` clusters."""
+    """Divide rows into ``k`` clusters, or into as many as they have distinct points."""
     if k < 1:
         raise ValueError(f"there must be at least one cluster, not {k}")
     point = F.col(column)
-    # Every task hands in a full sample, so their number is bounded as well.
-    points = rows.select(point).coalesce(SEEDING_TASKS)
-    sample = points.orderBy(F.xxhash64(F.lit(seed), point)).take(SEEDING_ROWS)
-    if not sample:
+    points = materialize(rows.groupBy(point.alias("point")).agg(F.count("*").alias("weight")))
+    candidates = _draw(points, F.lit(1.0), 1, seed)
+    if not candidates:
         return Clustering(rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}), [], [])
+    for pass_no in range(1, SEEDING_PASSES + 1):
+        candidates += _draw(points, _cost(candidates), CANDIDATES_PER_CLUSTER * k, seed + pass_no)
 
-    means = _starting_centres(np.array([row[0] for row in sample]), k, seed)
-    mean = F.array(*(F.avg(point[at]) for at in range(means.shape[1])))
-    for _ in range(MAX_ITERATIONS):
-        centres, means, sizes = means, means.copy(), [0] * len(means)
-        assigned = rows.withColumn("cluster", _nearest(point, centres))
-        for cluster, size, centre in assigned.groupBy("cluster").agg(F.count("*"), mean).collect():
-            sizes[cluster], means[cluster] = size, centre
-        if np.abs(means - centres).max() <= TOLERANCE:
+    centres = _reduce_candidates(*_cluster_means(points, candidates), k, seed).tolist()
+    while True:
+        sizes, means = _cluster_means(points, centres)
+        if len(means) == len(centres) and np.abs(means - centres).max() <= TOLERANCE:
             break
-    distance = F.sqrt(_squared_distance(point, _literal(means)[F.col("cluster")]))
-    return Clustering(assigned.withColumn("distance", distance), sizes, means.tolist())
+        centres = means.tolist()
+        if len(centres) < k:
+            centres += _draw(points, _cost(centres), k - len(centres), seed)
+
+    assigned = rows.withColumn("cluster", _nearest(point, centres)["cluster"])
+    distance = F.sqrt(_squared_distance(point, _literal(means.tolist())[F.col("cluster")]))
+    return Clustering(assigned.withColumn("distance", distance), sizes.tolist(), means.tolist())
 
 
 def sum_of_squares(vector: Column) -> Column:
@@ -60,36 +67,60 @@ def sum_of_squares(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
 
 
-def _nearest(point: Column, centres: np.ndarray) -> Column:
-    candidates = F.transform(
-        _literal(centres),
-        lambda centre, at: F.struct(_squared_distance(point, centre), at.alias("cluster")),
-    )
-    return F.array_min(candidates)["cluster"]
+def _draw(points: DataFrame, cost: Column, count: int, seed: int) -> list[list[float]]:
+    """Up to ``count`` points, drawn without replacement in proportion to weight times cost."""
+    priced = points.withColumn("cost", cost)
+    wait = -F.log(uniform_hash(F.lit(seed), F.col("point")))
+    finish = F.when(F.col("cost") > _NEGLIGIBLE, wait / (F.col("weight") * F.col("cost")))
+    first = priced.withColumn("finish", finish).orderBy(F.asc_nulls_last("finish")).take(count)
+    return [row.point for row in first if row.finish is not None]
+
+
+def _cluster_means(points: DataFrame, centres: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+    """The weight and the mean of the points nearest to each centre that has any."""
+    point, weight = F.col("point"), F.col("weight")
+    mean = F.array([F.sum(point[at] * weight) / F.sum(weight) for at in range(len(centres[0]))])
+    assigned = points.withColumn("cluster", _nearest(point, centres)["cluster"])
+    _, sizes, means = zip(*sorted(assigned.groupBy("cluster").agg(F.sum(weight), mean).collect()))
+    return np.array(sizes), np.array(means)
+
+
+def _cost(centres: list[list[float]]) -> Column:
+    return _nearest(F.col("point"), centres)["cost"]
+
+
+def _nearest(point: Column, centres: list[list[float]]) -> Column:
+    def priced(centre: Column, at: Column) -> Column:
+        return F.struct(_squared_distance(point, centre).alias("cost"), at.alias("cluster"))
+
+    return F.array_min(F.transform(_literal(centres), priced))
 
 
 def _squared_distance(point: Column, centre: Column) -> Column:
     return sum_of_squares(F.zip_with(point, centre, lambda x, y: x - y))
 
 
-def _literal(centres: np.ndarray) -> Column:
-    return F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+def _literal(centres: list[list[float]]) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
 
 
-def _starting_centres(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+def _reduce_candidates(weights: np.ndarray, points: np.ndarray, k: int, seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres) ** 2).sum(axis=2)
 
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * squared_distances(centres).min(axis=1)
+
     def attempt() -> np.ndarray:
-        centres = random.choice(points, 1)
-        while len(centres) < k and (costs := squared_distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(points, p=costs / costs.sum())])
+        centres = random.choice(points, 1, p=weights / weights.sum())
+        while len(centres) < k and (left := costs(centres)).any():
+            centres = np.vstack([centres, random.choice(points, p=left / left.sum())])
         for _ in range(SEEDING_ITERATIONS):
             labels = squared_distances(centres).argmin(axis=1)
-            centres = np.array([points[labels == at].mean(axis=0) for at in np.unique(labels)])
+            members = (labels == np.unique(labels)[:, None]) * weights
+            centres = members @ points / members.sum(axis=1, keepdims=True)
         return centres
 
-    attempts = (attempt() for _ in range(SEEDING_ATTEMPTS))
-    return min(attempts, key=lambda centres: squared_distances(centres).min(axis=1).sum())
+    return min((attempt() for _ in range(SEEDING_ATTEMPTS)), key=lambda found: costs(found).sum())

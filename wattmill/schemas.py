@@ -12,6 +12,9 @@ LOAD = 1
 MEASURES = {"work": WORK, "load": LOAD}
 JOULES_PER_KWH = 3.6e6
 
+# More than a household socket can deliver; a higher load is a glitch.
+MAX_WATTS = 4_000
+
 # The fields of a reading, in the order in which raw records list them.
 READING_TYPES = {
     "id": "bigint",
@@ -34,6 +37,7 @@ TABLES = {
     "topic_messages": MESSAGES,
     "reading_docs": "doc_id string, results array<array<string>>",
     "landed_docs": "doc_id string, body string",
+    "result_docs": "doc_no bigint, body string",
     "trials": (
         "run_id bigint, iteration int, num_mappers int, num_reducers int, time_elapsed double"
     ),

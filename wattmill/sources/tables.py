@@ -16,6 +16,7 @@ _SPREAD_KEYS = {
     "topic_messages": "msg_offset",
     "reading_docs": "doc_id",
     "landed_docs": "doc_id",
+    "result_docs": "doc_no",
     "trial_log_lines": "line_no",
     "trial_sheet_lines": "line_no",
     "documents": "doc_id",

@@ -1,11 +1,27 @@
 """How streaming jobs are started."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattmill.files import publish_once
+from wattmill.operators.groups import MAX_NAMED_GROUPS
+from wattmill.operators.lookups import measure_lookup
 from wattmill.sources.parallelism import spread_over_cores
-from wattmill.sources.tables import table_path
-from wattmill.sources.topic import stream_topic
+from wattmill.sources.tables import local_table, table_path
+from wattmill.sources.topic import (
+    EARLIEST,
+    LATEST,
+    Position,
+    kafka_address,
+    read_topic,
+    stream_kafka,
+    stream_topic,
+)
+
+BATCH_INTERVAL_SETTING = "spark.wattmill.batchInterval"
+_DEFAULT_BATCH_INTERVAL = "30 seconds"
+_PASSED_OVER = "partition_id bigint, last_passed bigint"
 
 
 def start(writer: DataStreamWriter, store: str, drain: bool) -> StreamingQuery:
@@ -14,10 +30,52 @@ def start(writer: DataStreamWriter, store: str, drain: bool) -> StreamingQuery:
     Progress is kept inside the store, so that the two can only be moved or reset together.
     """
     writer = writer.option("checkpointLocation", f"{store}/_checkpoint")
-    return (writer.trigger(availableNow=True) if drain else writer).start()
+    if drain:
+        return writer.trigger(availableNow=True).start()
+    interval = SparkSession.active().conf.get(BATCH_INTERVAL_SETTING, _DEFAULT_BATCH_INTERVAL)
+    return writer.trigger(processingTime=interval).start()
+
+
+def subscribe(
+    spark: SparkSession,
+    topic: str,
+    store: str,
+    position: Position = EARLIEST,
+    batch_size: int | None = None,
+) -> DataFrame:
+    """The topic as a stream for the job that keeps ``store``, from ``position`` on.
+
+    That is ``"earliest"``, ``"latest"``, or the first offset to take from each partition. It counts
+    only at the store's first start; after that the job resumes where it stopped. In a message
+    folder, partitions that the position does not know are read from their beginning.
+    """
+    if isinstance(position, str) and position not in (EARLIEST, LATEST):
+        raise ValueError(f"expected {EARLIEST!r}, {LATEST!r} or offsets, got {position!r}")
+    if address := kafka_address(topic):
+        return stream_kafka(spark, address, position, batch_size)
+
+    saved = f"{store}/_checkpoint/passed-over"
+    publish_once(spark, saved, lambda to: _passed_over(spark, topic, position).write.parquet(to))
+    passed = measure_lookup(spark.read.schema(_PASSED_OVER).parquet(saved))
+    messages, offset = stream_topic(spark, topic, batch_size), F.col("msg_offset")
+    if not passed.n_rows:
+        return messages
+    # The join alone would do, but only plain filters let the scan skip the backlog's payloads.
+    for partition, last in passed.rows.orderBy(F.desc("last_passed")).take(MAX_NAMED_GROUPS):
+        messages = messages.where((F.col("partition_id") != partition) | (offset > last))
+    is_wanted = F.coalesce(offset > F.col("last_passed"), F.lit(True))
+    return messages.join(passed.table, "partition_id", "left").where(is_wanted).drop("last_passed")
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message table of a data folder, as a stream."""
     topic = table_path(data_dir, "topic_messages")
     return spread_over_cores(stream_topic(spark, topic), topic, "msg_offset")
+
+
+def _passed_over(spark: SparkSession, topic: str, position: Position) -> DataFrame:
+    if position == LATEST:
+        backlog = read_topic(spark, topic)
+        return backlog.groupBy("partition_id").agg(F.max("msg_offset").alias("last_passed"))
+    firsts = {} if position == EARLIEST else position
+    return local_table(spark, [(key, first - 1) for key, first in firsts.items()], _PASSED_OVER)
