@@ -15,7 +15,8 @@ from wattmill.operators.lookups import BROADCAST_LIMIT_SETTING, measure_lookup
 from wattmill.operators.numbering import number_rows, number_within, running_totals
 from wattmill.operators.percentiles import exact_percentiles
 from wattmill.operators.periods import merge_periods
-from wattmill.operators.sampling import sample_per_group
+from wattmill.operators.salting import salted_join
+from wattmill.operators.sampling import sample_identified_rows, sample_per_group
 from wattmill.sources.tables import local_table
 
 
@@ -145,3 +146,23 @@ def test_copies_of_a_row_are_drawn_independently(spark):
     shares = {n: count / 4_000 for n, count in copies.groupBy("n").count().collect()}
     expected = {n: ways / 4_845 for n, ways in enumerate([210, 1_200, 2_025, 1_200, 210])}
     assert shares == pytest.approx(expected, abs=0.025)
+
+
+@pytest.mark.parametrize("margin", [4, -1], ids=["ample cut", "groups come up short"])
+def test_dropping_hopeless_rows_never_changes_the_sample(spark, any_limits, margin):
+    rows = spark.range(900).selectExpr("least(id div 3 % 40, 25) AS key", "id")
+
+    def draw(margin):
+        return sorted(sample_identified_rows(rows, ["key"], 5, 1, F.col("id"), margin).collect())
+
+    assert len(drawn := draw(margin)) == 5 * 26 and drawn == draw(1_000)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_a_hot_key_and_equals_the_plain_one(spark, as_if_huge, how):
+    rows = spark.range(300).selectExpr("if(id % 3 = 0, nullif(id, 3), id % 2) AS key", "id")
+    lookup = spark.range(0, 300, 2).selectExpr("id AS key", "-id AS found")
+    joined = salted_join(rows, lookup, ["key"], "id", how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    places = joined.select("key", F.spark_partition_id()).collect()
+    assert len({place for key, place in places if key in (0, 1)}) > 2

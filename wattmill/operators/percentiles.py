@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.stats import exact_mean, sample_deviation
 from wattmill.operators.groups import split_by_size
+from wattmill.operators.lookups import compute_lookup
 from wattmill.operators.numbering import running_totals
+from wattmill.session import materialize
 
 UPPER_PERCENTILES = {"p90": 0.9, "p95": 0.95, "p99": 0.99}
 
@@ -28,12 +30,22 @@ def exact_percentiles(
     result = _of_small_groups(small, keys, column, probabilities, also)
     if large is None:
         return result
-    of_large = _of_large_groups(large, keys, column, probabilities)
+    counts = large.groupBy(*keys, "group_size", column).count()
+    of_large = _of_counted_values(counts, keys, column, probabilities)
     if also:
         of_large = of_large.join(large.groupBy(keys).agg(*also), keys)
     return result.unionByName(of_large)
 
 
+def percentiles_of_counts(
+    rows: DataFrame, keys: list[str], column: str, probabilities: Mapping[str, float]
+) -> DataFrame:
+    """Like ``exact_percentiles``, where each row stands for ``count`` equal values."""
+    counts = materialize(rows.groupBy(*keys, column).agg(F.sum("count").alias("count")))
+    sizes = compute_lookup(counts.groupBy(keys).agg(F.sum("count").alias("group_size")))
+    return _of_counted_values(counts.join(sizes.table, keys), keys, column, probabilities)
+
+
 def describe_groups(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
     """Per group: ``n``, ``mean``, ``sd``, ``least``, ``greatest`` and the upper percentiles."""
     value = F.col(column).cast("double")
@@ -60,10 +72,9 @@ def _of_small_groups(
     return gathered.select("*", *percentiles).drop("_sorted")
 
 
-def _of_large_groups(
-    rows: DataFrame, keys: list[str], column: str, probabilities: Mapping[str, float]
+def _of_counted_values(
+    counts: DataFrame, keys: list[str], column: str, probabilities: Mapping[str, float]
 ) -> DataFrame:
-    counts = rows.groupBy(*keys, "group_size", column).count()
     ranked = running_totals(counts, [column], {"_at_or_below": F.col("count")}, within=keys)
     percentiles = _interpolate(
         probabilities, lambda rank: F.min(F.when(F.col("_at_or_below") > rank, F.col(column)))

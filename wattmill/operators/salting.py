@@ -1,15 +1,26 @@
-"""A many-to-one join in which no key, however common, lands in a single task."""
+"""Many-to-one joins in which no key, however common, lands in a single task."""
+
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.groups import group_limit
-from wattmill.sources.tables import local_table
+from wattmill.operators.lookups import Lookup
 
-# Bounds the broadcast. A key beyond these holds under a ten-thousandth of the rows.
+# Bounds the list in the plan. A key beyond these holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
 
 
+def join_lookup(
+    rows: DataFrame, lookup: Lookup, keys: list[str], spread_by: Column | str
+) -> DataFrame:
+    """Broadcast a small lookup. A large one is shuffled, salted by its own ``group_size``."""
+    if lookup.is_small:
+        return rows.join(lookup.table, keys)
+    return salted_join(rows, lookup.rows, keys, spread_by, sizes=lookup.rows)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -26,18 +37,21 @@ def salted_join(
     """
     if sizes is None:
         sizes = rows.groupBy(keys).agg(F.count("*").alias("group_size"))
-    shares = F.ceil(F.col("group_size") / group_limit(rows)).alias("_shares")
-    hot = sizes.select(F.xxhash64(*keys).alias("_hot"), shares).where("_shares > 1")
-    hottest = hot.orderBy(F.desc("_shares"), "_hot").limit(_MAX_HOT_KEYS).collect()
-    if not hottest:
+    n_shares = _number_of_shares(sizes, keys)
+    if n_shares is None:
         return rows.join(lookup, keys, how)
-    listed = F.broadcast(local_table(rows.sparkSession, hottest, "_hot bigint, _shares bigint"))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_shares))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(listed, F.xxhash64(*keys) == F.col("_hot"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot", "_shares")
 
-    n_shares = F.coalesce("_shares", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), n_shares))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+def _number_of_shares(sizes: DataFrame, keys: list[str]) -> Column | None:
+    """Into how many shares a row's key is split, a power of two; ``None`` if no key is hot."""
+    limit, size = group_limit(sizes), F.col("group_size")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = sizes.where(size > limit).select(size, F.expr(key_hash)).orderBy(size.desc())
+    by_shares = defaultdict(list)
+    for n_rows, hashed in hot.take(_MAX_HOT_KEYS):
+        by_shares[1 << ((n_rows - 1) // limit).bit_length()].append(f"{hashed}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(held)}) THEN {n}L" for n, held in by_shares.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END") if cases else None

@@ -1,19 +1,48 @@
-"""Uniform samples per group that do not depend on row order, partitioning or task retries.
+"""Uniform samples per group that do not depend on partitioning or task retries.
 
-Every row runs a race with an exponentially distributed finishing time, derived from its content and
-the seed, and the earliest of each group win.
+Every row runs a race whose finishing time is derived from the seed, and the earliest of each group
+win. Copies of a row must run separately, so they are either told apart or counted.
 """
 
+from math import sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.functions.stats import uniform_hash
 from wattmill.operators.groups import first_per_group
+from wattmill.operators.lookups import compute_lookup
+from wattmill.operators.salting import join_lookup
+from wattmill.session import stage
+
 
-_MANTISSA_BITS = 53
+def sample_identified_rows(
+    rows: DataFrame, keys: list[str], size: int, seed: int, identity: Column, margin: float = 4
+) -> DataFrame:
+    """Like ``sample_per_group``, but an ``identity`` for each row spares the table any shuffle.
+
+    A group's size tells how early its winners will finish, so later rows are dropped in the scan.
+    That cut lies ``margin`` standard deviations out; a group that still comes up short is redrawn.
+    """
+    sizes = compute_lookup(rows.groupBy(keys).agg(F.count("*").alias("group_size")))
+    timed = rows.withColumn("_finish", uniform_hash(F.lit(seed), identity))
+    runners = join_lookup(timed, sizes, keys, "_finish")
+    hopeful = runners.where(F.col("_finish") * F.col("group_size") <= size + margin * sqrt(size))
+    winners = stage(first_per_group(hopeful, keys, ["_finish"], size))
+
+    is_last = F.col("place") == F.least(F.col("group_size"), F.lit(size))
+    short = compute_lookup(sizes.rows.join(winners.where(is_last), keys, "left_anti").select(keys))
+    if short.n_rows:
+        again = first_per_group(runners.join(short.table, keys), keys, ["_finish"], size)
+        winners = winners.join(short.table, keys, "left_anti").unionByName(again)
+    return winners.select(*rows.columns, "group_size")
 
 
 def sample_per_group(rows: DataFrame, keys: list[str], size: int, seed: int) -> DataFrame:
-    """Draw up to ``size`` rows of each group without replacement, and add its ``group_size``."""
+    """Draw up to ``size`` rows of each group without replacement, and add its ``group_size``.
+
+    The sample depends only on the rows' content. For that, all rows are shuffled to count copies.
+    """
     columns = rows.columns
     # xxhash64 skips nulls, so which columns are null is hashed as well.
     content = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
@@ -34,8 +63,7 @@ def _finishing_times(content: Column, n_copies: Column, size: int) -> Column:
     """
 
     def wait(k: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(content, k), 64 - _MANTISSA_BITS)
-        return -F.log((bits + 1) / 2.0**_MANTISSA_BITS) / (n_copies - k + 1)
+        return -F.log(uniform_hash(content, k)) / (n_copies - k + 1)
 
     def finish(k: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(1), k), F.lit(0.0), lambda total, j: total + wait(j))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.stats import sample_deviation
 from wattmill.operators.lookups import compute_lookup
+from wattmill.operators.salting import join_lookup
 
 
 def with_z_scores(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
@@ -14,7 +15,10 @@ def with_z_scores(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
     """
     value = F.col(column).cast("double")
     moments = rows.groupBy(keys).agg(
-        F.avg(value).alias("_mean"), sample_deviation(value).alias("_deviation")
+        F.count("*").alias("group_size"),
+        F.avg(value).alias("_mean"),
+        sample_deviation(value).alias("_deviation"),
     )
     z = F.try_divide(value - F.col("_mean"), "_deviation").alias("z")
-    return rows.join(compute_lookup(moments).table, keys).select(*rows.columns, z)
+    joined = join_lookup(rows, compute_lookup(moments), keys, F.struct(rows.columns))
+    return joined.select(*rows.columns, z)

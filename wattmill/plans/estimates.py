@@ -1,14 +1,17 @@
 """Quick looks at a reading table of any size: sketches, heavy senders and a fair sample."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.operators.percentiles import UPPER_PERCENTILES
-from wattmill.operators.sampling import sample_per_group
+from wattmill.operators.sampling import sample_identified_rows, sample_per_group
 from wattmill.plans.readings import loads, reading_day
 from wattmill.schemas import PLUG
 from wattmill.sources.tables import read_table
 
+_FILE_PLACE = ["_metadata.file_name", "_metadata.row_index"]
+
 
 def sketch_house_percentiles(readings: DataFrame, accuracy: int = 4_000) -> DataFrame:
     """Upper percentiles per house, each a real load whose rank is off by n / accuracy or less."""
@@ -57,8 +60,25 @@ def chatty_plugs(readings: DataFrame, min_percent: float = 1) -> DataFrame:
 
 
 def sample_readings(readings: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
-    """Up to ``size`` uniformly drawn rows of each plug, with the plug's full number of rows."""
-    return sample_per_group(readings, PLUG, size, seed).withColumnRenamed("group_size", "plug_rows")
+    """Up to ``size`` uniformly drawn rows of each plug, with the plug's full number of rows.
+
+    Rows that come straight from Parquet files are told apart by their content and place there,
+    which is far cheaper than counting copies. The same files then give the same sample.
+    """
+    if _has_file_places(readings):
+        identity = F.struct(*readings.columns, *_FILE_PLACE)
+        drawn = sample_identified_rows(readings, PLUG, size, seed, identity)
+    else:
+        drawn = sample_per_group(readings, PLUG, size, seed)
+    return drawn.withColumnRenamed("group_size", "plug_rows")
+
+
+def _has_file_places(rows: DataFrame) -> bool:
+    try:
+        rows.select(_FILE_PLACE)
+    except AnalysisException:
+        return False
+    return True
 
 
 def approx_house_load_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

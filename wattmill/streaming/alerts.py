@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattmill.files import publish_once
 from wattmill.operators.lookups import measure_lookup
 from wattmill.operators.percentiles import exact_percentiles
+from wattmill.operators.salting import join_lookup
 from wattmill.plans.decoding import check_messages, valid_readings
 from wattmill.plans.readings import loads
 from wattmill.schemas import PLUG
@@ -18,7 +19,7 @@ ALERT_PROBABILITY = 0.99
 MIN_HISTORY = 30
 
 _PLUG_IDS = ", ".join(f"{name} bigint" for name in PLUG)
-_THRESHOLDS = f"{_PLUG_IDS}, threshold double"
+_THRESHOLDS = f"{_PLUG_IDS}, group_size bigint, threshold double"
 _ALERTS = (
     f"partition_id bigint, msg_offset bigint, {_PLUG_IDS},"
     " timestamp int, value float, threshold double"
@@ -28,9 +29,9 @@ _ALERTS = (
 def alert_thresholds(
     history: DataFrame, probability: float = ALERT_PROBABILITY, min_history: int = MIN_HISTORY
 ) -> DataFrame:
-    """The exact load percentile of each plug that has at least ``min_history`` loads."""
+    """The exact load percentile and ``group_size`` of each plug with ``min_history`` loads."""
     percentiles = exact_percentiles(loads(history), PLUG, "value", {"threshold": probability})
-    return percentiles.where(F.col("group_size") >= min_history).drop("group_size")
+    return percentiles.where(F.col("group_size") >= min_history)
 
 
 def start_alerting(
@@ -45,8 +46,9 @@ def start_alerting(
     publish_once(spark, saved, lambda folder: alert_thresholds(history).write.parquet(folder))
     thresholds = measure_lookup(spark.read.schema(_THRESHOLDS).parquet(saved))
     incoming = loads(valid_readings(check_messages(messages), "partition_id", "msg_offset"))
-    alerts = incoming.join(thresholds.table, PLUG).where(F.col("value") > F.col("threshold"))
-    writer = alerts.drop("id", "property").writeStream.format("parquet")
+    compared = join_lookup(incoming, thresholds, PLUG, "msg_offset")
+    alerts = compared.where(F.col("value") > F.col("threshold"))
+    writer = alerts.drop("id", "property", "group_size").writeStream.format("parquet")
     return start(writer.option("path", f"{store}/alerts"), store, drain)
 
 
