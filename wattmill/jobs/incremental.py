@@ -1,72 +1,73 @@
 """Per-plug averages that take in new documents without going back to old ones.
 
-A run first publishes a journal entry: the ids of its unseen documents together with their per-plug
-totals. The entry is then added to the stored totals under its own number. After a stop, an entry
-either does not exist or is added by the next run, and in no case twice.
+Folds are numbered. Each first notes its unseen ids under its number, and then commits the totals
+under that number. Ids count as seen only once the totals have reached their number, so after a stop
+in between, the same documents are simply folded again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.files import matching_names, publish_once
 from wattmill.functions.measures import means_from_totals, measure_totals, summed_totals
-from wattmill.operators.lookups import compute_lookup
+from wattmill.operators.lookups import Lookup, compute_lookup
 from wattmill.plans.decoding import check_documents, valid_readings
 from wattmill.plans.readings import house_partition
 from wattmill.schemas import PLUG
 from wattmill.sinks.versioned import PartitionedTable
 
 
-def fold_documents(documents: DataFrame, store: str) -> int:
-    """Add the documents whose ``doc_id`` the store has not seen; return how many there were."""
-    spark = documents.sparkSession
-    n_entries = _apply_journal(spark, store)
-
-    offered = documents.groupBy("doc_id").agg(F.count("*").alias("n_copies"))
-    if n_entries:
-        id_lists = (f"{_entry(store, number)}/documents" for number in range(n_entries))
-        seen = spark.read.schema("doc_id string").parquet(*id_lists)
-        offered = offered.join(seen, "doc_id", "left_anti")
-    unseen = compute_lookup(offered)
-    if n_entries and not unseen.n_rows:
-        return 0
-
-    fresh = documents.join(unseen.table, "doc_id", "left_semi") if n_entries else documents
-    if not unseen.rows.where(F.col("n_copies") > 1).isEmpty():
-        fresh = fresh.groupBy("doc_id").agg(F.max("results").alias("results"))
-    totals = valid_readings(check_documents(fresh)).groupBy(PLUG).agg(*measure_totals())
-
-    def write(folder: str) -> None:
-        unseen.rows.select("doc_id").write.parquet(f"{folder}/documents")
-        totals.write.parquet(f"{folder}/totals")
-
-    if not publish_once(spark, _entry(store, n_entries), write):
-        raise FileExistsError(f"another run is writing to {store}")
-    _apply_journal(spark, store)
-    return unseen.n_rows
+class FoldedAverages:
+    """The writer of one store. Keep it for many folds, as it clears away the versions it wrote."""
+
+    def __init__(self, spark: SparkSession, store: str) -> None:
+        self._totals = PartitionedTable(spark, f"{store}/totals", house_partition())
+        self._seen = PartitionedTable(spark, f"{store}/seen", F.col("tier"))
+
+    def fold(self, documents: DataFrame) -> int:
+        """Add the documents whose ``doc_id`` is new to the store; return how many there were."""
+        fold_no = self._totals.version + 1
+        unseen = compute_lookup(documents.groupBy("doc_id").agg(F.count("*").alias("n_copies")))
+        if fold_no:
+            unseen = self._without_seen(unseen)
+            if not unseen.n_rows:
+                return 0
+            documents = documents.join(unseen.table, "doc_id", "left_semi")
+        if not unseen.rows.where(F.col("n_copies") > 1).isEmpty():
+            documents = documents.groupBy("doc_id").agg(F.max("results").alias("results"))
+
+        self._note_seen(unseen.rows, fold_no)
+        totals = valid_readings(check_documents(documents)).groupBy(PLUG).agg(*measure_totals())
+        self._totals.merge(totals, _add_totals, fold_no)
+        return unseen.n_rows
+
+    def read(self) -> DataFrame:
+        """Each plug's mean work and load over all documents so far, and the counts behind them."""
+        return self._totals.read().select(*PLUG, "n_work", "n_load", *means_from_totals())
+
+    def _without_seen(self, offered: Lookup) -> Lookup:
+        # The batch's range of ids skips row groups, and probing with it spares the rest a shuffle.
+        lowest, highest = offered.rows.agg(F.min("doc_id"), F.max("doc_id")).first()
+        known = self._counted(self._seen.read()).where(F.col("doc_id").between(lowest, highest))
+        repeated = known.join(offered.table, "doc_id", "left_semi")
+        return compute_lookup(offered.rows.join(repeated, "doc_id", "left_anti"))
+
+    def _note_seen(self, unseen: DataFrame, fold_no: int) -> None:
+        """Tiers fill like the digits of a binary counter: n folds leave log n of them to open."""
+        tier = (fold_no ^ (fold_no + 1)).bit_length()
+        absorbed = [f"part={lower}" for lower in range(1, tier + 1)]
+        ids = unseen.select("doc_id", F.lit(fold_no).alias("fold_no"))
+        if self._seen.exists:
+            ids = ids.unionByName(self._counted(self._seen.read(absorbed)).drop("tier"))
+        self._seen.commit(ids.withColumn("tier", F.lit(tier)), replacing=absorbed)
+
+    def _counted(self, ids: DataFrame) -> DataFrame:
+        return ids.where(F.col("fold_no") <= self._totals.version)
 
 
 def read_folded_averages(spark: SparkSession, store: str) -> DataFrame:
-    """Each plug's mean work and load over all documents so far, and the counts behind them."""
-    return _totals(spark, store).read().select(*PLUG, "n_work", "n_load", *means_from_totals())
-
-
-def _apply_journal(spark: SparkSession, store: str) -> int:
-    """Add the entries that the totals lack, and return the number of entries."""
-    table = _totals(spark, store)
-    n_entries = len(matching_names(spark, _entry(store, "*")))
-    for number in range(table.version + 1, n_entries):
-        table.merge(spark.read.parquet(f"{_entry(store, number)}/totals"), _add_totals, number)
-    return n_entries
+    """The averages in a store, as ``FoldedAverages.read`` gives them."""
+    return FoldedAverages(spark, store).read()
 
 
 def _add_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
     return stored.unionByName(added).groupBy(PLUG).agg(*summed_totals())
-
-
-def _totals(spark: SparkSession, store: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{store}/totals", house_partition())
-
-
-def _entry(store: str, number: int | str) -> str:
-    return f"{store}/journal/entry-{number}"

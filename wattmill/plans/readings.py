@@ -39,8 +39,8 @@ def reading_fault() -> Column:
 
 
 def house_partition() -> Column:
-    """The partition of a per-plug table: runs of 1,024 house ids, wrapped onto 256 values."""
-    return F.expr("pmod(house_id div 1024, 256)")
+    """The partition of a per-plug table: runs of eight house ids, wrapped onto 1,024 values."""
+    return F.expr("pmod(house_id div 8, 1024)")
 
 
 def finite_readings(readings: DataFrame, property_code: int) -> DataFrame:

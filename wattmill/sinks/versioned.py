@@ -67,7 +67,7 @@ class VersionedTable:
 
         folders = dict(self._manifest["folders"])
         for piece in replacing:
-            del folders[piece]
+            folders.pop(piece, None)
         for piece in matching_names(self._spark, f"{self._path}/{folder}/part*"):
             folders[piece] = folder
         manifest = {"schema": rows.schema.jsonValue(), "folders": folders}
@@ -94,8 +94,8 @@ class VersionedTable:
 class PartitionedTable(VersionedTable):
     """A versioned table in which committed rows replace the partitions that they belong to.
 
-    ``partition`` derives a row's partition from its columns: a date or an integer, of which there
-    is a bounded number.
+    ``partition`` derives a row's partition from its columns: a date, an integer or a short name,
+    of which there is a bounded number.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:

@@ -17,6 +17,9 @@ GRACE = HOUR
 WINDOW_LENGTH = HOUR
 WINDOW_SLIDE = 900
 
+# A batch rewrites the summaries of at most this many batches, and never the fleet's whole day.
+BATCHES_PER_SLICE = 30
+
 _PLUG_HOUR = [*PLUG, "hour_start"]
 
 
@@ -79,6 +82,7 @@ HOURLY_AVERAGES = LiveTable(
     partition=lambda: utc_day(F.col("hour_start")),
     present=lambda totals: totals.select(*_PLUG_HOUR, "n_readings", *means_from_totals()),
     side_outputs={"late": _late_readings},
+    batches_per_slice=BATCHES_PER_SLICE,
 )
 
 SLIDING_LOAD = LiveTable(
@@ -87,6 +91,7 @@ SLIDING_LOAD = LiveTable(
     combine=lambda panes: _add_loads(panes, "pane_start"),
     partition=lambda: utc_day(F.col("pane_start")),
     present=_windows_from_panes,
+    batches_per_slice=BATCHES_PER_SLICE,
 )
 
 

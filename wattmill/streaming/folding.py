@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattmill.jobs.incremental import fold_documents
+from wattmill.jobs.incremental import FoldedAverages
 from wattmill.streaming.runner import start
 
 log = logging.getLogger(__name__)
@@ -13,8 +13,9 @@ log = logging.getLogger(__name__)
 
 def start_folding(documents: DataFrame, store: str, drain: bool = False) -> StreamingQuery:
     """Fold a stream of documents into ``store``. A replayed or resent document counts once."""
+    averages = FoldedAverages(documents.sparkSession, store)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        log.info("batch %d: %d new documents", batch_id, fold_documents(batch, store))
+        log.info("batch %d: %d new documents", batch_id, averages.fold(batch))
 
     return start(documents.writeStream.foreachBatch(fold), store, drain)

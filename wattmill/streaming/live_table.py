@@ -35,6 +35,8 @@ class LiveTable:
         partition: Gives a summary row's partition.
         present: Turns the stored summaries into the table that readers see.
         side_outputs: Selections of checked messages, each appended to the folder of its name.
+        batches_per_slice: If given, a batch is merged only with those of its own run of so many
+            batches, and readers combine the slices. For partitions that nearly every batch touches.
     """
 
     name: str
@@ -43,6 +45,7 @@ class LiveTable:
     partition: Callable[[], Column]
     present: Transform = lambda summaries: summaries
     side_outputs: Mapping[str, Transform] = field(default_factory=dict)
+    batches_per_slice: int | None = None
 
     def start(self, messages: DataFrame, store: str, drain: bool = False) -> StreamingQuery:
         """Keep the table in ``store`` current. Writes bear their batch's number and happen once."""
@@ -56,7 +59,7 @@ class LiveTable:
                 for name, select in self.side_outputs.items():
                     folder = f"{store}/{name}/batch_id={batch_id}"
                     publish_once(spark, folder, select(batch).write.parquet)
-                table.merge(self.summarise(batch), self._combine_with_stored, batch_id)
+                self._merge(table, self.summarise(batch), batch_id)
             finally:
                 batch.unpersist()
 
@@ -65,9 +68,9 @@ class LiveTable:
     def read(self, spark: SparkSession, store: str) -> DataFrame:
         """The table as of the last finished batch; empty before the first."""
         table = self._open(spark, store)
-        if table.exists:
-            return self.present(table.read())
-        return self.present(self.summarise(_check(local_table(spark, [], MESSAGES))))
+        if not table.exists:
+            return self.present(self.summarise(_check(local_table(spark, [], MESSAGES))))
+        return self.present(self.combine(table.read()) if self.batches_per_slice else table.read())
 
     def drain_into_new_store(self, messages: DataFrame) -> DataFrame:
         """Run over the present backlog with a store in the shared folder, and return the table."""
@@ -76,10 +79,19 @@ class LiveTable:
         return self.read(messages.sparkSession, store)
 
     def _open(self, spark: SparkSession, store: str) -> PartitionedTable:
-        return PartitionedTable(spark, f"{store}/table", self.partition())
+        partition = self.partition()
+        if self.batches_per_slice:
+            partition = F.concat_ws("_", partition, "slice_no")
+        return PartitionedTable(spark, f"{store}/table", partition)
 
-    def _combine_with_stored(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        return self.combine(stored.unionByName(added))
+    def _merge(self, table: PartitionedTable, summaries: DataFrame, batch_id: int) -> None:
+        size = self.batches_per_slice
+        mark = {"slice_no": F.lit(batch_id // size)} if size else {}
+
+        def combine(stored: DataFrame, added: DataFrame) -> DataFrame:
+            return self.combine(stored.unionByName(added)).withColumns(mark)
+
+        table.merge(summaries.withColumns(mark), combine, batch_id)
 
 
 def _check(messages: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """Is data arriving? The periods in which each house reported, and the health of each partition."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.clock import HOUR, epoch_seconds, period_start, utc_day
 from wattmill.operators.periods import merge_periods
 from wattmill.plans.decoding import UNDECODABLE, is_valid, valid_readings
-from wattmill.plans.readings import house_partition
 from wattmill.streaming.live_table import LiveTable
 from wattmill.streaming.runner import stream_messages
 
@@ -16,6 +15,8 @@ MAX_ONLINE_GAP = 1_800
 HEALTH_WINDOW = 600
 MAX_DELAY = HOUR
 
+_PARTS_PER_DAY = 8
+
 
 def _online_periods(checked: DataFrame) -> DataFrame:
     # Readings in a slot as long as the allowed gap share a period, so they combine in the scan.
@@ -29,11 +30,17 @@ def _online_periods(checked: DataFrame) -> DataFrame:
             F.count("*").alias("n_readings"),
         )
     )
-    return _unite_periods(slots)
+    return _unite_within_days(slots)
+
+
+def _unite_within_days(periods: DataFrame) -> DataFrame:
+    """Stored periods stop at midnight, so a batch never reads or rewrites any day but its own."""
+    dated = periods.withColumn("day", utc_day(F.col("period_start")))
+    return merge_periods(dated, ["house_id", "day"], MAX_ONLINE_GAP).drop("day")
 
 
-def _unite_periods(periods: DataFrame) -> DataFrame:
-    return merge_periods(periods, ["house_id"], MAX_ONLINE_GAP)
+def _day_and_houses() -> Column:
+    return F.concat_ws("_", utc_day(F.col("period_start")), F.pmod("house_id", _PARTS_PER_DAY))
 
 
 def _health(checked: DataFrame) -> DataFrame:
@@ -65,8 +72,9 @@ def _add_health(metrics: DataFrame) -> DataFrame:
 ONLINE_PERIODS = LiveTable(
     name="online-periods",
     summarise=_online_periods,
-    combine=_unite_periods,
-    partition=house_partition,
+    combine=_unite_within_days,
+    partition=_day_and_houses,
+    present=lambda periods: merge_periods(periods, ["house_id"], MAX_ONLINE_GAP),
 )
 
 INGEST_HEALTH = LiveTable(
