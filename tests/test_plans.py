@@ -3,12 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from wattmill.catalog import QUERIES
-from wattmill.operators.groups import first_per_group
+from wattmill.functions.records import decode_payload
+from wattmill.jobs.producer import first_lines
+from wattmill.operators import sampling
+from wattmill.operators.groups import first_per_group, head_of_each
 from wattmill.plans.averages import average_of_measure, average_per_plug
 from wattmill.plans.decoding import check_messages, valid_readings
+from wattmill.plans.demand import high_load_shares
 from wattmill.plans.readings import loads
+from wattmill.session import stage
 from wattmill.sources.tables import read_table
 
 
@@ -41,7 +47,8 @@ def test_the_choice_of_property_reaches_the_scan(spark, sample_dir, plan_of):
 def test_a_message_is_decoded_once_and_in_the_jvm(spark, sample_dir, plan_of):
     messages = read_table(spark, sample_dir, "topic_messages")
     plan = plan_of(average_per_plug(valid_readings(check_messages(messages))))
-    assert plan.count("from_json(") == 1 and "Python" not in plan
+    once = plan_of(messages.select(decode_payload(F.col("payload")).alias("record")))
+    assert plan.count("from_json(") == once.count("from_json(") > 0 and "Python" not in plan
     assert nodes(plan, "Exchange") == 1
 
 
@@ -51,6 +58,40 @@ def test_first_rows_are_chosen_before_the_shuffle(spark, sample_dir, plan_of):
     assert "12, Partial" in plan
 
 
+def test_only_the_first_payloads_are_fetched(spark, sample_dir, plan_of):
+    messages = read_table(spark, sample_dir, "topic_messages")
+    plan = plan_of(head_of_each(messages, "partition_id", "msg_offset", 12))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(msg_offset,", plan)
+    assert nodes(plan, "Exchange") == nodes(plan, "Sort") == 0
+
+
+@pytest.mark.parametrize("kept", ["true", "line_no % 3 > 0"], ids=["dense", "with gaps"])
+def test_only_the_first_lines_are_fetched(spark, sample_dir, plan_of, kept):
+    plan = plan_of(first_lines(read_table(spark, sample_dir, "reading_csv_lines").where(kept), 5))
+    assert re.search(r"PushedFilters: .*LessThan(OrEqual)?\(line_no,", plan)
+    assert nodes(plan, "Exchange") == nodes(plan, "Sort") == 0
+
+
+def test_high_load_shares_scan_the_readings_once(spark, odd_dir):
+    readings, seen = read_table(spark, odd_dir, "readings"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert high_load_shares(readings.mapInArrow(count, readings.schema)).collect()
+    assert seen.value == readings.count()
+
+
+def test_a_sample_drops_hopeless_rows_before_its_shuffle(spark, sample_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(sampling, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    QUERIES["plug_reading_sample"](spark, sample_dir)
+    [plan] = plans
+    assert nodes(plan, "Exchange") == 1 and plan.index("<= 140.0") < plan.index(") Exchange")
+
+
 def test_an_export_is_read_back_without_a_shuffle(spark, odd_dir, plan_of):
     assert nodes(plan_of(QUERIES["readings_export_sorted_csv"](spark, odd_dir)), "Exchange") == 0
 

@@ -2,17 +2,22 @@
 
 from datetime import date
 
+import pytest
+
 from tests.compare import assert_same_rows
-from tests.odd_tables import EPOCH
-from wattmill.plans.audits import missing_offsets, reconcile_meters, repeated_documents
+from tests.odd_tables import EPOCH, MIDNIGHT
+from wattmill.plans.audits import missing_offsets, repeated_documents
+from wattmill.plans.correlation import correlate_plugs
 from wattmill.plans.demand import base_loads, peak_contributions
+from wattmill.plans.meters import reconcile_meters
 from wattmill.schemas import LOAD, MESSAGES, READINGS, TABLES, WORK
 from wattmill.sources.tables import local_table
 
 
-def hourly(values, kind=LOAD, plug=0, house=0):
-    """One reading at the start of each hour from the epoch on."""
-    return [(0, n * 3_600, float(value), kind, plug, 0, house) for n, value in enumerate(values)]
+def hourly(values, kind=LOAD, plug=0, house=0, start=MIDNIGHT):
+    """One reading at the start of each hour, except where the value is None."""
+    timed = ((start + n * 3_600, value) for n, value in enumerate(values) if value is not None)
+    return [(0, second, float(value), kind, plug, 0, house) for second, value in timed]
 
 
 def test_gaps_lie_only_between_a_partitions_messages(spark, any_limits):
@@ -30,23 +35,60 @@ def test_only_documents_with_the_very_same_records_are_repeats(spark):
     assert_same_rows(repeated_documents(documents), [("b", "a", 3, 2), ("c", "a", 3, 2)])
 
 
-def test_a_slow_counter_shows_in_the_ratio(spark):
-    # Both plugs draw a kilowatt through the second day, and report no load before it.
+def test_meters_are_compared_over_the_same_intervals(spark):
+    kilowatt, offline = [1_000] * 90, [None] * 72
+    plugs = {
+        "sound": (kilowatt, range(25)),
+        "offline": (kilowatt[:8] + offline + kilowatt[:8], [*range(8), *offline, *range(80, 88)]),
+        "mornings only": (kilowatt, [n if n % 24 <= 6 else None for n in range(72)]),
+        "negative value": (kilowatt, [-500 if n == 9 else n for n in range(25)]),
+        "dip and reset": (kilowatt, [*range(9), 7, *range(10, 20), *range(10)]),
+        "half speed": (kilowatt, [n / 2 for n in range(25)]),
+        "dead load": ([0] * 25, range(25)),
+        "idle": ([0] * 25, [3] * 25),
+        "brief": (kilowatt, range(3)),
+        "no counter": (kilowatt, []),
+        "no load": ([-1], range(25)),
+    }
     rows = [
-        *hourly([1_000] * 49, plug=1)[24:],
-        *hourly(range(48), WORK, plug=1),
-        *hourly([1_000] * 49, plug=2)[24:],
-        *hourly([kwh / 2 for kwh in range(48)], WORK, plug=2),
+        row
+        for plug, (watts, kwh) in enumerate(plugs.values())
+        for row in hourly(watts, plug=plug) + hourly(kwh, WORK, plug)
     ]
-    assert_same_rows(
-        reconcile_meters(local_table(spark, rows, READINGS)),
-        [(0, 0, 1, 1, 24.0, 24.0, 1.0), (0, 0, 2, 1, 12.0, 24.0, 0.5)],
-    )
+    found = sorted(reconcile_meters(local_table(spark, rows, READINGS)).collect())
+    verdicts = [(row.compared_s / 3_600, row.ratio, row.status) for row in found]
+    assert dict(zip(plugs, verdicts, strict=True)) == {
+        "sound": (24, 1, "agrees"),
+        "offline": (14, 1, "agrees"),
+        "mornings only": (18, 1, "agrees"),
+        "negative value": (24, 1, "agrees"),
+        "dip and reset": (23, 1, "agrees"),
+        "half speed": (24, 0.5, "counter_slow"),
+        "dead load": (24, None, "counter_fast"),
+        "idle": (24, None, "idle"),
+        "brief": (2, 1, "too_little_overlap"),
+        "no counter": (0, None, "no_counter"),
+        "no load": (0, None, "no_load"),
+    }
+
+
+def test_plugs_are_correlated_over_their_common_hours(spark):
+    series = [[1, 2, 3, 4], [8, 6, None, 2], [5, 5, 5, None, 9], [None] * 4 + [1]]
+    rows = [row for plug, watts in enumerate(series) for row in hourly(watts, plug=plug)]
+    rows += hourly([1, 2], plug=9, house=1) + hourly([7], start=0) + hourly([7], plug=1, start=0)
+    found = correlate_plugs(local_table(spark, rows, READINGS)).collect()
+    assert {row[2:4]: row[4:] for row in found} == {
+        (0, 1): (3, pytest.approx(-1)),
+        (0, 2): (3, None),
+        (1, 2): (2, None),
+        (2, 3): (1, None),
+    }
 
 
 def test_a_house_that_is_silent_at_the_peak_contributes_nothing(spark):
     rows = [*hourly([10, 60]), *hourly([40, 20], house=1), *hourly([5], house=2)]
-    peak = (date(1970, 1, 1), 3_600, 80.0)
+    rows += hourly([999], house=3, start=0)
+    peak = (date(2024, 3, 10), MIDNIGHT + 3_600, 80.0)
     assert_same_rows(
         peak_contributions(local_table(spark, rows, READINGS)),
         [
@@ -57,6 +99,11 @@ def test_a_house_that_is_silent_at_the_peak_contributes_nothing(spark):
     )
 
 
-def test_base_load_ignores_days_with_few_hours(spark):
+def test_base_load_counts_the_plugs_whose_days_have_too_few_hours(spark):
     rows = [*hourly([2] * 12 + [18] * 12 + [500] * 3), *hourly([6] * 24, plug=1)]
-    assert base_loads(local_table(spark, rows, READINGS)).collect() == [(0, 2, 8.0, 16.0, 0.5)]
+    rows += hourly([9] * 11, plug=2) + hourly([9], house=1) + hourly([9] * 24, WORK, house=2)
+    assert sorted(base_loads(local_table(spark, rows, READINGS)).collect()) == [
+        (0, 2, 1, 8.0, 16.0, 0.5),
+        (1, 0, 1, None, None, None),
+        (2, 0, 1, None, None, None),
+    ]

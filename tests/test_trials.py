@@ -70,7 +70,7 @@ def test_fewer_partitions_were_faster(trials):
 
 
 def test_logged_trials_are_read_back_exactly(spark):
-    times = [12.458649660460651, 7.0, 1e-9, 5e-324, 1.7e308]
+    times = [12.458649660460651, 7.0, 0.0, -0.0, 1e-9, 5e-324, 1.7e308]
     untimed = [None, float("nan"), float("inf"), -1.0]
     rows = [(3, n, 10, 2, seconds) for n, seconds in enumerate(times + untimed, 1)]
     lines = format_trial_logs(local_table(spark, rows, TABLES["trials"]))

@@ -1,19 +1,13 @@
-"""Cross-checks that reveal lost messages, documents saved twice and meters that disagree."""
+"""Cross-checks that reveal lost messages and documents saved twice."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattmill.functions.clock import DAY
 from wattmill.operators.groups import group_limit
 from wattmill.operators.lookups import compute_lookup
-from wattmill.plans.timeline import daily_energy, time_weighted_load
-from wattmill.schemas import JOULES_PER_KWH, PLUG
 from wattmill.session import materialize
 from wattmill.sources.tables import read_raw_table, read_table
 
-# A plug's two measures are compared on days of which its loads cover at least this share.
-MIN_COVERAGE = 0.9
-
 
 def missing_offsets(messages: DataFrame) -> DataFrame:
     """The runs of offsets that a partition lacks between its first and its last message.
@@ -62,23 +56,6 @@ def repeated_documents(documents: DataFrame) -> DataFrame:
     return copies.select("doc_id", "original_id", "n_copies", "n_records")
 
 
-def reconcile_meters(readings: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Per plug: the kWh that its counter shows, beside the kWh that its loads add up to.
-
-    Only days that the loads cover well are compared. A sound plug has a ``ratio`` of counter to
-    load near 1; the ratio is null unless the loads add up to more than nothing.
-    """
-    covered = time_weighted_load(readings).where(F.col("covered_s") >= min_coverage * DAY)
-    days = covered.join(daily_energy(readings), [*PLUG, "day"])
-    plugs = days.groupBy(PLUG).agg(
-        F.count("*").alias("n_days"),
-        F.sum("energy_kwh").alias("counter_kwh"),
-        (F.sum("weighted_load") * DAY / JOULES_PER_KWH).alias("load_kwh"),
-    )
-    ratio = F.when(F.col("load_kwh") > 0, F.col("counter_kwh") / F.col("load_kwh"))
-    return plugs.withColumn("ratio", ratio)
-
-
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where messages are missing from each partition of the topic."""
     return missing_offsets(read_table(spark, data_dir, "topic_messages"))
@@ -87,8 +64,3 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def docs_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading documents that were saved again under a new id, and so weigh twice in averages."""
     return repeated_documents(read_raw_table(spark, data_dir, "reading_docs"))
-
-
-def plug_meter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each plug's work counter agrees with the loads that it reports."""
-    return reconcile_meters(read_table(spark, data_dir, "readings"))

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.clock import hour_of_day, is_weekend, utc_day
+from wattmill.functions.measures import measure_value
 from wattmill.operators.groups import first_per_group
 from wattmill.operators.lookups import compute_lookup
-from wattmill.operators.percentiles import exact_percentiles
-from wattmill.plans.readings import hour_start, hourly_loads, loads
+from wattmill.operators.percentiles import percentiles_of_counts
+from wattmill.plans.readings import has_real_time, hour_start, hourly_loads, loads
 from wattmill.schemas import PLUG
-from wattmill.session import materialize
+from wattmill.session import materialize, stage
 from wattmill.sources.tables import read_table
 
 # Demands this close, in watts, count as equal, so that summation order cannot move a peak.
@@ -39,9 +40,9 @@ def peak_contributions(readings: DataFrame) -> DataFrame:
 
     ``share`` is the house's part of the fleet's peak. ``coincidence`` is that demand relative to
     the house's own peak of the day: near 1, the house peaks when everyone else does. Each ratio is
-    null unless its divisor is positive.
+    null unless its divisor is positive. Unset clocks share no real hour, and are left out.
     """
-    hours = materialize(hourly_demand(readings))
+    hours = materialize(hourly_demand(readings.where(has_real_time())))
     fleet_hours = hours.groupBy("day", "hour_start").agg(F.sum("demand").alias("demand"))
     fleet = _peaks(fleet_hours, ["day"]).withColumnRenamed("peak_demand", "fleet_demand")
     at_peak = F.when(F.col("hour_start") == F.col("peak_hour_start"), F.col("demand"))
@@ -58,22 +59,27 @@ def base_loads(readings: DataFrame, min_hours: int = MIN_HOURS_PER_DAY) -> DataF
     """Per house: the watts that its plugs draw even at their quietest, beside their mean load.
 
     A plug's base load is its lowest hourly mean of a day, but not less than zero, averaged over
-    the days on which it reported in at least ``min_hours`` hours.
+    the days on which it reported in at least ``min_hours`` hours. Every house has a row; its plugs
+    without such a day are counted in ``n_plugs_left_out``.
     """
-    names = ["base_load", "mean_load"]
+    names, is_covered = ["base_load", "mean_load"], F.col("n_hours") >= min_hours
     return (
-        hourly_loads(readings)
+        readings.groupBy(*PLUG, hour_start())
+        .agg(F.avg(measure_value("load", finite_only=True)).alias("mean_load"))
         .groupBy(*PLUG, utc_day(F.col("hour_start")))
         .agg(
-            F.count("*").alias("n_hours"),
+            F.count("mean_load").alias("n_hours"),
             F.greatest(F.min("mean_load"), F.lit(0.0)).alias("base_load"),
             F.avg("mean_load").alias("mean_load"),
         )
-        .where(F.col("n_hours") >= min_hours)
         .groupBy(PLUG)
-        .agg(*(F.avg(name).alias(name) for name in names))
+        .agg(*(F.avg(F.when(is_covered, F.col(name))).alias(name) for name in names))
         .groupBy("house_id")
-        .agg(F.count("*").alias("n_plugs"), *(F.sum(name).alias(name) for name in names))
+        .agg(
+            F.count("base_load").alias("n_plugs"),
+            F.count_if(F.isnull("base_load")).alias("n_plugs_left_out"),
+            *(F.sum(name).alias(name) for name in names),
+        )
         .withColumn("base_share", _share("base_load", "mean_load"))
     )
 
@@ -112,19 +118,23 @@ def heaviest_plugs(readings: DataFrame, n: int = 3) -> DataFrame:
 def high_load_shares(readings: DataFrame) -> DataFrame:
     """Per house and hour, the share of plugs whose exact median load exceeds the fleet's.
 
-    ``fleet_median`` is taken over all loads of all houses in that hour.
+    ``fleet_median`` is taken over all loads of all houses in that hour. A plug's own loads need no
+    sorting: its median is higher if most of them are, and if exactly half are, the two that lie
+    nearest on either side are its middle ones.
     """
-    hourly = loads(readings).select(*PLUG, hour_start(), "value")
-    fleet = exact_percentiles(hourly, ["hour_start"], "value", {"fleet_median": 0.5})
-    plugs = exact_percentiles(hourly, [*PLUG, "hour_start"], "value", {"plug_median": 0.5})
+    counts = stage(loads(readings).groupBy(*PLUG, hour_start(), "value").count())
+    fleet = percentiles_of_counts(counts, ["hour_start"], "value", {"fleet_median": 0.5})
+    value = F.col("value").cast("double")
+    is_above = value > F.col("fleet_median")
+    lead = F.sum(F.when(is_above, F.col("count")).otherwise(-F.col("count")))
+    middle = (F.max(F.when(~is_above, value)) + F.min(F.when(is_above, value))) / 2
+    is_high = (lead > 0) | ((lead == 0) & (middle > F.col("fleet_median")))
     return (
-        plugs.join(compute_lookup(fleet.drop("group_size")).table, "hour_start")
-        .groupBy("house_id", "hour_start")
-        .agg(
-            F.max("fleet_median").alias("fleet_median"),
-            F.count("*").alias("n_plugs"),
-            F.count_if(F.col("plug_median") > F.col("fleet_median")).alias("n_high"),
-        )
+        counts.join(compute_lookup(fleet.drop("group_size")).table, "hour_start")
+        .groupBy(*PLUG, "hour_start", "fleet_median")
+        .agg(is_high.alias("is_high"))
+        .groupBy("house_id", "hour_start", "fleet_median")
+        .agg(F.count("*").alias("n_plugs"), F.count_if("is_high").alias("n_high"))
         .withColumn("share", F.col("n_high") / F.col("n_plugs"))
     )
 

@@ -16,9 +16,11 @@ plugs AS (
     GROUP BY ALL
 )
 SELECT house_id,
-       count(*) AS n_plugs,
+       count(base) AS n_plugs,
+       count(*) - count(base) AS n_plugs_left_out,
        sum(base) AS base_load,
        sum(usual) AS mean_load,
        CASE WHEN sum(usual) > 0 THEN sum(base) / sum(usual) END AS base_share
-FROM plugs
+FROM (SELECT DISTINCT house_id, household_id, plug_id FROM readings)
+LEFT JOIN plugs USING (house_id, household_id, plug_id)
 GROUP BY ALL

@@ -1,4 +1,4 @@
-WITH hours AS ${hourly_demand},
+WITH hours AS (FROM ${hourly_demand} WHERE hour_start >= 946684800),
 fleet_hours AS (SELECT day, hour_start, sum(demand) AS total FROM hours GROUP BY ALL),
 fleet AS (
     SELECT day,

@@ -68,8 +68,9 @@ def finished_trials(trials: DataFrame) -> DataFrame:
 
 def format_trial_logs(trials: DataFrame) -> DataFrame:
     """Each timed trial as the log ``line`` that ``parse_trial_logs`` reads back without loss."""
-    timed = finished_trials(trials).where(F.col("time_elapsed") > 0)
-    line = F.format_string(TRIAL_LINE, *SETTING, "time_elapsed")
+    timed = finished_trials(trials).where(F.col("time_elapsed") >= 0)
+    # A log has no signs, so -0.0 is written as 0.0.
+    line = F.format_string(TRIAL_LINE, *SETTING, F.abs("time_elapsed"))
     return timed.select("run_id", "iteration", line.alias("line"))
 
 
