@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 from tests.faults import stop_before
 from wattmill.jobs import incremental
 from wattmill.jobs.averaging import average_documents, average_strictly
-from wattmill.jobs.results import export_json, read_result_documents
+from wattmill.jobs.results import export_json, export_run, read_result_documents
 from wattmill.jobs.sweep import partitioned_readings, sweep_parallelism
 from wattmill.plans.averages import average_across_sources, average_over_plugs, average_per_plug
 from wattmill.plans.decoding import check_documents, valid_readings
@@ -102,18 +102,58 @@ def test_folding_counts_each_document_once_wherever_it_stops(spark, any_limits,
     def batch(*ids):
         return everything.where(F.col("doc_id").isin(*ids))
 
-    assert incremental.fold_documents(batch("a").union(batch("a")), store) == 1
-    with stop_before(incremental, "publish_once"):
-        incremental.fold_documents(batch("B"), store)
-    with stop_before(versioned, "publish_note"):
-        incremental.fold_documents(batch("a", "big"), store)
-    assert incremental.fold_documents(everything, store) == everything.count() - 2
-    assert incremental.fold_documents(batch("B"), store) == 0
+    def fold(offered):
+        return incremental.FoldedAverages(spark, store).fold(offered)
+
+    assert fold(batch("a").union(batch("a"))) == 1
+    for commit in (1, 2):
+        with stop_before(versioned, "publish_note", commit):
+            fold(batch("a", "B"))
+    assert fold(batch("a", "big")) == 1
+    assert fold(everything) == everything.count() - 2
+    assert fold(batch("a", "B", "big")) == 0
 
     folded = incremental.read_folded_averages(spark, store).drop("n_work", "n_load")
     assert_same_rows(folded, average_per_plug(valid_readings(check_documents(everything))))
 
 
+def test_folds_cost_what_they_bring_and_leave_few_versions(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 1)
+    averages = incremental.FoldedAverages(spark, str(tmp_path))
+    fleet = [["1", "1", "2", "0", "0", "0", str(house)] for house in range(64)]
+    averages.fold(documents(spark, ("fleet", fleet)))
+    files = set(averages.read().inputFiles())
+    for number in range(1, 30):
+        assert averages.fold(documents(spark, (str(number), fleet[:1]), ("fleet", fleet))) == 1
+
+    assert sorted(row.n_work for row in averages.read().collect()) == [1] * 63 + [30]
+    assert len(files) == 8 and len(files - set(averages.read().inputFiles())) == 1
+    for table in ("totals", "seen"):
+        assert len(list(tmp_path.glob(f"{table}/data-*"))) <= versioned.KEPT_VERSIONS + 4
+    assert len(versioned.VersionedTable(spark, f"{tmp_path}/seen").read().inputFiles()) <= 5
+
+
+def test_a_saved_run_is_exported_once_and_replaces_nothing(spark, tmp_path):
+    store, collection = f"{tmp_path}/results", tmp_path / "documents"
+    records = [*RECORDS, ["6", "1", "-inf", "0", "0", "0", "0"]]
+    for run_id, held in (("a", records), ("b", records[3:4]), ("c", [])):
+        average_documents(documents(spark, ("d", held)), store, f"{tmp_path}/bad", run_id)
+    before = set(tmp_path.glob("results/**/*"))
+    for run_id in "aabc":
+        export_run(spark, store, run_id, str(collection), rows_per_piece=2)
+
+    def row(plug, work, load):
+        return {"house_id": 0, "household_id": 0, "plug_id": plug, "work": work, "load": load}
+
+    lines = [line for path in collection.rglob("part-*") for line in path.read_text().splitlines()]
+    assert list(map(json.loads, sorted(lines))) == [
+        {"_id": "a#0", "0": row(0, "-Infinity", 5.0), "1": row(1, None, None)},
+        {"_id": "a#1", "2": row(11, 19.100000381469727, 34.27549820020795)},
+        {"_id": "b#0", "0": row(0, None, 5.0)},
+    ]
+    assert set(tmp_path.glob("results/**/*")) == before
+
+
 def test_json_exports_come_in_ordered_pieces(spark, any_limits, tmp_path):
     averages = local_table(
         spark,

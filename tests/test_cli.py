@@ -73,6 +73,23 @@ def test_from_files_through_documents_to_runs(run, stored):
     assert stored("trials", "num_mappers", "num_reducers") == [(2, 1), (3, 2)]
 
 
+def test_one_bad_element_costs_a_document_only_that_record(run, stored, tmp_path):
+    # The damaged documents are made up.
+    results = [[1, 9, 2, 0, 7, 0, 0], "oops", [2, 9, 6, 1, 7, 0, 0], [3, 9, "1,5 W", 1, 7, 0, 0]]
+    lines = [json.dumps({"_id": "a", "results": results}), "{'_id': 'b', 'results': []}"]
+    (tmp_path / "documents.json").write_text("\n".join(lines))
+    run("average @documents.json @results --run-id first")
+    assert stored("results", "n_readings", "work", "load") == [(2, 2.0, 6.0)]
+    assert stored("results-quarantine", "pos", "record")[:2] == [(-1, lines[1:]), (1, ['"oops"'])]
+
+    assert run("repair @results-quarantine @released") == ["released 1 records"]
+    assert [row["value"] for row in parsed(run("show repaired-readings @released"))] == [1.5]
+    run("export-run @results first @exported")
+    assert parsed(run("show result-documents @exported")) == [AVERAGES | {"idx": 0}]
+    run("import-results @exported @imported")
+    assert stored("imported", "doc_id", "load", "outcome") == [("first#0", 6.0, "accepted")]
+
+
 def test_folding_opens_only_new_files(run, tmp_path, caplog):
     run("load @input.csv @documents --size 3")
     run("fold @documents @folded")
@@ -100,6 +117,9 @@ def test_from_files_through_the_topic(run):
     run("publish @input.csv @topic")
     run("stream plug-averages @topic @live --drain")
     assert parsed(run("show plug-averages @live")) == [AVERAGES | {"n_readings": 3}]
+    assert run("stream console @topic @joined-late --drain --position latest") == []
+    with pytest.raises(SystemExit, match="expected earliest"):
+        run("stream console @topic @nowhere --drain --position 7")
     printed = parsed(run("stream console @topic @printed --drain"))
     assert sorted(",".join(message["record"]) for message in printed) == sorted(CSV.split())
 
@@ -118,7 +138,7 @@ def test_from_files_through_the_topic(run):
 
 
 def test_the_chain_and_a_backfill_from_its_documents(run, stored, empty_dir):
-    assert run("chain @input.csv @work @results") == run("chain @input.csv @work @results")
+    assert run("chain @input.csv @work @results") == run("chain @no-longer-read @work @results")
     assert stored("results", "n_readings", "work", "load") == [(3, 2.0, 6.0)]
     no_readings = table_path(empty_dir, "readings")
     run(f"store-daily {no_readings} @daily")

@@ -10,6 +10,7 @@ from wattmill.jobs.producer import publish_lines
 from wattmill.schemas import FILE_LINES
 from wattmill.sources.tables import local_table
 from wattmill.sources.topic import kafka_address, read_topic, stream_topic
+from wattmill.streaming.runner import subscribe
 
 SERVERS = "a.invalid:9092,b.invalid:9092"
 TOPIC = f"kafka://{SERVERS}/plugs"
@@ -37,6 +38,25 @@ def test_records_become_messages(spark, monkeypatch, reader, read):
     assert read(spark, TOPIC).collect() == [(3, 9, datetime(1970, 1, 1, 0, 1), b"[]")]
 
 
+@pytest.mark.parametrize(
+    ("position", "offsets"),
+    [("earliest", "earliest"), ("latest", "latest"), ({0: 5, 1: 7}, '{"plugs": {"0": 5, "1": 7}}')],
+)
+def test_the_start_position_and_client_options_are_passed_on(
+    spark, configure, monkeypatch, tmp_path, position, offsets
+):
+    asked = {}
+
+    def load(_reader, **options):
+        asked.update(options)
+        return spark.sql("SELECT 0 partition, 0L offset, now() timestamp, X'' value")
+
+    configure("spark.wattmill.kafka.security.protocol", "SSL")
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    subscribe(spark, TOPIC, str(tmp_path), position)
+    assert (asked["startingOffsets"], asked["kafka.security.protocol"]) == (offsets, "SSL")
+
+
 def test_messages_carry_a_key_only_when_their_order_matters(spark, monkeypatch, tmp_path):
     def save(writer, **options):
         assert (options["format"], options["topic"]) == ("kafka", "plugs")

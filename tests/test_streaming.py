@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batches, the order of arrival and the restarts."""
 
 import time
+from dataclasses import replace
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -17,8 +18,9 @@ from wattmill.sources.tables import read_table
 from wattmill.sources.topic import stream_topic
 from wattmill.sql import equivalent_sql
 from wattmill.streaming.alerts import read_alerts, start_alerting
-from wattmill.streaming.averages import HOURLY_AVERAGES, PLUG_AVERAGES
+from wattmill.streaming.averages import HOURLY_AVERAGES, PLUG_AVERAGES, SLIDING_LOAD
 from wattmill.streaming.monitoring import ONLINE_PERIODS
+from wattmill.streaming.runner import subscribe
 
 STATEMENTS = {
     "landing": "topic_land_stream",
@@ -73,8 +75,9 @@ def topic(spark, tmp_path):
     return Topic(spark, tmp_path)
 
 
-def message(offset, timestamp, sent=0.0):
-    return 0, offset, EPOCH + timedelta(seconds=sent), f"[{offset},{timestamp},5,1,0,0,0]".encode()
+def message(offset, timestamp, sent=0.0, house=0, partition=0):
+    payload = f"[{offset},{timestamp},5,1,0,0,{house}]".encode()
+    return partition, offset, EPOCH + timedelta(seconds=sent), payload
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
@@ -145,6 +148,46 @@ def test_late_readings_are_set_aside(spark, topic):
     assert late.select("msg_offset", "value").collect() == [(1, 5.0)]
 
 
+@pytest.mark.parametrize(
+    ("position", "taken"), [("earliest", [4, 6]), ("latest", []), ({0: 5, 3: 9}, [6])]
+)
+def test_the_start_position_counts_only_at_the_first_start(spark, topic, position, taken):
+    def land(position):
+        messages = subscribe(spark, str(topic.folder), topic.store, position)
+        STREAMS["landing"](messages, topic.store, True).awaitTermination()
+        return sorted(row[:2] for row in STORE_READERS["landing"](spark, topic.store).collect())
+
+    topic.deliver([message(4, 0), message(6, 0)])
+    assert (first := land(position)) == [(0, offset) for offset in taken]
+    topic.deliver([message(7, 0), message(2, 0, partition=1)])
+    assert land("latest") == [*first, (0, 7), (1, 2)]
+
+
+@pytest.mark.parametrize("job", ["plug-averages", "latest", "online-periods"])
+def test_a_batch_of_one_message_leaves_most_files_alone(spark, topic, job):
+    topic.deliver([message(n, n % 3 * 86_400, house=n // 3) for n in range(3 * 48)])
+    topic.drain(STREAMS[job])
+    before = set(STORE_READERS[job](spark, topic.store).inputFiles())
+    topic.deliver([message(999, 2 * 86_400 + 60)])
+    topic.drain(STREAMS[job])
+    replaced = before - set(STORE_READERS[job](spark, topic.store).inputFiles())
+    assert len({Path(path).parent for path in replaced}) == 1 and len(replaced) < len(before) / 3
+    assert not any("1970-01-01" in path or "1970-01-02" in path for path in replaced)
+
+
+@pytest.mark.parametrize("table", [HOURLY_AVERAGES, SLIDING_LOAD], ids=lambda table: table.name)
+def test_finished_slices_are_never_rewritten(spark, topic, odd_dir, table):
+    sliced, messages = replace(table, batches_per_slice=1), odd_tables()["topic_messages"]
+    files = []
+    for delivery in (messages[:400], messages[400:]):
+        topic.deliver(delivery)
+        topic.drain(sliced.start)
+        files.append(set(sliced.read(spark, topic.store).inputFiles()))
+    assert files[0] < files[1]
+    statement = equivalent_sql(STATEMENTS[table.name])
+    assert_matches_sql(sliced.read(spark, topic.store), statement, odd_dir)
+
+
 def test_an_endless_stream_keeps_its_table_current(spark, topic):
     def wait_for(periods):
         deadline = time.monotonic() + 120

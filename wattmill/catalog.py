@@ -7,6 +7,7 @@ from wattmill.jobs import (
     consumer,
     exports,
     producer,
+    repair,
     results,
     sweep,
     upsert,
@@ -17,10 +18,12 @@ from wattmill.models import anomalies, forecast, profiles, runtime
 from wattmill.plans import (
     audits,
     averages,
+    correlation,
     demand,
     distribution,
     documents,
     estimates,
+    meters,
     quality,
     timeline,
     trials,
@@ -44,6 +47,7 @@ TOPICS = {
         averaging.docs_strict_run,
         averaging.docs_flatten,
         averaging.docs_rejects,
+        repair.quarantine_repair,
         documents.docs_record_counts,
         documents.docs_head_averages,
     ),
@@ -55,6 +59,8 @@ TOPICS = {
         averages.all_sources_plug_averages,
         results.plug_single_property_averages,
         results.plug_results_json,
+        results.saved_run_export,
+        results.result_docs_import,
         results.results_run_comparison,
     ),
     "Table upkeep": (
@@ -71,7 +77,7 @@ TOPICS = {
         timeline.house_outages,
         audits.topic_offset_gaps,
         audits.docs_duplicates,
-        audits.plug_meter_reconciliation,
+        meters.plug_meter_reconciliation,
     ),
     "House demand": (
         demand.house_daily_peak,
@@ -92,6 +98,7 @@ TOPICS = {
         timeline.plug_active_periods,
         timeline.plug_hourly_filled,
         timeline.work_load_pairs,
+        correlation.household_plug_correlation,
     ),
     "Estimates": (
         estimates.approx_house_load_percentiles,

@@ -34,10 +34,12 @@ PARAMETER_HELP = {
     "n_trials": "how often to time each setting",
     "name": "the query",
     "output": "a folder that does not exist yet",
+    "position": "where a new store starts: earliest, latest or PARTITION:OFFSET,...",
     "quarantine": "the store to which rejected input is appended",
     "readings": "a Parquet table of typed readings",
     "result_store": "the store to which the last trial's averages are appended",
     "rows_per_file": "how many readings make a full file",
+    "run": "the id of a saved run",
     "run_id": "save under this id, which makes the run safe to repeat",
     "settings": "the partition counts to try",
     "size": "how many records make a full document",

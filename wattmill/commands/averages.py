@@ -6,12 +6,18 @@ from pyspark.sql import SparkSession
 
 from wattmill.jobs import averaging, results
 from wattmill.jobs.chain import await_ingest
+from wattmill.jobs.repair import repair_quarantine
 from wattmill.plans.averages import average_per_plug
 from wattmill.plans.documents import cap_records
 from wattmill.schemas import MEASURES
 from wattmill.sinks.console import print_rows
 from wattmill.sinks.runs import list_runs, new_run_id
-from wattmill.sources.documents import open_collection, read_documents, stream_documents
+from wattmill.sources.documents import (
+    open_collection,
+    read_bodies,
+    read_documents,
+    stream_documents,
+)
 from wattmill.sources.tables import read_readings
 from wattmill.streaming.folding import start_folding
 
@@ -70,6 +76,11 @@ def rejects(spark: SparkSession, collection: str, quarantine: str) -> None:
     averaging.quarantine_rejects(read_documents(spark, collection), quarantine)
 
 
+def repair(spark: SparkSession, quarantine: str, store: str) -> None:
+    """Release quarantined records whose only fault is notation to a store of typed readings."""
+    print(f"released {repair_quarantine(spark, quarantine, store).count()} records")
+
+
 def runs(spark: SparkSession, store: str) -> None:
     """List the runs of a result store."""
     print(*list_runs(spark, store), sep="\n")
@@ -85,4 +96,26 @@ def export_json(spark: SparkSession, readings: str, store: str) -> None:
     results.export_json(average_per_plug(read_readings(spark, readings)), store)
 
 
-COMMANDS = [average, fold, average_measure, flatten, rejects, runs, compare, export_json]
+def export_run(spark: SparkSession, store: str, run: str, collection: str) -> None:
+    """Add a saved run to a collection as an index-to-row document, without computing it again."""
+    results.export_run(spark, store, run, collection)
+
+
+def import_results(spark: SparkSession, collection: str, output: str) -> None:
+    """Read index-to-row result documents into typed plug averages and a quarantine."""
+    results.import_result_documents(read_bodies(spark, collection), output)
+
+
+COMMANDS = [
+    average,
+    fold,
+    average_measure,
+    flatten,
+    rejects,
+    repair,
+    runs,
+    compare,
+    export_json,
+    export_run,
+    import_results,
+]

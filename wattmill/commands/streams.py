@@ -1,22 +1,24 @@
 """Commands that run streaming jobs, and show what they and other jobs have stored."""
 
+import re
 from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from wattmill.jobs import incremental, results
+from wattmill.jobs import incremental, repair, results
 from wattmill.jobs.backfill import read_daily_averages
 from wattmill.jobs.upsert import read_stored_readings
 from wattmill.sinks.console import print_rows
 from wattmill.sources.documents import read_documents
 from wattmill.sources.tables import read_readings
-from wattmill.sources.topic import stream_topic
+from wattmill.sources.topic import EARLIEST, LATEST, Position, stream_topic
 from wattmill.streaming import landing
 from wattmill.streaming.alerts import read_alerts, start_alerting
 from wattmill.streaming.averages import HOURLY_AVERAGES, PLUG_AVERAGES, SLIDING_LOAD
 from wattmill.streaming.deduplicate import read_deduplicated, start_deduplicating
 from wattmill.streaming.latest import read_latest, start_latest
 from wattmill.streaming.monitoring import INGEST_HEALTH, ONLINE_PERIODS
+from wattmill.streaming.runner import subscribe
 
 LIVE_TABLES = [PLUG_AVERAGES, HOURLY_AVERAGES, SLIDING_LOAD, ONLINE_PERIODS, INGEST_HEALTH]
 
@@ -39,6 +41,7 @@ STORE_READERS = {
     "readings": read_stored_readings,
     "daily-averages": read_daily_averages,
     "folded-averages": incremental.read_folded_averages,
+    "repaired-readings": repair.read_released,
     "result-documents": results.read_result_documents,
 }
 
@@ -50,12 +53,14 @@ def stream(
     store: str,
     drain: bool = False,
     batch_size: int | None = None,
+    position: str = EARLIEST,
 ) -> None:
     """Run a streaming job without end, or with --drain until the backlog is done.
 
-    Starting it again with the same store resumes where it stopped.
+    Starting it again with the same store resumes where it stopped, whatever --position says.
     """
-    STREAMS[job](stream_topic(spark, topic, batch_size), store, drain).awaitTermination()
+    messages = subscribe(spark, topic, store, _parse_position(position), batch_size)
+    STREAMS[job](messages, store, drain).awaitTermination()
 
 
 def alert(spark: SparkSession, topic: str, history: str, store: str, drain: bool = False) -> None:
@@ -69,4 +74,12 @@ def show(spark: SparkSession, kind: Literal[*STORE_READERS], store: str) -> None
     print_rows(STORE_READERS[kind](spark, store))
 
 
+def _parse_position(text: str) -> Position:
+    if text in (EARLIEST, LATEST):
+        return text
+    if not re.fullmatch(r"\d+:\d+(,\d+:\d+)*", text):
+        raise SystemExit(f"expected {EARLIEST}, {LATEST} or offsets like 0:120,1:95, got {text!r}")
+    return dict(map(int, pair.split(":")) for pair in text.split(","))
+
+
 COMMANDS = [stream, alert, show]

@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from wattmill.files import publish_once
 from wattmill.functions.json_text import json_with_nulls
+from wattmill.jobs.averaging import average_documents
 from wattmill.operators.groups import collect_in_order
 from wattmill.operators.numbering import number_rows
 from wattmill.plans.averages import average_of_measure, average_per_plug
-from wattmill.plans.decoding import check_messages, valid_readings
+from wattmill.plans.decoding import check_messages, is_valid, valid_readings
+from wattmill.plans.result_documents import check_result_documents
 from wattmill.schemas import MEASURES, PLUG
 from wattmill.session import fresh_folder
 from wattmill.sinks.documents import numbered_members
 from wattmill.sinks.runs import SavedRun, new_run_id, read_run, run_folder, save_run
+from wattmill.sinks.tables import ACCEPTED, outcome, write_table
+from wattmill.sources.documents import read_bodies
 from wattmill.sources.tables import read_raw_table, read_table
-from wattmill.sources.text import read_lines
 
 ROWS_PER_PIECE = 10_000
 
-_RESULT_ROW = "house_id bigint, household_id bigint, plug_id bigint, work double, load double"
+_RESULT_ROW = [*PLUG, *MEASURES]
 
 
 def save_measure_averages(readings: DataFrame, measure: str, store: str) -> SavedRun:
@@ -47,16 +50,44 @@ def export_json(averages: DataFrame, store: str, rows_per_piece: int = ROWS_PER_
     return numbered
 
 
+def export_run(
+    spark: SparkSession,
+    store: str,
+    run_id: str,
+    collection: str,
+    rows_per_piece: int = ROWS_PER_PIECE,
+) -> None:
+    """Add a saved run to a collection as an index-to-row document, unless it is already there.
+
+    The document comes in pieces of ``rows_per_piece`` rows, whose numbers run on from one piece to
+    the next. A piece's _id is the run's id, ``#`` and its number. A missing collection is created.
+    """
+    numbered = number_rows(read_run(spark, store, run_id).select(_RESULT_ROW), PLUG, "idx")
+    members = numbered_members("idx", json_with_nulls(F.struct(_RESULT_ROW))).alias("members")
+    pieces = numbered.groupBy(F.expr(f"idx div {rows_per_piece}").alias("piece")).agg(members)
+    bodies = pieces.select(F.format_string('{"_id":"%s#%d",%s}', F.lit(run_id), "piece", "members"))
+    publish_once(spark, run_folder(collection, run_id), bodies.write.text)
+
+
 def read_result_documents(spark: SparkSession, path: str) -> DataFrame:
     """The ``idx`` and typed row of every entry of the index-to-row documents under ``path``.
 
-    Members that are not numbered, such as the _id that a document database adds, are skipped.
+    Anything invalid is an error; ``import_result_documents`` sets it aside instead.
+    """
+    checked = check_result_documents(read_bodies(spark, path))
+    complaint = F.raise_error(F.concat(F.lit("invalid result: "), F.substring("text", 1, 200)))
+    return checked.where(F.when(is_valid(), True).otherwise(complaint)).select("idx", *_RESULT_ROW)
+
+
+def import_result_documents(documents: DataFrame, output: str) -> DataFrame:
+    """Write the valid entries of each ``body`` as typed plug averages, and return those.
+
+    They lie in ``output/outcome=accepted``. Unreadable bodies and invalid entries lie in
+    ``output/outcome=quarantined``, with their text and the reason.
     """
-    members = F.from_json("line", "map<string, string>", {"mode": "FAILFAST"})
-    entries = read_lines(spark, path).select(F.explode(members).alias("name", "text"))
-    numbered = entries.select(F.col("name").try_cast("bigint").alias("idx"), "text").dropna()
-    row = F.from_json("text", _RESULT_ROW, {"mode": "FAILFAST"})
-    return numbered.withColumn("row", row).select("idx", "row.*")
+    checked = check_result_documents(documents)
+    stored = write_table(checked.select("*", outcome(is_valid())), output, "outcome")
+    return stored.where(F.col("outcome") == ACCEPTED).drop("reason", "bad_field", "text", "outcome")
 
 
 def compare_runs(spark: SparkSession, store: str, before: str, after: str) -> DataFrame:
@@ -95,6 +126,22 @@ def plug_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_json(averages, fresh_folder(spark, "result-documents"))
 
 
+def saved_run_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a run of the averaging job, export it as a result document, and read that back."""
+    folder = fresh_folder(spark, "run-export")
+    store, collection = f"{folder}/results", f"{folder}/documents"
+    documents = read_raw_table(spark, data_dir, "reading_docs")
+    saved = average_documents(documents, store, f"{folder}/quarantine")
+    export_run(spark, store, saved.run_id, collection)
+    return read_result_documents(spark, collection)
+
+
+def result_docs_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored result documents into a new typed table, with a quarantine for the rest."""
+    documents = read_raw_table(spark, data_dir, "result_docs")
+    return import_result_documents(documents, fresh_folder(spark, "imported-results"))
+
+
 def results_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one run over the reading table and one over the topic, and compare the two."""
     store = fresh_folder(spark, "plug-averages")

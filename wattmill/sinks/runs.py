@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmill.files import matching_names, publish_once
+from wattmill.files import exists, matching_names, publish_once
 
 
 class SavedRun(NamedTuple):
@@ -49,3 +49,9 @@ def list_runs(spark: SparkSession, store: str) -> list[str]:
 def read_run(spark: SparkSession, store: str, run_id: str) -> DataFrame:
     """The rows of one run."""
     return spark.read.parquet(run_folder(store, run_id))
+
+
+def read_all_runs(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """The rows of every run together; none if there is no such store."""
+    paths = [store] if exists(spark, store) else []
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
