@@ -32,12 +32,14 @@ def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    features: SparseRows, n_features: int, grades: np.ndarray, n_grades: int, penalty: float
+    features: SparseRows, grades: np.ndarray, n_grades: int, penalties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of greatest likelihood, less ``penalty`` times the weights' sum.
+    """The weights and thresholds of greatest likelihood, where a weight w costs penalty × (w + w²).
 
-    Weights are fitted as squares, so none is negative, and the penalty makes most of them vanish.
+    Weights are fitted as squares, so none is negative. The cost makes most of them vanish, and
+    shares the rest out among features that tell the same.
     """
+    n_features = len(penalties)
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         roots, spacing = point[:n_features], point[n_features:]
@@ -57,11 +59,10 @@ def fit_ordinal(
         by_threshold = np.bincount(grades, by_above, n_grades)[:-1]
         by_threshold += np.bincount(grades, by_below, n_grades)[1:]
         by_spacing = np.cumsum(by_threshold[::-1])[::-1] * [1, *_sigmoid(spacing[1:])]
+        by_root = 2 * roots * (by_weight + penalties * (1 + 2 * roots**2))
         return (
-            loss + penalty * roots @ roots + _THRESHOLD_RIDGE * spacing @ spacing,
-            np.concatenate(
-                [2 * roots * (by_weight + penalty), by_spacing + 2 * _THRESHOLD_RIDGE * spacing]
-            ),
+            loss + penalties @ (roots**2 + roots**4) + _THRESHOLD_RIDGE * spacing @ spacing,
+            np.concatenate([by_root, by_spacing + 2 * _THRESHOLD_RIDGE * spacing]),
         )
 
     start = np.concatenate([np.full(n_features, 0.1), np.ones(n_grades - 1)])

@@ -30,8 +30,9 @@ from wattmill.llm.words import is_space_or_punctuation, split_words
 _PORTION_BYTES = 2 << 20
 _STEM_CHARS = 5
 _MAX_TERM_CHARS = 64
-# A term is worth fitting if it leans to the higher grades by this many standard errors.
-_MIN_TREND = 2.0
+# In standard errors: how far a term must lean to the higher grades to be fitted, and to be sure.
+_MIN_LEANING = 3.0
+_SURE_LEANING = 16.0
 _NEGLIGIBLE_WEIGHT = 0.01
 
 
@@ -50,7 +51,7 @@ def fit_severity_model(
     top_grades: int = 1,
     max_per_grade: int = 10_000,
     max_terms: int = 10_000,
-    penalty: float = 0.3,
+    penalty: float = 2.0,
 ) -> SeverityModel:
     """Learn from ``labels``, which gives some ``doc_id`` a grade from 0 (harmless) upwards.
 
@@ -64,26 +65,27 @@ def fit_severity_model(
     graded = labels.where(F.col(label).cast("int") >= 0)
     sample = labelled_sample(docs, graded, label, max_per_grade)
     sample = sample.withColumn("text", F.make_valid_utf8("text"))
-    n_texts, mean, variance = sample.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
-    if not variance:
+    sizes = dict(sample.groupBy("label").count().collect())
+    if len(sizes) < 2:
         return SeverityModel({}, (math.inf,))
 
-    terms = _telling_terms(sample, n_texts, mean, variance, max_terms)
-    features, grades = _collect_features(sample, terms)
-    top = int(grades.max())
-    weights, thresholds = fit_ordinal(features, len(terms), grades, top + 1, penalty)
+    terms, leanings = _telling_terms(sample, sizes, max_terms)
+    # Chance makes many rare terms lean a little, so weight comes dearer where evidence is thin.
+    penalties = penalty / np.minimum(leanings, _SURE_LEANING) ** 2
+    (features, grades), top = _collect_features(sample, terms), max(sizes)
+    weights, thresholds = fit_ordinal(features, grades, top + 1, penalties)
     if top_grades > 1:
         scores = features.scores(weights)
         cuts = np.quantile(scores[grades == top], np.arange(1, top_grades) / top_grades)
         grades = np.where(grades == top, top + np.searchsorted(cuts, scores), grades)
-        weights, thresholds = fit_ordinal(features, len(terms), grades, top + top_grades, penalty)
+        weights, thresholds = fit_ordinal(features, grades, top + top_grades, penalties)
     weighted = zip(terms, weights.tolist())
     kept = {term: weight for term, weight in weighted if weight > _NEGLIGIBLE_WEIGHT}
     return SeverityModel(kept, tuple(thresholds.tolist()))
 
 
 def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Add each text's ``expected_severity``, its median ``grade``, and ``toxic`` if that is above 0.
+    """Add each text's ``expected_severity``, its median ``grade``, and ``toxic`` if that is not 0.
 
     A null or empty text has no terms and so the least severity; a long one is read whole. Each row
     is graded on its own, so ids may be null or tied and repeated rows all come back. Other columns
@@ -118,25 +120,29 @@ def _chances_above(model: SeverityModel) -> Column:
 
 
 def _telling_terms(
-    sample: DataFrame, n_texts: int, mean: float, variance: float, max_terms: int
-) -> list[str]:
-    """The terms with the highest Cochran-Armitage statistic for a trend towards high grades."""
-    counted = sample.mapInArrow(_count_terms, "term string, n_texts bigint, grade_sum double")
-    n_holding, grade_sum = F.sum("n_texts"), F.sum("grade_sum")
-    spread = F.sqrt(variance * n_holding * (1 - n_holding / n_texts))
-    trend = F.try_divide(grade_sum - n_holding * mean, spread).alias("trend")
-    trends = counted.where(F.length("term") <= _MAX_TERM_CHARS).groupBy("term").agg(trend)
-    telling = trends.where(F.col("trend") >= _MIN_TREND).orderBy(F.desc("trend"), "term")
-    return [row.term for row in telling.limit(max_terms).collect()]
+    sample: DataFrame, sizes: dict[int, int], max_terms: int
+) -> tuple[list[str], np.ndarray]:
+    """The terms that lean furthest away from the lowest grade, and by how many standard errors."""
+    n_texts, lowest = sum(sizes.values()), min(sizes)
+    share = 1 - sizes[lowest] / n_texts
+    marked = sample.select("text", (F.col("label") > lowest).alias("is_higher"))
+    counted = marked.mapInArrow(_count_terms, "term string, n_holding bigint, n_higher bigint")
+    n_holding = F.sum("n_holding")
+    spread = F.sqrt(share * (1 - share) * n_holding * (1 - n_holding / n_texts))
+    leaning = F.try_divide(F.sum("n_higher") - n_holding * share, spread).alias("leaning")
+    terms = counted.where(F.length("term") <= _MAX_TERM_CHARS).groupBy("term").agg(leaning)
+    telling = terms.where(F.col("leaning") >= _MIN_LEANING).orderBy(F.desc("leaning"), "term")
+    chosen = telling.limit(max_terms).collect()
+    return [row.term for row in chosen], np.array([row.leaning for row in chosen])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _PORTION_BYTES):
         texts, codes, terms = _terms(batch["text"])
         texts, codes = _distinct_pairs(np.tile(texts, len(codes)), np.concatenate(codes))
-        grade_sums = np.bincount(codes, batch["label"].to_numpy()[texts]).astype(float)
-        columns = [terms.cast(pa.string()), np.bincount(codes), grade_sums]
-        yield pa.record_batch(columns, ["term", "n_texts", "grade_sum"])
+        is_higher = batch["is_higher"].to_numpy(zero_copy_only=False)[texts]
+        counts = [np.bincount(held, minlength=len(terms)) for held in (codes, codes[is_higher])]
+        yield pa.record_batch([terms.cast(pa.string()), *counts], ["term", "n_holding", "n_higher"])
 
 
 def _collect_features(sample: DataFrame, terms: list[str]) -> tuple[SparseRows, np.ndarray]:
