@@ -101,11 +101,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: i
     return store(one_each.select("text", "label").distinct())
 
 
-def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once per row even where a lambda refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _unused_name(rows: DataFrame, name: str) -> str:
     taken = {column.lower() for column in rows.columns}
     name = f"_{name}"

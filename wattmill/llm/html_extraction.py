@@ -114,7 +114,8 @@ def important_nodes(
     chars, link_chars = Counter(), Counter()
     for node, text, link_share in page.blocks:
         chars[node] += len(text)
-        link_chars[node] += len(text) * link_share
+        if not (trust_markup and node.in_article):
+            link_chars[node] += len(text) * link_share
     furniture = _furniture(page, chars) if trust_markup else set()
     chars = Counter({node: count for node, count in chars.items() if node not in furniture})
     if not chars:

@@ -13,15 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from wattmill.functions.arrays import evaluated_once
 from wattmill.llm.arrays import run_starts
-from wattmill.llm.corpus import (
-    KEY_TYPE,
-    document_key,
-    evaluated_once,
-    keyed_texts,
-    text_or_empty,
-    with_findings,
-)
+from wattmill.llm.corpus import KEY_TYPE, document_key, keyed_texts, text_or_empty, with_findings
 from wattmill.llm.runtime import prepare_workers, store
 
 # A line's 128-bit hash is held as two integers, which sort faster than bytes.

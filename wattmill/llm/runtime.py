@@ -9,7 +9,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.files import hadoop_path
-from wattmill.session import fresh_folder, stage
+from wattmill.session import changed_settings, fresh_folder, stage
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STORING_SETTINGS = {
@@ -36,15 +36,8 @@ def store(rows: DataFrame) -> DataFrame:
 
     Nothing can need the shuffles behind them again, so Spark is told to free those at once.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STORING_SETTINGS}
-    try:
-        for name, value in _STORING_SETTINGS.items():
-            settings.set(name, value)
+    with changed_settings(rows.sparkSession, _STORING_SETTINGS):
         return stage(rows)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
 
 
 def _write_archive(spark: SparkSession, package: Path) -> str:

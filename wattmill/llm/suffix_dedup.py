@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.functions.arrays import evaluated_once
 from wattmill.llm.arrays import (
     flat_bytes,
     portions,
@@ -23,14 +24,7 @@ from wattmill.llm.arrays import (
     small_batches,
     whole_groups,
 )
-from wattmill.llm.corpus import (
-    KEY_TYPE,
-    document_key,
-    evaluated_once,
-    keyed_texts,
-    text_or_empty,
-    with_findings,
-)
+from wattmill.llm.corpus import KEY_TYPE, document_key, keyed_texts, text_or_empty, with_findings
 from wattmill.llm.runtime import prepare_workers, store
 from wattmill.llm.suffixes import anchor_width, equal_suffixes, find_stretches
 from wattmill.operators.lookups import measure_lookup
