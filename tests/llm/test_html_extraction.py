@@ -78,6 +78,12 @@ def test_a_single_page_is_judged_by_its_markup(html, text):
     assert " ".join(block.text for block in page.blocks if block.node in kept) == text
 
 
+def test_an_article_stays_even_if_every_page_repeats_it(spark):
+    rows = [(n, "https://a.test/", f"<article>Same</article><p>{'abc'[n]}") for n in range(3)]
+    found = extract_main_text(pages(spark, rows)).select("text")
+    assert_same_rows(found, [("Same a",), ("Same b",), ("Same c",)])
+
+
 def test_odd_rows(spark):
     long_text = prose(Random(19), 200_000)
     cases = [

@@ -138,8 +138,12 @@ def important_nodes(
             weight[node.parent] += weight[node]
             mass[node.parent] += weight[node] * branch[node]
 
-    # However much template surrounds it, the way to the weightiest content stays open.
     threshold = min_importance * max(own.values())
+    for node in own:
+        # An article's own text stays even where most of the site's pages are copies of it.
+        if trust_markup and node.in_article and not node.parent.in_article:
+            own[node] = branch[node] = 1
+    # However much template surrounds it, the way to the weightiest content stays open.
     node = max((node for node in own if own[node] >= threshold), key=lambda n: own[n] * chars[n])
     while node:
         branch[node], node = math.inf, node.parent
