@@ -17,8 +17,8 @@ from wattmill.llm.suffix_dedup import remove_repeated_passages
 from wattmill.llm.tables import read_documents
 from wattmill.llm.toxicity import drop_toxic
 
-# Fifty words take more bytes than this, unless they average under three letters.
-MIN_PASSAGE_BYTES = 200
+# Over fifty words take more bytes than this, unless they average under four letters.
+MIN_PASSAGE_BYTES = 250
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
