@@ -107,21 +107,35 @@ def _sign(batches: Iterator[pa.RecordBatch], n: int, banding: Banding) -> Iterat
         )
 
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``buckets`` that it shares, and the largest as its ``home``."""
+    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("group_size"))
+    shared = store(sizes.where("group_size > 1"))
+    sharing = salted_join(entries, shared, ["bucket"], "node", sizes=shared)
+    home = F.max(F.struct("group_size", "bucket")).alias("home")
+    return store(sharing.groupBy("node").agg(home, F.collect_list("bucket").alias("buckets")))
+
+
 def _assign_blocks(nodes: DataFrame, block_size: int) -> DataFrame:
-    """Each ``node`` with the ``buckets`` it shares, and its ``block``: a part of the largest."""
+    """Each ``node`` that shares ``buckets``, with its ``block``.
+
+    A node moves to the largest home of any node that it shares a bucket with. A family of near
+    copies thus ends up in one home, which is cut into full blocks; few blocks make few tiles.
+    """
+    sharing = _shared_buckets(nodes)
+    entries = sharing.select("node", "home", F.explode("buckets").alias("bucket"))
+    largest = F.max("home").alias("home")
+    offers = entries.groupBy("bucket").agg(largest)
+    offered = salted_join(entries.drop("home"), offers, ["bucket"], "node")
+    moved = offered.groupBy("node").agg(largest)
+
     places = F.ceil(F.col("n_grams") / _GRAMS_PER_PLACE).alias("places")
-    entries = nodes.select("node", places, F.explode("bands").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(
-        F.count("*").alias("group_size"), F.sum("places").alias("places")
-    )
-    shared = store(sizes.where("group_size > 1"))
-    sharing = salted_join(entries.drop("places"), shared, ["bucket"], "node", sizes=shared)
-    homes = sharing.groupBy("node").agg(
-        F.max(F.struct("places", "bucket")).alias("home"), F.collect_list("bucket").alias("buckets")
-    )
-    part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("home.places") / block_size))
-    block = F.xxhash64("home.bucket", part).alias("block")
-    return store(homes.join(nodes, "node").select("node", "buckets", block))
+    described = sharing.drop("home").join(nodes.select("node", "set_id", places), "node")
+    settled = store(described.join(moved, "node"))
+    homes = settled.groupBy("home").agg(F.ceil(F.sum("places") / block_size).alias("n_blocks"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "n_blocks")).alias("block")
+    return store(salted_join(settled, homes, ["home"], "node").select("node", "buckets", block))
 
 
 def _partner_blocks(blocks: DataFrame) -> DataFrame:
