@@ -87,7 +87,8 @@ def _classify(
 
     candidates = _partner_blocks(_assign_blocks(nodes, block_size))
     named = candidates.join(nodes.select("node", "doc", "group_size"), "node")
-    links = store(_verify(texts.join(named.hint("shuffle_hash"), "doc"), n, threshold))
+    fetched = texts.join(named.hint("shuffle_hash"), "doc").drop("doc").dropDuplicates(["node"])
+    links = store(_verify(fetched, n, threshold))
 
     members = signed.select("doc", "set_id")
     return salted_join(members, _describe_nodes(nodes, links), ["set_id"], "doc", sizes=nodes)
