@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -14,6 +15,11 @@ from wattmill.streaming.runner import BATCH_INTERVAL_SETTING
 # Its clocks change on 10 March 2024, which must not show in any result.
 TIME_ZONE = "America/Los_Angeles"
 
+JAVA_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=1g", "-XX:+UseParallelGC"]
+if sys.platform == "linux":
+    # Hadoop starts a process for every file that it creates.
+    JAVA_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
+
 
 @pytest.fixture(scope="session")
 def session(tmp_path_factory) -> Iterator[SparkSession]:
@@ -22,9 +28,10 @@ def session(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*, 2]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs gain nothing from large pages or from optimised machine code.
+            # Thousands of tiny jobs gain nothing from large pages, optimised code or checksums.
             "spark.buffer.pageSize": "2m",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": TIME_ZONE,
             "spark.sql.shuffle.partitions": "8",
@@ -87,7 +94,7 @@ def any_dir(request) -> str:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01")
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data folders")
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -27,9 +27,14 @@ def read_numbered_lines(spark: SparkSession, path: str, cap: int | None = None)
         F.monotonically_increasing_id().alias("scan_no"),
         F.col("value").alias("line"),
     )
+    if cap is None:
+        return _numbered(stage(scanned))
     # The files are scanned twice, and must be split alike even if executors come or go meanwhile.
     n_splits = spark.conf.get(_MIN_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
     with changed_settings(spark, {_MIN_SPLITS_SETTING: n_splits}):
-        rows = number_consecutive_blocks(scanned, ["file_name"], "split_start", "scan_no", "at")
-        lines = rows.select("file_name", F.col("at").alias("line_no"), "line")
-        return stage(lines if cap is None else lines.where(F.col("line_no") < cap))
+        return stage(_numbered(scanned).where(F.col("line_no") < cap))
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
+    lines = number_consecutive_blocks(scanned, ["file_name"], "split_start", "scan_no", "line_no")
+    return lines.select("file_name", "line_no", "line")
