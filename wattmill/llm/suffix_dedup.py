@@ -38,7 +38,7 @@ _FAN_OUT = 7
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 400, max_bucket: int = 1024
+    docs: DataFrame, min_bytes: int = 400, max_bucket: int = 256
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes which also starts elsewhere.
 
@@ -66,7 +66,7 @@ def remove_repeated_passages(
     return with_findings(docs, document_key(), repeated_spans(docs, min_bytes, max_bucket), cut)
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = 400, max_bucket: int = 1024) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_bytes: int = 400, max_bucket: int = 256) -> DataFrame:
     """The key ``doc`` and the longest repeated ``spans`` of every document that has any."""
     if min_bytes < 1 or max_bucket < 1:
         raise ValueError("min_bytes and max_bucket must be positive")
