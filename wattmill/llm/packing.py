@@ -82,7 +82,10 @@ def pack_documents(
         F.col("doc.id").alias("doc_id"),
         F.make_valid_utf8("text").alias("text"),
     )
-    packed = dealt.groupBy("lot").applyInArrow(
+    # Lots are few and equally heavy, so taking turns evens out the tasks better than a hash.
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots = dealt.repartitionById(n_tasks, "lot").groupBy("lot")
+    packed = lots.applyInArrow(
         pack_lot,
         "doc_id bigint, doc_tokens bigint, start bigint, length bigint, ids array<int>, "
         "sequence_id bigint, offset bigint",
@@ -140,4 +143,4 @@ def _lot(texts: DataFrame, lot_bytes: int) -> Column:
     heavy = weights.where((F.col("copies") > 1) & (F.col("weight") > lot_bytes))
     heaviest = heavy.orderBy(F.desc("weight")).limit(_MAX_HEAVY_ROWS).collect()
     salt = F.when(key.isin([row.key for row in heaviest]), F.spark_partition_id())
-    return F.pmod(F.xxhash64(key, salt), F.lit(n_lots))
+    return F.pmod(F.xxhash64(key, salt), F.lit(n_lots)).cast("int")
