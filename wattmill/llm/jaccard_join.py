@@ -38,7 +38,7 @@ def jaccard_classes(
     n: int = 5,
     threshold: float = 0.8,
     recall: float = 0.9999,
-    block_size: int = 256,
+    block_size: int = 128,
 ) -> DataFrame:
     """Give every row its ``doc_id``, ``class_id``, ``class_size`` and ``n_links``.
 
@@ -62,7 +62,7 @@ def drop_near_duplicates(
     n: int = 5,
     threshold: float = 0.8,
     recall: float = 0.9999,
-    block_size: int = 256,
+    block_size: int = 128,
 ) -> DataFrame:
     """Of each of the ``jaccard_classes``, the row with the smallest id, with all its columns."""
     classes = _classify(docs, n, threshold, recall, block_size)
