@@ -137,8 +137,7 @@ def _reusable_chunks(
     chunks = store(texts.mapInArrow(cut, f"doc {KEY_TYPE}, start int, end int, chunk binary"))
     sizes = chunks.groupBy("chunk").agg(F.count("*").alias("group_size"))
     shared = store(sizes.where("group_size > 1"))
-    uses = salted_join(chunks, shared, ["chunk"], "doc", "left_semi", sizes=shared)
-    uses = store(uses.distinct())
+    uses = store(salted_join(chunks, shared, ["chunk"], "doc", "left_semi", sizes=shared))
 
     first_uses = uses.groupBy("chunk").agg(F.min(F.struct("doc", "start", "end")).alias("use"))
     orders = first_uses.groupBy("use.doc").agg(
@@ -147,12 +146,12 @@ def _reusable_chunks(
     holders = texts.withColumn("text", compressed(F.col("text")))
     holders = holders.join(orders.hint("shuffle_hash"), "doc")
     encode = partial(_encode_chunks, tokenizer=tokenizer)
-    encoded = store(holders.mapInArrow(encode, "chunk binary, ids array<int>"))
-
+    encoded = holders.mapInArrow(encode, "chunk binary, ids array<int>")
     # A repeated row has encoded its chunks once for each of its copies.
-    encoded = encoded.dropDuplicates(["chunk"])
+    encoded = store(encoded.dropDuplicates(["chunk"]))
+
     handed_out = salted_join(uses, encoded, ["chunk"], "doc", sizes=shared)
-    listed = F.sort_array(F.collect_list(F.struct("start", "end", "ids")))
+    listed = F.sort_array(F.collect_set(F.struct("start", "end", "ids")))
     return handed_out.groupBy("doc").agg(listed.alias("chunks"))
 
 
