@@ -12,6 +12,7 @@ from wattmill.llm.corpus import labelled_sample, text_or_empty, with_derived
 from wattmill.llm.crf import ChainModel, fit_chain
 from wattmill.llm.line_features import FEATURES, measure_lines
 from wattmill.llm.runtime import prepare_workers
+from wattmill.operators.lookups import compute_lookup
 
 _PORTION_BYTES = 256 << 10
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -108,7 +109,8 @@ def weak_line_labels(
     placed = sample.select("example", "label", F.posexplode(hashes).alias("place", "line"))
     flag = ((F.col("label") > 0) & F.col("count").isNull()).alias("flag")
     flags = F.sort_array(F.collect_list(F.struct("place", flag)))["flag"].alias("is_content")
-    flagged = placed.join(notices, "line", "left").groupBy("example").agg(flags)
+    sampled_notices = compute_lookup(notices.join(placed.select("line").distinct(), "line"))
+    flagged = placed.join(sampled_notices.table, "line", "left").groupBy("example").agg(flags)
     return sample.join(flagged, "example").select("text", "is_content")
 
 
