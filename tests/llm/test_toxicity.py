@@ -52,6 +52,16 @@ def test_four_grades_are_learned_and_ordered(spark):
         assert row.expected_severity == pytest.approx(row.grade, abs=0.25)
 
 
+def test_an_insistent_word_is_told_from_a_stray_one(spark):
+    random, remarks = Random(21), ["", "Gronked.", "Gronkish gronker!"]
+    docs = documents(spark, [(n, f"{prose(random, 30)} {remarks[n % 3]}") for n in range(240)])
+    model = fit_severity_model(docs, labels(spark, [(n, int(n % 3 == 2)) for n in range(180)]))
+    unseen = [(1, "Gronks."), (2, "Gronks gronking."), (3, "gronks " * 1_000)]
+    graded = grade_severity(documents(spark, unseen), model)
+    severity = dict(graded.select("doc_id", "expected_severity").collect())
+    assert "gronk*+" in model.weights and severity[1] < severity[2] == severity[3]
+
+
 def test_held_out_sample_documents_are_graded_right(spark, data_root):
     docs, known = (read(spark, f"{data_root}/sf0.1") for read in (read_documents, read_labels))
     model = fit_severity_model(docs, known.where("doc_id % 4 > 0"), "toxic", top_grades=2)
@@ -59,7 +69,7 @@ def test_held_out_sample_documents_are_graded_right(spark, data_root):
     graded = grade_severity(docs.join(held_out, "doc_id"), model)
     flagged = dict(graded.groupBy("truth").agg(F.avg(F.col("toxic").cast("int"))).collect())
     # These few labels hardly show the offensive words of the sample's rarer languages.
-    assert len(model.thresholds) == 2 and flagged[0] < 0.005 and flagged[1] > 0.8
+    assert len(model.thresholds) == 2 and flagged[0] < 0.005 and flagged[1] > 0.85
 
 
 def test_the_training_sample_is_bounded_for_each_grade(spark):

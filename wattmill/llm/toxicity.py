@@ -1,7 +1,8 @@
 """Grade how toxic documents are, with an ordinal regression on the words that they hold.
 
-A text's terms are its lower-cased words and their stems. A term can only raise a text's severity,
-so abuse cannot be hidden by surrounding it with harmless prose.
+A text's terms are its lower-cased words and their stems. The second and the third use of each are
+terms of their own, which tells a stray word from an insistent one. A term can only raise a text's
+severity, so abuse cannot be hidden by surrounding it with harmless prose.
 """
 
 import math
@@ -29,16 +30,20 @@ from wattmill.llm.words import is_space_or_punctuation, split_words
 
 _PORTION_BYTES = 2 << 20
 _STEM_CHARS = 5
+_USE_MARKS = ("", "+", "++")
 _MAX_TERM_CHARS = 64
 # In standard errors: how far a term must lean to the higher grades to be fitted, and to be sure.
-_MIN_LEANING = 3.0
+_MIN_LEANING = 4.0
 _SURE_LEANING = 16.0
 _NEGLIGIBLE_WEIGHT = 0.01
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The ``weights`` of terms, and the ascending ``thresholds`` between grades. Stems end in *."""
+    """The ``weights`` of terms, and the ascending ``thresholds`` between grades.
+
+    A stem ends in *. The second use of a word or stem is marked with +, and the third with ++.
+    """
 
     weights: dict[str, float]
     thresholds: tuple[float, ...]
@@ -138,11 +143,18 @@ def _telling_terms(
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _PORTION_BYTES):
-        texts, codes, terms = _terms(batch["text"])
-        texts, codes = _distinct_pairs(np.tile(texts, len(codes)), np.concatenate(codes))
+        texts, codes, forms = _words_and_stems(batch["text"])
+        texts, uses = _number_uses(np.tile(texts, len(codes)), np.concatenate(codes))
         is_higher = batch["is_higher"].to_numpy(zero_copy_only=False)[texts]
-        counts = [np.bincount(held, minlength=len(terms)) for held in (codes, codes[is_higher])]
-        yield pa.record_batch([terms.cast(pa.string()), *counts], ["term", "n_holding", "n_higher"])
+        n_holding = np.bincount(uses)
+        n_higher = np.bincount(uses[is_higher], minlength=len(n_holding))
+        seen = np.flatnonzero(n_holding)
+        form, mark = np.divmod(seen, len(_USE_MARKS))
+        parts = forms.take(form).cast(pa.string()), pa.array(_USE_MARKS).take(mark)
+        terms = pc.binary_join_element_wise(*parts, "")
+        yield pa.record_batch(
+            {"term": terms, "n_holding": n_holding[seen], "n_higher": n_higher[seen]}
+        )
 
 
 def _collect_features(sample: DataFrame, terms: list[str]) -> tuple[SparseRows, np.ndarray]:
@@ -161,19 +173,25 @@ def _collect_features(sample: DataFrame, terms: list[str]) -> tuple[SparseRows,
 
 def _find_terms(texts: pa.Array, wanted: list[str]) -> SparseRows:
     """Which of the ``wanted`` terms each text holds."""
-    listed, rows, columns = pa.array(wanted, pa.large_string()), [], []
+    listed = pa.array(sorted({term.rstrip("+") for term in wanted}), pa.large_string())
+    holders, held = [], []
     for portion in text_portions(texts, _PORTION_BYTES):
-        text, kinds, terms = _terms(texts[portion])
-        numbers = pc.index_in(terms, listed).fill_null(-1).to_numpy()
+        text, kinds, forms = _words_and_stems(texts[portion])
+        numbers = pc.index_in(forms, listed).fill_null(-1).to_numpy()
         for codes in kinds:
             hits = np.flatnonzero(numbers[codes] >= 0)
-            rows.append(portion.start + text[hits])
-            columns.append(numbers[codes[hits]])
-    return SparseRows(*_distinct_pairs(np.concatenate(rows), np.concatenate(columns)), len(texts))
+            holders.append(portion.start + text[hits])
+            held.append(numbers[codes[hits]])
+    rows, uses = _number_uses(np.concatenate(holders), np.concatenate(held))
+
+    column_of = {term: column for column, term in enumerate(wanted)}
+    by_use = [column_of.get(form + mark, -1) for form in listed.tolist() for mark in _USE_MARKS]
+    columns = np.array(by_use, np.int64)[uses]
+    return SparseRows(rows[columns >= 0], columns[columns >= 0], len(texts))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """For every word its text, its own number and its stem's; and the terms so numbered."""
+def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For every word its text, its own number and its stem's; and the forms so numbered."""
     words = split_words(pc.utf8_lower(texts), is_space_or_punctuation)
     whole = words.vocabulary.cast(pa.large_string())
     stems = pc.utf8_replace_slice(whole, _STEM_CHARS, 2**31, "*").dictionary_encode()
@@ -181,7 +199,11 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return owners(words.bounds), codes, pa.concat_arrays([whole, stems.dictionary])
 
 
-def _distinct_pairs(texts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _number_uses(texts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In order of text, the uses that are terms, each numbered by its form and then its mark."""
     pairs = np.sort(texts << 32 | codes)
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    places = np.arange(len(pairs))
+    n_earlier = places - np.maximum.accumulate(places * run_starts(pairs))
+    is_term = n_earlier < len(_USE_MARKS)
+    pairs, marks = pairs[is_term], n_earlier[is_term]
+    return pairs >> 32, (pairs & 0xFFFFFFFF) * len(_USE_MARKS) + marks
