@@ -67,6 +67,10 @@ def test_the_style_tree_alone_removes_each_sites_template(spark, as_if_huge):
         ("<table><tr><td>a<td><ul><li>b<li class=ad>x<li>c</ul><tr><td>d</table>", "a b c d"),
         ("<article><p>a b c<ul><li><a href=/d>d</a></ul></article>", "a b c d"),
         ("<p class=ad>x<p>a</div></span><p>b<script>never closed", "a b"),
+        ("<article><h1>a</h1>b</article><div class=c7><p>a reader's long remark</div>", "a b"),
+        ("<article><h1 class=t>a</h1>b<article>a reader's remark</article></article>", "a b"),
+        ("<article><h1>a</h1>b</article>x<article><h1>c</h1>d</article>", "a b c d"),
+        ("<h1>a</h1><article><h1>b</h1>c</article><p>d", "a b c d"),
         ("<nav>only a menu</nav>", ""),
         (f"&#{'0' * 5_000}65;&#{'9' * 5_000};<a <a <a", "A\N{REPLACEMENT CHARACTER}"),
     ],
@@ -84,6 +88,13 @@ def test_an_article_stays_even_if_every_page_repeats_it(spark):
     assert_same_rows(found, [("Same a",), ("Same b",), ("Same c",)])
 
 
+def test_a_sites_name_is_not_taken_for_the_title(spark):
+    page = "<div><h1>The Site</h1></div><article><h1>{0}</h1>{0}{0}</article><div>On {0}</div>"
+    rows = [(n, "https://a.test/", page.format(letter)) for n, letter in enumerate("abc")]
+    found = extract_main_text(pages(spark, rows)).select("text")
+    assert_same_rows(found, [("a aa",), ("b bb",), ("c cc",)])
+
+
 def test_odd_rows(spark):
     long_text = prose(Random(19), 200_000)
     cases = [

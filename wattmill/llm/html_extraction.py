@@ -45,8 +45,9 @@ def extract_main_text(
 
     A branch goes if its importance is less than ``min_importance`` times that of the page's most
     important content. Adverts and reader comments vary as much as articles do, so with
-    ``trust_markup`` a node whose tag or class declares it to be furniture has no importance. On a
-    host with a single page, that and the share of link text are all there is to go by.
+    ``trust_markup`` a node whose tag or class declares it to be furniture has no importance, and
+    neither has one outside the article that bears the page's title. On a host with a single page,
+    that and the share of link text are all there is to go by.
 
     Null or empty HTML gives the empty text; long or deeply nested HTML is read whole. A page whose
     URL is null or has no host is a site of its own. Rows that are equal in id, host and HTML count
@@ -151,7 +152,16 @@ def important_nodes(
     for node in page.nodes:
         if node.parent in standing and branch.get(node, -1) >= threshold:
             standing.add(node)
-    return {node for node in own if node in standing and own[node] >= threshold}
+    kept = {node for node in own if node in standing and own[node] >= threshold}
+    return _within_titled_articles(kept) if trust_markup else kept
+
+
+def _within_titled_articles(kept: set[Node]) -> set[Node]:
+    """Where every remaining title lies in an article, the rest only accompanies those articles."""
+    titled = {node.article for node in kept if node.holds_title}
+    if not titled or None in titled:
+        return kept
+    return {node for node in kept if node.article in titled}
 
 
 def _novelty(style: Style, site_pages: int) -> float:

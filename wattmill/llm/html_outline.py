@@ -57,15 +57,24 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """A container. ``path`` is the same on every page of a site that has it in the same place."""
+    """A container. ``path`` is the same on every page of a site that has it in the same place.
+
+    ``article`` is the path of the innermost article around it, which may be the node itself.
+    """
 
     path: int
     parent: "Node | None" = None
     is_furniture: bool = False
-    in_article: bool = False
+    article: int | None = None
     holds_landmark: bool = False
+    holds_title: bool = False
     layout: list[str] = field(default_factory=list)
 
+    @property
+    def in_article(self) -> bool:
+        """Whether the node is an article or part of one."""
+        return self.article is not None
+
 
 class Block(NamedTuple):
     """A paragraph's worth of text, the node that holds it, and how much of it is links."""
@@ -132,6 +141,7 @@ class _Builder:
             node.layout.append(label := ".".join([tag, *words]))
             if words or tag in _CONTAINERS:
                 node = self._add_node(node, tag, label, words)
+            node.holds_title |= tag == "h1"
             if tag in self._unmet_landmarks:
                 self._unmet_landmarks.remove(tag)
                 node.holds_landmark = True
@@ -169,13 +179,14 @@ class _Builder:
     def _add_node(self, parent: Node, tag: str, label: str, words: list[str]) -> Node:
         self._siblings[parent, label] += 1
         place = f"{label} {self._siblings[parent, label]}".encode()
+        path = xxh3_64_intdigest(place, parent.path) >> 1
         marks = _FURNITURE_WORDS.intersection(words) | (_FURNITURE_TAGS & {tag})
         node = Node(
-            path=xxh3_64_intdigest(place, parent.path) >> 1,
+            path=path,
             parent=parent,
             # An article's own header holds its title.
             is_furniture=bool(marks - {"header"} if parent.in_article else marks),
-            in_article=parent.in_article or tag == "article",
+            article=path if tag == "article" else parent.article,
         )
         self.nodes.append(node)
         return node
