@@ -9,7 +9,7 @@ Every pair of nodes belongs to one tile, so no pair is verified or counted twice
 of near copies is spread over many tasks. A tile gives back one row per node, never the pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -24,12 +24,18 @@ from wattmill.llm.corpus import KEY_TYPE, keep_one_row_each, keyed_texts
 from wattmill.llm.hashing import fingerprints
 from wattmill.llm.minhash import Banding, band_hashes, choose_banding, ngram_sets
 from wattmill.llm.runtime import prepare_workers, store
+from wattmill.llm.tiling import (
+    TILE,
+    Verifier,
+    all_links,
+    connecting_links,
+    deal_to_tiles,
+    gather_candidates,
+)
 from wattmill.operators.salting import salted_join
 
 # Text that is hashed at a time; its n-grams then stay in the processor's cache.
 _PORTION_BYTES = 512 << 10
-# In a block, a node takes one place for every so many n-grams that it has.
-_GRAMS_PER_PLACE = 2048
 _MATRIX_CELLS = 4 << 20
 
 
@@ -52,7 +58,7 @@ def jaccard_classes(
     other like any copies. A null id is larger than all others. Other columns are ignored, whatever
     their names. An empty table gives an empty result.
     """
-    classes = _classify(docs, n, threshold, recall, block_size)
+    classes = _classify(docs, n, threshold, recall, partial(all_links, block_size=block_size))
     ids = [F.col("doc.id").alias("doc_id"), F.col("first.id").alias("class_id")]
     return classes.select(*ids, "class_size", "n_links")
 
@@ -64,13 +70,21 @@ def drop_near_duplicates(
     recall: float = 0.9999,
     block_size: int = 128,
 ) -> DataFrame:
-    """Of each of the ``jaccard_classes``, the row with the smallest id, with all its columns."""
-    classes = _classify(docs, n, threshold, recall, block_size)
+    """Of each of the ``jaccard_classes``, the row with the smallest id, with all its columns.
+
+    No links are counted, so near copies that are known to be in one class are not compared again.
+    """
+    find_links = partial(connecting_links, block_size=block_size)
+    classes = _classify(docs, n, threshold, recall, find_links)
     return keep_one_row_each(docs, classes.select(F.col("first").alias("doc")).distinct())
 
 
 def _classify(
-    docs: DataFrame, n: int, threshold: float, recall: float, block_size: int
+    docs: DataFrame,
+    n: int,
+    threshold: float,
+    recall: float,
+    find_links: Callable[[DataFrame, Verifier], DataFrame],
 ) -> DataFrame:
     prepare_workers(docs.sparkSession)
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
@@ -85,10 +99,10 @@ def _classify(
     )
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    candidates = _partner_blocks(_assign_blocks(nodes, block_size))
-    named = candidates.join(nodes.select("node", "doc", "group_size"), "node")
+    candidates = gather_candidates(nodes)
+    named = nodes.select("node", "doc", "group_size").join(candidates, "node", "left_semi")
     fetched = texts.join(named.hint("shuffle_hash"), "doc").drop("doc").dropDuplicates(["node"])
-    links = store(_verify(fetched, n, threshold))
+    links = find_links(candidates, partial(_verify, texts=store(fetched), n=n, threshold=threshold))
 
     members = signed.select("doc", "set_id")
     return salted_join(members, _describe_nodes(nodes, links), ["set_id"], "doc", sizes=nodes)
@@ -108,46 +122,7 @@ def _sign(batches: Iterator[pa.RecordBatch], n: int, banding: Banding) -> Iterat
         )
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``buckets`` that it shares, and the largest as its ``home``."""
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("group_size"))
-    shared = store(sizes.where("group_size > 1"))
-    sharing = salted_join(entries, shared, ["bucket"], "node", sizes=shared)
-    home = F.max(F.struct("group_size", "bucket")).alias("home")
-    return store(sharing.groupBy("node").agg(home, F.collect_list("bucket").alias("buckets")))
-
-
-def _assign_blocks(nodes: DataFrame, block_size: int) -> DataFrame:
-    """Each ``node`` that shares ``buckets``, with its ``block``.
-
-    A node moves to the largest home of any node that it shares a bucket with. A family of near
-    copies thus ends up in one home, which is cut into full blocks; few blocks make few tiles.
-    """
-    sharing = _shared_buckets(nodes)
-    entries = sharing.select("node", "home", F.explode("buckets").alias("bucket"))
-    largest = F.max("home").alias("home")
-    offers = entries.groupBy("bucket").agg(largest)
-    offered = salted_join(entries.drop("home"), offers, ["bucket"], "node")
-    moved = offered.groupBy("node").agg(largest)
-
-    places = F.ceil(F.col("n_grams") / _GRAMS_PER_PLACE).alias("places")
-    described = sharing.drop("home").join(nodes.select("node", "set_id", places), "node")
-    settled = store(described.join(moved, "node"))
-    homes = settled.groupBy("home").agg(F.ceil(F.sum("places") / block_size).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "n_blocks")).alias("block")
-    return store(salted_join(settled, homes, ["home"], "node").select("node", "buckets", block))
-
-
-def _partner_blocks(blocks: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``block`` and its ``partners``: the blocks that its buckets reach."""
-    entries = blocks.select("node", "block", F.explode("buckets").alias("bucket"))
-    reached = entries.groupBy("bucket").agg(F.collect_set("block").alias("reached"))
-    partners = F.array_distinct(F.flatten(F.collect_list("reached"))).alias("partners")
-    return salted_join(entries, reached, ["bucket"], "node").groupBy("node", "block").agg(partners)
-
-
-def _verify(candidates: DataFrame, n: int, threshold: float) -> DataFrame:
+def _verify(partnered: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def ngrams(texts: pa.Array) -> pa.Array:
         cuts = text_portions(texts, _PORTION_BYTES)
@@ -156,18 +131,9 @@ def _verify(candidates: DataFrame, n: int, threshold: float) -> DataFrame:
     def verify_tile(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, Fraction(threshold).limit_denominator())
 
-    with_sets = candidates.withColumn("grams", ngrams("text")).drop("text")
-    tiles = with_sets.withColumn("partner", F.explode("partners")).select(
-        F.least("block", "partner").alias("left_block"),
-        F.greatest("block", "partner").alias("right_block"),
-        (F.col("block") <= F.col("partner")).alias("is_left"),
-        (F.col("block") >= F.col("partner")).alias("is_right"),
-        "node",
-        "group_size",
-        "grams",
-    )
-    by_tile = tiles.groupBy("left_block", "right_block")
-    return by_tile.applyInArrow(verify_tile, "node bigint, root bigint, n_links bigint")
+    with_texts = texts.join(partnered.hint("shuffle_hash"), "node")
+    tiles = deal_to_tiles(with_texts.withColumn("grams", ngrams("text")).drop("text")).groupBy(TILE)
+    return store(tiles.applyInArrow(verify_tile, "node bigint, root bigint, n_links bigint"))
 
 
 def _links_in_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
