@@ -23,6 +23,8 @@ Verifier = Callable[[DataFrame], DataFrame]
 _GRAMS_PER_PLACE = 2048
 # A family is a large set of nodes already known to be connected, and is named after its root.
 _NO_FAMILY = -1
+# Up to so many blocks, verifying all tiles of a home costs less than the search for its families.
+_SMALL_HOME_BLOCKS = 64
 
 
 def gather_candidates(nodes: DataFrame) -> DataFrame:
@@ -54,8 +56,12 @@ def connecting_links(candidates: DataFrame, verify: Verifier, block_size: int) -
     all pairs are verified but those within one family. Near copies that hang together thus cost
     work in proportion to their number; only the strays among them meet every block.
     """
-    neighbours = _neighbour_blocks(_cut_into_blocks(candidates, block_size))
-    roots = component_roots(verify(neighbours).select("node", "root"))
+    blocks = _cut_into_blocks(candidates, block_size)
+    in_large_homes = blocks.where(F.col("n_blocks") > _SMALL_HOME_BLOCKS)
+    if in_large_homes.isEmpty():
+        return verify(_partner_blocks(blocks))
+
+    roots = component_roots(verify(_neighbour_blocks(in_large_homes)).select("node", "root"))
     sizes = roots.groupBy("root").agg(F.count("*").alias("group_size"))
     families = store(sizes.where(F.col("group_size") >= block_size))
 
@@ -107,12 +113,12 @@ def _block(number: Column) -> Column:
 
 
 def _neighbour_blocks(blocks: DataFrame) -> DataFrame:
-    """Arrange the blocks of each large home in a binary tree, whose edges give the ``partners``."""
+    """Arrange the blocks of each home in a binary tree, whose edges give the ``partners``."""
     number = F.col("number")
     adjacent = F.array(number, F.shiftright(number - 1, 1), 2 * number + 1, 2 * number + 2)
     existing = F.filter(adjacent, lambda other: other.between(0, F.col("n_blocks") - 1))
     partners = F.transform(existing, _block).alias("partners")
-    return blocks.where("n_blocks > 1").select("node", "block", partners)
+    return blocks.select("node", "block", partners)
 
 
 def _partner_blocks(blocks: DataFrame) -> DataFrame:
