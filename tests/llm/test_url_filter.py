@@ -2,14 +2,19 @@
 
 import re
 from random import Random
-from urllib.parse import urlsplit
 
 from tests.compare import assert_same_rows
-from tests.llm.corpora import assert_clashing_columns_intact, sample_table, with_clashing_columns
-from wattmill.llm.queries import URL_RULES, page_outcomes, url_verdicts
+from tests.llm.corpora import assert_clashing_columns_intact, with_clashing_columns
 from wattmill.llm.url_filter import Rule, filter_urls, host_reputations
 from wattmill.sources.tables import local_table
 
+RULES = [
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+]
+
 
 def pages(spark, rows):
     return local_table(spark, list(rows), "page_id bigint, url string")
@@ -25,17 +30,9 @@ def outcomes(spark, records):
     return local_table(spark, [*rows, (None, True), ("http://a/", None)], "url string, bad boolean")
 
 
-def test_the_sample_pages_follow_the_rules_without_python(spark, sample_dir, capsys):
-    expected = []
-    for page in sample_table(sample_dir, "pages"):
-        _, host, path, *_ = urlsplit(page["url"])
-        fitting = [r for r in URL_RULES if host.endswith(f".{r.host}") and path.startswith(r.path)]
-        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
-        decision = (rule.host + rule.path, rule.verdict) if rule else (None, "allow")
-        expected.append((page["page_id"], host, path, *decision))
-    verdicts = url_verdicts(spark, sample_dir)
-    assert_same_rows([row[:5] for row in verdicts.collect()], expected)
-    verdicts.explain()
+def test_no_python_runs_on_the_executors(spark, capsys):
+    urls = pages(spark, [(1, "https://a.test/")])
+    filter_urls(urls, outcomes(spark, {"a.test": (1, 2)}), RULES).explain()
     assert not re.search("Python|Arrow", capsys.readouterr().out)
 
 
@@ -70,14 +67,6 @@ def test_shrunken_shares_lie_nearer_the_truth_than_observed_ones(spark):
     assert sum(row.bad_share_bound <= truths[row.host] for row in found) > 0.92 * len(found)
 
 
-def test_pages_take_the_labels_of_the_documents_that_they_show(spark):
-    urls = [*(f"http://a.test/{path}" for path in ("en/1?x=2", "2.html", "3/", "4", "x1")), None]
-    known = [(1, 1, 0), (2, 0, None), (3, 1, 1), (4, 1, None)]
-    labels = local_table(spark, known, "doc_id bigint, quality int, toxic int")
-    found = page_outcomes(pages(spark, enumerate(urls)), labels)
-    assert_same_rows(found, zip(urls, [False, True, True, None]))
-
-
 def test_odd_rows_and_no_labels(spark):
     long_path = "/fr/" + "a" * 500_000
     cases = [
@@ -91,7 +80,7 @@ def test_odd_rows_and_no_labels(spark):
         ("x://tie.test/", "tie.test", "/", "tie.test/", "block"),
         (f"x://org{long_path}", "org", long_path, "org/fr/", "allow"),
     ] * 2
-    rules = [*URL_RULES, Rule("allow", "tie.test", "/"), Rule("block", "tie.test", "/")]
+    rules = [*RULES, Rule("allow", "tie.test", "/"), Rule("block", "tie.test", "/")]
     odd = with_clashing_columns(pages(spark, [(None, case[0]) for case in cases]), "host", "Rule")
     found = filter_urls(odd, outcomes(spark, {}), rules).collect()
     assert_clashing_columns_intact(found)

@@ -20,15 +20,6 @@ from wattmill.llm.quality import fit_line_model, judge_quality, weak_line_labels
 from wattmill.llm.suffix_dedup import remove_repeated_passages
 from wattmill.llm.tables import read_documents, read_labels, read_pages
 from wattmill.llm.toxicity import SeverityModel, fit_severity_model, grade_severity
-from wattmill.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, url_path
-from wattmill.operators.salting import salted_join
-
-URL_RULES = [
-    Rule(BLOCK, "net", "/"),
-    Rule(ALLOW, "example.net", "/en/"),
-    Rule(BLOCK, "example.com", "/de/"),
-    Rule(ALLOW, "org", "/fr/"),
-]
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +48,6 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select("doc_id", "toxic", "expected_severity", "grade")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by the rules or else by its host's record."""
-    pages = read_pages(spark, data_dir).select("page_id", "url")
-    judged = filter_urls(pages, page_outcomes(pages, read_labels(spark, data_dir)), URL_RULES)
-    return judged.drop("url")
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
     decoded = decode_documents(encode_documents(read_documents(spark, data_dir)))
@@ -122,16 +106,6 @@ def describe_pieces(pieces: DataFrame, *further: str) -> DataFrame:
     return pieces.select(*in_document, "sequence_id", "offset", "cost", *further)
 
 
-def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """Label pages by the document whose id ends their path: ``bad`` if it is toxic or poor."""
-    doc_id = F.regexp_extract(url_path(), r"/(\d+)(/|\.html?)?\z", 1).try_cast("bigint")
-    showing = pages.select("url", doc_id.alias("doc_id")).dropna()
-    is_bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    labelled_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    verdicts = labels.groupBy(labelled_id).agg(F.max(is_bad).alias("bad"))
-    return salted_join(showing, verdicts, ["doc_id"], "url").select("url", "bad")
-
-
 def _little_endian(ids: Column) -> Column:
     @F.arrow_udf("binary")
     def id_bytes(lists: pa.Array) -> pa.Array:
