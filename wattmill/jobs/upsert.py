@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattmill.operators.groups import first_per_group
 from wattmill.operators.lookups import measure_lookup
+from wattmill.operators.partitioning import spread_by
 from wattmill.plans.decoding import (
     check_messages,
     is_valid,
@@ -75,7 +76,10 @@ def _locate_ids(stored: DataFrame, winners: DataFrame) -> DataFrame:
     if wanted.is_small:
         return nearby.join(wanted.table, "id", "left_semi").distinct()
     # This join shuffles, so the copies of a much-repeated id are dropped first.
-    return nearby.distinct().join(wanted.table, "id", "left_semi")
+    n_rows = nearby.count() + wanted.n_rows
+    places = spread_by(nearby, ["id", "file_name"], n_rows).distinct()
+    unique_ids = spread_by(wanted.rows, ["id"], n_rows).hint("shuffle_hash")
+    return spread_by(places, ["id"], n_rows).join(unique_ids, "id")
 
 
 def _stamped(readings: DataFrame, action: str, table: VersionedTable) -> DataFrame:
