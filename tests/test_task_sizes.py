@@ -6,10 +6,10 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.odd_tables import EPOCH
-from wattmill.jobs import upsert
+from wattmill.jobs import backfill, upsert
 from wattmill.operators.lookups import BROADCAST_LIMIT_SETTING
 from wattmill.operators.partitioning import TASK_ROWS_SETTING
-from wattmill.schemas import MESSAGES, READINGS
+from wattmill.schemas import MESSAGES, READINGS, TABLES
 from wattmill.session import materialize
 from wattmill.sources.tables import local_table
 
@@ -50,3 +50,18 @@ def test_a_merge_locates_ids_in_small_tasks(spark, n_rows, tmp_path, monkeypatch
         [(n, 1.0, "kept") for n, *_ in rows if n not in sent_ids]
         + [(n, 2.0, "updated" if n in stored_ids else "inserted") for n in sent_ids],
     )
+
+
+def test_a_backfill_finds_new_ids_in_small_tasks(spark, n_rows, tmp_path, monkeypatch, capsys):
+    store, known_ids = str(tmp_path), [*range(0, 2 * n_rows, 2), *[2] * 50]
+    readings = local_table(spark, [(n, 0, 10.0, 1, 0, 0, 0) for n in known_ids], READINGS)
+    records = [f"{n},0,40,1,0,0,0".split(",") for n in [*range(2 * n_rows), *[1, 2] * 50]]
+    documents = [(str(n), records[n::3]) for n in range(3)]
+    archive = local_table(spark, documents, TABLES["reading_docs"])
+    backfill.store_daily_averages(readings, store)
+
+    monkeypatch.setattr(backfill, "materialize", lambda rows: materialize(explained(rows)))
+    backfill.backfill_daily_averages(readings, archive, store)
+    assert_sized_by_rows(capsys.readouterr().out, "id", n_rows)
+    stored = backfill.read_daily_averages(spark, store).select("n_readings", "load", "rewritten")
+    assert_same_rows(stored, [(2 * len(known_ids), 25.0, True)])

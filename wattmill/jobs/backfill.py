@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.clock import DAY
 from wattmill.functions.measures import means_from_totals, measure_totals, summed_totals
+from wattmill.operators.partitioning import spread_by, spread_by_origin
 from wattmill.plans.decoding import check_documents, valid_readings
 from wattmill.plans.readings import reading_day
 from wattmill.schemas import PLUG
-from wattmill.session import fresh_folder, materialize
+from wattmill.session import fresh_folder, materialize, stage
 from wattmill.sinks.versioned import PartitionedTable
 from wattmill.sources.tables import read_raw_table, read_table
 
@@ -27,10 +28,8 @@ def backfill_daily_averages(readings: DataFrame, archive: DataFrame, store: str)
     table = _open(readings.sparkSession, store)
     if not table.exists:
         raise FileNotFoundError(f"there are no daily averages to backfill at {store}")
-    archived = materialize(_daily_totals(valid_readings(check_documents(archive)), "id"))
-    lowest, highest = archived.agg(F.min("id"), F.max("id")).first()
-    known_ids = readings.where(F.col("id").between(lowest, highest)).select("id").distinct()
-    gains = materialize(_add_up(archived.join(known_ids, "id", "left_anti")))
+    archived = stage(valid_readings(check_documents(archive)))
+    gains = materialize(_add_up(_totals_of_new_ids(archived, readings)))
     days = [day for (day,) in gains.select(F.unix_date("day")).distinct().collect()]
     if not days:
         return
@@ -47,9 +46,24 @@ def _open(spark: SparkSession, store: str) -> PartitionedTable:
     return PartitionedTable(spark, store, F.col("day"))
 
 
-def _daily_totals(readings: DataFrame, *finer_keys: str) -> DataFrame:
-    days = readings.groupBy(reading_day(), *PLUG, *finer_keys)
-    return days.agg(*measure_totals(finite_only=True))
+def _daily_totals(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(reading_day(), *PLUG).agg(*measure_totals(finite_only=True))
+
+
+def _totals_of_new_ids(archived: DataFrame, readings: DataFrame) -> DataFrame:
+    """Partial totals, by day and plug, of the ``archived`` rows whose ids ``readings`` lacks."""
+    n_archived, lowest, highest = archived.agg(F.count("*"), F.min("id"), F.max("id")).first()
+    nearby = readings.where(F.col("id").between(lowest, highest)).select("id")
+    n_nearby = nearby.count()
+
+    # On both sides, the copies of a much-repeated id are combined before they meet in the join.
+    dated = spread_by_origin(archived.select("*", reading_day()), ["id"], n_archived)
+    totals = dated.groupBy("id", "origin", "day", *PLUG).agg(*measure_totals(finite_only=True))
+    ids = spread_by_origin(nearby, ["id"], n_nearby).distinct().select("id")
+
+    n_rows = n_archived + n_nearby
+    known = spread_by(ids, ["id"], n_rows).distinct().withColumn("is_known", F.lit(True))
+    return spread_by(totals, ["id"], n_rows).join(known, "id", "left").where(F.isnull("is_known"))
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
