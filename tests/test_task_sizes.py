@@ -5,11 +5,12 @@ import re
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.odd_tables import EPOCH
+from tests.odd_tables import EPOCH, MIDNIGHT
 from wattmill.jobs import backfill, upsert
 from wattmill.operators.lookups import BROADCAST_LIMIT_SETTING
 from wattmill.operators.partitioning import TASK_ROWS_SETTING
-from wattmill.schemas import MESSAGES, READINGS, TABLES
+from wattmill.plans.meters import reconcile_meters
+from wattmill.schemas import LOAD, MESSAGES, READINGS, TABLES, WORK
 from wattmill.session import materialize
 from wattmill.sources.tables import local_table
 
@@ -65,3 +66,24 @@ def test_a_backfill_finds_new_ids_in_small_tasks(spark, n_rows, tmp_path, monkey
     assert_sized_by_rows(capsys.readouterr().out, "id", n_rows)
     stored = backfill.read_daily_averages(spark, store).select("n_readings", "load", "rewritten")
     assert_same_rows(stored, [(2 * len(known_ids), 25.0, True)])
+
+
+def test_meters_are_reconciled_in_small_tasks(spark, n_rows, capsys):
+    n_hours, plugs = 20, range(n_rows // 40)
+    sound = [
+        (0, MIDNIGHT + hour * 3_600, value, measure, plug, 0, 0)
+        for plug in plugs
+        for hour in range(n_hours)
+        for measure, value in [(LOAD, 1_000.0), (WORK, float(hour))]
+    ]
+    faulty = [(0, MIDNIGHT, None, LOAD, plug, 0, 0) for plug in (-1, 0)] * 50
+    readings = local_table(spark, sound + faulty, READINGS).repartition(3)
+
+    found = explained(reconcile_meters(readings))
+    plan = capsys.readouterr().out
+    assert_sized_by_rows(plan, "week", n_rows)
+    assert_sized_by_rows(plan, "second", n_rows)
+    assert_same_rows(
+        found.select("plug_id", "compared_s", "ratio", "status"),
+        [(-1, 0, None, "no_counter"), *((n, (n_hours - 1) * 3_600, 1.0, "agrees") for n in plugs)],
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.clock import DAY, HOUR, period_start
 from wattmill.functions.measures import measure_value
+from wattmill.operators.partitioning import spread_by
 from wattmill.plans.readings import reading_fault
 from wattmill.plans.timeline import MAX_SILENCE
 from wattmill.schemas import JOULES_PER_KWH, MAX_WATTS, PLUG
@@ -56,18 +57,11 @@ def _counter_steps(readings: DataFrame) -> DataFrame:
     a fall or next to one: a fall is a reset, or follows a spike, or precedes the return from a dip.
     Series are ordered week by week, so the one step across the turn of a week is not compared.
     """
-    sound, load = reading_fault().isNull(), measure_value("load")
-    second = F.when(sound, F.col("timestamp").cast("bigint")).alias("second")
-    series = readings.groupBy(*PLUG, second).agg(
-        F.max(F.when(sound, measure_value("work"))).cast("double").alias("counter"),
-        F.max(F.when(sound & (load <= MAX_WATTS), load)).cast("double").alias("load"),
-    )
-
     in_week = Window.partitionBy(*PLUG, "week")
     by_time, by_step = in_week.orderBy("second"), in_week.orderBy("step")
     loaded_at = F.when(F.col("load").isNotNull(), F.col("second"))
     until = F.lead("second").over(by_time)
-    held = series.withColumn("week", period_start(F.col("second"), 7 * DAY)).withColumns(
+    held = _weekly_series(readings).withColumns(
         {
             "step": F.count("counter").over(by_time),
             "seconds": until - F.col("second"),
@@ -91,6 +85,27 @@ def _counter_steps(readings: DataFrame) -> DataFrame:
     return risen.withColumn("is_usable", is_unbroken & is_possible & (least_nearby >= 0))
 
 
+def _weekly_series(readings: DataFrame) -> DataFrame:
+    """Each plug's largest ``counter`` and ``load`` of every ``second``, dealt out by ``week``.
+
+    Faulty readings leave a few rows of nulls, so that a plug with nothing else is still reported.
+    """
+    sound, load = reading_fault().isNull(), measure_value("load")
+    points = readings.select(
+        *PLUG,
+        F.when(sound, F.col("timestamp").cast("bigint")).alias("second"),
+        # Without a second, all faulty readings of a plug would meet in one task.
+        F.when(~sound, F.spark_partition_id()).alias("origin"),
+        F.when(sound, measure_value("work")).alias("counter"),
+        F.when(sound & (load <= MAX_WATTS), load).alias("load"),
+    )
+    n_rows, moment = readings.count(), [*PLUG, "second", "origin"]
+    largest = (F.max(name).cast("double").alias(name) for name in ("counter", "load"))
+    series = spread_by(points, moment, n_rows).groupBy(moment).agg(*largest).drop("origin")
+    week = period_start(F.col("second"), 7 * DAY)
+    return spread_by(series.withColumn("week", week), [*PLUG, "week"], n_rows)
+
+
 def plug_meter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each plug's work counter agrees with the loads that it reports."""
     return reconcile_meters(read_table(spark, data_dir, "readings"))
